@@ -1,0 +1,74 @@
+"""Small bookkeeping files on any file system that Spark can reach. Table data never passes here."""
+
+import threading
+import uuid
+
+from pyspark.sql import SparkSession
+
+_CREATING = threading.Lock()
+
+
+class Files:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def modified_at(self, path: str) -> float:
+        """Seconds since the epoch."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
+    def children(self, folder: str) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def read(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write(self, path: str, text: str = "") -> None:
+        stream = self._fs.create(self._path(path), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_once(self, path: str, text: str = "") -> bool:
+        """Make `path` appear with all its content at once. False if it was there already."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        self.write(draft, text)
+        with _CREATING:
+            created = not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
+        if not created:
+            self._fs.delete(self._path(draft), False)
+        return created
+
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a folder that does not exist yet, to be removed when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+
+    def last_numbered(self, folder: str) -> int:
+        """The highest n of the files 1, 2, ... n in `folder`, 0 if none, in O(log n) lookups."""
+        present, absent = 0, 1
+        while self.exists(f"{folder}/{absent}"):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self.exists(f"{folder}/{middle}"):
+                present = middle
+            else:
+                absent = middle
+        return present
