@@ -4,6 +4,8 @@ Spark's `timestamp_diff`, `date_trunc` and `unix_micros` first convert to the se
 where daylight saving would move events. The expressions here avoid that conversion.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,5 +35,11 @@ def daily_run_time(local_date: Column | str) -> Column:
     return start_of_day(F.date_add(local_date, 1))
 
 
+def is_one_of_days(column: str, days: Iterable[str], shift: int = 0) -> Column:
+    """Whether a date is one of the ISO `days`, each moved by `shift`. Parquet scans can skip by this."""
+    dates = [f"DATE_ADD(TRY_CAST('{day}' AS DATE), {shift})" for day in sorted(days)]
+    return F.expr(f"{column} IN ({', '.join(dates)})") if dates else F.lit(False)
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

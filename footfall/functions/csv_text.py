@@ -1,7 +1,7 @@
 """Strict CSV parsing.
 
 Spark's CSV reader repairs what it can: it pads short records, tolerates stray quotes and reads
-`2024-3-1` or `12.0` as values. A load that quarantines bad lines needs the opposite.
+`2024-3-1` or `+12` as values. A load that quarantines bad lines needs the opposite.
 """
 
 from pyspark.sql import Column
@@ -22,15 +22,16 @@ _TRUE_WORDS = ("true", "t", "yes", "y", "1")
 _FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
-def split_record(line: Column, field_count: int) -> Column:
-    """The line's fields, unquoted, or null unless it is exactly that many well-formed fields."""
-    quoted_fields = F.transform(
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1),
-        lambda text: F.when(text.startswith('"'), _unquote(text)).otherwise(text),
-    )
-    plain = ~line.contains('"') & (F.length(line) - F.length(F.replace(line, F.lit(","))) == field_count - 1)
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
-    return F.when(plain, F.split(line, ",")).when(well_formed, quoted_fields)
+def split_record(line: Column) -> Column:
+    """The line's fields, still in their quotes, or null if its quoting is broken."""
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
+
+
+def unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_value(text: Column, kind: DataType) -> Column:
@@ -47,7 +48,3 @@ def parse_value(text: Column, kind: DataType) -> Column:
 def has_strict_format(kind: DataType) -> bool:
     """Whether text that fails to parse spoils its line. An unknown boolean word is just null."""
     return kind.simpleString() in _FORMATS
-
-
-def _unquote(text: Column) -> Column:
-    return F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))

@@ -1,4 +1,4 @@
-"""The definitions of usage, utilization and excess that all tables share."""
+"""The definitions of scope, usage, utilization and excess that all tables share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,16 @@ def occupancy_step() -> Column:
     return F.expr(f"CASE event_name WHEN '{ENTER}' THEN 1 WHEN '{LEAVE}' THEN -1 ELSE 0 END")
 
 
+def one_if(condition: str) -> Column:
+    """1 where the condition holds and 0 elsewhere, also where it is null: a count in the form of a sum."""
+    return F.expr(f"IF({condition}, 1, 0)")
+
+
+def scope_venue() -> Column:
+    """The venue whose capacity a policy draws on: none if it draws on the partner's shared pool."""
+    return F.expr(f"IF(access_distribution = '{PER_VENUE}', venue_id, NULL)")
+
+
 def distribution_of_scope() -> Column:
     """The access distribution that a scope implies: a shared pool has no venue."""
     return F.expr(f"IF(venue_id IS NULL, '{ACROSS_LOCATIONS}', '{PER_VENUE}')")

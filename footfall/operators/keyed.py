@@ -1,9 +1,9 @@
 """Joins and de-duplication by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,24 +15,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that sorts first by `order` for each key.
-
-    An aggregate, unlike a ranking window, shrinks a key's copies before they are shuffled.
-    """
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    first = rows.groupBy(*keys).agg(F.min(F.struct(*order, *others)).alias("_first"))
-    return first.select(*keys, "_first.*").select(*rows.columns)
+    """The whole row that sorts first by `order` for each key."""
+    return _one_per_key(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that sorts last by `order` for each key."""
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
-    return last.select(*keys, "_last.*").select(*rows.columns)
+    return _one_per_key(rows, keys, order, F.max)
+
+
+def look_up(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table that have the keys of a much smaller one.
+
+    Joining `wanted` to this result, and not to all of `stored`, lets Spark filter the large
+    table where it lies whenever the wanted keys prove small enough to broadcast.
+    """
+    return stored.join(wanted.select(key), key, "left_semi")
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -42,3 +44,12 @@ def splittable(lookup: DataFrame) -> DataFrame:
     An aggregate by the same keys would be joined in place, which rules the split out.
     """
     return lookup.hint("rebalance")
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
+) -> DataFrame:
+    """An aggregate, so that each task shrinks a key's copies to one before they are shuffled."""
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    chosen = rows.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("_chosen"))
+    return chosen.select(*keys, "_chosen.*").select(*rows.columns)

@@ -1,32 +1,34 @@
-"""Gapless row numbers in sort order, without sorting the table in one task."""
-
-from collections.abc import Sequence
+"""Gapless row numbers over a whole table, without sorting it in one task."""
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import materialize
+from footfall.sources.scratch import materialize
 
-# monotonically_increasing_id() keeps the partition in the bits above these.
-_ROW_BITS = 33
+# Beyond this many blocks, their starting numbers are joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Column, name: str, first: int = 1) -> DataFrame:
     """Number all rows consecutively by `order`, starting at `first`."""
-    return number_in_blocks(rows.orderBy(*order), [F.spark_partition_id()], name, first)
+    ranges = rows.orderBy(order).withColumn("_range", F.spark_partition_id())
+    return number_in_blocks(ranges, "_range", name, first)
 
 
-def number_in_blocks(rows: DataFrame, block: Sequence[Column], name: str, first: int = 1) -> DataFrame:
+def number_in_blocks(rows: DataFrame, block: str, name: str, first: int = 1) -> DataFrame:
     """Number rows block by block, keeping the order that they have within each block.
 
-    A block is a run of adjacent rows in one partition, such as a sorted range or a file split;
-    blocks follow each other in the order of `block`. The rows are written once, so that the
-    count of each block and the numbering are sure to see the same blocks.
+    A block is a run of adjacent rows in one partition, such as a sorted range or a file split,
+    and blocks follow each other in the order of the column `block`. Only one count per block is
+    fetched. The rows are written first, so that counting and numbering see the same blocks.
     """
-    pinned = materialize(rows.withColumns({"_block": F.struct(*block), "_row": F.monotonically_increasing_id()}))
-    blocks = pinned.groupBy("_block").agg(F.min("_row").alias("_first_row"), F.count("*").alias("_rows"))
-    shifts, next_number = [], first
-    for found in blocks.orderBy("_block").collect():
-        shifts.append((found["_block"], next_number - found["_first_row"]))
-        next_number += found["_rows"]
-    return pinned
+    pinned = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    sizes = pinned.groupBy(block).agg(F.max("_row").alias("_last_row"), F.count("*").alias("_rows"))
+    blocks = sizes.toArrow().sort_by(block)
+    last_numbers = pc.add(pc.cumulative_sum(blocks["_rows"]), first - 1)
+    shifts = rows.sparkSession.createDataFrame(
+        blocks.select([block]).append_column("_shift", pc.subtract(last_numbers, blocks["_last_row"]))
+    )
+    shifted = pinned.join(F.broadcast(shifts) if blocks.num_rows <= MAX_BROADCAST_BLOCKS else shifts, block)
+    return shifted.withColumn(name, F.col("_row") + F.col("_shift")).drop(block, "_row", "_shift")

@@ -1,25 +1,27 @@
-"""Running sums and look-ahead over ordered groups, however large one group is.
+"""Running totals and look-ahead over ordered groups, however large one group is.
 
 A window sends each group to one task, which a busy venue or a shared guest pass would swamp.
-`OrderedGroups` first draws a thin sample of the rows. A group that turns up in it several times
-is hot, and its sampled rows become cut points: the group is windowed slice by slice, and what
-crosses a cut (a total, the next row) is stitched on afterwards. Other groups stay whole and pay
-nothing. Cuts lie in the full sort order, so even a million rows at one instant are divided.
+`OrderedGroups` first draws a few rows as cut points, as a range partitioner does. A group that
+gets several is hot: it is windowed slice by slice, and what crosses a cut (a total, the next
+row) is stitched on afterwards. Other groups stay whole and need no second step. Cuts lie in the
+full sort order, so even a million rows at one instant are divided.
 
-The sample only decides where work is divided. Any choice of cuts gives the same result, and
-since they are fixed before the job starts, a retried task divides its rows the same way.
+The draw only decides where work is divided: every row is processed, and any choice of cuts gives
+the same result. They are written down first, so a retried task divides its rows the same way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.operators.keyed import join_on
-from footfall.session import is_small, slice_rows
+from footfall.sources.scratch import materialize
+from footfall.sources.sizing import is_small, slice_rows
 
-# The most cut points ever held. Every broadcast below has at most two rows per cut point.
+# The most cut points ever held; larger inputs get longer slices. Every broadcast in this module
+# has at most two rows per cut point.
 MAX_CUTS = 100_000
 _MIN_CUTS_PER_HOT_GROUP = 4
 _SLICE = "_slice"
@@ -41,7 +43,7 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Find the hot groups of `rows`, which takes one narrow pass unless the input is small.
 
-        The last column of `order` must be close to unique within a group, such as an id.
+        Rows that tie on all of `order` cannot be divided, so end it with an id.
         `lookahead` names the further columns that `with_next` is to show.
         """
         whole = cls(rows, tuple(keys), tuple(order), tuple(lookahead), None)
@@ -51,55 +53,46 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE, "_is_hot")
 
+    @property
+    def has_hot_groups(self) -> bool:
+        return self._cuts is not None
+
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep some rows. Call `with_next` before this, as a cut point may be among the others."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_column(self, name: str, value: Column) -> "OrderedGroups":
-        return replace(self, _rows=self._rows.withColumn(name, value))
-
     def with_running_sum(self, name: str, step: Column, ties_together: bool = False) -> "OrderedGroups":
         """The sum of `step` from the group's start through each row.
 
         Rows that tie on the whole order take their steps one by one, unless `ties_together`.
         """
-        sorted_slice = self._window().orderBy(*self._order)
-        frame = sorted_slice.rangeBetween if ties_together else sorted_slice.rowsBetween
-        within = F.sum(step).over(frame(Window.unboundedPreceding, Window.currentRow))
-        if self._cuts is None:
-            return self.with_column(name, within)
-        carried = self._hot_slices(F.sum(step)).withColumn("_carry", _sum_before("_carry", self._keys))
-        return self._stitch(name, within, carried, F.col(name) + F.coalesce("_carry", F.lit(0)))
-
-    def with_group_sum(self, name: str, value: Column) -> "OrderedGroups":
-        """The sum of `value` over the whole group, on each of its rows."""
-        return self._with_group_aggregate(name, value, F.sum)
-
-    def with_group_min(self, name: str, value: Column) -> "OrderedGroups":
-        """The least `value` of the whole group, on each of its rows."""
-        return self._with_group_aggregate(name, value, F.min)
+        carried_on = F.col(name) + F.coalesce("_carry", F.lit(0))
+        return self._with_running(name, step, F.sum, carried_on, ties_together)
+
+    def with_running_max(self, name: str, value: Column) -> "OrderedGroups":
+        """The greatest non-null `value` from the group's start through each row."""
+        return self._with_running(name, value, F.max, F.greatest(name, "_carry"), ties_together=False)
 
     def with_next(self, name: str) -> "OrderedGroups":
         """A struct of the next row's order and look-ahead columns; null on a group's last row."""
-        within = F.lead(self._position(*self._lookahead)).over(self._window().orderBy(*self._order))
-        if self._cuts is None:
-            return self.with_column(name, within)
+        rows = self._rows.withColumn(name, F.lead(self._position(*self._lookahead)).over(self._sorted_slice()))
+        if not self.has_hot_groups:
+            return replace(self, _rows=rows)
         # A slice ends just before a cut point, which is itself a row of the group.
         following = self._cuts.select(*self._keys, F.posexplode("_cuts").alias(_SLICE, "_carry"))
-        return self._stitch(name, within, following, F.coalesce(name, "_carry"))
+        return self._stitch(rows, following, name, F.coalesce(name, "_carry"))
 
-    def summarize(self, step: Column, by: Sequence[str] = (), **sums: Column) -> DataFrame:
+    def summarize(self, step: Column, **sums: Column) -> DataFrame:
         """One row per group, describing the running sum of `step`, in a single pass.
 
         Gives `net` (its final value), `highest` and `lowest` (its extremes after any row),
         `highest_at` (the order columns of the first row to reach the highest), and the total of
-        each of `sums`. With `by`, each of those sub-groups has its own running sum.
+        each of `sums`.
         """
-        keys = [*self._keys, *by]
-        so_far = self._window(*by).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        parts = (
+        so_far = self._sorted_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        slices = (
             self._rows.withColumn("_level", F.sum(step).over(so_far))
-            .groupBy(*self._slice_keys(), *by)
+            .groupBy(*self._slice_keys())
             .agg(
                 F.sum(step).alias("net"),
                 F.max("_level").alias("highest"),
@@ -108,12 +101,12 @@ class OrderedGroups:
                 *[F.sum(value).alias(name) for name, value in sums.items()],
             )
         )
-        if self._cuts is None:
-            return parts
-        start = F.coalesce(_sum_before("net", keys), F.lit(0))
+        if not self.has_hot_groups:
+            return slices
+        start = F.coalesce(F.sum("net").over(self._earlier_slices()), F.lit(0))
         return (
-            parts.withColumns({"highest": start + F.col("highest"), "lowest": start + F.col("lowest")})
-            .groupBy(*keys)
+            slices.withColumns({"highest": start + F.col("highest"), "lowest": start + F.col("lowest")})
+            .groupBy(*self._keys)
             .agg(
                 F.sum("net").alias("net"),
                 F.max("highest").alias("highest"),
@@ -124,26 +117,24 @@ class OrderedGroups:
         )
 
     def _cut_hot_groups(self) -> "OrderedGroups":
-        spark = self._rows.sparkSession
-        # Drawing by a hash of one column lets the filter sink below joins, down to the scan.
-        drawn = self._rows.where(F.pmod(F.xxhash64(self._order[-1]), F.lit(slice_rows(spark))) == 0)
-        points = drawn.select(*self._keys, self._position(*self._lookahead).alias("_cut"))
-        hot = (
-            points.orderBy(F.xxhash64(*self._keys, "_cut"))
+        # Drawing by a hash, unlike at random, lets the filter sink below joins, down to the scan.
+        stride = F.lit(slice_rows(self._rows.sparkSession))
+        drawn = self._rows.where(F.pmod(F.xxhash64(*self._order), stride) == 0)
+        cuts = materialize(
+            drawn.select(*self._keys, self._position(*self._lookahead).alias("_cut"))
+            .orderBy(F.xxhash64(*self._keys, "_cut"))
             .limit(MAX_CUTS)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
             .where(F.size("_cuts") >= _MIN_CUTS_PER_HOT_GROUP)
         )
-        found = hot.toArrow()
-        if found.num_rows == 0:
+        (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
+        if most_cuts is None:
             return self
-        cuts = spark.createDataFrame(found, hot.schema)
-        longest = max(len(group_cuts) for group_cuts in found["_cuts"])
 
         # Binary search: a row's slice is the number of its group's cut points at or before it.
         rows = join_on(self._rows, F.broadcast(cuts), self._keys, "left").withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(longest.bit_length())):
+        for bit in reversed(range(most_cuts.bit_length())):
             further = F.col(_SLICE) + 2**bit
             cut = F.get("_cuts", further - 1)
             reached = F.struct(*[cut[column].alias(column) for column in self._order]) <= self._position()
@@ -151,31 +142,29 @@ class OrderedGroups:
         rows = rows.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_cuts")
         return replace(self, _rows=rows, _cuts=cuts)
 
-    def _with_group_aggregate(self, name: str, value: Column, aggregate) -> "OrderedGroups":
-        within = aggregate(value).over(self._window())
-        if self._cuts is None:
-            return self.with_column(name, within)
-        whole_group = aggregate("_carry").over(Window.partitionBy(*self._keys))
-        carried = self._hot_slices(aggregate(value)).withColumn("_carry", whole_group)
-        return self._stitch(name, within, carried, F.coalesce("_carry", name))
-
-    def _hot_slices(self, aggregate: Column) -> DataFrame:
-        return self._rows.where("_is_hot").groupBy(*self._slice_keys()).agg(aggregate.alias("_carry"))
-
-    def _stitch(self, name: str, within: Column, per_slice: DataFrame, combined: Column) -> "OrderedGroups":
-        rows = join_on(self._rows.withColumn(name, within), F.broadcast(per_slice), self._slice_keys(), "left")
-        return replace(self, _rows=rows.withColumn(name, combined).drop("_carry"))
+    def _with_running(
+        self, name: str, value: Column, aggregate: Callable[[Column], Column], carried_on: Column, ties_together: bool
+    ) -> "OrderedGroups":
+        frame = self._sorted_slice().rangeBetween if ties_together else self._sorted_slice().rowsBetween
+        rows = self._rows.withColumn(name, aggregate(value).over(frame(Window.unboundedPreceding, Window.currentRow)))
+        if not self.has_hot_groups:
+            return replace(self, _rows=rows)
+        totals = self._rows.where("_is_hot").groupBy(*self._slice_keys()).agg(aggregate(value).alias("_carry"))
+        carries = totals.withColumn("_carry", aggregate(F.col("_carry")).over(self._earlier_slices()))
+        return self._stitch(rows, carries, name, carried_on)
+
+    def _stitch(self, rows: DataFrame, carries: DataFrame, name: str, carried_on: Column) -> "OrderedGroups":
+        joined = join_on(rows, F.broadcast(carries), self._slice_keys(), "left")
+        return replace(self, _rows=joined.withColumn(name, carried_on).drop("_carry"))
 
     def _slice_keys(self) -> list[str]:
-        return list(self._keys) if self._cuts is None else [*self._keys, _SLICE]
+        return [*self._keys, _SLICE] if self.has_hot_groups else list(self._keys)
+
+    def _sorted_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self._slice_keys()).orderBy(*self._order)
 
-    def _window(self, *by: str) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys(), *by)
+    def _earlier_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
     def _position(self, *more: str) -> Column:
         return F.struct(*self._order, *more)
-
-
-def _sum_before(column: str, keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.sum(column).over(earlier)

@@ -1,4 +1,4 @@
-"""Names, columns and value domains of the input tables."""
+"""Names of all tables, and the columns and value domains of the input tables."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -33,6 +33,13 @@ DIM_VENUES = "dim_venues"
 FACT = "fact_daily_usage"
 ANALYTICS_TABLES = (DIM_PARTNERS, DIM_VENUES, FACT)
 
+# Published tables that are stored by day, so that jobs can read and replace single days.
+DAY_COLUMNS = {
+    STAGED_REGISTER: "event_date_local",
+    STAGED_VENUE_CAPACITY: "capacity_date_utc",
+    FACT: "local_date",
+}
+
 # The values that the gates and the policy system are meant to send.
 ENTER = "enter"
 LEAVE = "leave"

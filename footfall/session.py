@@ -1,84 +1,28 @@
-"""The Spark session, and helpers that depend on how it is set up."""
+"""The Spark session, and running independent jobs side by side in it."""
 
-import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from footfall.sources.files import Files
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-SLICE_ROWS = "spark.footfall.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-
-_BYTES_PER_SLICE_ROW = 256
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. Results depend on none of these settings, only speed does."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("footfall").config(map=defaults | (settings or {}))
+    """Start a session. Results depend on none of the default settings, only speed does."""
+    builder = SparkSession.builder.appName("footfall").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/footfall-{purpose}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, which cuts the lineage and outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """For a step that is read several times: recomputing only beats a write while it is small."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def slice_rows(spark: SparkSession) -> int:
-    """The number of rows of one ordered group that a task is meant to handle at a time."""
-    return int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind `rows` together are no more than one task's work.
-
-    Only the plan's statistics are consulted. A source of unknown size counts as large.
-    """
-    budget = slice_rows(rows.sparkSession) * _BYTES_PER_SLICE_ROW
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = {int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size())}
-    return sum(sizes) <= budget
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

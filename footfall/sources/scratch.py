@@ -1,0 +1,46 @@
+"""Intermediate results, kept in shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.sources.files import Files
+from footfall.sources.sizing import is_small
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may go without one."""
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder inside the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/footfall-{purpose}-{uuid.uuid4().hex}"
+    Files(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table and read that back.
+
+    This cuts the lineage as a checkpoint does, but later steps keep column pruning and know
+    the table's size when they choose a join.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For a step that is read several times: recomputing only beats a write while it is small."""
+    return rows if is_small(rows) else materialize(rows)

@@ -1,0 +1,24 @@
+"""How much work one task should get."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+SLICE_ROWS = "spark.footfall.sliceRows"
+DEFAULT_SLICE_ROWS = 250_000
+
+# Makes the default limit of a small input 64 MB: half of what Spark gives one task to scan.
+_BYTES_PER_SLICE_ROW = 256
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The number of rows of one ordered group that a task is meant to handle at a time."""
+    return int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind `rows` together are no more than one task's work.
+
+    Only the sizes that Spark has already listed are consulted. An unknown size counts as large.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size <= slice_rows(rows.sparkSession) * _BYTES_PER_SLICE_ROW

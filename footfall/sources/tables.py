@@ -2,21 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.schemas import RAW_TABLES, SCHEMAS
+from footfall.schemas import SCHEMAS
 
 MAX_BATCH_BYTES = 256 * 2**30
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-
-
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, table) for table in RAW_TABLES}
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

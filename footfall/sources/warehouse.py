@@ -14,22 +14,28 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.session import is_small, scratch_folder
+from footfall.operators.counting import count_each
 from footfall.sources.files import Files
+from footfall.sources.scratch import scratch_folder
+from footfall.sources.sizing import is_small
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+# A day that has been appended to more often than this is rewritten as one folder.
+MAX_FOLDERS_PER_DAY = 32
+
 _WHOLE = ""
 
 
 class CommitConflict(RuntimeError):
-    """Another writer changed a table that this transaction used."""
+    """Another writer committed to the warehouse first."""
 
 
 @dataclass(frozen=True)
@@ -37,8 +43,12 @@ class Table:
     """A table's schema and its folders by day. Without a day column there is one entry."""
 
     schema: dict
-    day_column: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    day_column: str | None
+    folders: dict[str, list[str]]
+
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
 
 
 def days_in(rows: DataFrame, day_column: str) -> set[str]:
@@ -48,7 +58,7 @@ def days_in(rows: DataFrame, day_column: str) -> set[str]:
 
 
 class Snapshot:
-    """All the tables of a warehouse as one commit left them."""
+    """All the tables of a warehouse as one commit left them, with the notes that jobs keep there."""
 
     def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, Table], notes: dict):
         self.spark = spark
@@ -60,118 +70,84 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self.tables
 
-    def days(self, name: str) -> set[str]:
-        return set(self._table(name).folders)
+    def table(self, name: str) -> Table:
+        if not self.has(name):
+            raise LookupError(f"no table {name} is published in {self.root}")
+        return self.tables[name]
 
     def read(self, name: str, days: Iterable[str] | None = None) -> DataFrame:
         """The table, or some days of a table that is stored by day. Other days are not even listed."""
-        table = self._table(name)
-        wanted = table.folders if days is None else days
-        return self._scan(name, table, [folder for day in wanted for folder in table.folders.get(day, [])])
+        table = self.table(name)
+        if days is not None and table.day_column is None:
+            raise ValueError(f"{name} is not stored by day")
+        return self._scan(name, table.folders if days is None else days)
 
-    def _table(self, name: str) -> Table:
-        if name not in self.tables:
-            raise LookupError(f"no table {name} is published in {self.root}")
-        return self.tables[name]
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """(table_name, row_count), also for empty tables."""
+        return count_each({name: {"row_count": self.read(name)} for name in names}, "table_name")
 
-    def _scan(self, name: str, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, days: Iterable[str]) -> DataFrame:
+        table = self.table(name)
         schema = StructType.fromJson(table.schema)
-        if not folders:
+        paths = [f"{self.root}/{folder}" for day in days for folder in table.folders.get(day, [])]
+        if not paths:
             return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
-        reader = self.spark.read.schema(schema)
-        if table.day_column:
-            reader = reader.option("basePath", f"{self.root}/{name}")
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*paths).select(*schema.names)
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together. Reading a table shows the transaction's own writes."""
+    """Writes that become visible together. Reading a table shows the transaction's own writes.
+
+    Different tables may be written from different threads.
+    """
 
-    def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.root, base.version, dict(base.tables), dict(base.notes))
-        self.used: set[str] = set()
-        self._files = Files(base.spark, base.root)
+    def __init__(self, base: Snapshot, files: Files):
+        super().__init__(base.spark, base.root, base.version + 1, dict(base.tables), dict(base.notes))
+        self._files = files
 
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> None:
         """Create the table or replace all its rows."""
-        self._put(name, self._write(name, rows, day_column))
+        self.tables[name] = Table(rows.schema.jsonValue(), day_column, self._write(name, rows, day_column))
 
-    def replace_days(self, name: str, rows: DataFrame, days: Iterable[str]) -> None:
+    def replace_days(self, name: str, rows: DataFrame, days: set[str]) -> None:
         """Make `rows` the whole content of these days. A day without rows disappears."""
-        table, days = self._table(name), set(days)
-        written = self._write(name, rows.select(*StructType.fromJson(table.schema).names), table.day_column)
-        if stray := set(written.folders) - days:
+        table = self.table(name)
+        written = self._write(name, rows.select(*table.columns), table.day_column)
+        if stray := written.keys() - days:
             raise ValueError(f"{name} got rows outside the days to replace: {sorted(stray)}")
+        self.drop_days(name, days)
+        self.tables[name].folders.update(written)
+
+    def drop_days(self, name: str, days: set[str]) -> None:
+        table = self.table(name)
         kept = {day: folders for day, folders in table.folders.items() if day not in days}
-        self._put(name, replace(table, folders=kept | written.folders))
-
-    def drop_days(self, name: str, days: Iterable[str]) -> None:
-        table, days = self._table(name), set(days)
-        self._put(name, replace(table, folders={d: f for d, f in table.folders.items() if d not in days}))
-
-    def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> Snapshot:
-        """Add rows, creating the table if needed. Returns a view that holds just the added rows.
-
-        Columns that the table lacks are added to it, and read as null in its older rows.
-        """
-        table = self._table(name) if self.has(name) else Table(rows.schema.jsonValue(), day_column)
-        written = self._write(name, rows, table.day_column)
-        fields = {column["name"]: column for column in table.schema["fields"] + written.schema["fields"]}
-        days = table.folders | written.folders
-        folders = {day: table.folders.get(day, []) + written.folders.get(day, []) for day in days}
-        self._put(name, Table(table.schema | {"fields": list(fields.values())}, table.day_column, folders))
-        return Snapshot(self.spark, self.root, self.version, {name: written}, {})
-
-    def route(self, rows: DataFrame, by: str, targets: dict[str, tuple[str, StructType]]) -> None:
-        """Replace several tables in one pass: a row goes to the table that its `by` value selects.
-
-        `targets` maps each value to a table's name and the columns of `rows` that it shows.
-        """
-        first_table = next(iter(targets.values()))[0]
-        folder = self._new_folder(first_table)
-        rows.write.partitionBy(by).parquet(f"{self.root}/{folder}")
-        written = self._partitions(folder, by)
-        for value, (name, schema) in targets.items():
-            self._put(name, Table(schema.jsonValue(), None, {_WHOLE: written.get(value, [])}))
-
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Publish existing Parquet files as a table, without copying or ever changing them."""
-        self._put(name, Table(schema.jsonValue(), None, {_WHOLE: [Files(self.spark, path).qualified(path)]}))
-
-    def _table(self, name: str) -> Table:
-        self.used.add(name)
-        return super()._table(name)
-
-    def _put(self, name: str, table: Table) -> None:
-        self.used.add(name)
-        self.tables[name] = table
-
-    def _write(self, name: str, rows: DataFrame, day_column: str | None) -> Table:
-        folder = self._new_folder(name)
+        self.tables[name] = replace(table, folders=kept)
+
+    def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> set[str]:
+        """Add rows, and return the days that got any. A new table is stored by `day_column`."""
+        table = self.tables.get(name) or Table(rows.schema.jsonValue(), day_column, {})
+        written = self._write(name, rows.select(*table.columns), table.day_column)
+        grown = {day: table.folders.get(day, []) + folders for day, folders in written.items()}
+        self.tables[name] = replace(table, folders=table.folders | grown)
+        if fragmented := {day for day, folders in grown.items() if len(folders) > MAX_FOLDERS_PER_DAY}:
+            self.replace_days(name, self._scan(name, fragmented), fragmented)
+        return set(written)
+
+    def _write(self, name: str, rows: DataFrame, day_column: str | None) -> dict[str, list[str]]:
+        folder = f"{name}/write_id=w{uuid.uuid4().hex}"
+        path = f"{self.root}/{folder}"
         if day_column is None:
-            rows.write.parquet(f"{self.root}/{folder}")
-            return Table(rows.schema.jsonValue(), None, {_WHOLE: [folder]})
-        # Clustering by day avoids a file per task and day; a rebalance also splits heavy days.
-        if is_small(rows):
-            clustered = rows.repartition(self.spark.sparkContext.defaultParallelism, day_column)
-        else:
-            clustered = rows.hint("rebalance", day_column)
-        clustered.write.partitionBy(day_column).parquet(f"{self.root}/{folder}")
-        return Table(rows.schema.jsonValue(), day_column, self._partitions(folder, day_column))
-
-    def _partitions(self, folder: str, column: str) -> dict[str, list[str]]:
-        prefix = f"{column}="
-        children = [child for child in self._files.children(f"{self.root}/{folder}") if child.startswith(prefix)]
+            rows.write.parquet(path)
+            return {_WHOLE: [folder]}
+        _cluster_by_day(rows, day_column).write.partitionBy(day_column).parquet(path)
+        prefix = f"{day_column}="
+        children = [child for child in self._files.children(path) if child.startswith(prefix)]
         return {unquote(child.removeprefix(prefix)): [f"{folder}/{child}"] for child in children}
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return f"{name}/write_id=w{uuid.uuid4().hex}"
-
 
 class Warehouse:
-    """A folder of published tables."""
+    """A folder of published tables, with any number of readers and one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -180,9 +156,9 @@ class Warehouse:
         self._commits = f"{self.root}/_commits"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in shared storage that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse at `root`, or else an empty one in shared storage that lasts as long as the application."""
+        return cls(spark, root or scratch_folder(spark, "warehouse"))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest commit, or an earlier one. Read tables that must agree from one snapshot."""
@@ -202,31 +178,22 @@ class Warehouse:
             transaction.replace(name, rows, day_column)
         return transaction.read(name)
 
-    def row_counts(self, names: Iterable[str]) -> DataFrame:
-        """(table_name, row_count) of published tables, all from the same commit."""
-        snapshot, counts = self.snapshot(), None
-        for name in names:
-            count = snapshot.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            counts = count if counts is None else counts.union(count)
-        return counts
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes and notes together, or none of them if it raises."""
         base = self.snapshot()
-        transaction = Transaction(base)
+        transaction = Transaction(base, self.files)
         yield transaction
-        tables = {name: table for name, table in transaction.tables.items() if table != base.tables.get(name)}
-        notes = {key: note for key, note in transaction.notes.items() if note != base.notes.get(key)}
-        latest = base
-        while (tables or notes) and not self._commit(latest, tables, notes):
-            latest = self.snapshot()
-            clashes = [name for name in transaction.used if latest.tables.get(name) != base.tables.get(name)]
-            clashes += [key for key in notes if latest.notes.get(key) != base.notes.get(key)]
-            if clashes:
-                raise CommitConflict(f"changed by another writer in {self.root}: {sorted(clashes)}")
-
-    def _commit(self, parent: Snapshot, tables: dict[str, Table], notes: dict) -> bool:
-        catalog = {name: asdict(table) for name, table in (parent.tables | tables).items()}
-        commit = json.dumps({"tables": catalog, "notes": parent.notes | notes})
-        return self.files.create_once(f"{self._commits}/{parent.version + 1}", commit)
+        if (transaction.tables, transaction.notes) == (base.tables, base.notes):
+            return
+        tables = {name: asdict(table) for name, table in transaction.tables.items()}
+        commit = json.dumps({"tables": tables, "notes": transaction.notes})
+        if not self.files.create_once(f"{self._commits}/{transaction.version}", commit):
+            raise CommitConflict(f"{self.root} changed since version {base.version} was read")
+
+
+def _cluster_by_day(rows: DataFrame, day_column: str) -> DataFrame:
+    """Avoid a file per task and day. A rebalance splits heavy days, but gives all light ones to one task."""
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
+    return rows.hint("rebalance", day_column)
