@@ -6,6 +6,7 @@ A capacity's date is compared with the local date of usage as it stands, without
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import is_one_of_days
 from footfall.functions.measures import scope_venue
 from footfall.operators.keyed import splittable
 
@@ -28,6 +29,10 @@ def all_capacities(venue_capacity: DataFrame, partner_capacity: DataFrame) -> Da
     return owned_capacities(venue_capacity, "venue").union(owned_capacities(partner_capacity, "partner"))
 
 
+def capacities_on(capacities: DataFrame, days: set[str]) -> DataFrame:
+    return capacities.where(is_one_of_days("local_date", days))
+
+
 def binding_limits(capacities: DataFrame) -> DataFrame:
     """One capacity per owner and day: the smallest that is not negative."""
     return splittable(capacities.where("capacity >= 0").groupBy(*OWNER_DAY).agg(F.min("capacity").alias("capacity")))

@@ -9,8 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from footfall import schemas
-from footfall.functions.clock import is_one_of_days
-from footfall.models.capacity import all_capacities
+from footfall.models.capacity import all_capacities, capacities_on
 from footfall.models.fact import build_fact
 from footfall.models.scoping import policies_reaching
 from footfall.models.staging import stage_register
@@ -66,7 +65,7 @@ def _rebuild_days(transaction: Transaction, days: set[str]) -> None:
     capacities = all_capacities(
         transaction.read(schemas.STAGED_VENUE_CAPACITY, days), transaction.read(schemas.STAGED_PARTNER_CAPACITY)
     )
-    fact = build_fact(register, policies, capacities.where(is_one_of_days("local_date", days)))
+    fact = build_fact(register, policies, capacities_on(capacities, days))
     if "venue_dummy_name" in transaction.table(schemas.FACT).columns:
         fact = with_published_names(transaction, fact)
     transaction.replace_days(schemas.FACT, fact, days)

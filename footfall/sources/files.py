@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -53,12 +54,19 @@ class Files:
             self._fs.delete(self._path(draft), False)
         return created
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a folder that does not exist yet, to be removed when the application ends."""
-        if self.exists(folder):
+    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
+        """Create a folder that does not exist yet. The returned function, or the application's end, removes it."""
+        path = self._path(folder)
+        if self._fs.exists(path):
             raise FileExistsError(folder)
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+
+        def remove() -> None:
+            self._fs.cancelDeleteOnExit(path)
+            self._fs.delete(path, True)
+
+        return remove
 
     def last_numbered(self, folder: str) -> int:
         """The highest n of the files 1, 2, ... n in `folder`, 0 if none, in O(log n) lookups."""

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from footfall.sources.sizing import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -24,12 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
+    """Make a new folder inside the shared one. It lasts until the open scope, or else the application, ends."""
     folder = f"{shared_folder(spark)}/footfall-{purpose}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
+    remove = Files(spark, folder).make_temporary_folder(folder)
+    if scope := _OPEN_SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table and read that back.
 

@@ -51,10 +51,10 @@ class Table:
         return [column["name"] for column in self.schema["fields"]]
 
 
-def days_in(rows: DataFrame, day_column: str) -> set[str]:
-    """The distinct days of `rows` as partition names. The calendar bounds their number."""
-    days = rows.select(F.col(day_column).cast("string")).distinct()
-    return {day or NULL_DAY for (day,) in days.collect()}
+def days_in(rows: DataFrame, day_column: str, shifts: Iterable[int] = (0,)) -> set[str]:
+    """The distinct days of `rows`, moved by each of `shifts`, as partition names. The calendar bounds their number."""
+    days = rows.select(day_column).distinct().select(*[F.date_add(day_column, shift).cast("string") for shift in shifts])
+    return {day or NULL_DAY for shifted in days.collect() for day in shifted}
 
 
 class Snapshot:
@@ -106,6 +106,9 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.root, base.version + 1, dict(base.tables), dict(base.notes))
         self._files = files
 
+    def create_if_absent(self, name: str, schema: StructType, day_column: str | None = None) -> None:
+        self.tables.setdefault(name, Table(schema.jsonValue(), day_column, {}))
+
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> None:
         """Create the table or replace all its rows."""
         self.tables[name] = Table(rows.schema.jsonValue(), day_column, self._write(name, rows, day_column))
@@ -126,7 +129,8 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame, day_column: str | None = None) -> set[str]:
         """Add rows, and return the days that got any. A new table is stored by `day_column`."""
-        table = self.tables.get(name) or Table(rows.schema.jsonValue(), day_column, {})
+        self.create_if_absent(name, rows.schema, day_column)
+        table = self.table(name)
         written = self._write(name, rows.select(*table.columns), table.day_column)
         grown = {day: table.folders.get(day, []) + folders for day, folders in written.items()}
         self.tables[name] = replace(table, folders=table.folders | grown)
