@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Possessive quantifiers keep matching linear and off the stack, however long the field.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_PLAIN = r'[^",]*+'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_IN_QUOTES}"|{_PLAIN})'
+_CONTENT_AND_COMMA = f'"?+((?<="){_IN_QUOTES}|{_PLAIN})"?,'
 
 # The only spellings accepted for each type. Year 0000 does not exist.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -23,28 +26,26 @@ _FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
 def split_record(line: Column) -> Column:
-    """The line's fields, still in their quotes, or null if its quoting is broken."""
+    """The line's fields without their outer quotes, or null if its quoting is broken."""
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
 
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def parse_value(text: Column, kind: DataType) -> Column:
-    """The typed value, or null where the text is empty or not valid for the type."""
+def parse_value(field: Column, kind: DataType) -> Column:
+    """The typed value, or null where the field is empty or not valid for the type."""
     name = kind.simpleString()
     if name == "string":
-        return F.when(text != "", text)
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
     if name == "boolean":
-        word = F.lower(F.trim(text))
-        return F.when(word.isin(*_TRUE_WORDS), True).when(word.isin(*_FALSE_WORDS), False)
-    return F.when(text.rlike(rf"\A{_FORMATS[name]}\z"), text.try_cast(kind))
+        return F.when(_is_one_of(field, _TRUE_WORDS), True).when(_is_one_of(field, _FALSE_WORDS), False)
+    return F.when(field.rlike(rf"\A{_FORMATS[name]}\z"), field.try_cast(kind))
 
 
 def has_strict_format(kind: DataType) -> bool:
-    """Whether text that fails to parse spoils its line. An unknown boolean word is just null."""
+    """Whether a field that fails to parse spoils its line. An unknown boolean word is just null."""
     return kind.simpleString() in _FORMATS
+
+
+def _is_one_of(field: Column, words: tuple[str, ...]) -> Column:
+    return field.rlike(rf"(?i)\A *+(?:{'|'.join(words)}) *+\z")

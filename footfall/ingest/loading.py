@@ -1,29 +1,30 @@
 """The full refresh of the raw tables from an export."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.ingest.parsing import accepted_rows, data_lines, parse_lines, rejected_lines
+from footfall.ingest.parsing import ParsedFile
 from footfall.operators.counting import count_each
 from footfall.operators.keyed import union_all
 from footfall.session import concurrently
-from footfall.sources.export import FILE_NAMES
+from footfall.sources.export import CsvFile
 from footfall.sources.warehouse import Snapshot, Transaction
 
 REJECTED_LINES = "rejected_lines"
 
 
-def load_export(transaction: Transaction, export: dict[str, DataFrame], strict: bool = False) -> bool:
-    """Replace the raw tables that `export` has lines for, and quarantine its bad lines.
+def load_export(transaction: Transaction, export: Sequence[CsvFile], strict: bool = False) -> bool:
+    """Replace the raw tables that `export` has files for, and quarantine its bad lines.
 
     If `strict`, a single bad line in any file leaves all raw tables as they are; the quarantine
     still shows what to repair. Returns whether the tables were replaced.
     """
-    parsed = {table: parse_lines(lines, table) for table, lines in export.items()}
-    quarantine = partial(_replace_quarantine, transaction, parsed)
-    loads = [partial(transaction.replace, table, accepted_rows(rows, table)) for table, rows in parsed.items()]
+    parsed = [ParsedFile(file) for file in export]
+    quarantine = partial(replace_quarantine, transaction, parsed)
+    loads = [partial(transaction.replace, each.file.table, each.accepted_rows) for each in parsed]
     if not strict:
         concurrently(transaction.spark, *loads, quarantine)
         return True
@@ -34,26 +35,27 @@ def load_export(transaction: Transaction, export: dict[str, DataFrame], strict:
     return sound
 
 
-def load_report(published: Snapshot, export: dict[str, DataFrame]) -> DataFrame:
+def replace_quarantine(transaction: Transaction, parsed: Sequence[ParsedFile]) -> None:
+    """Replace the quarantined lines of these files. Those of other files stay."""
+    parts = [each.rejected_lines for each in parsed]
+    if transaction.has(REJECTED_LINES):
+        parts.append(transaction.read(REJECTED_LINES).where(~_is_from(*[each.file for each in parsed])))
+    transaction.replace(REJECTED_LINES, union_all(parts))
+
+
+def load_report(published: Snapshot, export: Sequence[CsvFile]) -> DataFrame:
     """Per table: the export's data_lines, the rejected_lines in quarantine and the loaded_rows that readers see."""
     quarantine = published.read(REJECTED_LINES)
     counted = {
-        table: {
-            "data_lines": data_lines(lines, table),
-            "rejected_lines": quarantine.where(_is_from(table)),
-            "loaded_rows": published.read(table),
+        file.table: {
+            "data_lines": file.data_lines,
+            "rejected_lines": quarantine.where(_is_from(file)),
+            "loaded_rows": published.read(file.table),
         }
-        for table, lines in export.items()
+        for file in export
     }
     return count_each(counted, "table_name")
 
 
-def _replace_quarantine(transaction: Transaction, parsed: dict[str, DataFrame]) -> None:
-    parts = [rejected_lines(rows, table) for table, rows in parsed.items()]
-    if transaction.has(REJECTED_LINES):
-        parts.append(transaction.read(REJECTED_LINES).where(~_is_from(*parsed)))
-    transaction.replace(REJECTED_LINES, union_all(parts))
-
-
-def _is_from(*tables: str) -> Column:
-    return F.col("file_name").isin([FILE_NAMES[table] for table in tables])
+def _is_from(*files: CsvFile) -> Column:
+    return F.col("file_name").isin([file.name for file in files])

@@ -1,50 +1,54 @@
-"""Turning numbered CSV lines into the rows of a raw table, or into the reason why they can't be."""
+"""Turning the lines of a CSV file into the rows of a raw table, or into the reason why they can't be."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.csv_text import has_strict_format, parse_value, split_record, unquote
+from footfall.functions.csv_text import has_strict_format, parse_value, split_record
 from footfall.operators.keyed import first_per_key
 from footfall.schemas import PRIMARY_KEYS, SCHEMAS
-from footfall.sources.export import FILE_NAMES
+from footfall.sources.export import CsvFile
 
 BAD_FIELDS = "bad_fields"
 BAD_VALUE = "bad_value"
 MISSING_ID = "missing_id"
 
 
-def data_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The lines that are neither empty nor the header, which comes again where files were concatenated."""
-    return lines.where(~F.col("line").isin("", ",".join(SCHEMAS[table].names)))
+class ParsedFile:
+    """A file's data lines, divided into those that load and those that don't."""
 
+    def __init__(self, file: CsvFile):
+        self.file = file
+        self._judged = _judge_lines(file)
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+    @property
+    def accepted_rows(self) -> DataFrame:
+        """The table's rows. Where it has a primary key, the first line of each key wins."""
+        table = self.file.table
+        accepted = self._judged.where("reason IS NULL").select("line_no", *SCHEMAS[table].names)
+        if table in PRIMARY_KEYS:
+            accepted = first_per_key(accepted, [PRIMARY_KEYS[table]], ["line_no"])
+        return accepted.drop("line_no")
+
+    @property
+    def rejected_lines(self) -> DataFrame:
+        """(file_name, line_no, line, reason) with the text untouched, so that it can be repaired and sent again."""
+        file_name = F.lit(self.file.name).alias("file_name")
+        return self._judged.where("reason IS NOT NULL").select(file_name, "line_no", "line", "reason")
+
+
+def _judge_lines(file: CsvFile) -> DataFrame:
     """Each data line with the table's declared columns, and a `reason` if it has to be rejected."""
-    schema = SCHEMAS[table]
-    # Behind a generator the line is split once; a plain column would be inlined into every later filter.
-    records = data_lines(lines, table).withColumn("fields", F.explode(F.array(split_record(F.col("line")))))
-    texts = {column.name: unquote(F.get("fields", index)) for index, column in enumerate(schema)}
-    values = {column.name: parse_value(texts[column.name], column.dataType) for column in schema}
+    schema = SCHEMAS[file.table]
+    fields = {name: F.get("fields", index) for index, name in enumerate(file.columns)}
+    values = {column.name: parse_value(fields[column.name], column.dataType) for column in schema}
 
     reason = F.when(~F.size("fields").eqNullSafe(len(schema)), BAD_FIELDS)
     for column in schema:
         if has_strict_format(column.dataType):
-            reason = reason.when((texts[column.name] != "") & values[column.name].isNull(), BAD_VALUE)
-    if table in PRIMARY_KEYS:
-        reason = reason.when(values[PRIMARY_KEYS[table]].isNull(), MISSING_ID)
-    return records.withColumns(values | {"reason": reason}).drop("fields")
-
-
-def accepted_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """The table's rows. Where it has a primary key, the first line of each key wins."""
-    columns = SCHEMAS[table].names
-    accepted = parsed.where("reason IS NULL").select("line_no", *columns)
-    if table in PRIMARY_KEYS:
-        accepted = first_per_key(accepted, [PRIMARY_KEYS[table]], ["line_no"])
-    return accepted.select(*columns)
-
+            reason = reason.when(F.col(column.name).isNull() & (fields[column.name] != ""), BAD_VALUE)
+    if file.table in PRIMARY_KEYS:
+        reason = reason.when(F.col(PRIMARY_KEYS[file.table]).isNull(), MISSING_ID)
 
-def rejected_lines(parsed: DataFrame, table: str) -> DataFrame:
-    """(file_name, line_no, line, reason) with the text untouched, so that it can be repaired and sent again."""
-    file_name = F.lit(FILE_NAMES[table]).alias("file_name")
-    return parsed.where("reason IS NOT NULL").select(file_name, "line_no", "line", "reason")
+    typed = file.data_lines.withColumn("fields", split_record(F.col("line"))).withColumns(values)
+    # Were `reason` a plain column, Spark would copy all the parsing into every filter on it.
+    return typed.withColumn("reason", F.explode(F.array(reason))).drop("fields")

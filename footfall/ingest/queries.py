@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.ingest.loading import REJECTED_LINES, load_export, load_report
-from footfall.ingest.parsing import parse_lines, rejected_lines
+from footfall.ingest.loading import REJECTED_LINES, load_export, load_report, replace_quarantine
+from footfall.ingest.parsing import ParsedFile
 from footfall.operators.keyed import union_all
 from footfall.schemas import PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, VENUE_CAPACITY
 from footfall.session import concurrently
@@ -69,8 +69,9 @@ def ingest_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str |
 
 def ingest_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of an export that a load would reject, with the reason, and load nothing."""
-    rejected = [rejected_lines(parse_lines(lines, table), table) for table, lines in read_export(spark, data_dir).items()]
-    return Warehouse.at(spark, output_dir).publish(REJECTED_LINES, union_all(rejected))
+    with Warehouse.at(spark, output_dir).transaction() as transaction:
+        replace_quarantine(transaction, [ParsedFile(file) for file in read_export(spark, data_dir)])
+    return transaction.read(REJECTED_LINES)
 
 
 def _load(spark: SparkSession, export_dir: str, output_dir: str | None, tables: Sequence[str]) -> Snapshot:

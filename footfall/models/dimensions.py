@@ -18,7 +18,8 @@ def venue_dimension(register: DataFrame, policies: DataFrame, venue_capacity: Da
     mentions = policies.select("venue_id", "policy_date_utc").unionByName(
         register.select("venue_id").union(venue_capacity.select("venue_id")), allowMissingColumns=True
     )
-    return _describe_venues(mentions.groupBy("venue_id").agg(F.max("policy_date_utc").alias("last_policy_date_utc")))
+    last_policy = F.expr("MAX(policy_date_utc) FILTER (WHERE venue_id IS NOT NULL)")
+    return _describe_venues(mentions.groupBy("venue_id").agg(last_policy.alias("last_policy_date_utc")))
 
 
 def new_venues(dim_venues: DataFrame, mentions: DataFrame) -> DataFrame:

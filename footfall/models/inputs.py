@@ -30,12 +30,14 @@ class Inputs:
             return self._published.read(table).select(*schemas.SCHEMAS[table].names)
         return read_table(self._spark, self._folder, table)
 
-    def staged(self, table: str) -> DataFrame:
-        if self._published.has(table):
-            return self._published.read(table)
+    def stage(self, table: str) -> DataFrame:
+        """A staged table made afresh from its raw table."""
         source, stage = STAGING[table]
         return stage(self.raw(source))
 
+    def staged(self, table: str) -> DataFrame:
+        return self._published.read(table) if self._published.has(table) else self.stage(table)
+
     @cached_property
     def raw_tables(self) -> dict[str, DataFrame]:
         return {table: self.raw(table) for table in schemas.RAW_TABLES}

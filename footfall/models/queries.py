@@ -19,22 +19,22 @@ from footfall.sources.warehouse import Warehouse
 
 def stg_fct_venue_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the gate events with their local time and their UTC and local dates."""
-    return _publish(spark, output_dir, schemas.STAGED_REGISTER, Inputs(spark, data_dir).register)
+    return _publish_staged(spark, data_dir, output_dir, schemas.STAGED_REGISTER)
 
 
 def stg_fct_venue_daily_policies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the daily policies with each distinct row once."""
-    return _publish(spark, output_dir, schemas.STAGED_POLICIES, Inputs(spark, data_dir).policies)
+    return _publish_staged(spark, data_dir, output_dir, schemas.STAGED_POLICIES)
 
 
 def stg_fct_venue_daily_capacity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the venues' daily capacities with each distinct row once."""
-    return _publish(spark, output_dir, schemas.STAGED_VENUE_CAPACITY, Inputs(spark, data_dir).venue_capacity)
+    return _publish_staged(spark, data_dir, output_dir, schemas.STAGED_VENUE_CAPACITY)
 
 
 def stg_fct_partner_daily_capacity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the partners' daily capacities with each distinct row once."""
-    return _publish(spark, output_dir, schemas.STAGED_PARTNER_CAPACITY, Inputs(spark, data_dir).partner_capacity)
+    return _publish_staged(spark, data_dir, output_dir, schemas.STAGED_PARTNER_CAPACITY)
 
 
 def dim_partners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,5 +121,9 @@ def _usage_under(inputs: Inputs, revolving: bool, distribution: str) -> DataFram
     return fact.against_capacity(measured, capacities).select(*keys, *counts, *fact.CAPACITY_MEASURES)
 
 
+def _publish_staged(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
+    return _publish(spark, output_dir, table, Inputs(spark, data_dir).stage(table))
+
+
 def _publish(spark: SparkSession, output_dir: str | None, table: str, rows: DataFrame) -> DataFrame:
     return Warehouse.at(spark, output_dir).publish(table, rows, schemas.DAY_COLUMNS.get(table))

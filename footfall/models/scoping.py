@@ -25,6 +25,11 @@ def checkins(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_name") == ENTER)
 
 
+def counted(matches: DataFrame) -> DataFrame:
+    """The matches that belong to a fact row: all under revolving access, otherwise only the check-ins."""
+    return matches.where("is_revolving OR delta = 1")
+
+
 def is_usable_policy(revolving: bool | None = None, distribution: str | None = None) -> Column:
     """Whether a policy row states a known access rule, or just the given one."""
     rule = F.col("is_revolving").isNotNull() if revolving is None else F.col("is_revolving") == revolving
@@ -55,7 +60,8 @@ def venue_partners(policies: DataFrame) -> DataFrame:
 def join_policies(events: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair events with the policy rows of their venue and UTC date, and name their `local_date`.
 
-    Policy rows that have been divided by `local_date` meet only the events of that date.
+    Policy rows that have been divided by `local_date` meet only the events of that date. Policies
+    grow with the venues, so no broadcast is forced; adaptive execution splits a hot venue day.
     """
     keys = ["venue_id", "event_date_utc"] + (["local_date"] if "local_date" in policies.columns else [])
     dated = events.withColumnRenamed("event_date_local", "local_date")

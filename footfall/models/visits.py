@@ -20,15 +20,17 @@ def passages(register: DataFrame) -> DataFrame:
 
 def with_next_passage(register: DataFrame) -> DataFrame:
     """Each passage with `next`: the time, id and name of the member's following one at that venue."""
-    timelines = OrderedGroups.of(passages(register), MEMBER_AT_VENUE, EVENT_ORDER, lookahead=["event_name"])
-    return timelines.with_next("next").rows
+    return OrderedGroups.of(passages(register), MEMBER_AT_VENUE, [*EVENT_ORDER, "event_name"]).with_next("next")
 
 
-def pair_visits(register: DataFrame) -> DataFrame:
-    """One row per enter. It stays open, without a leave or a stay, unless a leave is next within a day."""
+def pair_visits(register: DataFrame, with_next_seen: bool = False) -> DataFrame:
+    """One row per enter. It stays open, without a leave or a stay, unless a leave is next within a day.
+
+    `with_next_seen` adds `next_seen_at`: when the member next passed a gate of the venue, either way.
+    """
     in_time = exact_seconds("event_timestamp_utc", "next.event_timestamp_utc") <= MAX_STAY_SECONDS
     leave = F.when((F.col("next.event_name") == LEAVE) & in_time, F.col("next"))
-    return (
+    visits = (
         checkins(with_next_passage(register))
         .withColumn("leave", leave)
         .select(
@@ -38,8 +40,10 @@ def pair_visits(register: DataFrame) -> DataFrame:
             F.col("leave._id").alias("leave_id"),
             F.col("leave.event_timestamp_utc").alias("left_at"),
             whole_seconds("event_timestamp_utc", "leave.event_timestamp_utc").alias("stay_seconds"),
+            F.col("next.event_timestamp_utc").alias("next_seen_at"),
         )
     )
+    return visits if with_next_seen else visits.drop("next_seen_at")
 
 
 def closed(visits: DataFrame) -> DataFrame:

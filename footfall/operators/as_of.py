@@ -21,4 +21,4 @@ def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     probes = rows.withColumn("_probe", F.xxhash64(*rows.columns))
     timeline = materialize_if_large(probes.unionByName(known, allowMissingColumns=True))
     swept = OrderedGroups.of(timeline, keys, [time, "_probe"]).with_running_max(name, F.col("_version"))
-    return swept.rows.where("_probe IS NOT NULL").drop("_probe", "_version")
+    return swept.where("_probe IS NOT NULL").drop("_probe", "_version")

@@ -16,7 +16,7 @@ def intersection_sizes(memberships: DataFrame, set_id: str, element: str, block_
     size, and elements with the same blocks are counted together before any pair is formed. An
     element that lies in very many sets becomes many tiles of two blocks, spread over all tasks.
     """
-    numbered = OrderedGroups.of(memberships, [element], [set_id]).with_running_sum("number", F.lit(1)).rows
+    numbered = OrderedGroups.of(memberships, [element], [set_id]).with_running_sum("number", F.lit(1))
     by_block = numbered.groupBy(element, F.expr(f"(number - 1) DIV {block_size}").alias("block"))
     blocks = materialize_if_large(by_block.agg(F.sort_array(F.collect_list(set_id)).alias("sets")))
     later_blocks = blocks.where("block > 0").select(

@@ -28,7 +28,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
     )
     swept = OrderedGroups.of(edges, keys, ["at", "starts", unique_id]).with_running_sum("started", F.col("starts"))
     numbered = materialize(
-        swept.rows.groupBy(*keys, "interval").agg(F.min("started").alias("number"), F.max("started").alias("reach"))
+        swept.groupBy(*keys, "interval").agg(F.min("started").alias("number"), F.max("started").alias("reach"))
     )
     pieces = numbered.where("reach > number").withColumn(
         "piece", F.explode(F.sequence(F.col("number") + 1, "reach", F.lit(_PIECE)))

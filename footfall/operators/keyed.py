@@ -37,6 +37,13 @@ def look_up(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return stored.join(wanted.select(key), key, "left_semi")
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two tables without repeated rows has, marked 'removed' or 'added' in `change`."""
+    both = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    unmatched = both.groupBy(*after.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+    return unmatched.select(F.expr("IF(_sign > 0, 'added', 'removed')").alias("change"), *after.columns)
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a table that was just aggregated by a join's keys for a join with a skewed side.
 

@@ -24,7 +24,7 @@ from footfall.sources.sizing import is_small, slice_rows
 # has at most two rows per cut point.
 MAX_CUTS = 100_000
 _MIN_CUTS_PER_HOT_GROUP = 4
-_SLICE = "_slice"
+_WORKING_COLUMNS = ("_slice", "_is_hot", "_hash", "_carry")
 
 
 @dataclass(frozen=True)
@@ -34,53 +34,41 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _lookahead: tuple[str, ...]
     _cuts: DataFrame | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookahead: Sequence[str] = ()
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the hot groups of `rows`, which takes one narrow pass unless the input is small.
 
-        Rows that tie on all of `order` cannot be divided, so end it with an id.
-        `lookahead` names the further columns that `with_next` is to show.
+        Rows that tie on all of `order` cannot be divided, so it should include an id.
         """
-        whole = cls(rows, tuple(keys), tuple(order), tuple(lookahead), None)
+        whole = cls(rows, tuple(keys), tuple(order), None)
         return whole if is_small(rows) else whole._cut_hot_groups()
 
-    @property
-    def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, "_is_hot")
-
     @property
     def has_hot_groups(self) -> bool:
         return self._cuts is not None
 
-    def where(self, condition: Column | str) -> "OrderedGroups":
-        """Keep some rows. Call `with_next` before this, as a cut point may be among the others."""
-        return replace(self, _rows=self._rows.where(condition))
-
-    def with_running_sum(self, name: str, step: Column, ties_together: bool = False) -> "OrderedGroups":
-        """The sum of `step` from the group's start through each row.
+    def with_running_sum(self, name: str, step: Column, ties_together: bool = False) -> DataFrame:
+        """Add the sum of `step` from the group's start through each row.
 
         Rows that tie on the whole order take their steps one by one, unless `ties_together`.
         """
         carried_on = F.col(name) + F.coalesce("_carry", F.lit(0))
         return self._with_running(name, step, F.sum, carried_on, ties_together)
 
-    def with_running_max(self, name: str, value: Column) -> "OrderedGroups":
-        """The greatest non-null `value` from the group's start through each row."""
+    def with_running_max(self, name: str, value: Column) -> DataFrame:
+        """Add the greatest non-null `value` from the group's start through each row."""
         return self._with_running(name, value, F.max, F.greatest(name, "_carry"), ties_together=False)
 
-    def with_next(self, name: str) -> "OrderedGroups":
-        """A struct of the next row's order and look-ahead columns; null on a group's last row."""
-        rows = self._rows.withColumn(name, F.lead(self._position(*self._lookahead)).over(self._sorted_slice()))
-        if not self.has_hot_groups:
-            return replace(self, _rows=rows)
-        # A slice ends just before a cut point, which is itself a row of the group.
-        following = self._cuts.select(*self._keys, F.posexplode("_cuts").alias(_SLICE, "_carry"))
-        return self._stitch(rows, following, name, F.coalesce(name, "_carry"))
+    def with_next(self, name: str) -> DataFrame:
+        """Add a struct of the next row's order columns; null on a group's last row."""
+        rows = self._shuffled().withColumn(name, F.lead(self._position()).over(self._sorted_slice()))
+        if self.has_hot_groups:
+            # A slice ends just before a cut point, which is itself a row of the group.
+            following = self._cuts.select(*self._keys, F.posexplode("_cuts").alias("_slice", "_carry"))
+            rows = self._stitch(rows, following, name, F.coalesce(name, "_carry"))
+        return rows.drop(*_WORKING_COLUMNS)
 
     def summarize(self, step: Column, **sums: Column) -> DataFrame:
         """One row per group, describing the running sum of `step`, in a single pass.
@@ -90,38 +78,22 @@ class OrderedGroups:
         each of `sums`.
         """
         so_far = self._sorted_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        slices = (
-            self._rows.withColumn("_level", F.sum(step).over(so_far))
-            .groupBy(*self._slice_keys())
-            .agg(
-                F.sum(step).alias("net"),
-                F.max("_level").alias("highest"),
-                F.min("_level").alias("lowest"),
-                F.min(F.struct(-F.col("_level"), self._position().alias("at")))["at"].alias("highest_at"),
-                *[F.sum(value).alias(name) for name, value in sums.items()],
-            )
-        )
+        levels = self._shuffled().withColumns({"_level": F.sum(step).over(so_far), "_at": self._position()})
+        totals = [F.sum(value).alias(name) for name, value in {"net": step, **sums}.items()]
+        slices = levels.groupBy("_hash", *self._slice_keys()).agg(*_extremes("_level", "_level", "_at"), *totals)
         if not self.has_hot_groups:
-            return slices
+            return slices.drop("_hash")
         start = F.coalesce(F.sum("net").over(self._earlier_slices()), F.lit(0))
-        return (
-            slices.withColumns({"highest": start + F.col("highest"), "lowest": start + F.col("lowest")})
-            .groupBy(*self._keys)
-            .agg(
-                F.sum("net").alias("net"),
-                F.max("highest").alias("highest"),
-                F.min("lowest").alias("lowest"),
-                F.min(F.struct(-F.col("highest"), "highest_at"))["highest_at"].alias("highest_at"),
-                *[F.sum(name).alias(name) for name in sums],
-            )
-        )
+        extremes = _extremes("_start + highest", "_start + lowest", "highest_at")
+        totals = [F.sum(name).alias(name) for name in ("net", *sums)]
+        return slices.withColumn("_start", start).groupBy(*self._keys).agg(*extremes, *totals)
 
     def _cut_hot_groups(self) -> "OrderedGroups":
         # Drawing by a hash, unlike at random, lets the filter sink below joins, down to the scan.
         stride = F.lit(slice_rows(self._rows.sparkSession))
         drawn = self._rows.where(F.pmod(F.xxhash64(*self._order), stride) == 0)
         cuts = materialize(
-            drawn.select(*self._keys, self._position(*self._lookahead).alias("_cut"))
+            drawn.select(*self._keys, self._position().alias("_cut"))
             .orderBy(F.xxhash64(*self._keys, "_cut"))
             .limit(MAX_CUTS)
             .groupBy(*self._keys)
@@ -133,38 +105,49 @@ class OrderedGroups:
             return self
 
         # Binary search: a row's slice is the number of its group's cut points at or before it.
-        rows = join_on(self._rows, F.broadcast(cuts), self._keys, "left").withColumn(_SLICE, F.lit(0))
+        rows = join_on(self._rows, F.broadcast(cuts), self._keys, "left").withColumns(
+            {"_slice": F.lit(0), "_is_hot": F.col("_cuts").isNotNull(), "_at": self._position()}
+        )
         for bit in reversed(range(most_cuts.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            cut = F.get("_cuts", further - 1)
-            reached = F.struct(*[cut[column].alias(column) for column in self._order]) <= self._position()
-            rows = rows.withColumn(_SLICE, F.when(cut.isNotNull() & reached, further).otherwise(F.col(_SLICE)))
-        rows = rows.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_cuts")
-        return replace(self, _rows=rows, _cuts=cuts)
+            reached = f"GET(_cuts, _slice | {2**bit - 1}) <= _at"
+            rows = rows.withColumn("_slice", F.expr(f"IF({reached}, _slice | {2**bit}, _slice)"))
+        return replace(self, _rows=rows.drop("_cuts", "_at"), _cuts=cuts)
 
     def _with_running(
         self, name: str, value: Column, aggregate: Callable[[Column], Column], carried_on: Column, ties_together: bool
-    ) -> "OrderedGroups":
+    ) -> DataFrame:
         frame = self._sorted_slice().rangeBetween if ties_together else self._sorted_slice().rowsBetween
-        rows = self._rows.withColumn(name, aggregate(value).over(frame(Window.unboundedPreceding, Window.currentRow)))
-        if not self.has_hot_groups:
-            return replace(self, _rows=rows)
-        totals = self._rows.where("_is_hot").groupBy(*self._slice_keys()).agg(aggregate(value).alias("_carry"))
-        carries = totals.withColumn("_carry", aggregate(F.col("_carry")).over(self._earlier_slices()))
-        return self._stitch(rows, carries, name, carried_on)
+        so_far = frame(Window.unboundedPreceding, Window.currentRow)
+        rows = self._shuffled().withColumn(name, aggregate(value).over(so_far))
+        if self.has_hot_groups:
+            totals = self._rows.where("_is_hot").groupBy(*self._slice_keys()).agg(aggregate(value).alias("_carry"))
+            carries = totals.withColumn("_carry", aggregate(F.col("_carry")).over(self._earlier_slices()))
+            rows = self._stitch(rows, carries, name, carried_on)
+        return rows.drop(*_WORKING_COLUMNS)
 
-    def _stitch(self, rows: DataFrame, carries: DataFrame, name: str, carried_on: Column) -> "OrderedGroups":
-        joined = join_on(rows, F.broadcast(carries), self._slice_keys(), "left")
-        return replace(self, _rows=joined.withColumn(name, carried_on).drop("_carry"))
+    def _stitch(self, rows: DataFrame, carries: DataFrame, name: str, carried_on: Column) -> DataFrame:
+        return join_on(rows, F.broadcast(carries), self._slice_keys(), "left").withColumn(name, carried_on)
+
+    def _shuffled(self) -> DataFrame:
+        """Spark sorts fastest when the first key tells most rows apart, which a hash does and a date does not."""
+        return self._rows.repartition(*self._slice_keys()).withColumn("_hash", F.xxhash64(*self._slice_keys()))
 
     def _slice_keys(self) -> list[str]:
-        return [*self._keys, _SLICE] if self.has_hot_groups else list(self._keys)
+        return [*self._keys, "_slice"] if self.has_hot_groups else list(self._keys)
 
     def _sorted_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys()).orderBy(*self._order)
+        return Window.partitionBy("_hash", *self._slice_keys()).orderBy(*self._order)
 
     def _earlier_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        return Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    def _position(self) -> Column:
+        return F.struct(*self._order)
+
 
-    def _position(self, *more: str) -> Column:
-        return F.struct(*self._order, *more)
+def _extremes(highest: str, lowest: str, at: str) -> list[Column]:
+    return [
+        F.expr(f"MAX({highest}) AS highest"),
+        F.expr(f"MIN({lowest}) AS lowest"),
+        F.expr(f"MIN(STRUCT(-({highest}) AS depth, {at} AS at)).at AS highest_at"),
+    ]

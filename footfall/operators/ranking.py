@@ -16,7 +16,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_descending", -F.col(value))
     counted = OrderedGroups.of(histogram, keys, ["_descending"]).with_running_sum("_through", F.col("_rows"))
-    ranks = counted.rows.select(*keys, value, F.expr("CAST(_through - _rows + 1 AS INT)").alias(name))
+    ranks = counted.select(*keys, value, F.expr("CAST(_through - _rows + 1 AS INT)").alias(name))
     return join_on(rows, ranks, [*keys, value])
 
 
@@ -35,4 +35,4 @@ def exact_percentiles(
         F.min(F.when(F.expr(f"_through * 100 >= _total * {percent}"), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return join_on(counted.rows, totals, keys).groupBy(*keys).agg(*picks, *[F.sum(c).alias(c) for c in summed])
+    return join_on(counted, totals, keys).groupBy(*keys).agg(*picks, *[F.sum(c).alias(c) for c in summed])

@@ -15,7 +15,7 @@ from footfall.models.inputs import Inputs
 from footfall.plans import changes
 from footfall.plans.build import publish_fact, publish_staging, rebuild_models
 from footfall.plans.daily_batch import run_daily_batch
-from footfall.plans.refresh import backfill_fact, refresh_fact
+from footfall.plans.refresh import backfill_fact, fact_changes, refresh_fact
 from footfall.sources.run_lock import exclusive_run
 from footfall.sources.warehouse import Warehouse
 
@@ -84,6 +84,15 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     return warehouse.read(schemas.FACT)
 
 
+def fact_refresh_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish and refresh the fact, and list the rows that the refresh removed and added, to correct settlements."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _with_first_fact(Warehouse.at(spark, output_dir), inputs)
+    before = warehouse.snapshot()
+    refresh_fact(warehouse, inputs.raw(schemas.REGISTER_FEED), inputs.raw(schemas.CAPACITY_UPDATES))
+    return fact_changes(before, warehouse.snapshot())
+
+
 def fact_backfill_range(
     spark: SparkSession,
     data_dir: str,

@@ -13,11 +13,12 @@ from footfall.models.capacity import all_capacities, capacities_on
 from footfall.models.fact import build_fact
 from footfall.models.scoping import policies_reaching
 from footfall.models.staging import stage_register
+from footfall.operators.keyed import changed_rows
 from footfall.plans import changes
 from footfall.plans.build import with_published_names
 from footfall.session import concurrently
 from footfall.sources.run_lock import exclusive_run
-from footfall.sources.warehouse import NULL_DAY, Transaction, Warehouse
+from footfall.sources.warehouse import NULL_DAY, Snapshot, Transaction, Warehouse
 
 
 def refresh_fact(warehouse: Warehouse, feed: DataFrame, capacity_updates: DataFrame) -> set[str]:
@@ -57,6 +58,12 @@ def backfill_fact(
         _rebuild_days(transaction, days)
 
 
+def fact_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The fact rows that were withdrawn or published between two commits. Only rewritten days are read."""
+    days = after.days_written_since(before, schemas.FACT)
+    return changed_rows(before.read(schemas.FACT, days), after.read(schemas.FACT, days))
+
+
 def _rebuild_days(transaction: Transaction, days: set[str]) -> None:
     if not days:
         return

@@ -53,6 +53,11 @@ REFRESHED_FACT = f"""
 WITH register AS (FROM fct_venue_register UNION ALL ({_NEW_EVENTS})), {_CORRECTED_DAILY_TABLES}, {DERIVED_WITH_FACT}
 FROM fact"""
 
+REFRESH_CHANGES = f"""
+WITH first_fact AS ({MODELS} FROM fact), refreshed AS ({REFRESHED_FACT})
+SELECT 'removed' AS change, * FROM (FROM first_fact EXCEPT FROM refreshed)
+UNION ALL SELECT 'added', * FROM (FROM refreshed EXCEPT FROM first_fact)"""
+
 BACKFILLED_FACT = f"""
 FROM ({MODELS} FROM fact) WHERE local_date NOT BETWEEN '2024-02-01' AND '2024-02-29'
 UNION ALL

@@ -12,7 +12,8 @@ from footfall.models.visits import pair_visits
 from footfall.prediction.arrival_profiles import cluster_venues
 from footfall.prediction.checkin_forecast import forecast_checkins
 from footfall.prediction.excess_risk import predict_excess
-from footfall.prediction.stay_estimates import estimate_stays
+from footfall.prediction.stay_estimates import estimate_stays, fill_lost_leaves
+from footfall.reports.presence import daily_peaks
 
 HOLDOUT_FROM = date(2024, 2, 26)
 
@@ -35,6 +36,14 @@ def missing_leave_estimates(spark: SparkSession, data_dir: str, holdout_from: da
     return estimate_stays(pair_visits(Inputs(spark, data_dir).register), holdout_from)
 
 
+def estimated_peak_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue's daily peak with the visits that lack a leave counted for their likely length.
+
+    The fact keeps such members inside until midnight, and closed visits alone leave them out.
+    """
+    return daily_peaks(fill_lost_leaves(pair_visits(Inputs(spark, data_dir).register, with_next_seen=True)))
+
+
 def venue_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of venues whose members arrive at similar hours, and which therefore peak together."""
     return cluster_venues(Inputs(spark, data_dir).register)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import to_local
+from footfall.models.visits import closed
 from footfall.operators.keyed import splittable
 from footfall.sources.scratch import materialize
 
@@ -26,14 +27,29 @@ def estimate_stays(visits: DataFrame, holdout_from: date) -> DataFrame:
     held_out = to_local("entered_at").cast("date") >= holdout_from
     columns = ("enter_id", "user_id", "venue_id", "stay_seconds")
     visits = materialize(visits.select(*columns, (held_out | F.col("left_at").isNull()).alias("to_estimate")))
-    learning = visits.where("NOT to_estimate")
+    estimated = _with_estimate(visits.where("to_estimate"), learning=visits.where("NOT to_estimate"))
+    return estimated.select(*columns, "estimated_seconds")
+
+
+def fill_lost_leaves(visits: DataFrame) -> DataFrame:
+    """Give every open visit a `left_at`: after its estimated stay, or at `next_seen_at` if that is sooner.
+
+    So the first enter of a double scan ends where the second begins, and the member counts once.
+    """
+    visits = materialize(visits)
+    estimated = _with_estimate(visits.where("left_at IS NULL"), learning=closed(visits))
+    likely_leave = F.col("entered_at") + F.make_dt_interval(secs=F.floor("estimated_seconds"))
+    filled = estimated.withColumn("left_at", F.least(likely_leave, "next_seen_at"))
+    return closed(visits).unionByName(filled.drop("estimated_seconds"))
+
+
+def _with_estimate(visits: DataFrame, learning: DataFrame) -> DataFrame:
     median = F.percentile_approx("stay_seconds", 0.5, 1000)
     venues = learning.groupBy("venue_id").agg(F.count("*").alias("visits"), median.alias("venue_median"))
     overall = F.coalesce(learning.agg(median).scalar(), F.lit(DEFAULT_STAY_SECONDS))
     blended = F.expr(f"(visits * venue_median + {PRIOR_VISITS} * overall) / (visits + {PRIOR_VISITS})")
     return (
-        visits.where("to_estimate")
-        .join(splittable(venues), "venue_id", "left")
+        visits.join(splittable(venues), "venue_id", "left")
         .withColumn("overall", overall)
-        .select(*columns, F.coalesce(blended, "overall").alias("estimated_seconds"))
+        .select(*visits.columns, F.coalesce(blended, "overall").alias("estimated_seconds"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import daily_run_time
 from footfall.functions.measures import distribution_of_scope, usage
 from footfall.models.fact import FACT_KEY, measure_usage
-from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, USAGE_GROUP, checkins, is_usable_policy
+from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, USAGE_GROUP, checkins, counted, is_usable_policy
 from footfall.operators.keyed import join_on
 from footfall.sources.scratch import materialize, materialize_if_large
 
@@ -42,6 +42,7 @@ def restatements(matches: DataFrame) -> DataFrame:
 
     Only those groups are measured, each in two versions: `first` without the late events, `final` with them.
     """
+    matches = counted(matches)
     is_late = (F.col("created_at_utc") >= daily_run_time("local_date")).eqNullSafe(True)
     late = materialize(matches.where(is_late).groupBy(*USAGE_GROUP).agg(F.count("*").alias("late_matches")))
     events = matches.select(*USAGE_GROUP, *EVENT_ORDER, "user_id", "event_name", "delta", is_late.alias("is_late"))
@@ -53,5 +54,9 @@ def restatements(matches: DataFrame) -> DataFrame:
         for name, value in (("checkins", F.col("total_checkins")), ("usage", usage()))
         for version in ("first", "final")
     ]
-    measured = measure_usage(versions, [*SCOPE_DAY, "late_matches", "version"])
-    return measured.withColumn("access_distribution", distribution_of_scope()).groupBy(*FACT_KEY, "late_matches").agg(*figures)
+    return (
+        measure_usage(versions, [*SCOPE_DAY, "late_matches", "version"])
+        .withColumn("access_distribution", distribution_of_scope())
+        .groupBy(*FACT_KEY, "late_matches")
+        .agg(*figures)
+    )

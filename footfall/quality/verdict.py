@@ -1,10 +1,18 @@
 """Where check reports are published, and the overall verdict on one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SOURCE_CHECK_REPORT = "source_check_report"
 MODEL_CHECK_REPORT = "model_check_report"
 
 
 def all_passed(report: DataFrame) -> bool:
-    return report.where("NOT passed").isEmpty()
+    return not failed_checks(report)
+
+
+def failed_checks(report: DataFrame) -> list[str]:
+    """A line of text for each check that failed. A report has just one row per check."""
+    check = F.concat_ws(".", *report.drop("violations", "passed").columns)
+    failed = report.where("NOT passed").select(check, "violations").collect()
+    return sorted(f"{name}: {violations} violations" for name, violations in failed)

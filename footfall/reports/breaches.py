@@ -22,11 +22,12 @@ _COMES_BACK = "delta = -1 AND occupancy = capacity"
 
 def episodes(matches: DataFrame) -> DataFrame:
     """The stretches during which occupancy stood above capacity, numbered within each scope day."""
-    over = materialize_if_large(_with_occupancy(matches).where(f"occupancy > capacity OR ({_COMES_BACK})"))
+    rises_or_ends = f"(delta = 1 AND occupancy > capacity) OR ({_COMES_BACK})"
+    over = materialize_if_large(_with_occupancy(matches).where(rises_or_ends))
     numbered = OrderedGroups.of(over, SCOPE_DAY, EVENT_ORDER).with_running_sum(
         "episode_no", one_if(_GOES_OVER), ties_together=True
     )
-    return numbered.rows.groupBy(*SCOPE_DAY, F.col("episode_no").cast("int").alias("episode_no"), "capacity").agg(
+    return numbered.groupBy(*SCOPE_DAY, F.col("episode_no").cast("int").alias("episode_no"), "capacity").agg(
         to_local(F.min("event_timestamp_utc")).alias("started_at"),
         to_local(F.max(F.expr(f"IF({_COMES_BACK}, event_timestamp_utc, NULL)"))).alias("ended_at"),
         F.max("occupancy").alias("peak_occupancy"),
@@ -69,10 +70,10 @@ def first_breaches(matches: DataFrame) -> DataFrame:
 
 def _with_occupancy(matches: DataFrame) -> DataFrame:
     steps = matches.where("delta != 0").select(*SCOPE_DAY, *EVENT_ORDER, "delta", "capacity")
-    return OrderedGroups.of(steps, SCOPE_DAY, EVENT_ORDER).with_running_sum("occupancy", F.col("delta")).rows
+    return OrderedGroups.of(steps, SCOPE_DAY, EVENT_ORDER).with_running_sum("occupancy", F.col("delta"))
 
 
 def _numbered_arrivals(matches: DataFrame) -> DataFrame:
     enters = checkins(matches).where("user_id IS NOT NULL").select(*SCOPE_DAY, "user_id", *EVENT_ORDER, "capacity")
     arrivals = materialize_if_large(first_per_key(enters, [*SCOPE_DAY, "user_id"], EVENT_ORDER))
-    return OrderedGroups.of(arrivals, SCOPE_DAY, EVENT_ORDER).with_running_sum("arrival_no", F.lit(1)).rows
+    return OrderedGroups.of(arrivals, SCOPE_DAY, EVENT_ORDER).with_running_sum("arrival_no", F.lit(1))

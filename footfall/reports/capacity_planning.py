@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import percentile_of_sorted
-from footfall.functions.measures import excess, usage, utilization
-from footfall.models.capacity import OWNER, binding_limits, with_owner
+from footfall.functions.measures import excess, scope_venue, usage, utilization
+from footfall.models.capacity import OWNER, binding_limits, with_capacity, with_owner
 from footfall.models.fact import FACT_KEY
+from footfall.models.scoping import usable_policies
 from footfall.operators.as_of import join_as_of
-from footfall.operators.keyed import splittable
+from footfall.operators.keyed import join_on, splittable
 from footfall.operators.ordered import OrderedGroups
 from footfall.reports.utilization import SERIES, series_days
 from footfall.sources.scratch import materialize, materialize_if_large
@@ -43,6 +44,34 @@ def sizing(fact: DataFrame) -> DataFrame:
     )
 
 
+def unused_places(fact: DataFrame, policies: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Per month and series: the places on offer, and how many of them nobody took.
+
+    The fact has no row for a day without events, so averages over it flatter quiet venues. Here
+    every day with a policy and a positive capacity counts, up to the fact's last day.
+    """
+    used = materialize(series_days(fact).drop("capacity"))
+    open_days = (
+        usable_policies(policies)
+        .withColumns({"local_date": F.col("policy_date_utc"), "venue_id": scope_venue()})
+        .select("local_date", *SERIES)
+        .where(F.col("partner_id").isNotNull() & (F.col("local_date") <= used.agg(F.max("local_date")).scalar()))
+        .distinct()
+    )
+    offered = with_capacity(open_days, binding_limits(capacities), "inner").where("capacity > 0")
+    return (
+        join_on(offered, used, ["local_date", *SERIES], "left")
+        .withColumn("taken", F.expr("LEAST(GREATEST(usage, 0), capacity)"))
+        .groupBy(F.trunc("local_date", "month").alias("month"), *SERIES)
+        .agg(
+            F.count("*").alias("open_days"),
+            F.count_if(F.col("taken") == 0).alias("idle_days"),
+            F.sum("capacity").alias("places_offered"),
+            F.sum(F.col("capacity") - F.col("taken")).alias("places_unused"),
+        )
+    )
+
+
 def reallocation(fact: DataFrame) -> DataFrame:
     """Divide each partner's allocated places among its venues so that past excess would have been least.
 
@@ -62,7 +91,7 @@ def reallocation(fact: DataFrame) -> DataFrame:
     best_first = OrderedGroups.of(_tiers(venues), ["partner_id"], ["cost", "is_extra", "venue_id"])
     proposals = materialize_if_large(
         best_first.with_running_sum("offered", F.col("places"))
-        .rows.join(splittable(budgets), "partner_id")
+        .join(splittable(budgets), "partner_id")
         .withColumn("granted", F.expr("GREATEST(0, LEAST(places, budget - (offered - places)))"))
         .groupBy(*allocation, "current_capacity")
         .agg(

@@ -18,25 +18,31 @@ def after_each_event(matches: DataFrame) -> DataFrame:
     steps = matches.select(*SCOPE_DAY, *EVENT_ORDER, "delta")
     running = OrderedGroups.of(steps, SCOPE_DAY, EVENT_ORDER).with_running_sum("running_occupancy", F.col("delta"))
     local_time = to_local("event_timestamp_utc").alias("event_timestamp_local")
-    return running.rows.select(*SCOPE_DAY, "_id", local_time, "delta", "running_occupancy")
+    return running.select(*SCOPE_DAY, "_id", local_time, "delta", "running_occupancy")
 
 
 def by_hour(matches: DataFrame) -> DataFrame:
-    """All 24 hours of each scope day. Hours are summarized on their own and then chained."""
-    hours = OrderedGroups.of(
-        matches.withColumn("local_hour", F.hour("event_timestamp_local")), [*SCOPE_DAY, "local_hour"], EVENT_ORDER
-    ).summarize(F.col("delta"), enters=one_if("delta = 1"), leaves=one_if("delta = -1"))
-    by_number = F.map_from_entries(F.collect_list(F.struct("local_hour", F.struct("enters", "leaves", "highest"))))
-    so_far = Window.partitionBy(*SCOPE_DAY).orderBy("local_hour")
-    return (
-        hours.groupBy(*SCOPE_DAY)
-        .agg(by_number.alias("hours"))
-        .select(*SCOPE_DAY, F.posexplode(F.expr("TRANSFORM(SEQUENCE(0, 23), n -> hours[n])")).alias("local_hour", "hour"))
-        .select(*SCOPE_DAY, "local_hour", "hour.*")
-        .fillna(0, ["enters", "leaves", "highest"])
-        .withColumn("closing_occupancy", F.sum(F.expr("enters - leaves")).over(so_far))
-        .withColumn("peak_occupancy", F.expr("closing_occupancy - (enters - leaves) + GREATEST(highest, 0)"))
-        .drop("highest")
+    """All 24 hours of each scope day. Hours with events are summarized on their own and then chained."""
+    by_active_hour = OrderedGroups.of(
+        matches.withColumn("hour", F.hour("event_timestamp_local")), [*SCOPE_DAY, "hour"], EVENT_ORDER
+    )
+    active = by_active_hour.summarize(F.col("delta"), enters=one_if("delta = 1"), leaves=one_if("delta = -1"))
+    # Each also gives the quiet hours after it, and the day's first gives those before it.
+    day = Window.partitionBy(*SCOPE_DAY).orderBy("hour")
+    chained = active.withColumns(
+        {
+            "opening": F.sum("net").over(day) - F.col("net"),
+            "first_hour": F.when(F.row_number().over(day) == 1, 0).otherwise(F.col("hour")),
+            "last_hour": F.lead("hour", default=24).over(day) - 1,
+        }
+    )
+    return chained.withColumn("local_hour", F.explode(F.sequence("first_hour", "last_hour"))).selectExpr(
+        *SCOPE_DAY,
+        "local_hour",
+        "IF(local_hour = hour, enters, 0) AS enters",
+        "IF(local_hour = hour, leaves, 0) AS leaves",
+        "opening + IF(local_hour < hour, 0, net) AS closing_occupancy",
+        "opening + IF(local_hour < hour, 0, IF(local_hour = hour, GREATEST(highest, 0), net)) AS peak_occupancy",
     )
 
 

@@ -9,6 +9,7 @@ from footfall.models.visits import pair_visits
 from footfall.reports import audience, breaches, capacity_planning, occupancy, partners, presence, sketches, utilization
 from footfall.schemas import ACROSS_LOCATIONS
 from footfall.session import concurrently
+from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 VISITOR_SKETCHES = "partner_visitor_sketches"
@@ -117,10 +118,11 @@ def partner_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_utilized_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fullest venues of each month under each access rule."""
     inputs = Inputs(spark, data_dir)
-    named = utilization.fullest_venues(inputs.fact).join(inputs.dim_venues, "venue_id")
-    return named.select(
-        "month", "is_revolving", "position", "partner_id", "venue_id", "venue_dummy_name", "days", "utilization", "excess_usage"
+    top, names = concurrently(
+        spark, lambda: materialize(utilization.fullest_venues(inputs.fact)), lambda: inputs.dim_venues
     )
+    place = ("month", "is_revolving", "position", "partner_id", "venue_id")
+    return top.join(names, "venue_id").select(*place, "venue_dummy_name", "days", "utilization", "excess_usage")
 
 
 def over_capacity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +146,12 @@ def capacity_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity_planning.sizing(Inputs(spark, data_dir).fact)
 
 
+def unused_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that each venue and shared pool offered in vain each month, including on days when nobody came."""
+    inputs = Inputs(spark, data_dir)
+    return capacity_planning.unused_places(inputs.fact, inputs.policies, inputs.capacities)
+
+
 def capacity_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of each partner's places among its venues that would have caused the least excess."""
     return capacity_planning.reallocation(Inputs(spark, data_dir).fact)

@@ -209,6 +209,23 @@ SELECT partner_id, venue_id, is_revolving, count(*) AS days,
        current_capacity, sum((usage > current_capacity)::INT)::BIGINT AS days_above
 FROM days GROUP BY ALL"""
 
+UNUSED_PLACES = f"""{MODELS},
+open_days AS (
+    SELECT DISTINCT policy_date_utc AS local_date, partner_id, is_revolving, access_distribution,
+           if(access_distribution = 'per-venue', venue_id, partner_id) AS owner_id
+    FROM policies
+    WHERE partner_id IS NOT NULL AND is_revolving IS NOT NULL
+      AND policy_date_utc <= (SELECT max(fact.local_date) FROM fact WHERE fact.partner_id IS NOT NULL)
+),
+used AS (SELECT DISTINCT local_date, partner_id, is_revolving, access_distribution, owner_id, usage FROM usages)
+SELECT date_trunc('month', local_date)::DATE AS month, partner_id,
+       if(access_distribution = 'per-venue', owner_id, NULL) AS venue_id, is_revolving, count(*) AS open_days,
+       count(*) FILTER (coalesce(usage, 0) <= 0) AS idle_days, sum(capacity)::BIGINT AS places_offered,
+       sum(greatest(capacity - greatest(usage, 0), 0))::BIGINT AS places_unused
+FROM open_days JOIN limits USING (access_distribution, owner_id, local_date)
+LEFT JOIN used USING (local_date, partner_id, is_revolving, access_distribution, owner_id)
+WHERE capacity > 0 GROUP BY ALL"""
+
 POLICY_PERIODS = f"""{MODELS},
 keyed AS (
     SELECT *, max(policy_date_utc) OVER () AS latest, policy_date_utc - row_number() OVER (

@@ -2,17 +2,20 @@
 
 An export folder holds each file in one of two forms:
 
-- `<raw table>.csv`: text, as one file or as a folder of parts that follow each other by name;
+- `<raw table>.csv`: text, as one file or as a folder of parts that follow each other by name.
+  Its header may give the table's columns in any order.
 - `<file name>.parquet`: the same lines as rows of (line_no, line), as log collectors land them.
 """
 
+import csv
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.numbering import number_in_blocks
-from footfall.schemas import NUMBERED_LINES, PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, VENUE_CAPACITY
+from footfall.schemas import NUMBERED_LINES, PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, SCHEMAS, VENUE_CAPACITY
 from footfall.sources.files import Files
 
 FILE_NAMES = {
@@ -23,13 +26,30 @@ FILE_NAMES = {
 }
 
 
-def read_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """(line_no, line) of each raw table's file."""
-    paths = _locate(spark, export_dir, tables)
-    return {
-        table: read_text_lines(spark, path) if path.endswith(".csv") else spark.read.schema(NUMBERED_LINES).parquet(path)
-        for table, path in paths.items()
-    }
+@dataclass(frozen=True)
+class CsvFile:
+    """The file of one raw table. `lines` has the columns line_no and line."""
+
+    table: str
+    header: str
+    lines: DataFrame
+
+    @property
+    def name(self) -> str:
+        return FILE_NAMES[self.table]
+
+    @property
+    def columns(self) -> list[str]:
+        return next(csv.reader([self.header]))
+
+    @property
+    def data_lines(self) -> DataFrame:
+        """The lines that are neither empty nor the header, which comes again where files were concatenated."""
+        return self.lines.where(~F.col("line").isin("", self.header))
+
+
+def read_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = RAW_TABLES) -> list[CsvFile]:
+    return [_read_file(spark, table, path) for table, path in _locate(spark, export_dir, tables).items()]
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,6 +68,16 @@ def export_fingerprint(spark: SparkSession, export_dir: str) -> str:
     return f"{count}:{digest}"
 
 
+def _read_file(spark: SparkSession, table: str, path: str) -> CsvFile:
+    declared = SCHEMAS[table].names
+    if path.endswith(".parquet"):
+        return CsvFile(table, ",".join(declared), spark.read.schema(NUMBERED_LINES).parquet(path))
+    lines = read_text_lines(spark, path)
+    first = lines.where("line_no = 1").first()
+    as_headed = CsvFile(table, first.line if first else "", lines)
+    return as_headed if sorted(as_headed.columns) == sorted(declared) else CsvFile(table, ",".join(declared), lines)
+
+
 def _locate(spark: SparkSession, export_dir: str, tables: Iterable[str]) -> dict[str, str]:
     files, found = Files(spark, str(export_dir)), {}
     for table in tables:

@@ -29,6 +29,9 @@ class Files:
     def children(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
+    def matching(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern))]
+
     def read(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

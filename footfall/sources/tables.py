@@ -11,12 +11,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream, oldest first, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A plain path has to be a folder; a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{table}.{{parquet}}")

@@ -50,11 +50,16 @@ class Table:
     def columns(self) -> list[str]:
         return [column["name"] for column in self.schema["fields"]]
 
+    @property
+    def writes(self) -> set[str]:
+        """The `<table>/write_id=<id>` folders in which the table has rows."""
+        return {"/".join(folder.split("/")[:2]) for folders in self.folders.values() for folder in folders}
+
 
 def days_in(rows: DataFrame, day_column: str, shifts: Iterable[int] = (0,)) -> set[str]:
-    """The distinct days of `rows`, moved by each of `shifts`, as partition names. The calendar bounds their number."""
-    days = rows.select(day_column).distinct().select(*[F.date_add(day_column, shift).cast("string") for shift in shifts])
-    return {day or NULL_DAY for shifted in days.collect() for day in shifted}
+    """The days of `rows`, moved by each of `shifts`, as partition names. The calendar bounds their number."""
+    names = [F.date_add(day_column, shift).cast("string") for shift in shifts]
+    return {day or NULL_DAY for days in rows.select(day_column).distinct().select(*names).collect() for day in days}
 
 
 class Snapshot:
@@ -86,6 +91,16 @@ class Snapshot:
         """(table_name, row_count), also for empty tables."""
         return count_each({name: {"row_count": self.read(name)} for name in names}, "table_name")
 
+    def days_written_since(self, earlier: "Snapshot", name: str) -> set[str]:
+        """The days of a table that were added, rewritten or dropped after an earlier commit."""
+        then, now = earlier.table(name).folders, self.table(name).folders
+        return {day for day in then.keys() | now.keys() if then.get(day) != now.get(day)}
+
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _scan(self, name: str, days: Iterable[str]) -> DataFrame:
         table = self.table(name)
         schema = StructType.fromJson(table.schema)
@@ -182,6 +197,22 @@ class Warehouse:
             transaction.replace(name, rows, day_column)
         return transaction.read(name)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The writes that the latest commits don't use, for the operator to remove.
+
+        Only those older than these commits are listed, which leaves out any write still under way.
+        """
+        if keep_versions < 1:
+            raise ValueError("at least the latest version has to be kept")
+        kept = range(1, self.snapshot().version + 1)[-keep_versions:]
+        if not kept:
+            return []
+        tables = [table for version in kept for table in self.snapshot(version).tables.values()]
+        used = {f"{self.root}/{write}" for table in tables for write in table.writes}
+        since = self.files.modified_at(f"{self._commits}/{kept[0]}")
+        writes = self.files.matching(f"{self.root}/*/write_id=*")
+        return sorted(path for path in writes if path not in used and self.files.modified_at(path) < since)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes and notes together, or none of them if it raises."""

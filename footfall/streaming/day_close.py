@@ -6,6 +6,7 @@ if it was recorded after that moment: so a stream that catches up on a backlog i
 publishes the same figures as one that was running all along.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -62,9 +63,14 @@ def _close_days(
 
 
 def _stream_time() -> Column:
-    """A batch's latest event time. Recording times cap it, so that a gate whose clock runs ahead closes no day."""
-    confirmed = F.expr("IF(created_at_utc IS NOT NULL, LEAST(event_timestamp_utc, created_at_utc), NULL)")
-    return F.coalesce(F.max(confirmed), F.max("event_timestamp_utc"))
+    """A batch's latest event time that can be true, so that a clock that runs ahead closes no day.
+
+    No event happened after it was recorded, or after now.
+    """
+    now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    happened = F.least("event_timestamp_utc", "created_at_utc")
+    past = F.when(happened <= now, happened)
+    return F.coalesce(F.max(F.when(F.col("created_at_utc").isNotNull(), past)), F.max(past))
 
 
 def _last_day_closed_at(utc_time: Column, grace_minutes: int) -> Column:

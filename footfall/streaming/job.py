@@ -33,9 +33,9 @@ class StreamJob:
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, warehouse: Warehouse) -> DataFrame:
-        """Take in everything that has arrived since the last run, and return the table."""
-        self.start(warehouse).awaitTermination()
+    def run(self, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+        """Wait until the stream has caught up or is stopped, and return the table."""
+        self.start(warehouse, every).awaitTermination()
         return warehouse.read(self.table)
 
     def _commit_once(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

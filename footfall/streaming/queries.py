@@ -1,7 +1,8 @@
 """The streams, each run until it has caught up with a folder of input tables.
 
 Run one again with the same `output_dir` and it takes in just the files added since. Without an
-`output_dir` it starts afresh in a temporary warehouse. `StreamJob.start` keeps one running.
+`output_dir` it starts afresh in a temporary warehouse. With an interval in `every`, such as
+'1 minute', it keeps running. Policies and capacities are those that exist when it starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,62 +15,80 @@ from footfall.sources.warehouse import Warehouse
 from footfall.streaming import counters, day_close, register, restating
 
 
-def stream_register_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_register_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stage the event feed, writing each event once however often it is delivered."""
     job = register.staged_register(stream_table(spark, data_dir, REGISTER_FEED))
-    return job.catch_up(Warehouse.at(spark, output_dir)).drop("seq")
+    return job.run(Warehouse.at(spark, output_dir), every).drop("seq")
 
 
-def stream_source_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_source_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the register's check violations per day of arrival."""
     job = counters.violations_by_arrival(stream_table(spark, data_dir, REGISTER))
-    return job.catch_up(Warehouse.at(spark, output_dir))
+    return job.run(Warehouse.at(spark, output_dir), every)
 
 
-def stream_live_occupancy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_occupancy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the occupancy and free places of every revolving venue and shared pool."""
     fixed = Inputs(spark, data_dir)
     job = counters.live_occupancy(_events(spark, data_dir), fixed.policies, fixed.capacities)
-    return job.catch_up(Warehouse.at(spark, output_dir))
+    return job.run(Warehouse.at(spark, output_dir), every)
 
 
-def stream_daily_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_visitors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the exact daily visitors of every non-revolving venue and shared pool."""
     job = counters.daily_visitors(_events(spark, data_dir), Inputs(spark, data_dir).policies)
-    return job.catch_up(Warehouse.at(spark, output_dir))
+    return job.run(Warehouse.at(spark, output_dir), every)
 
 
-def stream_checkin_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_checkin_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each venue's enters and leaves of the last hour, at every quarter of an hour."""
     job = counters.gate_traffic(_events(spark, data_dir))
-    return job.catch_up(Warehouse.at(spark, output_dir)).drop("window_date")
+    return job.run(Warehouse.at(spark, output_dir), every).drop("window_date")
 
 
-def stream_fact_daily_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fact_daily_usage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the usage fact, restating peaks and visitors when events come late."""
     fixed = Inputs(spark, data_dir)
     job = restating.usage_fact(_events(spark, data_dir), fixed.policies, fixed.capacities)
-    return job.catch_up(Warehouse.at(spark, output_dir))
+    return job.run(Warehouse.at(spark, output_dir), every)
 
 
-def stream_capacity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_capacity_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep one alert per day for each venue or shared pool that went over capacity, with the event at fault."""
     fixed = Inputs(spark, data_dir)
     job = restating.capacity_alerts(_events(spark, data_dir), fixed.policies, fixed.capacities)
-    return job.catch_up(Warehouse.at(spark, output_dir))
+    return job.run(Warehouse.at(spark, output_dir), every)
 
 
-def stream_member_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_member_visits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the open and closed visits, pairing anew when an event comes out of order."""
     job = restating.visits(_events(spark, data_dir))
-    return job.catch_up(Warehouse.at(spark, output_dir)).drop("entry_date")
+    return job.run(Warehouse.at(spark, output_dir), every).drop("entry_date")
 
 
-def stream_day_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_day_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Publish each day's usage for good an hour after it ends, and set aside what comes later."""
     fixed = Inputs(spark, data_dir)
     job = day_close.closed_usage(_events(spark, data_dir), fixed.policies, fixed.capacities)
-    return job.catch_up(Warehouse.at(spark, output_dir))
+    return job.run(Warehouse.at(spark, output_dir), every)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import is_one_of_days
 from footfall.models.capacity import capacities_on, policies_with_limit
 from footfall.models.fact import against_capacity, measure_usage
-from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, match_events, policies_reaching, usable_policies
+from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, counted, match_events, policies_reaching, usable_policies
 from footfall.models.visits import MEMBER_AT_VENUE, pair_visits, passages
 from footfall.operators.keyed import join_on, splittable
 from footfall.reports.breaches import first_breaches
@@ -51,7 +51,8 @@ def capacity_alerts(events: DataFrame, policies: DataFrame, capacities: DataFram
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         days = days_in(batch, "event_date_local")
-        limited = policies_with_limit(usable_policies(policies_reaching(policies, days)), capacities_on(capacities, days))
+        in_force = usable_policies(policies_reaching(policies, days))
+        limited = policies_with_limit(in_force, capacities_on(capacities, days))
         matches = match_events(batch, limited).select(*_MATCH_COLUMNS, "capacity")
         _restate_groups(transaction, CAPACITY_ALERTS, matches, days, first_breaches)
 
@@ -67,7 +68,7 @@ def visits(events: DataFrame) -> StreamJob:
 def _restate_groups(
     transaction: Transaction, table: str, matches: DataFrame, days: set[str], compute: Callable[[DataFrame], DataFrame]
 ) -> None:
-    matches = materialize(matches.where("is_revolving OR delta = 1"))
+    matches = materialize(counted(matches))
     touched = matches.select(*USAGE_GROUP).distinct()
     transaction.create_if_absent(MATCH_LOG, matches.schema, "local_date")
     earlier = materialize_if_large(join_on(transaction.read(MATCH_LOG, days), touched, USAGE_GROUP, "left_semi"))
