@@ -121,7 +121,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _verdict(published: Snapshot) -> int:
-    failed = [line for name in (SOURCE_CHECK_REPORT, MODEL_CHECK_REPORT) for line in failed_checks(published.read(name))]
+    failed = failed_checks(published.read(SOURCE_CHECK_REPORT)) + failed_checks(published.read(MODEL_CHECK_REPORT))
     print("\n".join(f"FAILED {line}" for line in failed) or "all checks passed")
     return CHECKS_FAILED if failed else DONE
 

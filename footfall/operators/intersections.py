@@ -24,11 +24,12 @@ def intersection_sizes(memberships: DataFrame, set_id: str, element: str, block_
     )
     across_blocks = blocks.join(later_blocks, [element, "block"]).select("sets", "later_sets")
     tiles = blocks.select("sets").unionByName(across_blocks, allowMissingColumns=True)
+    after_a = F.expr("COALESCE(later_sets, SLICE(sets, index + 2, SIZE(sets)))")
     return (
         tiles.groupBy("sets", "later_sets")
         .agg(F.count("*").alias("elements"))
         .select("*", F.posexplode("sets").alias("index", "a"))
-        .select("a", F.explode(F.expr("COALESCE(later_sets, SLICE(sets, index + 2, SIZE(sets)))")).alias("b"), "elements")
+        .select("a", F.explode(after_a).alias("b"), "elements")
         .groupBy("a", "b")
         .agg(F.sum("elements").alias("shared"))
     )

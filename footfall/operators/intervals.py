@@ -33,7 +33,8 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
     pieces = numbered.where("reach > number").withColumn(
         "piece", F.explode(F.sequence(F.col("number") + 1, "reach", F.lit(_PIECE)))
     )
-    partners = pieces.repartition(intervals.sparkSession.sparkContext.defaultParallelism, *keys, "number", "piece").select(
+    tasks = intervals.sparkSession.sparkContext.defaultParallelism
+    partners = pieces.repartition(tasks, *keys, "number", "piece").select(
         *keys,
         F.col("interval").alias("first"),
         F.explode(F.sequence("piece", F.least(F.col("piece") + _PIECE - 1, "reach"))).alias("number"),

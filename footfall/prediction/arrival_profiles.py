@@ -48,6 +48,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = [partial(KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit, points) for seed in SEEDS]
-    models = concurrently(profiles.sparkSession, *starts)
+    # Spark's block solver fails if there are fewer distinct profiles than clusters.
+    starts = [KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id") for seed in SEEDS]
+    models = concurrently(profiles.sparkSession, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

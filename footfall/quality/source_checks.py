@@ -54,7 +54,7 @@ def count_violations(rows: DataFrame, table: str, by: Sequence[str] = ()) -> Dat
 
 def source_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table, column and check."""
-    counts = [count_violations(rows, table).withColumn("table_name", F.lit(table)) for table, rows in raw_tables.items()]
+    counts = [count_violations(rows, name).withColumn("table_name", F.lit(name)) for name, rows in raw_tables.items()]
     return union_all(counts).selectExpr(
         "table_name", "column_name", "check_name", "violations", "violations = 0 AS passed"
     )

@@ -8,7 +8,8 @@ column_lists(table_name, names) AS (
     VALUES
     ('fct_venue_register', ['_id', 'user_id', 'venue_id', 'created_at', 'event_timestamp', 'event_name',
                             'event_triggered_by', 'event_type']),
-    ('fct_venue_daily_policies', ['date', 'partner_id', 'venue_id', 'access_distribution', 'venue_type', 'is_revolving']),
+    ('fct_venue_daily_policies', ['date', 'partner_id', 'venue_id', 'access_distribution', 'venue_type',
+                                  'is_revolving']),
     ('fct_venue_daily_capacity', ['date', 'venue_id', 'capacity_adults']),
     ('fct_partner_daily_capacity', ['date', 'partner_id', 'capacity_adults'])
 ),
@@ -55,7 +56,8 @@ FROM declared LEFT JOIN findings USING (table_name, column_name, check_name)
 GROUP BY table_name, column_name, check_name"""
 
 FAILING_REGISTER_ROWS = f"""WITH {SOURCE_FINDINGS}
-SELECT _id, venue_id, column_name, check_name, value AS bad_value FROM findings JOIN fct_venue_register ON _id = row_id"""
+SELECT _id, venue_id, column_name, check_name, value AS bad_value
+FROM findings JOIN fct_venue_register ON _id = row_id"""
 
 CONFLICTING_DAILY_ROWS = """
 FROM (
@@ -109,7 +111,8 @@ late AS (
     FROM timed WHERE is_late AND (is_revolving OR delta = 1) GROUP BY ALL
 ), {FACT_FROM_MATCHES.format(name="first_", matches="(FROM timed WHERE NOT is_late)")}
 SELECT l.*, a.total_checkins AS first_checkins, z.total_checkins AS final_checkins,
-       coalesce(a.peak_usage, a.unique_checkins) AS first_usage, coalesce(z.peak_usage, z.unique_checkins) AS final_usage
+       coalesce(a.peak_usage, a.unique_checkins) AS first_usage,
+       coalesce(z.peak_usage, z.unique_checkins) AS final_usage
 FROM late l
 JOIN measured z ON (z.local_date, z.partner_id, z.venue_id, z.is_revolving)
     IS NOT DISTINCT FROM (l.local_date, l.partner_id, l.venue_id, l.is_revolving)
@@ -118,7 +121,8 @@ LEFT JOIN first_measured a ON (a.local_date, a.partner_id, a.venue_id, a.is_revo
 
 UNBALANCED_DAYS = f"""{MODELS},
 balances AS (
-    SELECT *, count(*) FILTER (event_name = 'enter') OVER day - count(*) FILTER (event_name = 'leave') OVER day AS balance
+    SELECT *,
+           count(*) FILTER (event_name = 'enter') OVER day - count(*) FILTER (event_name = 'leave') OVER day AS balance
     FROM events WHERE venue_id IS NOT NULL AND event_timestamp_utc IS NOT NULL
     WINDOW day AS (PARTITION BY venue_id, event_date_local ORDER BY event_timestamp_utc, _id)
 )
@@ -154,8 +158,10 @@ days AS (
     WHERE local_date < (SELECT max(local_date) FROM enters) GROUP BY ALL
 ),
 histories AS (
-    SELECT d.*, h.checkins AS earlier, quantile_disc(h.checkins, 0.5) OVER (PARTITION BY d.local_date, d.venue_id) AS baseline
-    FROM days d JOIN days h ON h.venue_id = d.venue_id AND d.local_date - h.local_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+    SELECT d.*, h.checkins AS earlier,
+           quantile_disc(h.checkins, 0.5) OVER (PARTITION BY d.local_date, d.venue_id) AS baseline
+    FROM days d
+    JOIN days h ON h.venue_id = d.venue_id AND d.local_date - h.local_date IN (7, 14, 21, 28, 35, 42, 49, 56)
 )
 SELECT local_date, venue_id, checkins, baseline, quantile_disc(abs(earlier - baseline), 0.5) AS spread,
        if(checkins > baseline, 'high', 'low') AS direction

@@ -56,12 +56,11 @@ def shared_peak_by_venue(matches: DataFrame) -> DataFrame:
             *pool, "highest AS partner_peak", "highest_at.event_timestamp_utc AS peak_at", "highest_at._id AS peak_id"
         )
     )
+    is_earlier = "event_timestamp_utc < peak_at OR (event_timestamp_utc = peak_at AND _id < peak_id)"
     venues = OrderedGroups.of(
         join_on(steps, peaks, pool), [*pool, "gate_venue_id", "partner_peak", "peak_at"], EVENT_ORDER
     ).summarize(
-        F.col("delta"),
-        before_peak=F.expr("IF(event_timestamp_utc < peak_at OR event_timestamp_utc = peak_at AND _id < peak_id, delta, 0)"),
-        at_peak=F.expr("IF(_id = peak_id, delta, 0)"),
+        F.col("delta"), before_peak=F.expr(f"IF({is_earlier}, delta, 0)"), at_peak=F.expr("IF(_id = peak_id, delta, 0)")
     )
     return venues.select(
         *pool,

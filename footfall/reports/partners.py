@@ -15,8 +15,11 @@ def validity_periods(policies: DataFrame) -> DataFrame:
     """The daily policy rows as periods without a gap or a change."""
     keyed = policies.dropna(subset=["policy_date_utc", "partner_id", "venue_id"])
     latest = keyed.agg(F.max("policy_date_utc")).scalar()
-    periods = consecutive_runs(keyed, _VERSION, "policy_date_utc").withColumn("is_current", F.col("last_date") == latest)
-    return periods.withColumnsRenamed({"first_date": "valid_from", "last_date": "valid_to"})
+    return (
+        consecutive_runs(keyed, _VERSION, "policy_date_utc")
+        .withColumnsRenamed({"first_date": "valid_from", "last_date": "valid_to"})
+        .withColumn("is_current", F.col("valid_to") == latest)
+    )
 
 
 def networks(policies: DataFrame) -> DataFrame:
@@ -30,11 +33,11 @@ def networks(policies: DataFrame) -> DataFrame:
     links = materialize(
         holdings.join(splittable(anchors), "venue_id").groupBy("partner_id", "anchor").agg(F.count("*").alias("venues"))
     )
-    components = connected_components(links.selectExpr("partner_id AS a", "anchor AS b")).toDF("partner_id", "component")
+    components = connected_components(links.selectExpr("partner_id AS a", "anchor AS b"))
     members = materialize(
         links.groupBy("partner_id")
         .agg(F.sum(F.expr("IF(partner_id = anchor, venues, 0)")).alias("anchored"))
-        .join(components, "partner_id", "left")
+        .join(components.withColumnRenamed("node", "partner_id"), "partner_id", "left")
         .withColumn("component", F.coalesce("component", "partner_id"))
     )
     totals = members.groupBy("component").agg(

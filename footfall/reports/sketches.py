@@ -24,7 +24,8 @@ def daily_visitors(matches: DataFrame) -> DataFrame:
 
 def partner_day_sketches(register: DataFrame, policies: DataFrame) -> DataFrame:
     """(partner_id, local_date, sketch): a summary of the day's visitors that can be merged with other days."""
-    return partner_checkins(register, policies).groupBy("partner_id", "local_date").agg(_visitor_sketch().alias("sketch"))
+    by_day = partner_checkins(register, policies).groupBy("partner_id", "local_date")
+    return by_day.agg(_visitor_sketch().alias("sketch"))
 
 
 def visitors_by_period(sketches: DataFrame) -> DataFrame:

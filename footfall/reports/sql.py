@@ -23,9 +23,12 @@ SELECT local_date, partner_id, venue_id, _id, event_timestamp_local, delta, occu
 FROM steps WHERE is_revolving"""
 
 HOURLY_OCCUPANCY = f"""{MODELS},
-seen_from AS (SELECT *, hour(event_timestamp_local) AS h, unnest(range(24))::INT AS local_hour FROM steps WHERE is_revolving)
+seen_from AS (
+    SELECT *, hour(event_timestamp_local) AS h, unnest(range(24))::INT AS local_hour FROM steps WHERE is_revolving
+)
 SELECT local_date, partner_id, venue_id, local_hour,
-       count(*) FILTER (h = local_hour AND delta = 1) AS enters, count(*) FILTER (h = local_hour AND delta = -1) AS leaves,
+       count(*) FILTER (h = local_hour AND delta = 1) AS enters,
+       count(*) FILTER (h = local_hour AND delta = -1) AS leaves,
        sum(if(h <= local_hour, delta, 0))::BIGINT AS closing_occupancy,
        greatest(sum(if(h < local_hour, delta, 0)), max(occupancy) FILTER (h = local_hour))::BIGINT AS peak_occupancy
 FROM seen_from GROUP BY ALL"""
@@ -95,7 +98,8 @@ SELECT a.enter_id AS first_enter_id, b.enter_id AS second_enter_id, user_id,
        a.venue_id AS first_venue_id, b.venue_id AS second_venue_id,
        b.entered_at AS overlap_start, least(a.left_at, b.left_at) AS overlap_end
 FROM closed a JOIN closed b USING (user_id)
-WHERE a.venue_id != b.venue_id AND (a.entered_at, a.enter_id) < (b.entered_at, b.enter_id) AND overlap_start < overlap_end"""
+WHERE a.venue_id != b.venue_id AND (a.entered_at, a.enter_id) < (b.entered_at, b.enter_id)
+  AND overlap_start < overlap_end"""
 
 USAGE_ROLLUP = f"""{MODELS}, {_ATTRIBUTED}
 SELECT CASE grouping(month, partner_id, venue_id)
@@ -114,7 +118,8 @@ SELECT *, checkins / sum(checkins) OVER (PARTITION BY venue_type) AS share FROM
 
 ROLLING_ACTIVE_MEMBERS = f"""{MODELS}, {_ATTRIBUTED},
 member_days AS (
-    SELECT DISTINCT partner_id, user_id, local_date AS day, min(local_date) OVER (PARTITION BY partner_id, user_id) AS first_day
+    SELECT DISTINCT partner_id, user_id, local_date AS day,
+           min(local_date) OVER (PARTITION BY partner_id, user_id) AS first_day
     FROM partner_enters WHERE user_id IS NOT NULL
 )
 SELECT local_date, partner_id, count(DISTINCT user_id) FILTER (day = local_date) AS visitors_1d,
@@ -155,7 +160,9 @@ months AS (
     FROM usages JOIN venues USING (venue_id) WHERE partner_id IS NOT NULL AND capacity > 0 GROUP BY ALL
 )
 SELECT month, is_revolving,
-       row_number() OVER (PARTITION BY month, is_revolving ORDER BY utilization DESC, venue_id, partner_id)::INT AS position,
+       row_number() OVER (
+           PARTITION BY month, is_revolving ORDER BY utilization DESC, venue_id, partner_id
+       )::INT AS position,
        * EXCLUDE (month, is_revolving)
 FROM months QUALIFY position <= 10"""
 

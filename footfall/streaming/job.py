@@ -26,9 +26,12 @@ class StreamJob:
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as '1 minute', or else just until the stream has caught up."""
+        checkpoint = f"{warehouse.root}/_checkpoints/{self.table}"
+        if self._note in warehouse.snapshot().notes and not warehouse.files.exists(checkpoint):
+            raise RuntimeError(f"without the checkpoint {checkpoint}, what {self.table} has taken in is unknown")
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{self.table}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(partial(self._commit_once, warehouse))
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -38,15 +41,18 @@ class StreamJob:
         self.start(warehouse, every).awaitTermination()
         return warehouse.read(self.table)
 
+    @property
+    def _note(self) -> str:
+        return f"last_batch:{self.table}"
+
     def _commit_once(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        note = f"last_batch:{self.table}"
         with scratch_scope(), warehouse.transaction() as transaction:
-            committed = transaction.notes.get(note, -1)
+            committed = transaction.notes.get(self._note, -1)
             if batch_id == committed:
                 # Spark saves a stateful query's state only as the batch is read.
                 batch.write.format("noop").mode("append").save()
             elif batch_id == committed + 1:
                 self.apply_batch(transaction, batch)
-                transaction.notes[note] = batch_id
+                transaction.notes[self._note] = batch_id
             else:
                 raise RuntimeError(f"the checkpoint offers batch {batch_id}, but {self.table} is at batch {committed}")

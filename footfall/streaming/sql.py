@@ -32,7 +32,8 @@ SELECT local_date, partner_id, venue_id, unique_checkins, total_checkins FROM me
 
 GATE_TRAFFIC = f"""{MODELS},
 windowed AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTE, event_timestamp_local) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, event_timestamp_local)
+              - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM events WHERE event_name IN ('enter', 'leave') AND venue_id IS NOT NULL AND event_timestamp_utc IS NOT NULL
 )
 SELECT venue_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,

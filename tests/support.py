@@ -1,8 +1,8 @@
 """Writing small input tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -18,6 +18,22 @@ from footfall.sources.export import FILE_NAMES
 INPUT_SCHEMAS = SCHEMAS | dict.fromkeys(FILE_NAMES.values(), NUMBERED_LINES)
 
 
+def event(event_id: str, name: str, at: str, user: str | None = "ann", venue: str = "v1", recorded: str = "") -> tuple:
+    """A register row. Times are ISO text in UTC; an event is recorded at once unless `recorded` says otherwise."""
+    times = datetime.fromisoformat(recorded or at), datetime.fromisoformat(at)
+    return (event_id, user, venue, *times, name, "member", "scan")
+
+
+def policy(
+    day: str, revolving: bool, venue: str = "v1", partner: str = "p1", shares: str = "per-venue", kind: str = "pool"
+) -> tuple:
+    return (date.fromisoformat(day), partner, venue, shares, kind, revolving)
+
+
+def capacity(day: str, places: int | None, owner: str = "v1") -> tuple:
+    return (date.fromisoformat(day), owner, places)
+
+
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
@@ -29,14 +45,25 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every input table into `folder`. Those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in INPUT_SCHEMAS:
+        add_file(folder, name, tables.get(name, []))
     return str(folder)
 
 
+def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
+    """Deliver one more file of an input table."""
+    table_folder = Path(folder) / f"{name}.parquet"
+    table_folder.mkdir(parents=True, exist_ok=True)
+    part = len(list(table_folder.iterdir()))
+    pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), table_folder / f"part-{part:03}.parquet")
+
+
+def read_rows(folder: str, name: str) -> list[tuple]:
+    return rows_of(pq.read_table(Path(folder) / f"{name}.parquet"))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": "2"}) as connection:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
@@ -53,7 +80,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
@@ -62,22 +89,6 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)
