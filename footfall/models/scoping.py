@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import UTC_OFFSET_HOURS, is_one_of_days, to_local
 from footfall.functions.measures import occupancy_step, scope_venue
+from footfall.operators.lookup import join_lookup
 from footfall.schemas import DISTRIBUTIONS, ENTER
 
 SCOPE_DAY = ("local_date", "partner_id", "venue_id")
 USAGE_GROUP = (*SCOPE_DAY, "is_revolving")
 EVENT_ORDER = ("event_timestamp_utc", "_id")
+_POLICY_KEY = ("venue_id", "event_date_utc")
 
 # The offsets that time zones on Earth have.
 MIN_OFFSET_HOURS = -12
@@ -60,18 +62,20 @@ def venue_partners(policies: DataFrame) -> DataFrame:
 def join_policies(events: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair events with the policy rows of their venue and UTC date, and name their `local_date`.
 
-    Policy rows that have been divided by `local_date` meet only the events of that date. Policies
-    grow with the venues, so no broadcast is forced; adaptive execution splits a hot venue day.
+    Policy rows that have been divided by `local_date` meet only the events of that date.
     """
-    keys = ["venue_id", "event_date_utc"] + (["local_date"] if "local_date" in policies.columns else [])
+    keys = [*_POLICY_KEY, "local_date"] if "local_date" in policies.columns else _POLICY_KEY
     dated = events.withColumnRenamed("event_date_local", "local_date")
-    return dated.join(policies.withColumnRenamed("policy_date_utc", "event_date_utc"), keys)
+    return join_lookup(dated, policies.withColumnRenamed("policy_date_utc", "event_date_utc"), keys, row_id="_id")
 
 
-def partner_checkins(register: DataFrame, policies: DataFrame) -> DataFrame:
-    """(partner_id, local_date, user_id) for each check-in of a known member and each partner of its venue."""
-    enters = checkins(register).where("user_id IS NOT NULL")
-    return join_policies(enters, venue_partners(policies)).select("partner_id", "local_date", "user_id")
+def totals_by_policy(events: DataFrame, policies: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each policy row with `aggregates` of the events that it governs on each `local_date`.
+
+    For figures that can be merged, this joins one row per venue and day instead of every event.
+    """
+    totals = events.groupBy(*_POLICY_KEY, F.col("event_date_local").alias("local_date")).agg(*aggregates)
+    return totals.join(policies.withColumnRenamed("policy_date_utc", "event_date_utc"), list(_POLICY_KEY))
 
 
 def match_events(events: DataFrame, policies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.models.fact import FACT_KEY
 from footfall.models.inputs import Inputs
-from footfall.models.scoping import checkins, join_policies, match_events, usable_policies
+from footfall.models.scoping import checkins, match_events, totals_by_policy, usable_policies
 from footfall.operators.keyed import union_all
 from footfall.quality import gates, model_checks, reconciliation, source_checks
 from footfall.quality.verdict import MODEL_CHECK_REPORT, SOURCE_CHECK_REPORT
@@ -109,6 +109,6 @@ def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revolving_venue_days(events: DataFrame, policies: DataFrame) -> DataFrame:
-    """Event counts by venue day and revolving per-venue policy. No peak is needed, so they are counted first."""
-    counts = events.groupBy("venue_id", "event_date_utc", "event_date_local").agg(F.count("*").alias("events"))
-    return join_policies(counts, usable_policies(policies, revolving=True, distribution=PER_VENUE))
+    """Event counts for each revolving per-venue policy and local date. These checks need no peak."""
+    allocated = usable_policies(policies, revolving=True, distribution=PER_VENUE)
+    return totals_by_policy(events, allocated, F.count("*").alias("events"))

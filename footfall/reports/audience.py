@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.models.scoping import checkins, join_policies, partner_checkins, venue_partners
+from footfall.models.scoping import checkins, join_policies, venue_partners
 from footfall.operators.intersections import intersection_sizes
 from footfall.operators.keyed import splittable
 from footfall.operators.series import by_day
@@ -22,7 +22,7 @@ def drill_down(register: DataFrame, policies: DataFrame) -> DataFrame:
     partners = venue_partners(policies)
     first_partners = partners.groupBy(*venue_day).agg(F.min("partner_id").alias("first_partner"))
     per_member = (
-        join_policies(checkins(register), splittable(partners.join(first_partners, venue_day)))
+        join_policies(checkins(register), partners.join(first_partners, venue_day))
         .groupBy(F.trunc("local_date", "month").alias("month"), "partner_id", "venue_id", "user_id")
         .agg(F.count("*").alias("for_partner"), F.count_if(F.expr("partner_id = first_partner")).alias("once"))
     )
@@ -67,7 +67,8 @@ def rolling_visitors(register: DataFrame, policies: DataFrame, spans: Sequence[i
     member = ["partner_id", "user_id"]
     history = by_day(member, "local_date")
     member_days = (
-        partner_checkins(register, policies)
+        join_policies(checkins(register).where("user_id IS NOT NULL"), venue_partners(policies))
+        .select(*member, "local_date")
         .distinct()
         .withColumns({"next_date": F.lead("local_date").over(history), "is_first": F.row_number().over(history) == 1})
     )

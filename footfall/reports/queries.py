@@ -87,7 +87,7 @@ def venue_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily visitors of every scope, also of revolving ones, for which the fact counts none."""
     inputs = Inputs(spark, data_dir)
-    return sketches.daily_visitors(match_events(inputs.register, policy_scopes(inputs.policies)))
+    return sketches.daily_visitors(inputs.register, inputs.policies)
 
 
 def approx_visitor_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.scoping import SCOPE_DAY, checkins, partner_checkins
+from footfall.functions.measures import scope_venue
+from footfall.models.scoping import SCOPE_DAY, checkins, policy_scopes, totals_by_policy, venue_partners
 from footfall.models.visits import closed
 
 # 2^13 registers: at most 8 KB per sketch, with a standard error of 1.2%.
@@ -16,26 +17,31 @@ QUANTILE_ACCURACY = 1000
 _MERGE_GROUPS = 256
 
 
-def daily_visitors(matches: DataFrame) -> DataFrame:
+def daily_visitors(register: DataFrame, policies: DataFrame) -> DataFrame:
     """Each scope day's exact check-ins and estimated visitors."""
-    visitors = F.hll_sketch_estimate(_visitor_sketch()).alias("visitors_estimate")
-    return checkins(matches).groupBy(*SCOPE_DAY).agg(F.count("*").alias("checkins"), visitors)
+    counts = F.count("*").alias("checkins")
+    return (
+        totals_by_policy(checkins(register), policy_scopes(policies), counts, _visitor_sketch())
+        .withColumn("venue_id", scope_venue())
+        .groupBy(*SCOPE_DAY)
+        .agg(F.sum("checkins").alias("checkins"), _estimated_visitors())
+    )
 
 
 def partner_day_sketches(register: DataFrame, policies: DataFrame) -> DataFrame:
     """(partner_id, local_date, sketch): a summary of the day's visitors that can be merged with other days."""
-    by_day = partner_checkins(register, policies).groupBy("partner_id", "local_date")
-    return by_day.agg(_visitor_sketch().alias("sketch"))
+    members = checkins(register).where("user_id IS NOT NULL")
+    venue_days = totals_by_policy(members, venue_partners(policies), _visitor_sketch())
+    return venue_days.groupBy("partner_id", "local_date").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def visitors_by_period(sketches: DataFrame) -> DataFrame:
     """Each partner's estimated visitors per week, per month and in all, from the daily summaries alone."""
     periods = F.expr("MAP('week', TRUNC(local_date, 'week'), 'month', TRUNC(local_date, 'month'), 'all', NULL)")
-    visitors = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_estimate")
     return (
         sketches.select("partner_id", F.explode(periods).alias("period", "period_start"), "sketch")
         .groupBy("partner_id", "period", "period_start")
-        .agg(F.count("*").alias("active_days"), visitors)
+        .agg(F.count("*").alias("active_days"), _estimated_visitors())
     )
 
 
@@ -73,4 +79,8 @@ def heavy_hitters(register: DataFrame, share: float = 0.001) -> DataFrame:
 
 def _visitor_sketch() -> Column:
     """Ids are hashed first, because the sketch would skip an empty one."""
-    return F.hll_sketch_agg(F.expr("IF(user_id IS NULL, NULL, XXHASH64(user_id))"), HLL_LG_REGISTERS)
+    return F.hll_sketch_agg(F.expr("IF(user_id IS NULL, NULL, XXHASH64(user_id))"), HLL_LG_REGISTERS).alias("sketch")
+
+
+def _estimated_visitors() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_estimate")

@@ -1,16 +1,20 @@
-"""How much work one task should get."""
+"""How much work one task should get, and how much may be broadcast. Both are session settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_ROWS = "spark.footfall.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
+BROADCAST_BYTES = "spark.footfall.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 2**20
+
 # Makes the default limit of a small input 64 MB: half of what Spark gives one task to scan.
 _BYTES_PER_SLICE_ROW = 256
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The number of rows of one ordered group that a task is meant to handle at a time."""
+    """The number of rows of one hot group that a task is meant to handle at a time."""
     return int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
 
 
@@ -22,3 +26,10 @@ def is_small(rows: DataFrame) -> bool:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
     return size <= slice_rows(rows.sparkSession) * _BYTES_PER_SLICE_ROW
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of flat rows is within the broadcast limit once unpacked. This reads it."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    (size,) = rows.agg(F.sum(sum(texts, start=F.lit(8 * (len(rows.columns) + 1))))).first()
+    return (size or 0) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from footfall.models.scoping import match_events, policies_reaching
+from footfall.models.scoping import policies_reaching, usable_policies
 from footfall.sources.warehouse import days_in
 
 
@@ -12,7 +12,7 @@ def matchable(events: DataFrame, *columns: str) -> DataFrame:
     return located.select("venue_id", "event_date_utc", "event_date_local", "event_name", *columns)
 
 
-def match_batch(batch: DataFrame, policies: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The batch's matches, and the local days that it touches."""
+def days_and_policies(batch: DataFrame, policies: DataFrame, revolving: bool | None = None) -> tuple[set, DataFrame]:
+    """The local days that a batch touches, and the usable policies that can govern them."""
     days = days_in(batch, "event_date_local")
-    return match_events(batch, policies_reaching(policies, days)), days
+    return days, usable_policies(policies_reaching(policies, days), revolving)

@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import occupancy_step
+from footfall.functions.measures import occupancy_step, scope_venue
 from footfall.models.capacity import binding_limits, capacities_on, with_capacity
-from footfall.models.scoping import SCOPE_DAY, checkins, usable_policies
+from footfall.models.scoping import SCOPE_DAY, checkins, match_events, totals_by_policy
 from footfall.operators.keyed import join_on
 from footfall.quality.source_checks import count_violations
 from footfall.schemas import EVENT_NAMES, REGISTER
 from footfall.session import concurrently
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Transaction, days_in
-from footfall.streaming.batches import match_batch, matchable
+from footfall.streaming.batches import days_and_policies, matchable
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import add_counts
 
@@ -29,8 +29,13 @@ def live_occupancy(events: DataFrame, policies: DataFrame, capacities: DataFrame
     """The current occupancy and free places of every revolving scope day."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        matches, days = match_batch(batch, usable_policies(policies, revolving=True))
-        counts = matches.groupBy(*SCOPE_DAY).agg(*_traffic(), F.max("event_timestamp_local").alias("last_event_local"))
+        days, in_force = days_and_policies(batch, policies, revolving=True)
+        last_event = F.max("event_timestamp_local").alias("last_event_local")
+        counts = (
+            totals_by_policy(batch, in_force, *_traffic(), last_event)
+            .withColumn("venue_id", scope_venue())
+            .select(*SCOPE_DAY, "enters", "leaves", "last_event_local")
+        )
         total = partial(_total_occupancy, limits=binding_limits(capacities_on(capacities, days)))
         add_counts(transaction, LIVE_OCCUPANCY, counts, total, "local_date", days)
 
@@ -45,7 +50,8 @@ def daily_visitors(events: DataFrame, policies: DataFrame) -> StreamJob:
         return counts.groupBy(*SCOPE_DAY).agg(*_sums("unique_checkins", "total_checkins"))
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        matches, days = match_batch(batch, usable_policies(policies, revolving=False))
+        days, in_force = days_and_policies(batch, policies, revolving=False)
+        matches = match_events(batch, in_force)
         transaction.create_if_absent(SEEN_VISITORS, matches.select(*visitor).schema, "local_date")
         seen = transaction.read(SEEN_VISITORS, days).withColumn("seen", F.lit(True))
         counts = materialize(
@@ -59,7 +65,7 @@ def daily_visitors(events: DataFrame, policies: DataFrame) -> StreamJob:
             lambda: add_counts(transaction, DAILY_VISITORS, counts.drop("user_id"), total, "local_date", days),
         )
 
-    return StreamJob(DAILY_VISITORS, matchable(checkins(events), "user_id"), apply_batch)
+    return StreamJob(DAILY_VISITORS, matchable(checkins(events), "_id", "user_id"), apply_batch)
 
 
 def gate_traffic(events: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> StreamJob:
@@ -85,8 +91,7 @@ def gate_traffic(events: DataFrame, length: str = "60 minutes", slide: str = "15
         add_counts(transaction, GATE_TRAFFIC, counts, total, "window_date", days_in(counts, "window_date"))
 
     passing = events.where(F.col("event_name").isin(*EVENT_NAMES) & F.col("venue_id").isNotNull())
-    steps = passing.select("venue_id", "event_timestamp_local", occupancy_step().alias("delta"))
-    return StreamJob(GATE_TRAFFIC, steps, apply_batch)
+    return StreamJob(GATE_TRAFFIC, passing.select("venue_id", "event_timestamp_local", "event_name"), apply_batch)
 
 
 def violations_by_arrival(raw_events: DataFrame) -> StreamJob:
@@ -115,7 +120,7 @@ def _total_occupancy(counts: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def _traffic() -> tuple[Column, Column]:
-    return F.expr("COUNT_IF(delta = 1)").alias("enters"), F.expr("COUNT_IF(delta = -1)").alias("leaves")
+    return F.count_if(occupancy_step() == 1).alias("enters"), F.count_if(occupancy_step() == -1).alias("leaves")
 
 
 def _sums(*columns: str) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import is_one_of_days
 from footfall.models.capacity import capacities_on, policies_with_limit
 from footfall.models.fact import against_capacity, measure_usage
-from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, counted, match_events, policies_reaching, usable_policies
+from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, counted, match_events
 from footfall.models.visits import MEMBER_AT_VENUE, pair_visits, passages
 from footfall.operators.keyed import join_on, splittable
 from footfall.reports.breaches import first_breaches
@@ -20,7 +20,7 @@ from footfall.schemas import FACT
 from footfall.session import concurrently
 from footfall.sources.scratch import materialize, materialize_if_large
 from footfall.sources.warehouse import Transaction, days_in
-from footfall.streaming.batches import match_batch, matchable
+from footfall.streaming.batches import days_and_policies, matchable
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import replace_groups
 
@@ -36,12 +36,12 @@ def usage_fact(events: DataFrame, policies: DataFrame, capacities: DataFrame) ->
     """The usage fact over all events so far, without report names."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        matches, days = match_batch(batch, usable_policies(policies))
+        days, in_force = days_and_policies(batch, policies)
 
         def measure(history: DataFrame) -> DataFrame:
             return against_capacity(measure_usage(history), capacities_on(capacities, days))
 
-        _restate_groups(transaction, FACT, matches.select(*_MATCH_COLUMNS), days, measure)
+        _restate_groups(transaction, FACT, match_events(batch, in_force).select(*_MATCH_COLUMNS), days, measure)
 
     return StreamJob(FACT, matchable(events, *EVENT_ORDER, "user_id"), apply_batch)
 
@@ -50,8 +50,7 @@ def capacity_alerts(events: DataFrame, policies: DataFrame, capacities: DataFram
     """One alert for each fact group that has been over capacity. A late leave can move or withdraw it."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        days = days_in(batch, "event_date_local")
-        in_force = usable_policies(policies_reaching(policies, days))
+        days, in_force = days_and_policies(batch, policies)
         limited = policies_with_limit(in_force, capacities_on(capacities, days))
         matches = match_events(batch, limited).select(*_MATCH_COLUMNS, "capacity")
         _restate_groups(transaction, CAPACITY_ALERTS, matches, days, first_breaches)

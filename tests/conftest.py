@@ -5,7 +5,7 @@ import pytest
 
 from footfall.session import build_session
 from footfall.sources.scratch import CHECKPOINT_DIR
-from footfall.sources.sizing import SLICE_ROWS
+from footfall.sources.sizing import BROADCAST_BYTES, SLICE_ROWS
 from footfall.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.support import write_tables
@@ -30,9 +30,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that treats a few rows as a cluster treats billions: groups are sliced and joins shuffle."""
+    """A session that treats a few rows as a cluster treats billions: groups are sliced and joins salted."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS, "3")
+    session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,8 +70,8 @@ def crowd(spark):
     """Far more members than a sketch can hold, among them regulars on either side of the heavy hitters' mark."""
     return spark.range(0, 300_000, numPartitions=6).selectExpr(
         "'enter' AS event_name",
-        "DATE '2024-01-01' AS local_date",
-        "'p1' AS partner_id",
+        "DATE '2024-01-02' - CAST(id % 2 AS INT) AS event_date_utc",
+        "DATE '2024-01-02' AS event_date_local",
         "CAST(FLOOR(LOG2(id + 1)) AS STRING) AS venue_id",
         "IF(id % 3 = 0, 'regular ' || FLOOR(SQRT(id)), 'member ' || id) AS user_id",
     )
@@ -83,5 +84,7 @@ def test_heavy_hitters_in_a_crowd(crowd):
 
 
 def test_daily_visitors_in_a_crowd(crowd):
-    exact = crowd.groupBy("local_date", "partner_id", "venue_id").agg(F.count("*"), F.count_distinct("user_id"))
-    assert_close_counts(rows_of(sketches.daily_visitors(crowd)), rows_of(exact))
+    pool = "'p1' AS partner_id", "'across-locations' AS access_distribution"
+    policies = crowd.selectExpr("event_date_utc AS policy_date_utc", "venue_id", *pool)
+    exact = (date(2024, 1, 2), "p1", None, 300_000, crowd.select("user_id").distinct().count())
+    assert_close_counts(rows_of(sketches.daily_visitors(crowd, policies)), [exact])

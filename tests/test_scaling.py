@@ -11,7 +11,7 @@ from footfall.models.scoping import join_policies
 from footfall.operators.keyed import splittable
 from footfall.operators.ordered import OrderedGroups
 from footfall.sources.export import read_export
-from footfall.sources.sizing import SLICE_ROWS
+from footfall.sources.sizing import BROADCAST_BYTES, SLICE_ROWS
 
 READ_ONLY_QUERIES = [name for name in catalog.QUERIES if not catalog.takes(name, "output_dir")]
 
@@ -64,6 +64,11 @@ def events_with_a_hot_venue(spark):
     )
 
 
+def policies_of(events):
+    """A thousand rows of about 67 bytes."""
+    return events.selectExpr("event_date_utc AS policy_date_utc", "venue_id", "MD5(venue_id) AS partner_id").distinct()
+
+
 def longest_method(generated_code):
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated_code)))
 
@@ -101,12 +106,20 @@ def test_a_hot_group_is_spread_over_tasks(skew_sensitive):
     assert max(task.rows for task in tasks) < 9_000
 
 
-def test_the_policy_join_splits_a_hot_venue_day(skew_sensitive, explain):
+def test_the_policy_join_salts_a_hot_venue_day(skew_sensitive):
+    skew_sensitive.conf.set("spark.sql.adaptive.enabled", "false")
+    skew_sensitive.conf.set(SLICE_ROWS, "500")
+    skew_sensitive.conf.set(BROADCAST_BYTES, "0")
     events = events_with_a_hot_venue(skew_sensitive)
-    policies = events.selectExpr("event_date_utc AS policy_date_utc", "venue_id", "MD5(venue_id) AS partner_id")
-    joined = join_policies(events, policies.distinct())
-    assert joined.toArrow().num_rows == 90_000
-    assert "skew=true" in explain(joined)
+    tasks = join_policies(events, policies_of(events)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 90_000
+    assert max(task["count"] for task in tasks) < 9_000
+
+
+@pytest.mark.parametrize(("limit", "join"), [("100000", "BroadcastHashJoin Inner"), ("50000", "SortMergeJoin Inner")])
+def test_policies_are_broadcast_only_within_the_limit(session_with, explain, limit, join):
+    events = events_with_a_hot_venue(session_with({SLICE_ROWS: "500", BROADCAST_BYTES: limit}))
+    assert join in explain(join_policies(events, policies_of(events)))
 
 
 def test_a_join_to_group_totals_splits_a_hot_key(skew_sensitive, explain):
