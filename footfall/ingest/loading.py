@@ -7,29 +7,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.ingest.parsing import ParsedFile
-from footfall.operators.counting import count_each
 from footfall.operators.keyed import union_all
 from footfall.session import concurrently
-from footfall.sources.export import CsvFile
 from footfall.sources.warehouse import Snapshot, Transaction
 
 REJECTED_LINES = "rejected_lines"
 
 
-def load_export(transaction: Transaction, export: Sequence[CsvFile], strict: bool = False) -> bool:
-    """Replace the raw tables that `export` has files for, and quarantine its bad lines.
+def load_export(transaction: Transaction, parsed: Sequence[ParsedFile], strict: bool = False) -> bool:
+    """Replace the raw tables of these files, and quarantine their bad lines.
 
     If `strict`, a single bad line in any file leaves all raw tables as they are; the quarantine
     still shows what to repair. Returns whether the tables were replaced.
     """
-    parsed = [ParsedFile(file) for file in export]
     quarantine = partial(replace_quarantine, transaction, parsed)
     loads = [partial(transaction.replace, each.file.table, each.accepted_rows) for each in parsed]
     if not strict:
         concurrently(transaction.spark, *loads, quarantine)
         return True
     quarantine()
-    sound = transaction.read(REJECTED_LINES).where(_is_from(*export)).isEmpty()
+    sound = quarantined(transaction, *parsed).isEmpty()
     if sound:
         concurrently(transaction.spark, *loads)
     return sound
@@ -39,23 +36,19 @@ def replace_quarantine(transaction: Transaction, parsed: Sequence[ParsedFile]) -
     """Replace the quarantined lines of these files. Those of other files stay."""
     parts = [each.rejected_lines for each in parsed]
     if transaction.has(REJECTED_LINES):
-        parts.append(transaction.read(REJECTED_LINES).where(~_is_from(*[each.file for each in parsed])))
+        parts.append(transaction.read(REJECTED_LINES).where(~_is_from(parsed)))
     transaction.replace(REJECTED_LINES, union_all(parts))
 
 
-def load_report(published: Snapshot, export: Sequence[CsvFile]) -> DataFrame:
-    """Per table: the export's data_lines, the rejected_lines in quarantine and the loaded_rows that readers see."""
-    quarantine = published.read(REJECTED_LINES)
-    counted = {
-        file.table: {
-            "data_lines": file.data_lines,
-            "rejected_lines": quarantine.where(_is_from(file)),
-            "loaded_rows": published.read(file.table),
-        }
-        for file in export
-    }
-    return count_each(counted, "table_name")
+def line_accounting(published: Snapshot, parsed: Sequence[ParsedFile]) -> DataFrame:
+    """Per table: what the export's lines should have come to, beside the loaded_rows that readers see."""
+    loaded = published.row_counts(each.file.table for each in parsed).withColumnRenamed("row_count", "loaded_rows")
+    return union_all([each.line_counts for each in parsed]).join(loaded, "table_name")
 
 
-def _is_from(*files: CsvFile) -> Column:
-    return F.col("file_name").isin([file.name for file in files])
+def quarantined(published: Snapshot, *parsed: ParsedFile) -> DataFrame:
+    return published.read(REJECTED_LINES).where(_is_from(parsed))
+
+
+def _is_from(parsed: Sequence[ParsedFile]) -> Column:
+    return F.col("file_name").isin([each.file.name for each in parsed])

@@ -1,12 +1,15 @@
 """Turning the lines of a CSV file into the rows of a raw table, or into the reason why they can't be."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.barrier import computed_once
 from footfall.functions.csv_text import has_strict_format, parse_value, split_record
 from footfall.operators.keyed import first_per_key
-from footfall.schemas import PRIMARY_KEYS, SCHEMAS
-from footfall.sources.export import CsvFile
+from footfall.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS
+from footfall.sources.export import CsvFile, read_export
 
 BAD_FIELDS = "bad_fields"
 BAD_VALUE = "bad_value"
@@ -35,6 +38,23 @@ class ParsedFile:
         file_name = F.lit(self.file.name).alias("file_name")
         return self._judged.where("reason IS NOT NULL").select(file_name, "line_no", "line", "reason")
 
+    @property
+    def line_counts(self) -> DataFrame:
+        """One row: table_name, data_lines, rejected_lines, and duplicate_lines, which repeat an accepted key."""
+        key = PRIMARY_KEYS.get(self.file.table)
+        accepted_key = f"IF(reason IS NULL, {key}, NULL)"
+        duplicates = f"COUNT({accepted_key}) - COUNT(DISTINCT {accepted_key})" if key else "0L"
+        return self._judged.selectExpr(
+            f"'{self.file.table}' AS table_name",
+            "COUNT(*) AS data_lines",
+            "COUNT(reason) AS rejected_lines",
+            f"{duplicates} AS duplicate_lines",
+        )
+
+
+def parse_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = RAW_TABLES) -> list[ParsedFile]:
+    return [ParsedFile(file) for file in read_export(spark, export_dir, tables)]
+
 
 def _judge_lines(file: CsvFile) -> DataFrame:
     """Each data line with the table's declared columns, and a `reason` if it has to be rejected."""
@@ -50,5 +70,4 @@ def _judge_lines(file: CsvFile) -> DataFrame:
         reason = reason.when(F.col(PRIMARY_KEYS[file.table]).isNull(), MISSING_ID)
 
     typed = file.data_lines.withColumn("fields", split_record(F.col("line"))).withColumns(values)
-    # Were `reason` a plain column, Spark would copy all the parsing into every filter on it.
-    return typed.withColumn("reason", F.explode(F.array(reason))).drop("fields")
+    return typed.withColumn("reason", computed_once(reason)).drop("fields")

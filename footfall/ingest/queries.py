@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.ingest.loading import REJECTED_LINES, load_export, load_report, replace_quarantine
-from footfall.ingest.parsing import ParsedFile
+from footfall.ingest.loading import REJECTED_LINES, line_accounting, load_export, quarantined, replace_quarantine
+from footfall.ingest.parsing import parse_export
+from footfall.operators.counting import count_each
 from footfall.operators.keyed import union_all
 from footfall.schemas import PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, VENUE_CAPACITY
 from footfall.session import concurrently
-from footfall.sources.export import read_export
 from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Snapshot, Warehouse
 
@@ -39,43 +39,38 @@ def ingest_capacities_csv(spark: SparkSession, data_dir: str, output_dir: str |
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace all four raw tables in one commit, and say what became of every line."""
-    warehouse, export = Warehouse.at(spark, output_dir), read_export(spark, data_dir)
+    warehouse, export = Warehouse.at(spark, output_dir), parse_export(spark, data_dir)
     with warehouse.transaction() as transaction:
         load_export(transaction, export)
-    return load_report(warehouse.snapshot(), export).selectExpr(
-        "table_name",
-        "data_lines",
-        "rejected_lines",
-        "data_lines - rejected_lines - loaded_rows AS duplicate_lines",
-        "loaded_rows",
-    )
+    return line_accounting(warehouse.snapshot(), export)
 
 
 def ingest_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the folder's raw tables, then replace them from its export only if no line of it is bad."""
-    warehouse, export = Warehouse.at(spark, output_dir), read_export(spark, data_dir)
+    warehouse, export = Warehouse.at(spark, output_dir), parse_export(spark, data_dir)
     with warehouse.transaction() as previous_load:
         copies = [partial(previous_load.replace, table, read_table(spark, data_dir, table)) for table in RAW_TABLES]
         concurrently(spark, *copies)
     with warehouse.transaction() as transaction:
         replaced = load_export(transaction, export, strict=True)
-    return load_report(warehouse.snapshot(), export).select(
-        "table_name",
-        F.col("rejected_lines").alias("bad_lines"),
-        F.lit(replaced).alias("replaced"),
-        F.col("loaded_rows").alias("row_count"),
-    )
+    published = warehouse.snapshot()
+    counted = {
+        each.file.table: {"bad_lines": quarantined(published, each), "row_count": published.read(each.file.table)}
+        for each in export
+    }
+    outcome = count_each(counted, "table_name")
+    return outcome.select("table_name", "bad_lines", F.lit(replaced).alias("replaced"), "row_count")
 
 
 def ingest_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of an export that a load would reject, with the reason, and load nothing."""
     with Warehouse.at(spark, output_dir).transaction() as transaction:
-        replace_quarantine(transaction, [ParsedFile(file) for file in read_export(spark, data_dir)])
+        replace_quarantine(transaction, parse_export(spark, data_dir))
     return transaction.read(REJECTED_LINES)
 
 
 def _load(spark: SparkSession, export_dir: str, output_dir: str | None, tables: Sequence[str]) -> Snapshot:
     warehouse = Warehouse.at(spark, output_dir)
     with warehouse.transaction() as transaction:
-        load_export(transaction, read_export(spark, export_dir, tables))
+        load_export(transaction, parse_export(spark, export_dir, tables))
     return warehouse.snapshot()

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import distribution_of_scope, excess, one_if, usage, utilization
 from footfall.models.capacity import with_capacity
-from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, checkins, match_events, usable_policies
+from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, USAGE_GROUP, checkins, match_events, usable_policies
 from footfall.operators.ordered import OrderedGroups
 
 FACT_KEY = ("local_date", "partner_id", "venue_id", "is_revolving", "access_distribution")
 CAPACITY_MEASURES = ("capacity", "capacity_utilization", "excess_usage")
-MEASURES = ("unique_checkins", "total_checkins", "peak_usage", *CAPACITY_MEASURES)
+USAGE_MEASURES = ("unique_checkins", "total_checkins", "peak_usage")
+MEASURES = (*USAGE_MEASURES, *CAPACITY_MEASURES)
 FACT_COLUMNS = (*FACT_KEY, *MEASURES)
 
+# The part of a fact row that does not depend on capacities.
+MEASURED = (*USAGE_GROUP, *USAGE_MEASURES)
+
 
 def build_fact(register: DataFrame, policies: DataFrame, capacities: DataFrame) -> DataFrame:
     """The fact from staged events and policies, without report names."""

@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.functions.barrier import computed_once
 from footfall.operators.keyed import join_on
 from footfall.sources.scratch import materialize
 from footfall.sources.sizing import is_small, slice_rows
@@ -111,7 +112,9 @@ class OrderedGroups:
         for bit in reversed(range(most_cuts.bit_length())):
             reached = f"GET(_cuts, _slice | {2**bit - 1}) <= _at"
             rows = rows.withColumn("_slice", F.expr(f"IF({reached}, _slice | {2**bit}, _slice)"))
-        return replace(self, _rows=rows.drop("_cuts", "_at"), _cuts=cuts)
+        # Written out as one expression, the search would triple in size with every step.
+        rows = rows.drop("_cuts", "_at").withColumn("_slice", computed_once(F.col("_slice")))
+        return replace(self, _rows=rows, _cuts=cuts)
 
     def _with_running(
         self, name: str, value: Column, aggregate: Callable[[Column], Column], carried_on: Column, ties_together: bool

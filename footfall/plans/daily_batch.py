@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from footfall.ingest.loading import REJECTED_LINES, load_export
+from footfall.ingest.parsing import parse_export
 from footfall.plans.build import publish_check_reports, publish_dimensions, publish_fact, publish_staging
-from footfall.sources.export import export_fingerprint, read_export
+from footfall.sources.export import export_fingerprint
 from footfall.sources.run_lock import exclusive_run
+from footfall.sources.scratch import scratch_scope
 from footfall.sources.warehouse import Snapshot, Transaction, Warehouse
 
 STEPS = ("load", "staging", "dimensions", "fact", "checks")
@@ -37,11 +39,10 @@ def run_daily_batch(
     actions = dict(zip(STEPS, (load, publish_staging, publish_dimensions, publish_fact, publish_check_reports)))
     warehouse = Warehouse(spark, output_dir)
     with exclusive_run(warehouse):
-        export = export_fingerprint(spark, export_dir)
-        run = {"export": export, "strict": strict}
+        run = {"export": export_fingerprint(spark, export_dir), "strict": strict}
         for step in STEPS[_steps_done(warehouse.snapshot(), run) : STEPS.index(stop_after) + 1]:
             _log.info("running step %s in %s", step, warehouse.root)
-            with warehouse.transaction() as transaction:
+            with scratch_scope(), warehouse.transaction() as transaction:
                 aborted = actions[step](transaction) is False
                 if not aborted:
                     transaction.notes[_PROGRESS] = {"run": run, "step": step, "version": transaction.version}
@@ -51,7 +52,7 @@ def run_daily_batch(
 
 
 def _load(transaction: Transaction, export_dir: str, strict: bool) -> bool:
-    return load_export(transaction, read_export(transaction.spark, export_dir), strict)
+    return load_export(transaction, parse_export(transaction.spark, export_dir), strict)
 
 
 def _steps_done(published: Snapshot, run: dict) -> int:

@@ -1,7 +1,8 @@
 """Rebuilding single days of the published fact from the staged tables.
 
 A local day's rows depend only on that day's events and capacities and on the policies of two UTC
-dates, so the other days are neither read nor written.
+dates, so the other days are neither read nor written. Where only capacities changed, not even the
+day's events are read: its published usage is held against the new capacities.
 """
 
 from datetime import date, timedelta
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from footfall import schemas
 from footfall.models.capacity import all_capacities, capacities_on
-from footfall.models.fact import build_fact
-from footfall.models.scoping import policies_reaching
+from footfall.models.fact import MEASURED, against_capacity, measure_usage
+from footfall.models.scoping import match_events, policies_reaching, usable_policies
 from footfall.models.staging import stage_register
 from footfall.operators.keyed import changed_rows
 from footfall.plans import changes
@@ -38,7 +39,7 @@ def refresh_fact(warehouse: Warehouse, feed: DataFrame, capacity_updates: DataFr
         if transaction.has(schemas.DIM_VENUES):
             changes.add_new_venues(transaction, feed.select("venue_id").union(capacity_updates.select("venue_id")))
         days = (event_days | capacity_days) - {NULL_DAY}
-        _rebuild_days(transaction, days)
+        _rebuild_days(transaction, days, measure_anew=days & event_days)
     return days
 
 
@@ -55,7 +56,7 @@ def backfill_fact(
     with exclusive_run(warehouse), warehouse.transaction() as transaction:
         if capacity_updates is not None:
             changes.upsert_venue_capacity(transaction, capacity_updates)
-        _rebuild_days(transaction, days)
+        _rebuild_days(transaction, days, measure_anew=days)
 
 
 def fact_changes(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -64,15 +65,17 @@ def fact_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     return changed_rows(before.read(schemas.FACT, days), after.read(schemas.FACT, days))
 
 
-def _rebuild_days(transaction: Transaction, days: set[str]) -> None:
+def _rebuild_days(transaction: Transaction, days: set[str], measure_anew: set[str]) -> None:
     if not days:
         return
-    register = transaction.read(schemas.STAGED_REGISTER, days)
-    policies = policies_reaching(transaction.read(schemas.STAGED_POLICIES), days)
+    register = transaction.read(schemas.STAGED_REGISTER, measure_anew)
+    policies = usable_policies(policies_reaching(transaction.read(schemas.STAGED_POLICIES), measure_anew))
+    still_valid = transaction.read(schemas.FACT, days - measure_anew).select(*MEASURED).distinct()
+    measured = measure_usage(match_events(register, policies)).unionByName(still_valid)
     capacities = all_capacities(
         transaction.read(schemas.STAGED_VENUE_CAPACITY, days), transaction.read(schemas.STAGED_PARTNER_CAPACITY)
     )
-    fact = build_fact(register, policies, capacities_on(capacities, days))
+    fact = against_capacity(measured, capacities_on(capacities, days))
     if "venue_dummy_name" in transaction.table(schemas.FACT).columns:
         fact = with_published_names(transaction, fact)
     transaction.replace_days(schemas.FACT, fact, days)

@@ -52,10 +52,10 @@ def unused_places(fact: DataFrame, policies: DataFrame, capacities: DataFrame) -
     """
     used = materialize(series_days(fact).drop("capacity"))
     open_days = (
-        usable_policies(policies)
+        usable_policies(policies.dropna(subset=["partner_id", "venue_id"]))
         .withColumns({"local_date": F.col("policy_date_utc"), "venue_id": scope_venue()})
         .select("local_date", *SERIES)
-        .where(F.col("partner_id").isNotNull() & (F.col("local_date") <= used.agg(F.max("local_date")).scalar()))
+        .where(F.col("local_date") <= used.agg(F.max("local_date")).scalar())
         .distinct()
     )
     offered = with_capacity(open_days, binding_limits(capacities), "inner").where("capacity > 0")

@@ -221,7 +221,7 @@ open_days AS (
     SELECT DISTINCT policy_date_utc AS local_date, partner_id, is_revolving, access_distribution,
            if(access_distribution = 'per-venue', venue_id, partner_id) AS owner_id
     FROM policies
-    WHERE partner_id IS NOT NULL AND is_revolving IS NOT NULL
+    WHERE partner_id IS NOT NULL AND venue_id IS NOT NULL AND is_revolving IS NOT NULL
       AND policy_date_utc <= (SELECT max(fact.local_date) FROM fact WHERE fact.partner_id IS NOT NULL)
 ),
 used AS (SELECT DISTINCT local_date, partner_id, is_revolving, access_distribution, owner_id, usage FROM usages)

@@ -11,6 +11,7 @@ from footfall.models.scoping import join_policies
 from footfall.operators.keyed import splittable
 from footfall.operators.ordered import OrderedGroups
 from footfall.sources.export import read_export
+from footfall.sources.scratch import materialize
 from footfall.sources.sizing import BROADCAST_BYTES, SLICE_ROWS
 
 READ_ONLY_QUERIES = [name for name in catalog.QUERIES if not catalog.takes(name, "output_dir")]
@@ -85,10 +86,13 @@ def test_csv_parsing_is_compiled(session_with, messy_dir, explain):
         assert longest_method(explain(ParsedFile(file).accepted_rows, "codegen")) < MAX_METHOD_BYTES
 
 
-def test_the_search_among_many_cut_points_is_compiled(session_with, explain):
-    events = events_with_a_hot_venue(session_with({"spark.sql.adaptive.enabled": "false", SLICE_ROWS: "1"}))
-    summary = OrderedGroups.of(events, ["venue_id"], ["time", "_id"]).summarize(F.lit(1))
-    assert longest_method(explain(summary, "codegen")) < MAX_METHOD_BYTES
+def test_tens_of_thousands_of_slices_are_planned_and_compiled(session_with, explain):
+    spark = session_with({"spark.sql.adaptive.enabled": "false", SLICE_ROWS: "1"})
+    groups = OrderedGroups.of(materialize(events_with_a_hot_venue(spark)), ["venue_id"], ["time", "_id"])
+    numbered = groups.with_running_sum("number", F.lit(1))
+    assert longest_method(explain(numbered, "codegen")) < MAX_METHOD_BYTES
+    assert numbered.select("venue_id", "number").distinct().count() == 90_000
+    assert groups.with_next("next").where("next IS NULL").count() == 1000
 
 
 def test_the_register_scan_is_filtered_and_narrow(spark, messy_dir, explain):
