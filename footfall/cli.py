@@ -13,8 +13,8 @@ from footfall.plans.build import publish_check_reports
 from footfall.plans.daily_batch import STEPS, ExportRejected, run_daily_batch
 from footfall.plans.refresh import backfill_fact, fact_changes, refresh_fact
 from footfall.quality.verdict import MODEL_CHECK_REPORT, SOURCE_CHECK_REPORT, failed_checks
+from footfall.runtime.session import build_session
 from footfall.schemas import CAPACITY_UPDATES, REGISTER_FEED
-from footfall.session import build_session
 from footfall.sources.run_lock import RunInProgress, exclusive_run
 from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Snapshot, Warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.ingest.parsing import ParsedFile
 from footfall.operators.keyed import union_all
-from footfall.session import concurrently
+from footfall.runtime.session import concurrently
 from footfall.sources.warehouse import Snapshot, Transaction
 
 REJECTED_LINES = "rejected_lines"

@@ -10,8 +10,8 @@ from footfall.ingest.loading import REJECTED_LINES, line_accounting, load_export
 from footfall.ingest.parsing import parse_export
 from footfall.operators.counting import count_each
 from footfall.operators.keyed import union_all
+from footfall.runtime.session import concurrently
 from footfall.schemas import PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, VENUE_CAPACITY
-from footfall.session import concurrently
 from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Snapshot, Warehouse
 

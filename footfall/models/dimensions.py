@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import UTC_OFFSET_HOURS, start_of_day, to_local
 from footfall.operators.numbering import number_rows
-from footfall.sources.scratch import materialize_if_large
+from footfall.runtime.scratch import materialize_if_large
 
 
 def partner_dimension(policies: DataFrame) -> DataFrame:

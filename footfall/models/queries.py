@@ -12,8 +12,8 @@ from footfall.models.capacity import owned_capacities
 from footfall.models.dimensions import partner_dimension, venue_dimension
 from footfall.models.inputs import Inputs
 from footfall.models.scoping import SCOPE_DAY, join_policies, match_events, match_events_in_venue_time, usable_policies
-from footfall.session import concurrently
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
+from footfall.runtime.session import concurrently
 from footfall.sources.warehouse import Warehouse
 
 

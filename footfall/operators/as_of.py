@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups
-from footfall.sources.scratch import materialize_if_large
+from footfall.runtime.scratch import materialize_if_large
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:

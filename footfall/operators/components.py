@@ -9,7 +9,7 @@ which a node with a huge number of neighbours cannot swamp.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import materialize, materialize_if_large
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

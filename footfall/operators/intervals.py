@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups
-from footfall.sources.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import materialize, materialize_if_large
 
 # The overlaps of one long interval are listed in pieces of this size, spread over tasks.
 _PIECE = 1024

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize
-from footfall.sources.sizing import fits_broadcast, is_small, slice_rows
+from footfall.runtime.scratch import materialize
+from footfall.runtime.sizing import fits_broadcast, is_small, slice_rows
 
 # Bounds the broadcast list of hot keys. A key left off it holds under 1/100,000 of the rows and is joined unsalted.
 MAX_HOT_KEYS = 100_000

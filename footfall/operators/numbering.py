@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 # Beyond this many blocks, their starting numbers are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_BLOCKS = 1_000_000

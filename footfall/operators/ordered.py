@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.barrier import computed_once
 from footfall.operators.keyed import join_on
-from footfall.sources.scratch import materialize
-from footfall.sources.sizing import is_small, slice_rows
+from footfall.runtime.scratch import materialize
+from footfall.runtime.sizing import is_small, slice_rows
 
 # The most cut points ever held; larger inputs get longer slices. Every broadcast in this module
 # has at most two rows per cut point.

@@ -13,7 +13,7 @@ from footfall.models.staging import STAGING
 from footfall.quality.model_checks import model_report
 from footfall.quality.source_checks import source_report
 from footfall.quality.verdict import MODEL_CHECK_REPORT, SOURCE_CHECK_REPORT
-from footfall.session import concurrently
+from footfall.runtime.session import concurrently
 from footfall.sources.warehouse import Snapshot, Transaction, Warehouse
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.models.dimensions import new_venues
 from footfall.operators.keyed import first_per_key, last_per_key, look_up
+from footfall.runtime.scratch import materialize_if_large
 from footfall.schemas import DIM_VENUES, STAGED_VENUE_CAPACITY
-from footfall.sources.scratch import materialize_if_large
 from footfall.sources.warehouse import Transaction, days_in
 
 REJECTED_EVENTS = "rejected_events"

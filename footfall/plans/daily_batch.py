@@ -5,19 +5,24 @@ one for the same export carries on from there; any other run starts from the beg
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from footfall.ingest.loading import REJECTED_LINES, load_export
 from footfall.ingest.parsing import parse_export
 from footfall.plans.build import publish_check_reports, publish_dimensions, publish_fact, publish_staging
+from footfall.runtime.scratch import scratch_scope
 from footfall.sources.export import export_fingerprint
 from footfall.sources.run_lock import exclusive_run
-from footfall.sources.scratch import scratch_scope
 from footfall.sources.warehouse import Snapshot, Transaction, Warehouse
 
-STEPS = ("load", "staging", "dimensions", "fact", "checks")
+_STEPS_AFTER_LOAD = {
+    "staging": publish_staging,
+    "dimensions": publish_dimensions,
+    "fact": publish_fact,
+    "checks": publish_check_reports,
+}
+STEPS = ("load", *_STEPS_AFTER_LOAD)
 
 _PROGRESS = "daily_batch"
 _log = logging.getLogger(__name__)
@@ -35,24 +40,36 @@ def run_daily_batch(
     Bad lines are quarantined, and end the run only if it is `strict`. A step that fails stops all
     later ones. Checks come last: they report on the fact and never hold it back.
     """
-    load = partial(_load, export_dir=export_dir, strict=strict)
-    actions = dict(zip(STEPS, (load, publish_staging, publish_dimensions, publish_fact, publish_check_reports)))
     warehouse = Warehouse(spark, output_dir)
     with exclusive_run(warehouse):
         run = {"export": export_fingerprint(spark, export_dir), "strict": strict}
         for step in STEPS[_steps_done(warehouse.snapshot(), run) : STEPS.index(stop_after) + 1]:
             _log.info("running step %s in %s", step, warehouse.root)
-            with scratch_scope(), warehouse.transaction() as transaction:
-                aborted = actions[step](transaction) is False
-                if not aborted:
-                    transaction.notes[_PROGRESS] = {"run": run, "step": step, "version": transaction.version}
-            if aborted:
-                raise ExportRejected(f"{export_dir} has bad lines; see the table {REJECTED_LINES}")
+            if step == "load":
+                _load(warehouse, export_dir, run)
+            else:
+                _build(warehouse, step, run)
         return warehouse.snapshot()
 
 
-def _load(transaction: Transaction, export_dir: str, strict: bool) -> bool:
-    return load_export(transaction, parse_export(transaction.spark, export_dir), strict)
+def _load(warehouse: Warehouse, export_dir: str, run: dict) -> None:
+    """A load that is refused still commits its quarantine, but does not count as done."""
+    with scratch_scope(), warehouse.transaction() as transaction:
+        loaded = load_export(transaction, parse_export(warehouse.spark, export_dir), run["strict"])
+        if loaded:
+            _note_done(transaction, "load", run)
+    if not loaded:
+        raise ExportRejected(f"{export_dir} has bad lines; see the table {REJECTED_LINES}")
+
+
+def _build(warehouse: Warehouse, step: str, run: dict) -> None:
+    with scratch_scope(), warehouse.transaction() as transaction:
+        _STEPS_AFTER_LOAD[step](transaction)
+        _note_done(transaction, step, run)
+
+
+def _note_done(transaction: Transaction, step: str, run: dict) -> None:
+    transaction.notes[_PROGRESS] = {"run": run, "step": step, "version": transaction.version}
 
 
 def _steps_done(published: Snapshot, run: dict) -> int:

@@ -17,7 +17,7 @@ from footfall.models.staging import stage_register
 from footfall.operators.keyed import changed_rows
 from footfall.plans import changes
 from footfall.plans.build import with_published_names
-from footfall.session import concurrently
+from footfall.runtime.session import concurrently
 from footfall.sources.run_lock import exclusive_run
 from footfall.sources.warehouse import NULL_DAY, Snapshot, Transaction, Warehouse
 

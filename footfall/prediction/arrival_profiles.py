@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.scoping import checkins
-from footfall.session import concurrently
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
+from footfall.runtime.session import concurrently
 
 # k-means can settle on a poor split, so the best of several starts is kept.
 SEEDS = (1, 2, 3)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.traffic import VENUE_DAY, daily_checkins
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 # A week weighs this much compared with the week after it.
 WEEKLY_DECAY = 0.8

@@ -11,7 +11,7 @@ from footfall.functions.measures import usage
 from footfall.models.fact import FACT_KEY
 from footfall.operators.series import by_day
 from footfall.reports.utilization import SERIES
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 RECENT_DAYS = 28
 RECENT_WEEKS = 8

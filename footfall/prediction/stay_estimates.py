@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import to_local
 from footfall.models.visits import closed
 from footfall.operators.keyed import splittable
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 # The overall median weighs as much as this many of a venue's own visits.
 PRIOR_VISITS = 2

@@ -12,7 +12,7 @@ from footfall.models.visits import with_next_passage
 from footfall.operators.ordered import OrderedGroups
 from footfall.operators.ranking import exact_percentiles
 from footfall.operators.series import by_day
-from footfall.sources.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import materialize, materialize_if_large
 
 
 def unbalanced_days(register: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from footfall.models.scoping import checkins, match_events, totals_by_policy, us
 from footfall.operators.keyed import union_all
 from footfall.quality import gates, model_checks, reconciliation, source_checks
 from footfall.quality.verdict import MODEL_CHECK_REPORT, SOURCE_CHECK_REPORT
+from footfall.runtime.scratch import materialize
 from footfall.schemas import PER_VENUE, REGISTER
-from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 

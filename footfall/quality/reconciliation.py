@@ -8,7 +8,7 @@ from footfall.functions.measures import distribution_of_scope, usage
 from footfall.models.fact import FACT_KEY, measure_usage
 from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, USAGE_GROUP, checkins, counted, is_usable_policy
 from footfall.operators.keyed import join_on
-from footfall.sources.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import materialize, materialize_if_large
 
 _STATUS = """
     CASE

@@ -9,7 +9,7 @@ from footfall.models.scoping import checkins, join_policies, venue_partners
 from footfall.operators.intersections import intersection_sizes
 from footfall.operators.keyed import splittable
 from footfall.operators.series import by_day
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 
 def drill_down(register: DataFrame, policies: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from footfall.models.fact import FACT_KEY
 from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, checkins
 from footfall.operators.keyed import first_per_key
 from footfall.operators.ordered import OrderedGroups
-from footfall.sources.scratch import materialize_if_large
+from footfall.runtime.scratch import materialize_if_large
 
 # Occupancy moves in single steps, so it crosses the capacity at exactly these points.
 _GOES_OVER = "delta = 1 AND occupancy = capacity + 1"

@@ -12,7 +12,7 @@ from footfall.operators.as_of import join_as_of
 from footfall.operators.keyed import join_on, splittable
 from footfall.operators.ordered import OrderedGroups
 from footfall.reports.utilization import SERIES, series_days
-from footfall.sources.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import materialize, materialize_if_large
 
 
 def carry_forward(fact: DataFrame, capacities: DataFrame) -> DataFrame:

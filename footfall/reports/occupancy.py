@@ -10,7 +10,7 @@ from footfall.models.fact import distinct_visitors, peak_occupancy
 from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY
 from footfall.operators.keyed import join_on
 from footfall.operators.ordered import OrderedGroups
-from footfall.sources.scratch import materialize_if_large
+from footfall.runtime.scratch import materialize_if_large
 
 
 def after_each_event(matches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.components import connected_components
 from footfall.operators.keyed import splittable
 from footfall.operators.series import consecutive_runs
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 _VERSION = ("partner_id", "venue_id", "access_distribution", "venue_type", "is_revolving")
 

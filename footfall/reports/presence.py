@@ -7,7 +7,7 @@ from footfall.functions.clock import start_of_day, to_local
 from footfall.models.traffic import VENUE_DAY
 from footfall.operators.intervals import overlapping_pairs
 from footfall.operators.ordered import OrderedGroups
-from footfall.sources.scratch import materialize_if_large
+from footfall.runtime.scratch import materialize_if_large
 
 # A visit lasts a day at most, so it meets one midnight at most. If it runs past it, it starts again there.
 _STEPS = """

@@ -7,9 +7,9 @@ from footfall.models.inputs import Inputs
 from footfall.models.scoping import match_events, policy_scopes, usable_policies
 from footfall.models.visits import pair_visits
 from footfall.reports import audience, breaches, capacity_planning, occupancy, partners, presence, sketches, utilization
+from footfall.runtime.scratch import materialize
+from footfall.runtime.session import concurrently
 from footfall.schemas import ACROSS_LOCATIONS
-from footfall.session import concurrently
-from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 VISITOR_SKETCHES = "partner_visitor_sketches"

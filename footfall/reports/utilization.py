@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import usage
 from footfall.operators.ranking import with_rank
 from footfall.operators.series import by_day, consecutive_runs
-from footfall.sources.scratch import materialize
+from footfall.runtime.scratch import materialize
 
 SERIES = ("partner_id", "venue_id", "is_revolving")
 

@@ -8,8 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import Files
-from footfall.sources.sizing import is_small
+from footfall.runtime.files import Files
+from footfall.runtime.sizing import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

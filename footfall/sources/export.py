@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.numbering import number_in_blocks
+from footfall.runtime.files import Files
 from footfall.schemas import NUMBERED_LINES, PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, SCHEMAS, VENUE_CAPACITY
-from footfall.sources.files import Files
 
 FILE_NAMES = {
     REGISTER: "register_csv",

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.counting import count_each
-from footfall.sources.files import Files
-from footfall.sources.scratch import scratch_folder
-from footfall.sources.sizing import is_small
+from footfall.runtime.files import Files
+from footfall.runtime.scratch import scratch_folder
+from footfall.runtime.sizing import is_small
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 

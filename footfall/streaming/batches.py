@@ -1,18 +1,38 @@
-"""Matching a batch of events to the fixed policy table, of which it needs only its own days."""
+"""What a batch of events needs from the daily tables: just the rows of its own days."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from footfall.models.capacity import capacities_on
+from footfall.models.inputs import Inputs
 from footfall.models.scoping import policies_reaching, usable_policies
 from footfall.sources.warehouse import days_in
 
+# Called for every batch, so that a stream that runs for weeks sees each new day's policies.
+OpenTables = Callable[[], Inputs]
+
+
+@dataclass(frozen=True)
+class DailyRules:
+    """The local `days` of some events, with the policies and capacities that can apply to them."""
+
+    days: set[str]
+    _tables: Inputs
+
+    @classmethod
+    def of(cls, events: DataFrame, open_tables: OpenTables) -> "DailyRules":
+        return cls(days_in(events, "event_date_local"), open_tables())
+
+    def policies(self, revolving: bool | None = None) -> DataFrame:
+        return usable_policies(policies_reaching(self._tables.policies, self.days), revolving)
+
+    def capacities(self) -> DataFrame:
+        return capacities_on(self._tables.capacities, self.days)
+
 
 def matchable(events: DataFrame, *columns: str) -> DataFrame:
     """Narrow a stream of staged events to what matching needs, plus `columns`. A batch cannot prune its source."""
     located = events.where("venue_id IS NOT NULL AND event_timestamp_utc IS NOT NULL")
     return located.select("venue_id", "event_date_utc", "event_date_local", "event_name", *columns)
-
-
-def days_and_policies(batch: DataFrame, policies: DataFrame, revolving: bool | None = None) -> tuple[set, DataFrame]:
-    """The local days that a batch touches, and the usable policies that can govern them."""
-    days = days_in(batch, "event_date_local")
-    return days, usable_policies(policies_reaching(policies, days), revolving)

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import occupancy_step, scope_venue
-from footfall.models.capacity import binding_limits, capacities_on, with_capacity
+from footfall.models.capacity import binding_limits, with_capacity
 from footfall.models.scoping import SCOPE_DAY, checkins, match_events, totals_by_policy
 from footfall.operators.keyed import join_on
 from footfall.quality.source_checks import count_violations
+from footfall.runtime.scratch import materialize
+from footfall.runtime.session import concurrently
 from footfall.schemas import EVENT_NAMES, REGISTER
-from footfall.session import concurrently
-from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Transaction, days_in
-from footfall.streaming.batches import days_and_policies, matchable
+from footfall.streaming.batches import DailyRules, OpenTables, matchable
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import add_counts
 
@@ -25,24 +25,24 @@ GATE_TRAFFIC = "gate_traffic"
 VIOLATIONS_BY_ARRIVAL = "violations_by_arrival"
 
 
-def live_occupancy(events: DataFrame, policies: DataFrame, capacities: DataFrame) -> StreamJob:
+def live_occupancy(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The current occupancy and free places of every revolving scope day."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        days, in_force = days_and_policies(batch, policies, revolving=True)
+        rules = DailyRules.of(batch, open_tables)
         last_event = F.max("event_timestamp_local").alias("last_event_local")
         counts = (
-            totals_by_policy(batch, in_force, *_traffic(), last_event)
+            totals_by_policy(batch, rules.policies(revolving=True), *_traffic(), last_event)
             .withColumn("venue_id", scope_venue())
             .select(*SCOPE_DAY, "enters", "leaves", "last_event_local")
         )
-        total = partial(_total_occupancy, limits=binding_limits(capacities_on(capacities, days)))
-        add_counts(transaction, LIVE_OCCUPANCY, counts, total, "local_date", days)
+        total = partial(_total_occupancy, limits=binding_limits(rules.capacities()))
+        add_counts(transaction, LIVE_OCCUPANCY, counts, total, "local_date", rules.days)
 
     return StreamJob(LIVE_OCCUPANCY, matchable(events, "event_timestamp_local"), apply_batch)
 
 
-def daily_visitors(events: DataFrame, policies: DataFrame) -> StreamJob:
+def daily_visitors(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The exact visitors of every non-revolving scope day. A second table remembers who has been counted."""
     visitor = [*SCOPE_DAY, "user_id"]
 
@@ -50,10 +50,10 @@ def daily_visitors(events: DataFrame, policies: DataFrame) -> StreamJob:
         return counts.groupBy(*SCOPE_DAY).agg(*_sums("unique_checkins", "total_checkins"))
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        days, in_force = days_and_policies(batch, policies, revolving=False)
-        matches = match_events(batch, in_force)
+        rules = DailyRules.of(batch, open_tables)
+        matches = match_events(batch, rules.policies(revolving=False))
         transaction.create_if_absent(SEEN_VISITORS, matches.select(*visitor).schema, "local_date")
-        seen = transaction.read(SEEN_VISITORS, days).withColumn("seen", F.lit(True))
+        seen = transaction.read(SEEN_VISITORS, rules.days).withColumn("seen", F.lit(True))
         counts = materialize(
             join_on(matches.groupBy(*visitor).agg(F.count("*").alias("total_checkins")), seen, visitor, "left")
             .withColumn("unique_checkins", F.expr("IF(user_id IS NOT NULL AND seen IS NULL, 1L, 0L)"))
@@ -62,7 +62,7 @@ def daily_visitors(events: DataFrame, policies: DataFrame) -> StreamJob:
         concurrently(
             transaction.spark,
             lambda: transaction.append(SEEN_VISITORS, counts.where("unique_checkins = 1")),
-            lambda: add_counts(transaction, DAILY_VISITORS, counts.drop("user_id"), total, "local_date", days),
+            lambda: add_counts(transaction, DAILY_VISITORS, counts.drop("user_id"), total, "local_date", rules.days),
         )
 
     return StreamJob(DAILY_VISITORS, matchable(checkins(events), "_id", "user_id"), apply_batch)

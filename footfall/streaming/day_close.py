@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import to_local
-from footfall.models.capacity import capacities_on
 from footfall.models.fact import build_fact
-from footfall.models.scoping import policies_reaching
-from footfall.session import concurrently
-from footfall.sources.scratch import materialize
-from footfall.sources.warehouse import Transaction, days_in
+from footfall.runtime.scratch import materialize
+from footfall.runtime.session import concurrently
+from footfall.sources.warehouse import Transaction
+from footfall.streaming.batches import DailyRules, OpenTables
 from footfall.streaming.job import StreamJob
 
 CLOSED_USAGE = "closed_daily_usage"
@@ -29,15 +28,12 @@ _CLOSED_THROUGH = "closed_through"
 _DAY = "event_date_local"
 
 
-def closed_usage(events: DataFrame, policies: DataFrame, capacities: DataFrame, grace_minutes: int = 60) -> StreamJob:
+def closed_usage(events: DataFrame, open_tables: OpenTables, grace_minutes: int = 60) -> StreamJob:
     """The usage fact of the closed days, without report names."""
-    close = partial(_close_days, policies=policies, capacities=capacities, grace_minutes=grace_minutes)
-    return StreamJob(CLOSED_USAGE, events, close)
+    return StreamJob(CLOSED_USAGE, events, partial(_close_days, open_tables=open_tables, grace_minutes=grace_minutes))
 
 
-def _close_days(
-    transaction: Transaction, batch: DataFrame, policies: DataFrame, capacities: DataFrame, grace_minutes: int
-) -> None:
+def _close_days(transaction: Transaction, batch: DataFrame, open_tables: OpenTables, grace_minutes: int) -> None:
     day = F.col(_DAY)
     closed_before = F.lit(transaction.notes.get(_CLOSED_THROUGH)).cast("date")
     closed_on_arrival = F.greatest(closed_before, _last_day_closed_at(F.col("created_at_utc"), grace_minutes))
@@ -51,9 +47,9 @@ def _close_days(
     in_time = batch.where("reason IS NULL").drop("reason")
     transaction.create_if_absent(OPEN_EVENTS, in_time.schema, _DAY)
     due = transaction.read(OPEN_EVENTS).unionByName(in_time).where(is_due)
-    days = days_in(due, _DAY)
-    fact = build_fact(due, policies_reaching(policies, days), capacities_on(capacities, days))
-    transaction.drop_days(OPEN_EVENTS, days)
+    rules = DailyRules.of(due, open_tables)
+    fact = build_fact(due, rules.policies(), rules.capacities())
+    transaction.drop_days(OPEN_EVENTS, rules.days)
     concurrently(
         transaction.spark,
         lambda: transaction.append(CLOSED_USAGE, fact, "local_date"),

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.sources.scratch import scratch_scope
+from footfall.runtime.scratch import scratch_scope
 from footfall.sources.warehouse import Transaction, Warehouse
 
 

@@ -2,7 +2,8 @@
 
 Run one again with the same `output_dir` and it takes in just the files added since. Without an
 `output_dir` it starts afresh in a temporary warehouse. With an interval in `every`, such as
-'1 minute', it keeps running. Policies and capacities are those that exist when it starts.
+'1 minute', it keeps running. A batch meets the policies and capacities that exist at that time,
+so a day's policies have to be there before its events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,7 @@ def stream_live_occupancy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the occupancy and free places of every revolving venue and shared pool."""
-    fixed = Inputs(spark, data_dir)
-    job = counters.live_occupancy(_events(spark, data_dir), fixed.policies, fixed.capacities)
+    job = counters.live_occupancy(_events(spark, data_dir), lambda: Inputs(spark, data_dir))
     return job.run(Warehouse.at(spark, output_dir), every)
 
 
@@ -44,7 +44,7 @@ def stream_daily_visitors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the exact daily visitors of every non-revolving venue and shared pool."""
-    job = counters.daily_visitors(_events(spark, data_dir), Inputs(spark, data_dir).policies)
+    job = counters.daily_visitors(_events(spark, data_dir), lambda: Inputs(spark, data_dir))
     return job.run(Warehouse.at(spark, output_dir), every)
 
 
@@ -60,8 +60,7 @@ def stream_fact_daily_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the usage fact, restating peaks and visitors when events come late."""
-    fixed = Inputs(spark, data_dir)
-    job = restating.usage_fact(_events(spark, data_dir), fixed.policies, fixed.capacities)
+    job = restating.usage_fact(_events(spark, data_dir), lambda: Inputs(spark, data_dir))
     return job.run(Warehouse.at(spark, output_dir), every)
 
 
@@ -69,8 +68,7 @@ def stream_capacity_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep one alert per day for each venue or shared pool that went over capacity, with the event at fault."""
-    fixed = Inputs(spark, data_dir)
-    job = restating.capacity_alerts(_events(spark, data_dir), fixed.policies, fixed.capacities)
+    job = restating.capacity_alerts(_events(spark, data_dir), lambda: Inputs(spark, data_dir))
     return job.run(Warehouse.at(spark, output_dir), every)
 
 
@@ -86,8 +84,7 @@ def stream_day_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Publish each day's usage for good an hour after it ends, and set aside what comes later."""
-    fixed = Inputs(spark, data_dir)
-    job = day_close.closed_usage(_events(spark, data_dir), fixed.policies, fixed.capacities)
+    job = day_close.closed_usage(_events(spark, data_dir), lambda: Inputs(spark, data_dir))
     return job.run(Warehouse.at(spark, output_dir), every)
 
 

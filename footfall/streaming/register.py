@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from footfall.models.staging import stage_register
 from footfall.operators.keyed import look_up
 from footfall.plans.changes import first_deliveries, quarantine_events
+from footfall.runtime.scratch import materialize_if_large
 from footfall.schemas import DAY_COLUMNS, STAGED_REGISTER
-from footfall.sources.scratch import materialize_if_large
 from footfall.sources.warehouse import Transaction, days_in
 from footfall.streaming.job import StreamJob
 

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import is_one_of_days
-from footfall.models.capacity import capacities_on, policies_with_limit
+from footfall.models.capacity import policies_with_limit
 from footfall.models.fact import against_capacity, measure_usage
 from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, counted, match_events
 from footfall.models.visits import MEMBER_AT_VENUE, pair_visits, passages
 from footfall.operators.keyed import join_on, splittable
 from footfall.reports.breaches import first_breaches
+from footfall.runtime.scratch import materialize, materialize_if_large
+from footfall.runtime.session import concurrently
 from footfall.schemas import FACT
-from footfall.session import concurrently
-from footfall.sources.scratch import materialize, materialize_if_large
 from footfall.sources.warehouse import Transaction, days_in
-from footfall.streaming.batches import days_and_policies, matchable
+from footfall.streaming.batches import DailyRules, OpenTables, matchable
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import replace_groups
 
@@ -32,28 +32,29 @@ PASSAGE_LOG = "passage_log"
 _MATCH_COLUMNS = (*USAGE_GROUP, *EVENT_ORDER, "user_id", "event_name", "delta")
 
 
-def usage_fact(events: DataFrame, policies: DataFrame, capacities: DataFrame) -> StreamJob:
+def usage_fact(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The usage fact over all events so far, without report names."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        days, in_force = days_and_policies(batch, policies)
+        rules = DailyRules.of(batch, open_tables)
+        matches = match_events(batch, rules.policies()).select(*_MATCH_COLUMNS)
 
         def measure(history: DataFrame) -> DataFrame:
-            return against_capacity(measure_usage(history), capacities_on(capacities, days))
+            return against_capacity(measure_usage(history), rules.capacities())
 
-        _restate_groups(transaction, FACT, match_events(batch, in_force).select(*_MATCH_COLUMNS), days, measure)
+        _restate_groups(transaction, FACT, matches, rules.days, measure)
 
     return StreamJob(FACT, matchable(events, *EVENT_ORDER, "user_id"), apply_batch)
 
 
-def capacity_alerts(events: DataFrame, policies: DataFrame, capacities: DataFrame) -> StreamJob:
+def capacity_alerts(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """One alert for each fact group that has been over capacity. A late leave can move or withdraw it."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        days, in_force = days_and_policies(batch, policies)
-        limited = policies_with_limit(in_force, capacities_on(capacities, days))
+        rules = DailyRules.of(batch, open_tables)
+        limited = policies_with_limit(rules.policies(), rules.capacities())
         matches = match_events(batch, limited).select(*_MATCH_COLUMNS, "capacity")
-        _restate_groups(transaction, CAPACITY_ALERTS, matches, days, first_breaches)
+        _restate_groups(transaction, CAPACITY_ALERTS, matches, rules.days, first_breaches)
 
     return StreamJob(CAPACITY_ALERTS, matchable(events, *EVENT_ORDER, "user_id"), apply_batch)
 
@@ -81,8 +82,9 @@ def _restate_groups(
 def _restate_visits(transaction: Transaction, batch: DataFrame) -> None:
     # A visit lasts a day at most. So a passage can only change visits entered on its date or the
     # one before, and those can only be closed by passages up to the date after.
-    entry_days = days_in(batch, "passage_date", shifts=(-1, 0))
-    context_days = days_in(batch, "passage_date", shifts=(-1, 0, 1))
+    dates = materialize_if_large(batch.select("passage_date").distinct())
+    entry_days = days_in(dates, "passage_date", shifts=(-1, 0))
+    context_days = days_in(dates, "passage_date", shifts=(-1, 0, 1))
     touched = batch.select(*MEMBER_AT_VENUE).distinct()
     transaction.create_if_absent(PASSAGE_LOG, batch.schema, "passage_date")
     earlier = transaction.read(PASSAGE_LOG, context_days).join(splittable(touched), list(MEMBER_AT_VENUE), "left_semi")

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from footfall.session import build_session
-from footfall.sources.scratch import CHECKPOINT_DIR
-from footfall.sources.sizing import BROADCAST_BYTES, SLICE_ROWS
+from footfall.runtime.scratch import CHECKPOINT_DIR
+from footfall.runtime.session import build_session
+from footfall.runtime.sizing import BROADCAST_BYTES, SLICE_ROWS
 from footfall.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.support import write_tables

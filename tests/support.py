@@ -51,11 +51,12 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
-    """Deliver one more file of an input table."""
+    """Deliver one more file of an input table. It appears whole, since a stream may be watching."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    part = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), table_folder / f"part-{part:03}.parquet")
+    part, draft = len(list(table_folder.iterdir())), table_folder / ".draft"
+    pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), draft)
+    draft.rename(table_folder / f"part-{part:03}.parquet")
 
 
 def read_rows(folder: str, name: str) -> list[tuple]:

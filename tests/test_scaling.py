@@ -10,9 +10,9 @@ from footfall.ingest.parsing import ParsedFile
 from footfall.models.scoping import join_policies
 from footfall.operators.keyed import splittable
 from footfall.operators.ordered import OrderedGroups
+from footfall.runtime.scratch import materialize
+from footfall.runtime.sizing import BROADCAST_BYTES, SLICE_ROWS
 from footfall.sources.export import read_export
-from footfall.sources.scratch import materialize
-from footfall.sources.sizing import BROADCAST_BYTES, SLICE_ROWS
 
 READ_ONLY_QUERIES = [name for name in catalog.QUERIES if not catalog.takes(name, "output_dir")]
 

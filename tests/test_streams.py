@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from footfall import schemas
 from footfall.catalog import QUERIES
 from footfall.models.inputs import Inputs
+from footfall.models.staging import stage_register
 from footfall.plans.changes import REJECTED_EVENTS
-from footfall.sources.files import Files
-from footfall.streaming import day_close, queries
+from footfall.runtime.files import Files
+from footfall.sources.tables import stream_table
+from footfall.streaming import counters, day_close, queries
 from tests.messy import messy_tables
 from tests.statements import STATEMENTS
 from tests.support import add_file, assert_same_table, capacity, event, policy, rows_of, run_sql, write_tables
@@ -83,6 +85,20 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(deliver, warehouse,
         deliver(queries.stream_checkin_windows, event("b", "enter", f"{DAY} 11:00"))
 
 
+def test_a_running_stream_sees_the_policies_of_new_days(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "input", {})
+    events = stage_register(stream_table(spark, folder, schemas.REGISTER))
+    running = counters.live_occupancy(events, lambda: Inputs(spark, folder)).start(warehouse, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        add_file(folder, schemas.POLICIES, [policy(DAY, True)])
+        add_file(folder, schemas.REGISTER, [event("a", "enter", f"{DAY} 10:00")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(warehouse.read(counters.LIVE_OCCUPANCY).select("occupancy")) == [(1,)]
+
+
 def test_a_late_leave_withdraws_an_alert(deliver):
     stream = queries.stream_capacity_alerts
     alerts = deliver(stream, event("a", "enter", f"{DAY} 10:00"), event("c", "enter", f"{DAY} 12:00"))

@@ -9,10 +9,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.session import concurrently
+from footfall.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
+from footfall.runtime.session import concurrently
 from footfall.sources import warehouse as warehouse_module
 from footfall.sources.run_lock import RunInProgress, exclusive_run
-from footfall.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from footfall.sources.warehouse import NULL_DAY, CommitConflict, Warehouse, days_in
 from tests.support import frame, rows_of
 
