@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.dimensions import new_venues
-from footfall.operators.keyed import first_per_key, last_per_key, look_up
+from footfall.operators.keyed import first_per_key, join_on, last_per_key, look_up
 from footfall.runtime.scratch import materialize_if_large
 from footfall.schemas import DIM_VENUES, STAGED_VENUE_CAPACITY
 from footfall.sources.warehouse import Transaction, days_in
@@ -20,10 +20,10 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_events(transaction: Transaction, feed: DataFrame) -> None:
-    """Set aside the feed's rows without an id, each only once."""
+    """Set aside the feed's rows without an id, each only once. A later feed may use the same `seq` for another."""
     rejected = feed.where("_id IS NULL")
     if transaction.has(REJECTED_EVENTS):
-        rejected = rejected.join(transaction.read(REJECTED_EVENTS), "seq", "left_anti")
+        rejected = join_on(rejected, transaction.read(REJECTED_EVENTS), rejected.columns, "left_anti")
     transaction.append(REJECTED_EVENTS, rejected)
 
 

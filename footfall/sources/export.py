@@ -7,7 +7,6 @@ An export folder holds each file in one of two forms:
 - `<file name>.parquet`: the same lines as rows of (line_no, line), as log collectors land them.
 """
 
-import csv
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -40,7 +39,7 @@ class CsvFile:
 
     @property
     def columns(self) -> list[str]:
-        return next(csv.reader([self.header]))
+        return [name.strip('"') for name in self.header.split(",")]
 
     @property
     def data_lines(self) -> DataFrame:

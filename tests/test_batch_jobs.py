@@ -118,6 +118,13 @@ def test_merging_a_feed_in_pieces_or_twice_gives_the_same_register(spark, messy_
     assert_same_table(warehouse.read(changes.REJECTED_EVENTS), feed.where("_id IS NULL"))
 
 
+def test_feeds_that_reuse_arrival_numbers_are_both_quarantined(spark, warehouse):
+    for day in (DAYS[0], DAYS[1], DAYS[1]):
+        with warehouse.transaction() as transaction:
+            changes.quarantine_events(transaction, numbered(spark, schemas.REGISTER_FEED, event(None, "enter", day)))
+    assert warehouse.read(changes.REJECTED_EVENTS).count() == 2
+
+
 def test_queries_on_a_warehouse_read_its_published_tables(spark, four_days):
     four_days.publish(schemas.FACT, four_days.read(schemas.FACT).replace(1, -1, "peak_usage"))
     assert quality.check_fact_values(spark, four_days.root).count() == len(DAYS)
