@@ -65,7 +65,7 @@ def _stream_time() -> Column:
     """
     now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
     happened = F.least("event_timestamp_utc", "created_at_utc")
-    past = F.when(happened <= now, happened)
+    past = F.when(F.col("event_timestamp_utc").isNotNull() & (happened <= now), happened)
     return F.coalesce(F.max(F.when(F.col("created_at_utc").isNotNull(), past)), F.max(past))
 
 

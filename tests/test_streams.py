@@ -1,7 +1,7 @@
 """Streams that get their events out of order, in several batches, with stops in between."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -140,6 +140,12 @@ def test_a_day_is_closed_once_and_later_events_are_set_aside(deliver, warehouse)
     assert rows_of(warehouse.read(day_close.SET_ASIDE_EVENTS).select("_id", "reason")) == [("late", "late")]
 
 
+def test_an_event_without_a_time_closes_no_day(deliver, warehouse):
+    timeless = ("timeless", "ann", "v1", datetime(2024, 2, 9), None, "enter", "member", "scan")
+    assert deliver(queries.stream_day_close, event("a", "enter", f"{DAY} 10:00"), timeless).isEmpty()
+    assert rows_of(warehouse.read(day_close.SET_ASIDE_EVENTS).select("_id", "reason")) == [("timeless", "no_time")]
+
+
 def test_closing_days_accounts_for_every_event(spark, tmp_path, messy_dir, warehouse):
     closed = queries.stream_day_close(spark, messy_dir, warehouse.root)
     held_back = [day_close.SET_ASIDE_EVENTS, day_close.OPEN_EVENTS]
