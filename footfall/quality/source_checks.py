@@ -46,7 +46,7 @@ def checks_of(table: str) -> list[ColumnCheck]:
 
 
 def count_violations(rows: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
-    """(`by`, rows_checked, column_name, check_name, violations), zeros included. Also works on a stream."""
+    """(`by`, rows_checked, column_name, check_name, violations), zeros included."""
     checks = [check.labelled(f"COUNT_IF({check.violated}) AS violations") for check in checks_of(table)]
     counted = rows.groupBy(*by).agg(F.count("*").alias("rows_checked"), F.array(*map(F.expr, checks)).alias("checks"))
     return counted.select(*by, "rows_checked", F.inline("checks"))

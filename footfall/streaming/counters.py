@@ -95,19 +95,17 @@ def gate_traffic(events: DataFrame, length: str = "60 minutes", slide: str = "15
 
 
 def violations_by_arrival(raw_events: DataFrame) -> StreamJob:
-    """The register's source checks, counted per UTC day of recording.
+    """The register's source checks, counted per UTC day of recording. At ten rows a day, it is rewritten whole."""
+    check_day = ["arrival_date", "column_name", "check_name"]
 
-    Its state is one row per day, so here Spark's own streaming aggregation can keep it for good.
-    """
-    arrivals = raw_events.withColumn("arrival_date", F.col("created_at").cast("date"))
-    counts = count_violations(arrivals, REGISTER, by=["arrival_date"]).selectExpr(
-        "arrival_date", "column_name", "check_name", "rows_checked AS events", "violations"
-    )
-
-    def apply_batch(transaction: Transaction, all_counts: DataFrame) -> None:
-        transaction.replace(VIOLATIONS_BY_ARRIVAL, all_counts)
+    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+        counts = count_violations(batch, REGISTER, by=["arrival_date"]).withColumnRenamed("rows_checked", "events")
+        if transaction.has(VIOLATIONS_BY_ARRIVAL):
+            counts = counts.unionByName(transaction.read(VIOLATIONS_BY_ARRIVAL))
+        transaction.replace(VIOLATIONS_BY_ARRIVAL, counts.groupBy(*check_day).agg(*_sums("events", "violations")))
 
-    return StreamJob(VIOLATIONS_BY_ARRIVAL, counts, apply_batch, output_mode="complete")
+    arrivals = raw_events.withColumn("arrival_date", F.col("created_at").cast("date"))
+    return StreamJob(VIOLATIONS_BY_ARRIVAL, arrivals, apply_batch)
 
 
 def _total_occupancy(counts: DataFrame, limits: DataFrame) -> DataFrame:

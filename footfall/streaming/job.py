@@ -22,19 +22,15 @@ class StreamJob:
     table: str
     rows: DataFrame
     apply_batch: Callable[[Transaction, DataFrame], None]
-    output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as '1 minute', or else just until the stream has caught up."""
         checkpoint = f"{warehouse.root}/_checkpoints/{self.table}"
         if self._note in warehouse.snapshot().notes and not warehouse.files.exists(checkpoint):
             raise RuntimeError(f"without the checkpoint {checkpoint}, what {self.table} has taken in is unknown")
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(partial(self._commit_once, warehouse))
-        )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.rows.writeStream.foreachBatch(partial(self._commit_once, warehouse))
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, warehouse: Warehouse, every: str | None = None) -> DataFrame:
         """Wait until the stream has caught up or is stopped, and return the table."""
@@ -48,11 +44,8 @@ class StreamJob:
     def _commit_once(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), warehouse.transaction() as transaction:
             committed = transaction.notes.get(self._note, -1)
-            if batch_id == committed:
-                # Spark saves a stateful query's state only as the batch is read.
-                batch.write.format("noop").mode("append").save()
-            elif batch_id == committed + 1:
+            if batch_id == committed + 1:
                 self.apply_batch(transaction, batch)
                 transaction.notes[self._note] = batch_id
-            else:
+            elif batch_id != committed:
                 raise RuntimeError(f"the checkpoint offers batch {batch_id}, but {self.table} is at batch {committed}")
