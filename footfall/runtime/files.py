@@ -39,10 +39,10 @@ class Files:
         finally:
             stream.close()
 
-    def write(self, path: str, text: str = "") -> None:
+    def write(self, path: str, content: str | bytes = "") -> None:
         stream = self._fs.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
