@@ -1,19 +1,29 @@
 """Each corpus operator with its production settings, over the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_corpus_table
+from footfall.llm.exact_dedup import find_exact_copies
 from footfall.llm.mixing import plan_mix
+from footfall.llm.neighbours import PermutationIndex
 from footfall.llm.packing import pack_pieces
+from footfall.llm.pii import PiiModel
+from footfall.llm.pii_candidates import KINDS
+from footfall.llm.pii_examples import made_up_examples
+from footfall.llm.quality import QualityModel, document_statistics
+from footfall.llm.simhash import find_near_copies
 from footfall.llm.token_files import read_token_files, write_token_files
+from footfall.llm.token_rollup import TokenRollup, count_tokens, inserts
 from footfall.llm.tokenizing import tokenizer_file
+from footfall.llm.toxicity import ToxicityModel
 from footfall.runtime.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_copies": 2}
+NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
 SEQUENCE_LENGTH = 4096
 
 
@@ -39,3 +49,64 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
     path = output_dir or f"{scratch_folder(spark, 'tokens')}/blocks"
     write_token_files(read_corpus_table(spark, data_dir, "documents"), path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_totals(spark: SparkSession, data_dir: str, rollup_dir: str | None = None) -> DataFrame:
+    """Documents, tokens and bytes by source, language and tokenizer. A kept `rollup_dir` takes each folder in once."""
+    rollup, docs = TokenRollup(spark, rollup_dir), read_corpus_table(spark, data_dir, "documents")
+    rollup.commit(f"insert {data_dir}", inserts(count_tokens(docs, tokenizer_file(BYTE_TOKENIZER))))
+    return rollup.totals()
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each embedding whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, from 0 (clean) to 3, and whether it is rejected as toxic."""
+    return toxicity_model(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The labels only say toxic or not. Grade 2 starts at three offending words, and grade 3 at ten."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return ToxicityModel.fit(read_corpus_table(spark, data_dir, "documents"), labels, grade_by_words=(3, 10))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good. A quarter of the documents is held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    statistics = document_statistics(read_corpus_table(spark, data_dir, "documents"))
+    scores = QualityModel.fit(statistics, labels).score(statistics)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("INT(score >= 0.7) AS predicted"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with the same text, whatever the case of A-Z."""
+    found = find_exact_copies(read_corpus_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest doc_id that links of up to four differing bits reach."""
+    found = find_near_copies(read_corpus_table(spark, data_dir, "documents"), **NEAR_COPIES)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in the standard formats."""
+    found = PiiModel.fit(made_up_examples(spark)).find(read_corpus_table(spark, data_dir, "documents"))
+
+    def of_kind(kind: str, condition: str) -> str:
+        return f"FILTER(spans, span -> span.kind = '{kind}' AND {condition})"
+
+    def listed(condition: str) -> Column:
+        by_kind = f"CONCAT({', '.join(of_kind(kind, condition) for kind in KINDS)})"
+        return F.expr(f"ARRAY_JOIN(TRANSFORM({by_kind}, span -> CONCAT_WS(':', span.kind, span.start, span.end)), ',')")
+
+    counts = [F.expr(f"BIGINT(SIZE({of_kind(kind, 'span.is_base')})) AS n_{kind}") for kind in KINDS]
+    digest = F.sha2(listed("span.is_base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("TRUE").alias("spans"))

@@ -9,10 +9,12 @@ from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.llm.corpus import text_or_empty
 from footfall.runtime.files import Files
 from footfall.runtime.scratch import shared_folder
 
@@ -37,6 +39,20 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]]
     return rows.mapInArrow(run, schema)
 
 
+def map_texts(docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str) -> Column:
+    """A struct column for `docs`, of what `work` makes of each batch of their texts. A null text is an empty one."""
+    _ship_library(docs.sparkSession)
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        results = [pa.RecordBatch.from_pydict(work(part["text"]), fields).to_struct_array() for part in parts]
+        return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
+
+    return F.arrow_udf(run, struct)(text_or_empty())
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `size` bytes of a text or binary column. No row is divided."""
     for batch in batches:
