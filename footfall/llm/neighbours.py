@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from footfall.llm.tasks import Batches, Columns, map_partitions, offsets_of
 from footfall.runtime.scratch import materialize
 
+# A share of the usual distance between pivots, or of the greatest footrule, within which vectors look alike.
+_TOO_CLOSE = 0.25
+
 _SHARDS = "shard long, ids binary, vectors binary, file_starts binary, members binary, positions binary"
 
 
@@ -47,7 +50,7 @@ class PermutationIndex:
         usable = _usable(vectors).where(F.size("vector") == dimensions)
         drawn = usable.select(F.xxhash64("vector").alias("draw")).distinct().orderBy("draw").limit(pivots)
         chosen = usable.join(F.broadcast(drawn), F.xxhash64("vector") == F.col("draw")).select("vector").distinct()
-        pivot_matrix = np.array(sorted(row.vector for row in chosen.collect())).reshape(-1, dimensions)
+        pivot_matrix = _spread_out(np.array(sorted(row.vector for row in chosen.collect())).reshape(-1, dimensions))
         prefix = min(prefix, len(pivot_matrix))
 
         def post(batches: Batches) -> Iterator[Columns]:
@@ -68,12 +71,13 @@ class PermutationIndex:
         return cls(pivot_matrix, prefix, materialize(map_partitions(_dealt(usable, shard_count), post, _SHARDS)), shard_count)
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float = 0.05, least_reranked: int = 100, block_rows: int = 1024
+        self, queries: DataFrame, k: int, rerank_share: float = 0.08, least_reranked: int = 100, block_rows: int = 1024
     ) -> DataFrame:
         """Each query's `k` nearest found, other than its own id: `query_id`, `rank`, `vec_id` and `score`.
 
         Each shard reranks its best `rerank_share` by footrule, but at least `least_reranked` more than `k`,
-        and all that tie with them. A share of 1 makes the search exact. Queries visit the shards in blocks.
+        all that tie with them, and all that are too close for their orders to tell apart. A share of 1 makes
+        the search exact. Queries visit the shards in blocks.
         """
         usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
         block_count = max(1, math.ceil(usable.count() / block_rows))
@@ -130,7 +134,8 @@ class _Shard:
     def nearest(self, query_id: int, vector: np.ndarray, order: np.ndarray, reranked: int, k: int) -> tuple:
         footrule = self.footrule(order)
         last = min(reranked, len(footrule)) - 1
-        shortlist = np.flatnonzero((footrule <= np.partition(footrule, last)[last]) & (self.ids != query_id))
+        limit = max(np.partition(footrule, last)[last], _TOO_CLOSE * self._prefix * (self._prefix + 1))
+        shortlist = np.flatnonzero((footrule <= limit) & (self.ids != query_id))
         ids, scores = self.ids[shortlist], np.sqrt(np.square(self._vectors[shortlist] - vector).sum(axis=1))
         ranked = np.lexsort((ids, scores))
         best = ranked[np.sort(np.unique(ids[ranked], return_index=True)[1])[:k]]
@@ -143,6 +148,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND EXISTS(vector, x -> x != 0)")
 
 
+def _spread_out(pivots: np.ndarray) -> np.ndarray:
+    """Leave out pivots that lie close to an earlier one. A crowd of them would fill the orders of all vectors near it."""
+    if len(pivots) < 2:
+        return pivots
+    distances = np.array([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])
+    return pivots[~np.tril(distances < _TOO_CLOSE * np.median(distances), -1).any(axis=1)]
+
+
 def _dealt(vectors: DataFrame, groups: int) -> DataFrame:
     group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")
     return vectors.groupBy(group).agg(F.collect_set(F.struct("vec_id", "vector")).alias("rows"))
