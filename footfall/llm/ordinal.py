@@ -1,6 +1,6 @@
-"""Cumulative-link ordinal regression on sparse 0/1 features (McCullagh, 1980).
+"""Cumulative-link ordinal regression on sparse features (McCullagh, 1980).
 
-An example's score is the sum of its features' weights, and P(grade <= k) = sigmoid(threshold k - score).
+An example's score is the weighted sum of its features, and P(grade <= k) = sigmoid(threshold k - score).
 All thresholds share the one set of weights.
 """
 
@@ -28,13 +28,14 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    examples: np.ndarray, features: np.ndarray, grades: np.ndarray, feature_count: int, penalty: float
+    cells: tuple[np.ndarray, np.ndarray, np.ndarray], grades: np.ndarray, feature_count: int, penalty: float
 ) -> OrdinalModel:
-    """Fit `grades` from the pairs (example, feature) that are present, by Newton steps on one coordinate at a time.
+    """Fit `grades` from the positive `cells` (example, feature, amount), by Newton steps on one coordinate at a time.
 
     No weight is negative, so harmless text never makes up for harmful text. The L1 `penalty` leaves
     most weights at 0, so it doesn't add up to harm either. Without examples, the only grade is 0.
     """
+    examples, features, amounts = cells
     values, levels = np.unique(grades, return_inverse=True)
     weights = np.zeros(feature_count)
     if len(values) < 2:
@@ -42,21 +43,25 @@ def fit_ordinal(
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     bounds = np.concatenate([[-np.inf], np.log(at_most / (1 - at_most)), [np.inf]])
     scores = np.zeros(len(levels))
-    holders = np.split(examples[np.argsort(features, kind="stable")], np.cumsum(np.bincount(features)))
+    cells_of = np.split(np.argsort(features, kind="stable"), np.cumsum(np.bincount(features)))
 
     def derivatives(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         lower, upper = (sigmoid(bounds[levels[rows] + side] - scores[rows]) for side in (0, 1))
         return 1 - upper - lower, upper * (1 - upper) + lower * (1 - lower)
 
     for _ in range(_SWEEPS):
-        slopes, bends = (np.bincount(features, term[examples], feature_count) for term in derivatives(slice(None)))
+        slopes, bends = derivatives(slice(None))
+        slopes = np.bincount(features, slopes[examples] * amounts, feature_count)
+        bends = np.bincount(features, bends[examples] * amounts**2, feature_count)
         gains = np.where(weights == 0, np.minimum(slopes + penalty, 0) ** 2 / (bends + 1), 0)
         newcomers = np.argsort(-gains, kind="stable")[: min(_NEW_FEATURES_PER_SWEEP, np.count_nonzero(gains))]
         for feature in (*np.flatnonzero(weights), *newcomers):
-            slope, bend = (term.sum() for term in derivatives(holders[feature]))
-            step = max(-weights[feature], -1, min(1, -(slope + penalty) / (bend + 1e-9)))
+            rows, held = examples[cells_of[feature]], amounts[cells_of[feature]]
+            slopes, bends = derivatives(rows)
+            newton_step = -((slopes * held).sum() + penalty) / ((bends * held**2).sum() + 1e-9)
+            step = max(-weights[feature], np.clip(newton_step, -1, 1))
             weights[feature] += step
-            scores[holders[feature]] += step
+            scores[rows] += step * held
         _move_thresholds(bounds, scores, levels)
     return OrdinalModel(weights, bounds[1:-1], values)
 

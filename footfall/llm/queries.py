@@ -70,9 +70,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The labels only say toxic or not. Grade 2 starts at three offending words, and grade 3 at ten."""
+    """The labels only say toxic or not, so the toxic examples are divided into mild, middling and severe ones."""
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return ToxicityModel.fit(read_corpus_table(spark, data_dir, "documents"), labels, grade_by_words=(3, 10))
+    return ToxicityModel.fit(read_corpus_table(spark, data_dir, "documents"), labels, divide_into=3)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

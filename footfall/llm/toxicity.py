@@ -1,7 +1,11 @@
-"""How severely toxic each document is, by ordinal regression on the words and word stems that it holds."""
+"""How severely toxic each document is, by ordinal regression on the words and word stems that it holds.
+
+A feature is the square root of how often a term occurs. It is not divided by the text's length,
+so abuse cannot hide in a long document.
+"""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from footfall.llm.words import Words, scramble
 from footfall.runtime.scratch import materialize
 
 # A stem is a word's first bytes. Stems carry what is learnt about a word over to its inflections.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
 
 _FILTER_BITS = 18
 _VERDICT = "severity double, grade int, toxic_probability double, rejected boolean"
@@ -34,7 +38,7 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        grade_by_words: tuple[int, ...] = (),
+        divide_into: int | None = None,
         max_examples: int = 30_000,
         max_terms: int = 2048,
         penalty: float = 0.5,
@@ -42,8 +46,8 @@ class ToxicityModel:
         """Learn from at most `max_examples` documents, drawn by hash, that have `labels` (doc_id, grade).
 
         The `max_terms` terms that lean most towards toxic examples are offered to the regression.
-        Labels that only say toxic or not can be refined: a toxic example then rises one grade for
-        each number in `grade_by_words` that its count of offending words reaches, as a first fit sees them.
+        For labels that only say toxic or not, `divide_into` makes that many equally large grades of
+        the toxic examples, by how much abuse a first fit finds in them.
 
         Null doc_ids and null or negative grades teach nothing. A doc_id counts once, with its highest
         grade and its greatest text. Without any toxic example, every document is clean.
@@ -53,24 +57,24 @@ class ToxicityModel:
 
         def list_terms(batches: Batches) -> Iterator[Columns]:
             for batch in slices(batches, "text"):
-                owners, found = _terms_present(batch["text"], terms)
-                held = pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=batch.num_rows)), found)
-                yield {"doc_id": batch["doc_id"], "grade": batch["grade"], "terms": held}
-
-        table = map_partitions(examples, list_terms, "doc_id long, grade int, terms array<int>").toArrow().sort_by("doc_id")
-        pairs = pc.list_parent_indices(table["terms"]).to_numpy(), pc.list_flatten(table["terms"]).to_numpy()
-
-        def fitted(grades: np.ndarray) -> ToxicityModel:
-            model = fit_ordinal(*pairs, grades, len(terms), penalty)
-            used = model.weights > 0
-            return cls(terms[used], OrdinalModel(model.weights[used], model.thresholds, model.grades))
-
-        grades = table["grade"].to_numpy()
-        if grade_by_words:
-            counted = examples.select("doc_id", map_texts(examples, fitted(grades)._count_offending, "words long")["words"])
-            counts = counted.toArrow().sort_by("doc_id").column(1).to_numpy()
-            grades = grades + (grades > 0) * np.searchsorted(sorted(grade_by_words), counts, "right")
-        return fitted(grades)
+                owners, found, counts = _term_counts(batch["text"], terms)
+                offsets = offsets_of(np.bincount(owners, minlength=batch.num_rows))
+                held, counts = pa.ListArray.from_arrays(offsets, found), pa.ListArray.from_arrays(offsets, counts)
+                yield {"doc_id": batch["doc_id"], "grade": batch["grade"], "terms": held, "counts": counts}
+
+        listed = map_partitions(examples, list_terms, "doc_id long, grade int, terms array<int>, counts array<int>")
+        table = listed.toArrow().sort_by("doc_id")
+        grades, rows = table["grade"].to_numpy(), pc.list_parent_indices(table["terms"]).to_numpy()
+        found, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+        cells = rows, found, np.sqrt(counts)
+
+        model = fit_ordinal(cells, grades, len(terms), penalty)
+        if divide_into and model.weights.any():
+            scores = np.bincount(rows, model.weights[found] * np.sqrt(counts), len(grades))
+            limits = np.quantile(scores[grades > 0], np.arange(1, divide_into) / divide_into)
+            model = fit_ordinal(cells, (grades > 0) * (1 + np.searchsorted(limits, scores)), len(terms), penalty)
+        used = model.weights > 0
+        return cls(terms[used], replace(model, weights=model.weights[used]))
 
     def score(self, docs: DataFrame, reject_from: float = 0.5) -> DataFrame:
         """Each row's `doc_id`, expected `severity`, likeliest `grade`, `toxic_probability` and whether it is `rejected`.
@@ -88,9 +92,9 @@ class ToxicityModel:
         return docs.where(~map_texts(docs, lambda texts: self._judge(texts, reject_from), _VERDICT)["rejected"])
 
     def _judge(self, texts: pa.Array, reject_from: float) -> Columns:
-        owners, found = _terms_present(texts, self.terms)
-        chances = self.ordinal.probabilities(np.bincount(owners, self.ordinal.weights[found], len(texts)))
-        grades = self.ordinal.grades
+        owners, found, counts = _term_counts(texts, self.terms)
+        scores = np.bincount(owners, self.ordinal.weights[found] * np.sqrt(counts), len(texts))
+        grades, chances = self.ordinal.grades, self.ordinal.probabilities(scores)
         toxic = chances[:, grades > 0].sum(axis=1)
         return {
             "severity": (chances * grades).sum(axis=1),
@@ -99,14 +103,6 @@ class ToxicityModel:
             "rejected": toxic >= reject_from,
         }
 
-    def _count_offending(self, texts: pa.Array) -> Columns:
-        """A word offends if its weights alone take a text at least half of the way to the first threshold."""
-        words = Words.of(texts)
-        places, found = _matches(words, self.terms)
-        weights = np.bincount(places, self.ordinal.weights[found], len(words.owners))
-        offends = weights > max(0, self.ordinal.thresholds.min(initial=np.inf) / 2)
-        return {"words": np.bincount(words.owners[offends], minlength=len(texts))}
-
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     graded = labels.where("grade >= 0").groupBy(doc_id()).agg(F.max("grade").cast("int").alias("grade"))
@@ -127,7 +123,7 @@ def _leaning_terms(examples: DataFrame, limit: int) -> np.ndarray:
             is_toxic = batch["grade"].to_numpy() > 0
             for places, hashes in _terms_by_kind(words):
                 terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-                owners, found = _distinct_pairs(words.owners[places], numbers)
+                owners, found, _ = _count_pairs(words.owners[places], numbers)
                 yield {"term": terms, "texts": np.bincount(found), "toxic": np.bincount(found, is_toxic[owners])}
 
     counts = map_partitions(examples, count, "term long, texts long, toxic double").groupBy("term").sum("texts", "toxic")
@@ -145,8 +141,9 @@ def _terms_by_kind(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield places, scramble(heads[places] << (64 - 8 * size))
 
 
-def _matches(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(word, index in `terms`) of every occurrence of a term. A small table rules most words out at once."""
+def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, index in `terms`, occurrences) for the terms that occur. A small table rules most words out at once."""
+    words = Words.of(texts)
     may_match = np.zeros(2**_FILTER_BITS, bool)
     may_match[terms >> (64 - _FILTER_BITS)] = True
     matches = []
@@ -154,17 +151,10 @@ def _matches(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = hashes.view(np.int64)
         tried = np.flatnonzero(may_match[hashes >> (64 - _FILTER_BITS)])
         found = np.minimum(np.searchsorted(terms, hashes[tried]), len(terms) - 1)
-        matches.append(np.stack([places[tried], found])[:, terms[found] == hashes[tried]])
-    return tuple(np.hstack(matches))
-
-
-def _terms_present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs (text, index in `terms`), in order."""
-    words = Words.of(texts)
-    places, found = _matches(words, terms)
-    return _distinct_pairs(words.owners[places], found)
+        matches.append(np.stack([words.owners[places[tried]], found])[:, terms[found] == hashes[tried]])
+    return _count_pairs(*np.hstack(matches))
 
 
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(firsts << 32 | seconds)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 2**32)
+def _count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(firsts << 32 | seconds, return_counts=True)
+    return *np.divmod(pairs, 2**32), counts
