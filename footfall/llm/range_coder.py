@@ -23,7 +23,9 @@ MAX_ALPHABET = 2**19
 
 _MAGIC = b"TKB1"
 _HEADER = struct.Struct("<4sIII")
-_LANE_IDS = 512
+
+# A prime: lanes that run in phase with a repeating text meet each context all at once, and learn nothing.
+_LANE_IDS = 509
 
 # Probabilities are whole numbers out of 2**30: an order-0 frequency times a mixing weight.
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 10
