@@ -58,6 +58,24 @@ def arrival_heatmap(register: DataFrame, policies: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("checkins") / F.sum("checkins").over(Window.partitionBy("venue_type")))
 
 
+def retention_cohorts(register: DataFrame, policies: DataFrame) -> DataFrame:
+    """For the members who first came to a partner in the same week: how many came in each week from then on.
+
+    Visits shrink to one row per member and week first, so neither window holds more rows than there are weeks.
+    """
+    visits = join_policies(checkins(register).where("user_id IS NOT NULL"), venue_partners(policies))
+    weeks = visits.select("partner_id", "user_id", F.date_sub("local_date", F.weekday("local_date")).alias("week"))
+    return (
+        weeks.distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("partner_id", "user_id")))
+        .groupBy("partner_id", "cohort_week", F.expr("INT(DATEDIFF(week, cohort_week) DIV 7) AS weeks_since"))
+        .agg(F.count("*").alias("active_members"))
+        .withColumn("cohort_size", F.max("active_members").over(Window.partitionBy("partner_id", "cohort_week")))
+        .select("partner_id", "cohort_week", "weeks_since", "cohort_size", "active_members")
+        .withColumn("retention", F.col("active_members") / F.col("cohort_size"))
+    )
+
+
 def rolling_visitors(register: DataFrame, policies: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Each partner's distinct and first-time visitors in the spans of days that end on each active day.
 

@@ -1,6 +1,6 @@
 """What capacities were, should be, and how they are best divided, from the usage fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import percentile_of_sorted
@@ -48,14 +48,14 @@ def unused_places(fact: DataFrame, policies: DataFrame, capacities: DataFrame) -
     """Per month and series: the places on offer, and how many of them nobody took.
 
     The fact has no row for a day without events, so averages over it flatter quiet venues. Here
-    every day with a policy and a positive capacity counts, up to the fact's last day.
+    every day with a policy and a positive capacity counts, up to the last complete day.
     """
     used = materialize(series_days(fact).drop("capacity"))
     open_days = (
         usable_policies(policies.dropna(subset=["partner_id", "venue_id"]))
         .withColumns({"local_date": F.col("policy_date_utc"), "venue_id": scope_venue()})
         .select("local_date", *SERIES)
-        .where(F.col("local_date") <= used.agg(F.max("local_date")).scalar())
+        .where(F.col("local_date") <= _last_complete_day(used))
         .distinct()
     )
     offered = with_capacity(open_days, binding_limits(capacities), "inner").where("capacity > 0")
@@ -72,6 +72,21 @@ def unused_places(fact: DataFrame, policies: DataFrame, capacities: DataFrame) -
     )
 
 
+def _last_complete_day(used: DataFrame, longest_pause: int = 3, least_share: float = 0.1) -> Column:
+    """The day before the latest one with events, which is still running when the data ends.
+
+    A fast clock must not pass for that day. So a day after more than `longest_pause` days without any
+    event is not the latest, and none with under `least_share` of the average day's usage is complete.
+    The calendar bounds the rows that are looked at.
+    """
+    days = used.groupBy("local_date").agg(F.sum(F.greatest("usage", F.lit(0))).alias("usage"))
+    pause = F.datediff("local_date", F.lag("local_date").over(Window.orderBy("local_date"))) - 1
+    usual = F.expr("AVG(usage) OVER ()")
+    latest = F.max(F.when(F.zeroifnull("pause") <= longest_pause, F.col("local_date")))
+    last_busy = F.max(F.when(F.col("usage") >= least_share * F.col("usual"), F.col("local_date")))
+    return days.withColumns({"pause": pause, "usual": usual}).agg(F.least(F.date_sub(latest, 1), last_busy)).scalar()
+
+
 def reallocation(fact: DataFrame) -> DataFrame:
     """Divide each partner's allocated places among its venues so that past excess would have been least.
 

@@ -79,6 +79,12 @@ def rolling_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_visitors(inputs.register, inputs.policies)
 
 
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each partner's members who come back in each week after that of their first visit."""
+    inputs = Inputs(spark, data_dir)
+    return audience.retention_cohorts(inputs.register, inputs.policies)
+
+
 def venue_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors two venues have in common, to see which could pool their places."""
     return audience.shared_audiences(Inputs(spark, data_dir).register)

@@ -217,14 +217,22 @@ SELECT partner_id, venue_id, is_revolving, count(*) AS days,
 FROM days GROUP BY ALL"""
 
 UNUSED_PLACES = f"""{MODELS},
+used AS (SELECT DISTINCT local_date, partner_id, is_revolving, access_distribution, owner_id, usage FROM usages),
+traffic AS (
+    SELECT local_date AS day, sum(greatest(usage, 0)) AS total FROM used WHERE partner_id IS NOT NULL GROUP BY ALL
+),
+busy AS (FROM traffic WHERE total >= (SELECT avg(total) / 10 FROM traffic)),
 open_days AS (
     SELECT DISTINCT policy_date_utc AS local_date, partner_id, is_revolving, access_distribution,
            if(access_distribution = 'per-venue', venue_id, partner_id) AS owner_id
     FROM policies
     WHERE partner_id IS NOT NULL AND venue_id IS NOT NULL AND is_revolving IS NOT NULL
-      AND policy_date_utc <= (SELECT max(fact.local_date) FROM fact WHERE fact.partner_id IS NOT NULL)
-),
-used AS (SELECT DISTINCT local_date, partner_id, is_revolving, access_distribution, owner_id, usage FROM usages)
+      AND policy_date_utc <= (SELECT max(day) FROM busy)
+      AND policy_date_utc < (
+          SELECT coalesce(max(t.day) FILTER (earlier.day IS NOT NULL), min(t.day))
+          FROM traffic t LEFT JOIN traffic earlier ON t.day - earlier.day BETWEEN 1 AND 4
+      )
+)
 SELECT date_trunc('month', local_date)::DATE AS month, partner_id,
        if(access_distribution = 'per-venue', owner_id, NULL) AS venue_id, is_revolving, count(*) AS open_days,
        count(*) FILTER (coalesce(usage, 0) <= 0) AS idle_days, sum(capacity)::BIGINT AS places_offered,
@@ -233,6 +241,17 @@ FROM open_days JOIN limits USING (access_distribution, owner_id, local_date)
 LEFT JOIN used USING (local_date, partner_id, is_revolving, access_distribution, owner_id)
 WHERE capacity > 0 GROUP BY ALL"""
 
+RETENTION_COHORTS = f"""{MODELS}, {_ATTRIBUTED},
+weeks AS (
+    SELECT partner_id, user_id, date_trunc('week', local_date)::DATE AS week,
+           min(week) OVER (PARTITION BY partner_id, user_id) AS cohort_week
+    FROM partner_enters WHERE user_id IS NOT NULL
+),
+cohorts AS (SELECT partner_id, cohort_week, count(DISTINCT user_id) AS cohort_size FROM weeks GROUP BY ALL)
+SELECT partner_id, cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since, cohort_size,
+       count(DISTINCT user_id) AS active_members, active_members / cohort_size AS retention
+FROM weeks JOIN cohorts USING (partner_id, cohort_week) GROUP BY partner_id, cohort_week, week, cohort_size"""
+
 POLICY_PERIODS = f"""{MODELS},
 keyed AS (
     SELECT *, max(policy_date_utc) OVER () AS latest, policy_date_utc - row_number() OVER (

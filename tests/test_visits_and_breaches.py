@@ -90,4 +90,20 @@ def test_a_late_leave_restates_only_revolving_usage(run, revolving, restated):
 
 def test_a_day_on_which_nobody_came_counts_as_unused(run):
     months = run(reports.unused_capacity, event("a", "enter", f"{NEXT_DAY} 10:00"))
-    assert rows_of(months) == [(date(2024, 2, 1), "p1", "v1", True, 2, 1, 2, 1)]
+    assert rows_of(months) == [(date(2024, 2, 1), "p1", "v1", True, 1, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("stray_days", [[], [4], [20]])
+def test_unused_capacity_ends_with_the_last_complete_day(spark, tmp_path, stray_days):
+    days, venues = [f"2024-02-{day:02}" for day in range(1, 26)], ("v1", "v2")
+    visits = [event(f"{day} {n}", "enter", f"{day} 10:00", str(n)) for day in days[:2] for n in range(20)]
+    in_the_small_hours = event("night", "enter", "2024-02-02 23:59")
+    strays = [event("fast clock", "enter", f"2024-02-{day:02} 10:00") for day in stray_days]
+    tables = {
+        schemas.REGISTER: [*visits, in_the_small_hours, *strays],
+        schemas.POLICIES: [policy(day, False, venue) for day in days for venue in venues],
+        schemas.VENUE_CAPACITY: [capacity(day, 25, venue) for day in days for venue in venues],
+    }
+    months = reports.unused_capacity(spark, write_tables(tmp_path, tables))
+    figures = months.select("venue_id", "open_days", "idle_days", "places_unused")
+    assert rows_of(figures) == [("v1", 2, 0, 10), ("v2", 2, 2, 50)]
