@@ -11,8 +11,19 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import distribution_of_scope, excess, one_if, usage, utilization
 from footfall.models.capacity import with_capacity
-from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, USAGE_GROUP, checkins, match_events, usable_policies
+from footfall.models.scoping import (
+    EVENT_ORDER,
+    SCOPE_DAY,
+    USAGE_GROUP,
+    checkins,
+    counted,
+    match_events,
+    usable_policies,
+)
+from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import OrderedGroups
+from footfall.runtime.scratch import materialize, materialize_if_large
+from footfall.runtime.sizing import is_small
 
 FACT_KEY = ("local_date", "partner_id", "venue_id", "is_revolving", "access_distribution")
 CAPACITY_MEASURES = ("capacity", "capacity_utilization", "excess_usage")
@@ -30,7 +41,14 @@ def build_fact(register: DataFrame, policies: DataFrame, capacities: DataFrame)
 
 
 def measure_usage(matches: DataFrame, keys: Sequence[str] = SCOPE_DAY) -> DataFrame:
-    """Check-ins and usage for each combination of `keys` and access rule."""
+    """Check-ins and usage for each combination of `keys` and access rule.
+
+    Both rules and the search for hot groups read the matches, so each is joined once and kept with what its rule needs.
+    """
+    needed = [f"IF(is_revolving, {column}, NULL) AS {column}" for column in EVENT_ORDER]
+    needed += [f"IF(is_revolving, NULL, {column}) AS {column}" for column in ("user_id", "event_name")]
+    if not is_small(matches):
+        matches = materialize(counted(matches).selectExpr(*keys, "is_revolving", "delta", *needed))
     revolving = peak_occupancy(matches.where("is_revolving"), keys)
     return revolving.unionByName(distinct_visitors(matches.where("NOT is_revolving"), keys))
 
@@ -64,17 +82,16 @@ def against_capacity(measured: DataFrame, capacities: DataFrame) -> DataFrame:
 
 def with_names(fact: DataFrame, dim_partners: DataFrame, dim_venues: DataFrame) -> DataFrame:
     """The fact as it is published, with the report names of its partners and venues."""
-    return (
-        fact.join(dim_partners, "partner_id", "left")
-        .join(dim_venues, "venue_id", "left")
-        .select(
-            "local_date",
-            "partner_id",
-            "partner_dummy_name",
-            "venue_id",
-            "venue_dummy_name",
-            "is_revolving",
-            "access_distribution",
-            *MEASURES,
-        )
+    named, row_id = materialize_if_large(fact), F.struct(*SCOPE_DAY)
+    for kind, dimension in (("partner", dim_partners), ("venue", dim_venues)):
+        named = join_lookup(named, dimension.select(f"{kind}_id", f"{kind}_dummy_name"), [f"{kind}_id"], row_id, "left")
+    return named.select(
+        "local_date",
+        "partner_id",
+        "partner_dummy_name",
+        "venue_id",
+        "venue_dummy_name",
+        "is_revolving",
+        "access_distribution",
+        *MEASURES,
     )

@@ -5,39 +5,53 @@ shrink thirtyfold in Parquet, and the rows of one pass at one venue all but vani
 So this join measures the smaller table itself, and finds hot keys by their number of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.keyed import join_on
 from footfall.runtime.scratch import materialize
 from footfall.runtime.sizing import fits_broadcast, is_small, slice_rows
 
 # Bounds the broadcast list of hot keys. A key left off it holds under 1/100,000 of the rows and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
+_Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """An inner join: by broadcast while `lookup` is measured to fit, and beyond that by a salted shuffle."""
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join: by broadcast while `lookup` is measured to fit, and beyond that by a salted shuffle."""
+    return _join(rows, lookup, list(keys), row_id, lambda left, right, on: left.join(right, on, how))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
+    """As an inner `join_lookup`, but null keys match each other, as they do in a grouping."""
+    return _join(rows, groups, list(keys), row_id, join_on)
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Column | str, join: _Join) -> DataFrame:
     if is_small(rows):
-        return rows.join(lookup, list(keys))
+        return join(rows, lookup, keys)
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys))
-    return _salted_join(rows, lookup, list(keys), row_id)
+        return join(rows, F.broadcast(lookup), keys)
+    return _salted_join(rows, lookup, keys, row_id, join)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Column | str, join: _Join) -> DataFrame:
     """Divide each hot key's rows into parts of a slice's size, and give each part a copy of its lookup rows.
 
     The draw only sets the number of parts. It is written down, and a row's part follows from its
-    id, so both sides and every retried task agree.
+    id, so both sides and every retried task agree. A null key can be hot like any other.
     """
     drawn = rows.select(*keys).sample(1 / slice_rows(rows.sparkSession), seed=0)
     counted = drawn.groupBy(*keys).agg(F.count("*").alias("_parts")).where("_parts > 1")
     hot_keys = F.broadcast(materialize(counted.orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS)))
 
     parts = F.coalesce("_parts", F.lit(1))
-    divided = rows.join(hot_keys, keys, "left").withColumn("_part", F.pmod(F.xxhash64(row_id), parts))
-    copied = lookup.join(hot_keys, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return divided.drop("_parts").join(copied.drop("_parts").hint("merge"), [*keys, "_part"]).drop("_part")
+    divided = join_on(rows, hot_keys, keys, "left").withColumn("_part", F.pmod(F.xxhash64(row_id), parts))
+    copied = join_on(lookup, hot_keys, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join(divided.drop("_parts"), copied.drop("_parts").hint("merge"), [*keys, "_part"]).drop("_part")

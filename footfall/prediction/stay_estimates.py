@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import to_local
 from footfall.models.visits import closed
-from footfall.operators.keyed import splittable
+from footfall.operators.lookup import join_lookup
 from footfall.runtime.scratch import materialize
 
 # The overall median weighs as much as this many of a venue's own visits.
@@ -49,7 +49,7 @@ def _with_estimate(visits: DataFrame, learning: DataFrame) -> DataFrame:
     overall = F.coalesce(learning.agg(median).scalar(), F.lit(DEFAULT_STAY_SECONDS))
     blended = F.expr(f"(visits * venue_median + {PRIOR_VISITS} * overall) / (visits + {PRIOR_VISITS})")
     return (
-        visits.join(splittable(venues), "venue_id", "left")
+        join_lookup(visits, venues, ["venue_id"], "enter_id", "left")
         .withColumn("overall", overall)
         .select(*visits.columns, F.coalesce(blended, "overall").alias("estimated_seconds"))
     )

@@ -7,7 +7,7 @@ from footfall.functions.clock import daily_run_time
 from footfall.functions.measures import distribution_of_scope, usage
 from footfall.models.fact import FACT_KEY, measure_usage
 from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY, USAGE_GROUP, checkins, counted, is_usable_policy
-from footfall.operators.keyed import join_on
+from footfall.operators.lookup import join_groups
 from footfall.runtime.scratch import materialize, materialize_if_large
 
 _STATUS = """
@@ -42,11 +42,11 @@ def restatements(matches: DataFrame) -> DataFrame:
 
     Only those groups are measured, each in two versions: `first` without the late events, `final` with them.
     """
-    matches = counted(matches)
-    is_late = (F.col("created_at_utc") >= daily_run_time("local_date")).eqNullSafe(True)
-    late = materialize(matches.where(is_late).groupBy(*USAGE_GROUP).agg(F.count("*").alias("late_matches")))
-    events = matches.select(*USAGE_GROUP, *EVENT_ORDER, "user_id", "event_name", "delta", is_late.alias("is_late"))
-    versions = materialize_if_large(join_on(events, late, USAGE_GROUP)).withColumn(
+    is_late = (F.col("created_at_utc") >= daily_run_time("local_date")).eqNullSafe(True).alias("is_late")
+    events = counted(matches).select(*USAGE_GROUP, *EVENT_ORDER, "user_id", "event_name", "delta", is_late)
+    events = materialize_if_large(events)
+    late = materialize(events.where("is_late").groupBy(*USAGE_GROUP).agg(F.count("*").alias("late_matches")))
+    versions = join_groups(events, late, USAGE_GROUP, "_id").withColumn(
         "version", F.explode(F.expr("IF(is_late, ARRAY('final'), ARRAY('first', 'final'))"))
     )
     figures = [

@@ -69,7 +69,7 @@ def first_breaches(matches: DataFrame) -> DataFrame:
 
 
 def _with_occupancy(matches: DataFrame) -> DataFrame:
-    steps = matches.where("delta != 0").select(*SCOPE_DAY, *EVENT_ORDER, "delta", "capacity")
+    steps = materialize_if_large(matches.where("delta != 0").select(*SCOPE_DAY, *EVENT_ORDER, "delta", "capacity"))
     return OrderedGroups.of(steps, SCOPE_DAY, EVENT_ORDER).with_running_sum("occupancy", F.col("delta"))
 
 

@@ -8,14 +8,14 @@ from footfall.functions.measures import excess, one_if
 from footfall.models.capacity import binding_limits, with_capacity
 from footfall.models.fact import distinct_visitors, peak_occupancy
 from footfall.models.scoping import EVENT_ORDER, SCOPE_DAY
-from footfall.operators.keyed import join_on
+from footfall.operators.lookup import join_groups
 from footfall.operators.ordered import OrderedGroups
 from footfall.runtime.scratch import materialize_if_large
 
 
 def after_each_event(matches: DataFrame) -> DataFrame:
     """Every match with the occupancy of its scope just after it."""
-    steps = matches.select(*SCOPE_DAY, *EVENT_ORDER, "delta")
+    steps = materialize_if_large(matches.select(*SCOPE_DAY, *EVENT_ORDER, "delta"))
     running = OrderedGroups.of(steps, SCOPE_DAY, EVENT_ORDER).with_running_sum("running_occupancy", F.col("delta"))
     local_time = to_local("event_timestamp_utc").alias("event_timestamp_local")
     return running.select(*SCOPE_DAY, "_id", local_time, "delta", "running_occupancy")
@@ -51,14 +51,12 @@ def shared_peak_by_venue(matches: DataFrame) -> DataFrame:
     pool = ["local_date", "partner_id"]
     steps = materialize_if_large(matches.select(*pool, "gate_venue_id", *EVENT_ORDER, "delta"))
     peaks = OrderedGroups.of(steps, pool, EVENT_ORDER).summarize(F.col("delta"))
-    peaks = materialize_if_large(
-        peaks.selectExpr(
-            *pool, "highest AS partner_peak", "highest_at.event_timestamp_utc AS peak_at", "highest_at._id AS peak_id"
-        )
+    peaks = peaks.selectExpr(
+        *pool, "highest AS partner_peak", "highest_at.event_timestamp_utc AS peak_at", "highest_at._id AS peak_id"
     )
     is_earlier = "event_timestamp_utc < peak_at OR (event_timestamp_utc = peak_at AND _id < peak_id)"
     venues = OrderedGroups.of(
-        join_on(steps, peaks, pool), [*pool, "gate_venue_id", "partner_peak", "peak_at"], EVENT_ORDER
+        join_groups(steps, peaks, pool, "_id"), [*pool, "gate_venue_id", "partner_peak", "peak_at"], EVENT_ORDER
     ).summarize(
         F.col("delta"), before_peak=F.expr(f"IF({is_earlier}, delta, 0)"), at_peak=F.expr("IF(_id = peak_id, delta, 0)")
     )
