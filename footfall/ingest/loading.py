@@ -41,9 +41,11 @@ def replace_quarantine(transaction: Transaction, parsed: Sequence[ParsedFile]) -
 
 
 def line_accounting(published: Snapshot, parsed: Sequence[ParsedFile]) -> DataFrame:
-    """Per table: what the export's lines should have come to, beside the loaded_rows that readers see."""
+    """Per table: its lines, those rejected, the loaded_rows that readers see, and the rest, which repeat a key."""
     loaded = published.row_counts(each.file.table for each in parsed).withColumnRenamed("row_count", "loaded_rows")
-    return union_all([each.line_counts for each in parsed]).join(loaded, "table_name")
+    duplicates = "data_lines - rejected_lines - loaded_rows AS duplicate_lines"
+    counts = union_all([each.line_counts for each in parsed]).join(loaded, "table_name")
+    return counts.selectExpr("table_name", "data_lines", "rejected_lines", duplicates, "loaded_rows")
 
 
 def quarantined(published: Snapshot, *parsed: ParsedFile) -> DataFrame:

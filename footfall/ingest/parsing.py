@@ -1,6 +1,7 @@
 """Turning the lines of a CSV file into the rows of a raw table, or into the reason why they can't be."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from footfall.functions.barrier import computed_once
 from footfall.functions.csv_text import has_strict_format, parse_value, split_record
 from footfall.operators.keyed import first_per_key
+from footfall.runtime.scratch import materialize_if_large
+from footfall.runtime.session import concurrently
 from footfall.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS
 from footfall.sources.export import CsvFile, read_export
 
@@ -17,11 +20,11 @@ MISSING_ID = "missing_id"
 
 
 class ParsedFile:
-    """A file's data lines, divided into those that load and those that don't."""
+    """A file's data lines, divided into those that load and those that don't. A large file is parsed once for both."""
 
     def __init__(self, file: CsvFile):
         self.file = file
-        self._judged = _judge_lines(file)
+        self._judged = materialize_if_large(_judge_lines(file))
 
     @property
     def accepted_rows(self) -> DataFrame:
@@ -40,29 +43,22 @@ class ParsedFile:
 
     @property
     def line_counts(self) -> DataFrame:
-        """One row: table_name, data_lines, rejected_lines, and duplicate_lines, which repeat an accepted key."""
-        key = PRIMARY_KEYS.get(self.file.table)
-        accepted_key = f"IF(reason IS NULL, {key}, NULL)"
-        duplicates = f"COUNT({accepted_key}) - COUNT(DISTINCT {accepted_key})" if key else "0L"
-        return self._judged.selectExpr(
-            f"'{self.file.table}' AS table_name",
-            "COUNT(*) AS data_lines",
-            "COUNT(reason) AS rejected_lines",
-            f"{duplicates} AS duplicate_lines",
-        )
+        """One row: table_name, data_lines and rejected_lines."""
+        counts = "COUNT(*) AS data_lines", "COUNT(reason) AS rejected_lines"
+        return self._judged.selectExpr(f"'{self.file.table}' AS table_name", *counts)
 
 
 def parse_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = RAW_TABLES) -> list[ParsedFile]:
-    return [ParsedFile(file) for file in read_export(spark, export_dir, tables)]
+    return concurrently(spark, *[partial(ParsedFile, file) for file in read_export(spark, export_dir, tables)])
 
 
 def _judge_lines(file: CsvFile) -> DataFrame:
-    """Each data line with the table's declared columns, and a `reason` if it has to be rejected."""
+    """Each data line with the table's declared columns. One that is rejected has a `reason`, and keeps its text."""
     schema = SCHEMAS[file.table]
-    fields = {name: F.get("fields", index) for index, name in enumerate(file.columns)}
+    fields = dict.fromkeys(schema.names, F.lit("")) | {name: F.get("fields", i) for i, name in enumerate(file.columns)}
     values = {column.name: parse_value(fields[column.name], column.dataType) for column in schema}
 
-    reason = F.when(~F.size("fields").eqNullSafe(len(schema)), BAD_FIELDS)
+    reason = F.when(~F.size("fields").eqNullSafe(len(file.columns)), BAD_FIELDS)
     for column in schema:
         if has_strict_format(column.dataType):
             reason = reason.when(F.col(column.name).isNull() & (fields[column.name] != ""), BAD_VALUE)
@@ -70,4 +66,5 @@ def _judge_lines(file: CsvFile) -> DataFrame:
         reason = reason.when(F.col(PRIMARY_KEYS[file.table]).isNull(), MISSING_ID)
 
     typed = file.data_lines.withColumn("fields", split_record(F.col("line"))).withColumns(values)
-    return typed.withColumn("reason", computed_once(reason)).drop("fields")
+    judged = typed.withColumn("reason", computed_once(reason)).drop("fields")
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))

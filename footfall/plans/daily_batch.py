@@ -12,7 +12,7 @@ from footfall.ingest.loading import REJECTED_LINES, load_export
 from footfall.ingest.parsing import parse_export
 from footfall.plans.build import publish_check_reports, publish_dimensions, publish_fact, publish_staging
 from footfall.runtime.scratch import scratch_scope
-from footfall.sources.export import export_fingerprint
+from footfall.sources.export import ExportRejected, export_fingerprint
 from footfall.sources.run_lock import exclusive_run
 from footfall.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -28,17 +28,14 @@ _PROGRESS = "daily_batch"
 _log = logging.getLogger(__name__)
 
 
-class ExportRejected(RuntimeError):
-    """A strict load found bad lines."""
-
-
 def run_daily_batch(
     spark: SparkSession, export_dir: str, output_dir: str, strict: bool = False, stop_after: str = STEPS[-1]
 ) -> Snapshot:
     """Run the steps through `stop_after`, and return the tables as they then stand.
 
-    Bad lines are quarantined, and end the run only if it is `strict`. A step that fails stops all
-    later ones. Checks come last: they report on the fact and never hold it back.
+    An unusable header ends the run before anything changes. Bad lines are quarantined, and end it
+    only if it is `strict`. A step that fails stops all later ones. Checks come last: they report on
+    the fact and never hold it back.
     """
     warehouse = Warehouse(spark, output_dir)
     with exclusive_run(warehouse):

@@ -3,19 +3,33 @@
 An export folder holds each file in one of two forms:
 
 - `<raw table>.csv`: text, as one file or as a folder of parts that follow each other by name.
-  Its header may give the table's columns in any order.
 - `<file name>.parquet`: the same lines as rows of (line_no, line), as log collectors land them.
+
+A file's first line names its columns, in any order and case. Columns that it leaves out load as
+null. A collector may have dropped the header: if its first line names no column at all, its lines
+have the declared layout.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.numbering import number_in_blocks
 from footfall.runtime.files import Files
-from footfall.schemas import NUMBERED_LINES, PARTNER_CAPACITY, POLICIES, RAW_TABLES, REGISTER, SCHEMAS, VENUE_CAPACITY
+from footfall.runtime.session import concurrently
+from footfall.schemas import (
+    NUMBERED_LINES,
+    PARTNER_CAPACITY,
+    POLICIES,
+    PRIMARY_KEYS,
+    RAW_TABLES,
+    REGISTER,
+    SCHEMAS,
+    VENUE_CAPACITY,
+)
 
 FILE_NAMES = {
     REGISTER: "register_csv",
@@ -25,6 +39,19 @@ FILE_NAMES = {
 }
 
 
+class ExportRejected(RuntimeError):
+    """An export was refused as a whole, and no table has changed."""
+
+
+class UnusableHeader(ExportRejected):
+    """The header of the file `file_name` has an unknown or repeated `column`, or lacks the key."""
+
+    def __init__(self, file_name: str, column: str, problem: str):
+        super().__init__(f"the header of {file_name} {problem} {column!r}")
+        self.file_name = file_name
+        self.column = column
+
+
 @dataclass(frozen=True)
 class CsvFile:
     """The file of one raw table. `lines` has the columns line_no and line."""
@@ -39,7 +66,7 @@ class CsvFile:
 
     @property
     def columns(self) -> list[str]:
-        return [name.strip('"') for name in self.header.split(",")]
+        return [name.strip('"').lower() for name in self.header.removeprefix("\ufeff").split(",")]
 
     @property
     def data_lines(self) -> DataFrame:
@@ -48,7 +75,9 @@ class CsvFile:
 
 
 def read_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = RAW_TABLES) -> list[CsvFile]:
-    return [_read_file(spark, table, path) for table, path in _locate(spark, export_dir, tables).items()]
+    """The export's files. Raises UnusableHeader unless all their headers can be used."""
+    paths = _locate(spark, export_dir, tables)
+    return concurrently(spark, *[partial(_read_file, spark, table, path) for table, path in paths.items()])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,13 +97,25 @@ def export_fingerprint(spark: SparkSession, export_dir: str) -> str:
 
 
 def _read_file(spark: SparkSession, table: str, path: str) -> CsvFile:
-    declared = SCHEMAS[table].names
-    if path.endswith(".parquet"):
-        return CsvFile(table, ",".join(declared), spark.read.schema(NUMBERED_LINES).parquet(path))
-    lines = read_text_lines(spark, path)
-    first = lines.where("line_no = 1").first()
-    as_headed = CsvFile(table, first.line if first else "", lines)
-    return as_headed if sorted(as_headed.columns) == sorted(declared) else CsvFile(table, ",".join(declared), lines)
+    declared, is_collected = SCHEMAS[table].names, path.endswith(".parquet")
+    lines = spark.read.schema(NUMBERED_LINES).parquet(path) if is_collected else read_text_lines(spark, path)
+    in_order = lines.where("line != ''").orderBy("line_no")
+    first = in_order.where("line_no <= 1").first() or in_order.first()
+    file = CsvFile(table, first.line if first else ",".join(declared), lines)
+    if is_collected and set(file.columns).isdisjoint(declared):
+        return CsvFile(table, ",".join(declared), lines)
+    _check_header(file, path.rsplit("/", 1)[-1])
+    return file
+
+
+def _check_header(file: CsvFile, file_name: str) -> None:
+    for place, column in enumerate(file.columns):
+        if column not in SCHEMAS[file.table].names:
+            raise UnusableHeader(file_name, column, "has the unknown column")
+        if column in file.columns[:place]:
+            raise UnusableHeader(file_name, column, "repeats the column")
+    if (key := PRIMARY_KEYS.get(file.table)) and key not in file.columns:
+        raise UnusableHeader(file_name, key, "lacks the key")
 
 
 def _locate(spark: SparkSession, export_dir: str, tables: Iterable[str]) -> dict[str, str]:

@@ -11,7 +11,7 @@ from footfall import schemas
 from footfall.ingest import queries
 from footfall.ingest.loading import REJECTED_LINES
 from footfall.ingest.parsing import ParsedFile
-from footfall.sources.export import CsvFile, read_text_lines
+from footfall.sources.export import CsvFile, UnusableHeader, read_text_lines
 from tests.messy import csv_line
 from tests.support import capacity, frame, in_order, rows_of, write_tables
 
@@ -97,6 +97,34 @@ def test_a_text_file_is_loaded_by_the_names_in_its_header(spark, tmp_path):
     assert rows_of(queries.ingest_policies_csv(spark, str(tmp_path))) == [(DAY, "p1", "v1", "per-venue", None, False)]
 
 
+@pytest.fixture(params=["text", "collected"])
+def export_of(request, tmp_path):
+    """An export whose register has these lines, in either form."""
+
+    def export_of(*lines):
+        if request.param == "text":
+            (tmp_path / f"{schemas.REGISTER}.csv").write_text("\n".join(lines))
+        return write_tables(tmp_path, {"register_csv": list(enumerate(lines, start=5))})
+
+    return export_of
+
+
+def test_header_names_match_in_any_case_and_absent_columns_are_null(spark, export_of):
+    header = "VENUE_ID,_Id,Event_Timestamp"
+    register = queries.ingest_register_csv(spark, export_of(header, "v1,a,2024-02-29 10:00:00", header, "v2,b"))
+    assert rows_of(register) == [("a", None, "v1", None, datetime(2024, 2, 29, 10), None, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("header", "column"),
+    [("_id,user_id,gate", "gate"), ("_id,user_id,USER_ID", "user_id"), ("user_id,venue_id", "_id")],
+)
+def test_an_unusable_header_is_named_and_changes_no_table(spark, export_of, warehouse, header, column):
+    with pytest.raises(UnusableHeader, match=f"register.*'{column}'"):
+        queries.ingest_raw_tables(spark, export_of(header, "a,b,c"), warehouse.root)
+    assert warehouse.snapshot().version == 0
+
+
 def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     lines = [f"line {number}" for number in range(3000)]
     (tmp_path / "part-0").write_text("\n".join(lines[:2000]))
