@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import catalog
+from footfall.ingest.loading import REJECTED_LINES
 from footfall.plans.build import publish_check_reports
-from footfall.plans.daily_batch import STEPS, ExportRejected, run_daily_batch
-from footfall.plans.refresh import backfill_fact, fact_changes, refresh_fact
+from footfall.plans.daily_batch import STEPS, run_daily_batch
+from footfall.plans.refresh import backfill_fact, correct_rules, fact_changes, refresh_fact
 from footfall.quality.verdict import MODEL_CHECK_REPORT, SOURCE_CHECK_REPORT, failed_checks
 from footfall.runtime.session import build_session
-from footfall.schemas import CAPACITY_UPDATES, REGISTER_FEED
+from footfall.schemas import CAPACITY_UPDATES, PARTNER_CAPACITY_UPDATES, POLICY_UPDATES, REGISTER_FEED
+from footfall.sources.export import ExportRejected
 from footfall.sources.run_lock import RunInProgress, exclusive_run
 from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Snapshot, Warehouse
@@ -55,6 +57,9 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a CSV export, rebuild every table and run the checks. Carries on where a stopped run ended."""
     published = run_daily_batch(spark, options.export, options.warehouse, options.strict, options.stop_after)
     print(f"published version {published.version}")
+    rejected = published.read(REJECTED_LINES).groupBy("file_name", "reason").count()
+    for file_name, reason, count in sorted(rejected.collect()):
+        print(f"REJECTED {count} lines of {file_name}: {reason}")
     return _verdict(published) if options.stop_after == STEPS[-1] else DONE
 
 
@@ -67,6 +72,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return DONE
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Apply corrected policies and partner capacities, and rebuild the days of the fact that they reach."""
+    warehouse = Warehouse(spark, options.warehouse)
+    updates = (read_table(spark, options.changes, table) for table in (POLICY_UPDATES, PARTNER_CAPACITY_UPDATES))
+    days = correct_rules(warehouse, *updates)
+    print(f"published version {warehouse.snapshot().version}, with {len(days)} days rebuilt")
+    return DONE
+
+
+def _names(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Publish the tables as raw.*, staging.* and analytics.* in Spark's catalog. Later runs keep the names current."""
+    warehouse = Warehouse(spark, options.warehouse)
+    with exclusive_run(warehouse):
+        warehouse.publish_names()
+    return DONE
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild a range of local dates of the fact, leaving the others as they are."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -149,12 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, on_warehouse)
     refresh.add_argument("--changes", required=True, help=f"the folder with {REGISTER_FEED} and {CAPACITY_UPDATES}")
 
+    correct = add("correct", _correct, on_warehouse)
+    corrections = f"the folder with {POLICY_UPDATES} and {PARTNER_CAPACITY_UPDATES}"
+    correct.add_argument("--changes", required=True, help=corrections)
+
     backfill = add("backfill", _backfill, on_warehouse)
     backfill.add_argument("--first", required=True, type=date.fromisoformat, metavar="DATE")
     backfill.add_argument("--last", required=True, type=date.fromisoformat, metavar="DATE")
     backfill.add_argument("--changes", help=f"a folder with {CAPACITY_UPDATES} to apply first")
 
     add("check", _check, on_warehouse)
+    add("names", _names, on_warehouse)
     add("diff", _diff, on_warehouse, with_result).add_argument("--since", required=True, type=int, metavar="VERSION")
 
     sql = add("sql", _sql, on_warehouse, with_result)

@@ -36,9 +36,20 @@ def daily_run_time(local_date: Column | str) -> Column:
 
 
 def is_one_of_days(column: str, days: Iterable[str], shift: int = 0) -> Column:
-    """Whether a date is one of the ISO `days`, each moved by `shift`. Parquet scans can skip by this."""
-    dates = [f"DATE_ADD(TRY_CAST('{day}' AS DATE), {shift})" for day in sorted(days)]
-    return F.expr(f"{column} IN ({', '.join(dates)})") if dates else F.lit(False)
+    """Whether a date is one of the ISO `days`, each moved by `shift`. Parquet scans can skip by this.
+
+    Spark hands dates to Parquet in a calendar that lacks ten days of October 1582. So the scan is
+    asked for that whole month, and day numbers decide.
+    """
+    dates = {day: f"DATE_ADD(TRY_CAST('{day}' AS DATE), {shift})" for day in sorted(days)}
+    if not dates:
+        return F.lit(False)
+    listed = f"{column} IN ({', '.join(dates.values())})"
+    if not any(day.startswith("1582-") for day in dates):
+        return F.expr(listed)
+    numbers = ", ".join(f"UNIX_DATE({date})" for date in dates.values())
+    october = f"{column} BETWEEN DATE '1582-10-01' AND DATE '1582-10-31'"
+    return F.expr(f"({listed} OR {october}) AND UNIX_DATE({column}) IN ({numbers})")
 
 
 def _column(column: Column | str) -> Column:

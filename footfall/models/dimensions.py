@@ -19,7 +19,8 @@ def venue_dimension(register: DataFrame, policies: DataFrame, venue_capacity: Da
         register.select("venue_id").union(venue_capacity.select("venue_id")), allowMissingColumns=True
     )
     last_policy = F.expr("MAX(policy_date_utc) FILTER (WHERE venue_id IS NOT NULL)")
-    return _describe_venues(mentions.groupBy("venue_id").agg(last_policy.alias("last_policy_date_utc")))
+    venues = mentions.groupBy("venue_id").agg(last_policy.alias("last_policy_date_utc"))
+    return _describe_venues(_with_names(venues, "venue"))
 
 
 def new_venues(dim_venues: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -28,13 +29,28 @@ def new_venues(dim_venues: DataFrame, mentions: DataFrame) -> DataFrame:
     A full rebuild renames every venue that sorts after a new id. These rows continue the
     numbering instead, so that names in reports already sent out stay valid.
     """
-    unknown = mentions.select("venue_id").dropna().distinct().join(dim_venues, "venue_id", "left_anti")
-    without_policy = materialize_if_large(unknown).withColumn("last_policy_date_utc", F.lit(None).cast("date"))
-    return _describe_venues(without_policy, first_number=dim_venues.count() + 1)
+    named = _newly_named(dim_venues, mentions, "venue")
+    return _describe_venues(named.withColumn("last_policy_date_utc", F.lit(None).cast("date")))
 
 
-def _describe_venues(venues: DataFrame, first_number: int = 1) -> DataFrame:
-    return _with_names(venues, "venue", first_number).select(
+def new_partners(dim_partners: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Dimension rows for the mentioned partners that have none yet, numbered on as in `new_venues`."""
+    return _newly_named(dim_partners, mentions, "partner")
+
+
+def with_last_policies(dim_venues: DataFrame, policies: DataFrame) -> DataFrame:
+    """The same venues under the same names, with the last dates of these policies."""
+    latest = policies.groupBy("venue_id").agg(F.max("policy_date_utc").alias("last_policy_date_utc"))
+    return _describe_venues(dim_venues.select("venue_id", "venue_dummy_name").join(latest, "venue_id", "left"))
+
+
+def _newly_named(dimension: DataFrame, mentions: DataFrame, kind: str) -> DataFrame:
+    unknown = mentions.select(f"{kind}_id").dropna().distinct().join(dimension, f"{kind}_id", "left_anti")
+    return _with_names(materialize_if_large(unknown), kind, first_number=dimension.count() + 1)
+
+
+def _describe_venues(named: DataFrame) -> DataFrame:
+    return named.select(
         "venue_id",
         "venue_dummy_name",
         F.lit(UTC_OFFSET_HOURS).alias("timezone_offset_hours"),

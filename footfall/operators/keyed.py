@@ -28,15 +28,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
-def look_up(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table that have the keys of a much smaller one.
-
-    Joining `wanted` to this result, and not to all of `stored`, lets Spark filter the large
-    table where it lies whenever the wanted keys prove small enough to broadcast.
-    """
-    return stored.join(wanted.select(key), key, "left_semi")
-
-
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that only one of two tables without repeated rows has, marked 'removed' or 'added' in `change`."""
     both = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))

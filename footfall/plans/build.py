@@ -10,6 +10,7 @@ from footfall.models.capacity import all_capacities
 from footfall.models.dimensions import partner_dimension, venue_dimension
 from footfall.models.fact import build_fact, with_names
 from footfall.models.staging import STAGING
+from footfall.plans.event_ids import EventIds
 from footfall.quality.model_checks import model_report
 from footfall.quality.source_checks import source_report
 from footfall.quality.verdict import MODEL_CHECK_REPORT, SOURCE_CHECK_REPORT
@@ -17,8 +18,11 @@ from footfall.runtime.session import concurrently
 from footfall.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
-def rebuild_models(warehouse: Warehouse, raw_tables: dict[str, DataFrame]) -> None:
-    """Publish the staging tables, then the dimensions, then the fact. A failure stops the later layers."""
+def rebuild_models(warehouse: Warehouse, raw_tables: dict[str, DataFrame] | None = None) -> None:
+    """Publish the staging tables, then the dimensions, then the fact. A failure stops the later layers.
+
+    Without `raw_tables`, the warehouse's own are used.
+    """
     for publish_layer in (partial(publish_staging, raw_tables=raw_tables), publish_dimensions, publish_fact):
         with warehouse.transaction() as transaction:
             publish_layer(transaction)
@@ -27,11 +31,10 @@ def rebuild_models(warehouse: Warehouse, raw_tables: dict[str, DataFrame]) -> No
 def publish_staging(transaction: Transaction, raw_tables: dict[str, DataFrame] | None = None) -> None:
     """Replace the four staging tables, from the given raw tables or else from the warehouse's own."""
     raw_tables = raw_tables or _read(transaction, schemas.RAW_TABLES)
-    writes = [
-        partial(transaction.replace, table, stage(raw_tables[source]), schemas.DAY_COLUMNS.get(table))
-        for table, (source, stage) in STAGING.items()
-    ]
-    concurrently(transaction.spark, *writes)
+    staged = {table: stage(raw_tables[source]) for table, (source, stage) in STAGING.items()}
+    register = partial(EventIds(transaction, schemas.STAGED_REGISTER).replace, staged.pop(schemas.STAGED_REGISTER))
+    others = [partial(transaction.replace, table, rows, schemas.DAY_COLUMNS[table]) for table, rows in staged.items()]
+    concurrently(transaction.spark, register, *others)
 
 
 def publish_dimensions(transaction: Transaction) -> None:

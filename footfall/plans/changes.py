@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.dimensions import new_venues
-from footfall.operators.keyed import first_per_key, join_on, last_per_key, look_up
-from footfall.runtime.scratch import materialize_if_large
-from footfall.schemas import DIM_VENUES, STAGED_VENUE_CAPACITY
+from footfall import schemas
+from footfall.models.dimensions import new_partners, new_venues, with_last_policies
+from footfall.operators.keyed import first_per_key, join_on, last_per_key
+from footfall.plans.event_ids import EventIds
+from footfall.runtime.scratch import materialize, materialize_if_large
 from footfall.sources.warehouse import Transaction, days_in
 
 REJECTED_EVENTS = "rejected_events"
 
-_CAPACITY_KEY = ["capacity_date_utc", "venue_id"]
+# Beside its day, what an update of each daily table is about.
+_UPDATE_KEYS = {
+    schemas.STAGED_POLICIES: ["partner_id", "venue_id"],
+    schemas.STAGED_VENUE_CAPACITY: ["venue_id"],
+    schemas.STAGED_PARTNER_CAPACITY: ["partner_id"],
+}
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -28,28 +34,35 @@ def quarantine_events(transaction: Transaction, feed: DataFrame) -> None:
 
 
 def insert_unknown_events(transaction: Transaction, table: str, events: DataFrame) -> set[str]:
-    """Append the events whose id the table lacks, and return their days. Stored rows are never rewritten.
+    """Append the events whose id the table lacks, and return their days. Only the index of its ids is read.
 
     If the table has a column `inserted`, it marks these rows.
     """
-    events = materialize_if_large(events)
-    known = look_up(transaction.read(table).select("_id"), events, "_id")
-    return transaction.append(table, events.join(known, "_id", "left_anti").withColumn("inserted", F.lit(True)))
+    ids, events = EventIds(transaction, table), materialize_if_large(events)
+    unknown = materialize(events.join(ids.near(events), "_id", "left_anti"))
+    return ids.append(unknown.withColumn("inserted", F.lit(True)))
 
 
-def upsert_venue_capacity(transaction: Transaction, updates: DataFrame) -> set[str]:
-    """Let each venue day's latest update replace all its staged rows, and return the days rewritten.
+def upsert_daily_rows(transaction: Transaction, table: str, updates: DataFrame) -> set[str]:
+    """Let each key's latest update replace all its rows in a staged daily table, and return the days rewritten.
 
-    If the table has a column `action`, it says whether an update found rows to replace.
+    Updates with a null in their key are ignored, and one that `is_withdrawn` leaves its key without
+    rows. If the table has a column `action`, it says whether an update found rows to replace.
     """
-    keyed = updates.withColumnRenamed("date", "capacity_date_utc").dropna(subset=_CAPACITY_KEY)
-    days = days_in(keyed, "capacity_date_utc")
-    stored = transaction.read(STAGED_VENUE_CAPACITY, days)
-    replaced = stored.select(*_CAPACITY_KEY, F.lit("updated").alias("action")).distinct()
-    winners = last_per_key(keyed, _CAPACITY_KEY, ["seq"]).join(replaced, _CAPACITY_KEY, "left")
-    applied = winners.fillna("inserted", ["action"]).select(*stored.columns)
-    kept = stored.join(keyed, _CAPACITY_KEY, "left_anti")
-    transaction.replace_days(STAGED_VENUE_CAPACITY, kept.unionByName(applied), days)
+    key = [schemas.DAY_COLUMNS[table], *_UPDATE_KEYS[table]]
+    keyed = updates.withColumnRenamed("date", key[0]).dropna(subset=key)
+    days = days_in(keyed, key[0])
+    if not days:
+        return days
+    stored = transaction.read(table, days)
+    winners = last_per_key(keyed, key, ["seq"])
+    if "is_withdrawn" in winners.columns:
+        winners = winners.where("is_withdrawn IS NOT TRUE")
+    if "action" in stored.columns:
+        replaced = stored.select(*key, F.lit("updated").alias("action")).distinct()
+        winners = winners.join(replaced, key, "left").fillna("inserted", ["action"])
+    kept = stored.join(keyed, key, "left_anti")
+    transaction.replace_days(table, kept.unionByName(winners.select(*stored.columns)), days)
     return days
 
 
@@ -58,4 +71,14 @@ def add_new_venues(transaction: Transaction, mentions: DataFrame) -> None:
 
     If the dimension has a column `is_new`, it marks these rows.
     """
-    transaction.append(DIM_VENUES, new_venues(transaction.read(DIM_VENUES), mentions).withColumn("is_new", F.lit(True)))
+    venues = new_venues(transaction.read(schemas.DIM_VENUES), mentions)
+    transaction.append(schemas.DIM_VENUES, venues.withColumn("is_new", F.lit(True)))
+
+
+def follow_policies(transaction: Transaction, days: set[str]) -> None:
+    """Bring both dimensions in line with the policies that were corrected on these days. No name changes."""
+    corrected = transaction.read(schemas.STAGED_POLICIES, days)
+    transaction.append(schemas.DIM_PARTNERS, new_partners(transaction.read(schemas.DIM_PARTNERS), corrected))
+    add_new_venues(transaction, corrected)
+    venues, policies = transaction.read(schemas.DIM_VENUES), transaction.read(schemas.STAGED_POLICIES)
+    transaction.replace(schemas.DIM_VENUES, with_last_policies(venues, policies))

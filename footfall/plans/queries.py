@@ -6,16 +6,21 @@ table first store it from the input tables; to change an existing warehouse, cal
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.models.fact import FACT_COLUMNS
 from footfall.models.inputs import Inputs
+from footfall.operators.keyed import union_all
 from footfall.plans import changes
 from footfall.plans.build import publish_fact, publish_staging, rebuild_models
 from footfall.plans.daily_batch import run_daily_batch
-from footfall.plans.refresh import backfill_fact, fact_changes, refresh_fact
+from footfall.plans.event_ids import EventIds
+from footfall.plans.refresh import backfill_fact, correct_rules, fact_changes, refresh_fact
+from footfall.runtime.session import concurrently
 from footfall.sources.run_lock import exclusive_run
 from footfall.sources.warehouse import Warehouse
 
@@ -47,7 +52,7 @@ def register_merge_feed(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the register and merge the event feed into it. `inserted` marks the events that were new."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     with warehouse.transaction() as load:
-        load.replace(schemas.REGISTER, inputs.raw(schemas.REGISTER).withColumn("inserted", F.lit(False)))
+        EventIds(load, schemas.REGISTER).replace(inputs.raw(schemas.REGISTER).withColumn("inserted", F.lit(False)))
     feed = inputs.raw(schemas.REGISTER_FEED)
     with warehouse.transaction() as merge:
         changes.insert_unknown_events(merge, schemas.REGISTER, changes.first_deliveries(feed))
@@ -61,7 +66,7 @@ def venue_capacity_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     with warehouse.transaction() as load:
         load.replace(table, inputs.venue_capacity.withColumn("action", F.lit("kept")), schemas.DAY_COLUMNS[table])
     with warehouse.transaction() as upsert:
-        changes.upsert_venue_capacity(upsert, inputs.raw(schemas.CAPACITY_UPDATES))
+        changes.upsert_daily_rows(upsert, table, inputs.raw(schemas.CAPACITY_UPDATES))
     return warehouse.read(table)
 
 
@@ -107,6 +112,35 @@ def fact_backfill_range(
     return warehouse.read(schemas.FACT)
 
 
+def policy_correction_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the fact, then apply the corrected policies and partner capacities to the days that they reach."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _with_first_fact(Warehouse.at(spark, output_dir), inputs)
+    correct_rules(warehouse, inputs.raw(schemas.POLICY_UPDATES), inputs.raw(schemas.PARTNER_CAPACITY_UPDATES))
+    return warehouse.read(schemas.FACT)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all tables by name, and show the fact as another session reads it after a build, a refresh and a load."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
+    warehouse.publish_names()
+    with warehouse.transaction() as load:
+        concurrently(spark, *[partial(load.replace, *table) for table in inputs.raw_tables.items()])
+    feed, updates = inputs.raw(schemas.REGISTER_FEED), inputs.raw(schemas.CAPACITY_UPDATES)
+    stages = {
+        "built": lambda: rebuild_models(warehouse),
+        "refreshed": lambda: refresh_fact(warehouse, feed, updates),
+        "reloaded": lambda: run_daily_batch(spark, data_dir, warehouse.root),
+    }
+    reader = spark.newSession()
+    sightings = Warehouse.at(reader, None)
+    for stage, run in stages.items():
+        run()
+        sightings.publish(stage, reader.table(f"analytics.{schemas.FACT}"))
+    seen = Warehouse(spark, sightings.root).snapshot()
+    return union_all([seen.read(stage).select(F.lit(stage).alias("stage"), *FACT_COLUMNS) for stage in stages])
+
+
 def _with_first_fact(warehouse: Warehouse, inputs: Inputs) -> Warehouse:
     with warehouse.transaction() as transaction:
         publish_staging(transaction, inputs.raw_tables)

@@ -10,16 +10,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from footfall import schemas
-from footfall.models.capacity import all_capacities, capacities_on
+from footfall.models.capacity import all_capacities
 from footfall.models.fact import MEASURED, against_capacity, measure_usage
-from footfall.models.scoping import match_events, policies_reaching, usable_policies
+from footfall.models.scoping import match_events, usable_policies
 from footfall.models.staging import stage_register
 from footfall.operators.keyed import changed_rows
 from footfall.plans import changes
 from footfall.plans.build import with_published_names
 from footfall.runtime.session import concurrently
 from footfall.sources.run_lock import exclusive_run
-from footfall.sources.warehouse import NULL_DAY, Snapshot, Transaction, Warehouse
+from footfall.sources.warehouse import NULL_DAY, Snapshot, Transaction, Warehouse, shifted_days
 
 
 def refresh_fact(warehouse: Warehouse, feed: DataFrame, capacity_updates: DataFrame) -> set[str]:
@@ -33,7 +33,7 @@ def refresh_fact(warehouse: Warehouse, feed: DataFrame, capacity_updates: DataFr
         event_days, capacity_days, _ = concurrently(
             warehouse.spark,
             lambda: changes.insert_unknown_events(transaction, schemas.STAGED_REGISTER, events),
-            lambda: changes.upsert_venue_capacity(transaction, capacity_updates),
+            lambda: changes.upsert_daily_rows(transaction, schemas.STAGED_VENUE_CAPACITY, capacity_updates),
             lambda: changes.quarantine_events(transaction, feed),
         )
         if transaction.has(schemas.DIM_VENUES):
@@ -43,6 +43,24 @@ def refresh_fact(warehouse: Warehouse, feed: DataFrame, capacity_updates: DataFr
     return days
 
 
+def correct_rules(warehouse: Warehouse, policy_updates: DataFrame, partner_capacity_updates: DataFrame) -> set[str]:
+    """Apply corrected policies and partner capacities to staging, and rebuild the days that they reach.
+
+    A policy reaches its own date and the next. As in `refresh_fact`, it is all one commit that can be repeated.
+    """
+    with exclusive_run(warehouse), warehouse.transaction() as transaction:
+        policy_days, capacity_days = concurrently(
+            warehouse.spark,
+            lambda: changes.upsert_daily_rows(transaction, schemas.STAGED_POLICIES, policy_updates),
+            lambda: changes.upsert_daily_rows(transaction, schemas.STAGED_PARTNER_CAPACITY, partner_capacity_updates),
+        )
+        if policy_days and transaction.has(schemas.DIM_VENUES):
+            changes.follow_policies(transaction, policy_days)
+        reached = shifted_days(warehouse.spark, policy_days, (0, 1))
+        _rebuild_days(transaction, reached | capacity_days, measure_anew=reached)
+    return reached | capacity_days
+
+
 def backfill_fact(
     warehouse: Warehouse, first_date: date, last_date: date, capacity_updates: DataFrame | None = None
 ) -> None:
@@ -55,7 +73,7 @@ def backfill_fact(
     days = {str(first_date + timedelta(offset)) for offset in range((last_date - first_date).days + 1)}
     with exclusive_run(warehouse), warehouse.transaction() as transaction:
         if capacity_updates is not None:
-            changes.upsert_venue_capacity(transaction, capacity_updates)
+            changes.upsert_daily_rows(transaction, schemas.STAGED_VENUE_CAPACITY, capacity_updates)
         _rebuild_days(transaction, days, measure_anew=days)
 
 
@@ -69,13 +87,14 @@ def _rebuild_days(transaction: Transaction, days: set[str], measure_anew: set[st
     if not days:
         return
     register = transaction.read(schemas.STAGED_REGISTER, measure_anew)
-    policies = usable_policies(policies_reaching(transaction.read(schemas.STAGED_POLICIES), measure_anew))
+    policy_days = shifted_days(transaction.spark, measure_anew, (-1, 0))
+    policies = usable_policies(transaction.read(schemas.STAGED_POLICIES, policy_days))
     still_valid = transaction.read(schemas.FACT, days - measure_anew).select(*MEASURED).distinct()
     measured = measure_usage(match_events(register, policies)).unionByName(still_valid)
     capacities = all_capacities(
-        transaction.read(schemas.STAGED_VENUE_CAPACITY, days), transaction.read(schemas.STAGED_PARTNER_CAPACITY)
+        transaction.read(schemas.STAGED_VENUE_CAPACITY, days), transaction.read(schemas.STAGED_PARTNER_CAPACITY, days)
     )
-    fact = against_capacity(measured, capacities_on(capacities, days))
+    fact = against_capacity(measured, capacities)
     if "venue_dummy_name" in transaction.table(schemas.FACT).columns:
         fact = with_published_names(transaction, fact)
     transaction.replace_days(schemas.FACT, fact, days)

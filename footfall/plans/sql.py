@@ -63,3 +63,28 @@ FROM ({MODELS} FROM fact) WHERE local_date NOT BETWEEN '2024-02-01' AND '2024-02
 UNION ALL
 FROM (WITH register AS (FROM fct_venue_register), {_CORRECTED_DAILY_TABLES}, {DERIVED_WITH_FACT} FROM fact)
 WHERE local_date BETWEEN '2024-02-01' AND '2024-02-29'"""
+
+FACT_UNDER_CORRECTED_RULES = f"""
+WITH register AS (FROM fct_venue_register),
+raw_venue_capacity AS (FROM fct_venue_daily_capacity),
+new_policies AS (
+    FROM policy_updates WHERE date IS NOT NULL AND partner_id IS NOT NULL AND venue_id IS NOT NULL
+    QUALIFY seq = max(seq) OVER (PARTITION BY date, partner_id, venue_id)
+),
+raw_policies AS (
+    FROM fct_venue_daily_policies ANTI JOIN new_policies USING (date, partner_id, venue_id)
+    UNION ALL SELECT * EXCLUDE (seq, is_withdrawn) FROM new_policies WHERE is_withdrawn IS NOT TRUE
+),
+new_capacities AS (
+    SELECT * EXCLUDE (seq) FROM partner_capacity_updates WHERE date IS NOT NULL AND partner_id IS NOT NULL
+    QUALIFY seq = max(seq) OVER (PARTITION BY date, partner_id)
+),
+raw_partner_capacity AS (
+    FROM fct_partner_daily_capacity ANTI JOIN new_capacities USING (date, partner_id) UNION ALL FROM new_capacities
+),
+{DERIVED_WITH_FACT} FROM fact"""
+
+FACT_AFTER_EACH_STAGE = f"""
+SELECT 'built' AS stage, * FROM ({MODELS} FROM fact)
+UNION ALL SELECT 'refreshed', * FROM ({REFRESHED_FACT})
+UNION ALL SELECT 'reloaded', * EXCLUDE (partner_dummy_name, venue_dummy_name) FROM ({FACT_FROM_EXPORT})"""

@@ -26,6 +26,10 @@ class Files:
         """Seconds since the epoch."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or under `path`."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def children(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 

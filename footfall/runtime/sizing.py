@@ -20,20 +20,20 @@ def slice_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind `rows` together are no more than one task's work."""
-    return _file_bytes(rows) <= slice_rows(rows.sparkSession) * _BYTES_PER_SLICE_ROW
+    return file_bytes(rows) <= slice_rows(rows.sparkSession) * _BYTES_PER_SLICE_ROW
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table of flat rows is within the broadcast limit once unpacked."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    if _file_bytes(table) > limit:
+    if file_bytes(table) > limit:
         return False
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
     (unpacked,) = table.agg(F.sum(sum(texts, start=F.lit(8 * (len(table.columns) + 1))))).first()
     return (unpacked or 0) <= limit
 
 
-def _file_bytes(rows: DataFrame) -> int:
+def file_bytes(rows: DataFrame) -> int:
     """From the sizes that Spark has already listed. It takes an unknown size to be huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))

@@ -20,6 +20,8 @@ RAW_TABLES = (REGISTER, POLICIES, VENUE_CAPACITY, PARTNER_CAPACITY)
 
 REGISTER_FEED = "register_feed"
 CAPACITY_UPDATES = "venue_capacity_updates"
+POLICY_UPDATES = "policy_updates"
+PARTNER_CAPACITY_UPDATES = "partner_capacity_updates"
 VENUE_TIMEZONES = "venue_timezones"
 
 STAGED_REGISTER = "stg_fct_venue_register"
@@ -33,10 +35,15 @@ DIM_VENUES = "dim_venues"
 FACT = "fact_daily_usage"
 ANALYTICS_TABLES = (DIM_PARTNERS, DIM_VENUES, FACT)
 
+# The schemas of Spark's catalog in which a warehouse can publish its tables by name.
+CATALOG_SCHEMAS = {"raw": RAW_TABLES, "staging": STAGED_TABLES, "analytics": ANALYTICS_TABLES}
+
 # Published tables that are stored by day, so that jobs can read and replace single days.
 DAY_COLUMNS = {
     STAGED_REGISTER: "event_date_local",
+    STAGED_POLICIES: "policy_date_utc",
     STAGED_VENUE_CAPACITY: "capacity_date_utc",
+    STAGED_PARTNER_CAPACITY: "capacity_date_utc",
     FACT: "local_date",
 }
 
@@ -64,22 +71,26 @@ _EVENT = {
     "event_triggered_by": StringType(),
     "event_type": StringType(),
 }
+_POLICY = {
+    "date": DateType(),
+    "partner_id": StringType(),
+    "venue_id": StringType(),
+    "access_distribution": StringType(),
+    "venue_type": StringType(),
+    "is_revolving": BooleanType(),
+}
 _VENUE_CAPACITY = {"date": DateType(), "venue_id": StringType(), "capacity_adults": IntegerType()}
+_PARTNER_CAPACITY = {"date": DateType(), "partner_id": StringType(), "capacity_adults": IntegerType()}
 
 SCHEMAS = {
     REGISTER: _struct(**_EVENT),
-    POLICIES: _struct(
-        date=DateType(),
-        partner_id=StringType(),
-        venue_id=StringType(),
-        access_distribution=StringType(),
-        venue_type=StringType(),
-        is_revolving=BooleanType(),
-    ),
+    POLICIES: _struct(**_POLICY),
     VENUE_CAPACITY: _struct(**_VENUE_CAPACITY),
-    PARTNER_CAPACITY: _struct(date=DateType(), partner_id=StringType(), capacity_adults=IntegerType()),
+    PARTNER_CAPACITY: _struct(**_PARTNER_CAPACITY),
     REGISTER_FEED: _struct(seq=LongType(), **_EVENT),
     CAPACITY_UPDATES: _struct(seq=LongType(), **_VENUE_CAPACITY),
+    POLICY_UPDATES: _struct(seq=LongType(), **_POLICY, is_withdrawn=BooleanType()),
+    PARTNER_CAPACITY_UPDATES: _struct(seq=LongType(), **_PARTNER_CAPACITY),
     VENUE_TIMEZONES: _struct(venue_id=StringType(), timezone_offset_hours=IntegerType()),
 }
 

@@ -11,8 +11,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table's files as a stream, oldest first, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+def stream_table(spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False) -> DataFrame:
+    """The table's files as a stream, oldest first, including those that are added later.
+
+    A batch takes at most MAX_BATCH_BYTES of the waiting files, or all of them with `whole_backlog`.
+    """
+    limits = {} if whole_backlog else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**limits)
     # A plain path has to be a folder; a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{table}.{{parquet}}")

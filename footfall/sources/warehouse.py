@@ -22,16 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.counting import count_each
+from footfall.operators.probing import KEY_HASH, sorted_for_probing
 from footfall.runtime.files import Files
 from footfall.runtime.scratch import scratch_folder
 from footfall.runtime.sizing import is_small
+from footfall.schemas import CATALOG_SCHEMAS
+from footfall.sources.names import point_name
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# A day that has been appended to more often than this is rewritten as one folder.
+# When a day has more folders than this, its latest and smallest ones are rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
 
 _WHOLE = ""
+_HAS_NAMES = "has_names"
 
 
 class CommitConflict(RuntimeError):
@@ -40,11 +44,17 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema and its folders by day. Without a day column there is one entry."""
+    """A table's schema and its folders by day. Without a day column there is one entry.
+
+    A table that is changed by appending has two SQL statements over `{rows}`. `fold` combines the
+    rows of several appends into those of one, and `show` makes what readers see of them.
+    """
 
     schema: dict
     day_column: str | None
     folders: dict[str, list[str]]
+    fold: str | None = None
+    show: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -62,6 +72,12 @@ def days_in(rows: DataFrame, day_column: str, shifts: Iterable[int] = (0,)) -> s
     return {day or NULL_DAY for days in rows.select(day_column).distinct().select(*names).collect() for day in days}
 
 
+def shifted_days(spark: SparkSession, days: set[str], shifts: Iterable[int]) -> set[str]:
+    """Partition names moved by each of `shifts`. Spark's calendar reaches further than Python's."""
+    listed = F.explode(F.lit(sorted(days - {NULL_DAY})).cast("array<date>")).alias("day")
+    return days_in(spark.range(0, 1, 1, 1).select(listed), "day", shifts)
+
+
 class Snapshot:
     """All the tables of a warehouse as one commit left them, with the notes that jobs keep there."""
 
@@ -85,7 +101,13 @@ class Snapshot:
         table = self.table(name)
         if days is not None and table.day_column is None:
             raise ValueError(f"{name} is not stored by day")
-        return self._scan(name, table.folders if days is None else days)
+        chosen = [table.folders.get(day, []) for day in (table.folders if days is None else days)]
+        unfolded = [folder for folders in chosen if table.fold and len(folders) > 1 for folder in folders]
+        ready = [folder for folders in chosen if not table.fold or len(folders) == 1 for folder in folders]
+        rows = self._scan(name, ready)
+        if unfolded:
+            rows = rows.unionByName(_apply(table.fold, self._scan(name, unfolded)))
+        return _apply(table.show, rows)
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """(table_name, row_count), also for empty tables."""
@@ -101,10 +123,17 @@ class Snapshot:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def _scan(self, name: str, days: Iterable[str]) -> DataFrame:
-        table = self.table(name)
-        schema = StructType.fromJson(table.schema)
-        paths = [f"{self.root}/{folder}" for day in days for folder in table.folders.get(day, [])]
+    def _update_names(self) -> None:
+        for schema_name, names in CATALOG_SCHEMAS.items() if self.notes.get(_HAS_NAMES) else ():
+            for name in filter(self.has, names):
+                table = self.table(name)
+                days = {folder: day for day, folders in table.folders.items() for folder in folders}
+                schema = StructType.fromJson(table.schema)
+                point_name(self.spark, f"{schema_name}.{name}", schema, table.day_column, self.root, days)
+
+    def _scan(self, name: str, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self.table(name).schema)
+        paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
             return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
@@ -121,8 +150,8 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.root, base.version + 1, dict(base.tables), dict(base.notes))
         self._files = files
 
-    def create_if_absent(self, name: str, schema: StructType, day_column: str | None = None) -> None:
-        self.tables.setdefault(name, Table(schema.jsonValue(), day_column, {}))
+    def create_if_absent(self, name: str, schema: StructType, day_column: str | None = None, **statements: str) -> None:
+        self.tables.setdefault(name, Table(schema.jsonValue(), day_column, {}, **statements))
 
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> None:
         """Create the table or replace all its rows."""
@@ -147,19 +176,35 @@ class Transaction(Snapshot):
         self.create_if_absent(name, rows.schema, day_column)
         table = self.table(name)
         written = self._write(name, rows.select(*table.columns), table.day_column)
+        if _WHOLE in written and self._scan(name, written[_WHOLE]).isEmpty():
+            return set()
         grown = {day: table.folders.get(day, []) + folders for day, folders in written.items()}
+        if tails := {day: self._small_tail(held) for day, held in grown.items() if len(held) > MAX_FOLDERS_PER_DAY}:
+            small = self._scan(name, [folder for tail in tails.values() for folder in tail])
+            merged = self._write(name, _apply(table.fold, small).select(*table.columns), table.day_column)
+            grown |= {day: grown[day][: -len(tail)] + merged[day] for day, tail in tails.items()}
         self.tables[name] = replace(table, folders=table.folders | grown)
-        if fragmented := {day for day, folders in grown.items() if len(folders) > MAX_FOLDERS_PER_DAY}:
-            self.replace_days(name, self._scan(name, fragmented), fragmented)
         return set(written)
 
+    def _small_tail(self, folders: list[str]) -> list[str]:
+        """The later half of a day's folders, and each one before them that they outweigh, but never the first.
+
+        So a row is rewritten only when that doubles the size of its folder.
+        """
+        sizes = [self._files.size(f"{self.root}/{folder}") for folder in folders[1:]]
+        first = max(0, len(sizes) // 2 - 1)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[1 + first :]
+
     def _write(self, name: str, rows: DataFrame, day_column: str | None) -> dict[str, list[str]]:
         folder = f"{name}/write_id=w{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
+        writer = sorted_for_probing(rows, day_column) if KEY_HASH in rows.columns else _by_day(rows, day_column).write
         if day_column is None:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return {_WHOLE: [folder]}
-        _cluster_by_day(rows, day_column).write.partitionBy(day_column).parquet(path)
+        writer.partitionBy(day_column).parquet(path)
         prefix = f"{day_column}="
         children = [child for child in self._files.children(path) if child.startswith(prefix)]
         return {unquote(child.removeprefix(prefix)): [f"{folder}/{child}"] for child in children}
@@ -197,6 +242,14 @@ class Warehouse:
             transaction.replace(name, rows, day_column)
         return transaction.read(name)
 
+    def publish_names(self) -> None:
+        """Make the tables readable as raw.*, staging.* and analytics.* in Spark's catalog, now and after every commit.
+
+        The names pass over from any other warehouse that had them.
+        """
+        with self.transaction() as transaction:
+            transaction.notes[_HAS_NAMES] = True
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The writes that the latest commits don't use, for the operator to remove.
 
@@ -219,16 +272,22 @@ class Warehouse:
         base = self.snapshot()
         transaction = Transaction(base, self.files)
         yield transaction
-        if (transaction.tables, transaction.notes) == (base.tables, base.notes):
-            return
-        tables = {name: asdict(table) for name, table in transaction.tables.items()}
-        commit = json.dumps({"tables": tables, "notes": transaction.notes})
-        if not self.files.create_once(f"{self._commits}/{transaction.version}", commit):
-            raise CommitConflict(f"{self.root} changed since version {base.version} was read")
+        if (transaction.tables, transaction.notes) != (base.tables, base.notes):
+            tables = {name: asdict(table) for name, table in transaction.tables.items()}
+            commit = json.dumps({"tables": tables, "notes": transaction.notes})
+            if not self.files.create_once(f"{self._commits}/{transaction.version}", commit):
+                raise CommitConflict(f"{self.root} changed since version {base.version} was read")
+        transaction._update_names()
+
+
+def _apply(statement: str | None, rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.sql(statement, rows=rows) if statement else rows
 
 
-def _cluster_by_day(rows: DataFrame, day_column: str) -> DataFrame:
+def _by_day(rows: DataFrame, day_column: str | None) -> DataFrame:
     """Avoid a file per task and day. A rebalance splits heavy days, but gives all light ones to one task."""
+    if day_column is None:
+        return rows
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
     return rows.hint("rebalance", day_column)

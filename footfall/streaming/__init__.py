@@ -2,5 +2,5 @@
 
 Gates deliver events weeks late, and most of these tables must still take them in, so no
 watermark could ever clear Spark's state store. The state lives in warehouse tables stored by day
-instead, and a batch reads and rewrites only the days that it touches.
+instead. A batch looks up only the keys that it touches, and appends only what it changes.
 """

@@ -1,14 +1,28 @@
-"""What a batch of events needs from the daily tables: just the rows of its own days."""
+"""What a batch of events needs from the daily tables: just the rows of its own days and venues.
+
+The daily tables come in whatever layout their sender chose. So a stream keeps a copy of them that
+it can probe, by week, and renews the copy whenever their files have changed.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.models.capacity import capacities_on
 from footfall.models.inputs import Inputs
 from footfall.models.scoping import policies_reaching, usable_policies
-from footfall.sources.warehouse import days_in
+from footfall.operators.probing import KEY_HASH, probe, with_key_hash
+from footfall.runtime.scratch import materialize_if_large
+from footfall.runtime.session import concurrently
+from footfall.runtime.sizing import file_bytes
+from footfall.sources.warehouse import NULL_DAY, Transaction
+
+POLICY_COPY = "policies_by_week"
+CAPACITY_COPY = "capacities_by_week"
 
 # Called for every batch, so that a stream that runs for weeks sees each new day's policies.
 OpenTables = Callable[[], Inputs]
@@ -16,23 +30,55 @@ OpenTables = Callable[[], Inputs]
 
 @dataclass(frozen=True)
 class DailyRules:
-    """The local `days` of some events, with the policies and capacities that can apply to them."""
+    """The local `days` of some events, with at least the policies and capacities that can apply to them."""
 
     days: set[str]
-    _tables: Inputs
+    _weeks: set[str]
+    _venues: DataFrame
+    _transaction: Transaction
 
     @classmethod
-    def of(cls, events: DataFrame, open_tables: OpenTables) -> "DailyRules":
-        return cls(days_in(events, "event_date_local"), open_tables())
+    def of(cls, transaction: Transaction, events: DataFrame, open_tables: OpenTables) -> "DailyRules":
+        tables = open_tables()
+        venue_days = materialize_if_large(events.selectExpr("venue_id", "event_date_local AS day").distinct())
+        dates = [date.cast("string") for date in (F.col("day"), _week(F.col("day")), _week(F.date_sub("day", 1)))]
+        found, *_ = concurrently(
+            transaction.spark,
+            lambda: venue_days.select(*dates).distinct().collect(),
+            lambda: _renew_copy(transaction, POLICY_COPY, tables.policies, "policy_date_utc", "venue_id"),
+            lambda: _renew_copy(transaction, CAPACITY_COPY, tables.capacities, "local_date", "owner_id"),
+        )
+        days, weeks = {day or NULL_DAY for day, *_ in found}, {week for _, *weeks in found for week in weeks if week}
+        return cls(days, weeks, venue_days.select("venue_id"), transaction)
 
     def policies(self, revolving: bool | None = None) -> DataFrame:
-        return usable_policies(policies_reaching(self._tables.policies, self.days), revolving)
+        return usable_policies(self._policies, revolving)
 
     def capacities(self) -> DataFrame:
-        return capacities_on(self._tables.capacities, self.days)
+        own_policies = self._policies.join(self._venues, "venue_id", "left_semi")
+        owners = own_policies.select(F.explode(F.array("venue_id", "partner_id")).alias("owner_id"))
+        return capacities_on(self._probe(CAPACITY_COPY, owners), self.days)
+
+    @cached_property
+    def _policies(self) -> DataFrame:
+        return policies_reaching(self._probe(POLICY_COPY, self._venues), self.days)
+
+    def _probe(self, copy: str, wanted: DataFrame) -> DataFrame:
+        return probe(self._transaction.read(copy, self._weeks), wanted).drop(KEY_HASH, "week")
 
 
 def matchable(events: DataFrame, *columns: str) -> DataFrame:
     """Narrow a stream of staged events to what matching needs, plus `columns`. A batch cannot prune its source."""
     located = events.where("venue_id IS NOT NULL AND event_timestamp_utc IS NOT NULL")
     return located.select("venue_id", "event_date_utc", "event_date_local", "event_name", *columns)
+
+
+def _renew_copy(transaction: Transaction, copy: str, rows: DataFrame, day_column: str, key: str) -> None:
+    files = sha256(repr((sorted(rows.inputFiles()), file_bytes(rows))).encode()).hexdigest()
+    if transaction.notes.get(copy) != files:
+        transaction.replace(copy, with_key_hash(rows, [key]).withColumn("week", _week(F.col(day_column))), "week")
+        transaction.notes[copy] = files
+
+
+def _week(day: Column) -> Column:
+    return F.date_sub(day, F.weekday(day))

@@ -1,6 +1,4 @@
-"""Streams whose figures add up, so that a batch is counted on its own and then folded in."""
-
-from functools import partial
+"""Streams whose figures add up, so that a batch is counted on its own and just appended."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +7,12 @@ from footfall.functions.measures import occupancy_step, scope_venue
 from footfall.models.capacity import binding_limits, with_capacity
 from footfall.models.scoping import SCOPE_DAY, checkins, match_events, totals_by_policy
 from footfall.operators.keyed import join_on
+from footfall.operators.probing import KEY_HASH, probe, with_key_hash
 from footfall.quality.source_checks import count_violations
 from footfall.runtime.scratch import materialize
 from footfall.runtime.session import concurrently
 from footfall.schemas import EVENT_NAMES, REGISTER
-from footfall.sources.warehouse import Transaction, days_in
+from footfall.sources.warehouse import Transaction
 from footfall.streaming.batches import DailyRules, OpenTables, matchable
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import add_counts
@@ -29,15 +28,28 @@ def live_occupancy(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The current occupancy and free places of every revolving scope day."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(batch, open_tables)
+        rules = DailyRules.of(transaction, batch, open_tables)
         last_event = F.max("event_timestamp_local").alias("last_event_local")
         counts = (
             totals_by_policy(batch, rules.policies(revolving=True), *_traffic(), last_event)
             .withColumn("venue_id", scope_venue())
-            .select(*SCOPE_DAY, "enters", "leaves", "last_event_local")
+            .groupBy(*SCOPE_DAY)
+            .agg(
+                *_sums("enters", "leaves"),
+                F.sum(F.col("enters") - F.col("leaves")).alias("occupancy"),
+                F.max("last_event_local").alias("last_event_local"),
+            )
+        )
+        add_counts(
+            transaction,
+            LIVE_OCCUPANCY,
+            with_capacity(counts, binding_limits(rules.capacities())),
+            SCOPE_DAY,
+            "local_date",
+            greatest=["last_event_local"],
+            latest=["capacity"],
+            derived=["capacity - LEAST(occupancy, capacity) AS free_places"],
         )
-        total = partial(_total_occupancy, limits=binding_limits(rules.capacities()))
-        add_counts(transaction, LIVE_OCCUPANCY, counts, total, "local_date", rules.days)
 
     return StreamJob(LIVE_OCCUPANCY, matchable(events, "event_timestamp_local"), apply_batch)
 
@@ -46,23 +58,21 @@ def daily_visitors(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The exact visitors of every non-revolving scope day. A second table remembers who has been counted."""
     visitor = [*SCOPE_DAY, "user_id"]
 
-    def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*SCOPE_DAY).agg(*_sums("unique_checkins", "total_checkins"))
-
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(batch, open_tables)
+        rules = DailyRules.of(transaction, batch, open_tables)
         matches = match_events(batch, rules.policies(revolving=False))
-        transaction.create_if_absent(SEEN_VISITORS, matches.select(*visitor).schema, "local_date")
-        seen = transaction.read(SEEN_VISITORS, rules.days).withColumn("seen", F.lit(True))
-        counts = materialize(
-            join_on(matches.groupBy(*visitor).agg(F.count("*").alias("total_checkins")), seen, visitor, "left")
-            .withColumn("unique_checkins", F.expr("IF(user_id IS NOT NULL AND seen IS NULL, 1L, 0L)"))
-            .drop("seen")
-        )
+        visits = matches.groupBy(*visitor).agg(F.count("*").alias("total_checkins"))
+        visits = materialize(with_key_hash(visits, visitor))
+        transaction.create_if_absent(SEEN_VISITORS, visits.drop("total_checkins").schema, "local_date")
+        seen = probe(transaction.read(SEEN_VISITORS, rules.days), visits.select(*visitor)).drop(KEY_HASH)
+        marked = join_on(visits, seen.withColumn("seen", F.lit(True)), visitor, "left")
+        is_new = F.expr("IF(user_id IS NOT NULL AND seen IS NULL, 1, 0)")
+        counts = materialize(marked.withColumn("unique_checkins", is_new))
+        totals = counts.groupBy(*SCOPE_DAY).agg(*_sums("unique_checkins", "total_checkins"))
         concurrently(
             transaction.spark,
             lambda: transaction.append(SEEN_VISITORS, counts.where("unique_checkins = 1")),
-            lambda: add_counts(transaction, DAILY_VISITORS, counts.drop("user_id"), total, "local_date", rules.days),
+            lambda: add_counts(transaction, DAILY_VISITORS, totals, SCOPE_DAY, "local_date"),
         )
 
     return StreamJob(DAILY_VISITORS, matchable(checkins(events), "_id", "user_id"), apply_batch)
@@ -72,14 +82,10 @@ def gate_traffic(events: DataFrame, length: str = "60 minutes", slide: str = "15
     """Each venue's enters and leaves in sliding windows of local time. `length` is a multiple of `slide`."""
     window_key = ["venue_id", "window_start", "window_end", "window_date"]
 
-    def total(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*window_key).agg(*_sums("enters", "leaves"))
-        return totals.withColumn("net_change", F.col("enters") - F.col("leaves"))
-
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         # Events are counted once per slide, and only those counts are copied to the windows over them.
         slot = F.window("event_timestamp_local", slide)
-        slots = materialize(batch.groupBy("venue_id", slot["start"].alias("slot_start")).agg(*_traffic()))
+        slots = batch.groupBy("venue_id", slot["start"].alias("slot_start")).agg(*_traffic())
         counts = slots.withColumn("window", F.window("slot_start", length, slide)).selectExpr(
             "venue_id",
             "window.start AS window_start",
@@ -88,7 +94,9 @@ def gate_traffic(events: DataFrame, length: str = "60 minutes", slide: str = "15
             "enters",
             "leaves",
         )
-        add_counts(transaction, GATE_TRAFFIC, counts, total, "window_date", days_in(counts, "window_date"))
+        totals = counts.groupBy(*window_key).agg(*_sums("enters", "leaves"))
+        net_change = "enters - leaves AS net_change"
+        add_counts(transaction, GATE_TRAFFIC, totals, window_key, "window_date", derived=[net_change])
 
     passing = events.where(F.col("event_name").isin(*EVENT_NAMES) & F.col("venue_id").isNotNull())
     return StreamJob(GATE_TRAFFIC, passing.select("venue_id", "event_timestamp_local", "event_name"), apply_batch)
@@ -108,15 +116,6 @@ def violations_by_arrival(raw_events: DataFrame) -> StreamJob:
     return StreamJob(VIOLATIONS_BY_ARRIVAL, arrivals, apply_batch)
 
 
-def _total_occupancy(counts: DataFrame, limits: DataFrame) -> DataFrame:
-    totals = counts.groupBy(*SCOPE_DAY).agg(
-        *_sums("enters", "leaves"),
-        F.sum(F.col("enters") - F.col("leaves")).alias("occupancy"),
-        F.max("last_event_local").alias("last_event_local"),
-    )
-    return with_capacity(totals, limits).withColumn("free_places", F.expr("capacity - LEAST(occupancy, capacity)"))
-
-
 def _traffic() -> tuple[Column, Column]:
     return F.count_if(occupancy_step() == 1).alias("enters"), F.count_if(occupancy_step() == -1).alias("leaves")
 

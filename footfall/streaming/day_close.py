@@ -4,8 +4,12 @@ A day's events wait until the stream's time has passed the day's end by a grace
 rows are then appended and never changed. An event is set aside if its day is closed already, or
 if it was recorded after that moment: so a stream that catches up on a backlog in large batches
 publishes the same figures as one that was running all along.
+
+Closing cannot be undone, so no single clock decides it. An event that is dated ahead just waits
+for its day. Waiting files are in no order of time, so each batch has to take in all of them.
 """
 
+from collections import Counter
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,13 +20,22 @@ from footfall.functions.clock import to_local
 from footfall.models.fact import build_fact
 from footfall.runtime.scratch import materialize
 from footfall.runtime.session import concurrently
-from footfall.sources.warehouse import Transaction
+from footfall.sources.warehouse import Transaction, days_in
 from footfall.streaming.batches import DailyRules, OpenTables
 from footfall.streaming.job import StreamJob
+from footfall.streaming.upserts import add_counts
 
 CLOSED_USAGE = "closed_daily_usage"
 OPEN_EVENTS = "open_day_events"
 SET_ASIDE_EVENTS = "set_aside_events"
+VENUE_CLOCKS = "venue_clocks"
+
+# A day has passed when several venues with this share of the waiting events say so, or one venue with most of them.
+LEAST_SHARE = 0.05
+
+# After more days than this without any event, it takes so many events to show that time has really moved on.
+LONGEST_PAUSE_DAYS = 2
+EVENTS_AFTER_A_PAUSE = 3
 
 _CLOSED_THROUGH = "closed_through"
 _DAY = "event_date_local"
@@ -40,33 +53,62 @@ def _close_days(transaction: Transaction, batch: DataFrame, open_tables: OpenTab
     batch = materialize(
         batch.withColumn("reason", F.when(day.isNull(), "no_time").when(day <= closed_on_arrival, "late"))
     )
-    reached = F.greatest(closed_before, _last_day_closed_at(_stream_time(), grace_minutes))
-    (transaction.notes[_CLOSED_THROUGH],) = batch.agg(reached.cast("string")).first()
-    is_due = day <= F.lit(transaction.notes[_CLOSED_THROUGH]).cast("date")
-
     in_time = batch.where("reason IS NULL").drop("reason")
     transaction.create_if_absent(OPEN_EVENTS, in_time.schema, _DAY)
+    concurrently(
+        transaction.spark,
+        lambda: transaction.append(SET_ASIDE_EVENTS, batch.where("reason IS NOT NULL")),
+        lambda: _note_clocks(transaction, in_time, grace_minutes),
+    )
+
+    passed = F.date_from_unix_date(F.lit(_last_day_passed(transaction, closed_before)).cast("int"))
+    is_due = F.coalesce(day <= passed, F.lit(False))
     due = transaction.read(OPEN_EVENTS).unionByName(in_time).where(is_due)
-    rules = DailyRules.of(due, open_tables)
+    rules = DailyRules.of(transaction, due, open_tables)
     fact = build_fact(due, rules.policies(), rules.capacities())
     transaction.drop_days(OPEN_EVENTS, rules.days)
     concurrently(
         transaction.spark,
         lambda: transaction.append(CLOSED_USAGE, fact, "local_date"),
         lambda: transaction.append(OPEN_EVENTS, in_time.where(~is_due)),
-        lambda: transaction.append(SET_ASIDE_EVENTS, batch.where("reason IS NOT NULL")),
     )
+    if rules.days:
+        (transaction.notes[_CLOSED_THROUGH],) = due.agg(F.max(day).cast("string")).first()
+        outdated = transaction.read(VENUE_CLOCKS).where(F.col("day_passed") < passed)
+        transaction.drop_days(VENUE_CLOCKS, days_in(outdated, "day_passed"))
 
 
-def _stream_time() -> Column:
-    """A batch's latest event time that can be true, so that a clock that runs ahead closes no day.
+def _note_clocks(transaction: Transaction, events: DataFrame, grace_minutes: int) -> None:
+    """Count each venue's events by the last day that had passed when they happened.
 
     No event happened after it was recorded, or after now.
     """
     now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
     happened = F.least("event_timestamp_utc", "created_at_utc")
-    past = F.when(F.col("event_timestamp_utc").isNotNull() & (happened <= now), happened)
-    return F.coalesce(F.max(F.when(F.col("created_at_utc").isNotNull(), past)), F.max(past))
+    past = events.where(happened <= now).withColumn("day_passed", _last_day_closed_at(happened, grace_minutes))
+    counts = past.groupBy("venue_id", "day_passed").agg(F.count("*").alias("events"))
+    add_counts(transaction, VENUE_CLOCKS, counts, ["venue_id", "day_passed"], "day_passed")
+
+
+def _last_day_passed(transaction: Transaction, closed_before: Column) -> int | None:
+    """The number of the latest day whose end enough venues have seen. One row per day is fetched."""
+    clocks = transaction.read(VENUE_CLOCKS).withColumn("day", F.unix_date("day_passed"))
+    if clocks.where(~(F.col("day_passed") <= closed_before).eqNullSafe(True)).isEmpty():
+        return None
+    credible: list[int] = []
+    for day, events in sorted(clocks.groupBy("day").sum("events").collect()):
+        if not credible or day - credible[-1] <= LONGEST_PAUSE_DAYS + 1 or events >= EVENTS_AFTER_A_PAUSE:
+            credible.append(day)
+
+    venues = clocks.where(F.col("day").isin(credible)).groupBy("venue_id")
+    latest = venues.agg(F.max("day").alias("day"), F.sum("events").alias("events"))
+    by_day = latest.groupBy("day").agg(F.count("*").alias("venues"), F.sum("events").alias("events")).collect()
+    total, witnesses = sum(row.events for row in by_day), Counter()
+    for row in sorted(by_day, reverse=True):
+        witnesses.update(venues=row.venues, events=row.events)
+        if witnesses["events"] > total * (LEAST_SHARE if witnesses["venues"] > 1 else 0.5):
+            return row.day
+    return None
 
 
 def _last_day_closed_at(utc_time: Column, grace_minutes: int) -> Column:

@@ -84,9 +84,9 @@ def stream_day_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Publish each day's usage for good an hour after it ends, and set aside what comes later."""
-    job = day_close.closed_usage(_events(spark, data_dir), lambda: Inputs(spark, data_dir))
+    job = day_close.closed_usage(_events(spark, data_dir, whole_backlog=True), lambda: Inputs(spark, data_dir))
     return job.run(Warehouse.at(spark, output_dir), every)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_register(stream_table(spark, data_dir, REGISTER))
+def _events(spark: SparkSession, data_dir: str, whole_backlog: bool = False) -> DataFrame:
+    return stage_register(stream_table(spark, data_dir, REGISTER, whole_backlog))

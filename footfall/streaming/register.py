@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from footfall.models.staging import stage_register
-from footfall.operators.keyed import look_up
+from footfall.operators.keyed import first_per_key
 from footfall.plans.changes import first_deliveries, quarantine_events
-from footfall.runtime.scratch import materialize_if_large
+from footfall.plans.event_ids import EventIds
+from footfall.runtime.scratch import materialize, materialize_if_large
 from footfall.schemas import DAY_COLUMNS, STAGED_REGISTER
 from footfall.sources.warehouse import Transaction, days_in
 from footfall.streaming.job import StreamJob
@@ -20,14 +21,13 @@ def _load_batch(transaction: Transaction, batch: DataFrame) -> None:
     day_column = DAY_COLUMNS[STAGED_REGISTER]
     events = materialize_if_large(stage_register(first_deliveries(batch), keep=["seq"]))
     transaction.create_if_absent(STAGED_REGISTER, events.schema, day_column)
-    stored = transaction.read(STAGED_REGISTER).selectExpr("_id", "seq AS stored_seq", f"{day_column} AS stored_day")
-    winners = materialize_if_large(
-        events.join(look_up(stored, events, "_id"), "_id", "left").where("stored_seq IS NULL OR seq < stored_seq")
-    )
+    ids = EventIds(transaction, STAGED_REGISTER, also=("seq", day_column))
+    stored = first_per_key(ids.near(events), ["_id"], ["seq"]).toDF("_id", "stored_seq", "stored_day")
+    winners = materialize(events.join(stored, "_id", "left").where("stored_seq IS NULL OR seq < stored_seq"))
     # Only if the feed's files were picked up out of order has a later delivery been stored first.
     overtaken = winners.where("stored_seq IS NOT NULL")
     if days := days_in(overtaken, "stored_day"):
         kept = transaction.read(STAGED_REGISTER, days).join(overtaken, "_id", "left_anti")
         transaction.replace_days(STAGED_REGISTER, kept, days)
-    transaction.append(STAGED_REGISTER, winners)
+    ids.append(winners)
     quarantine_events(transaction, batch)

@@ -1,7 +1,8 @@
 """Streams whose figures depend on the order of events, so that a late one can undo what was published.
 
 Each keeps a log of its events by day. A batch is added to the log, and the groups that it touches
-are computed anew, by the same code as in the batch jobs.
+are fetched from there and computed anew, by the same code as in the batch jobs. Fetching may bring
+along a few other groups, which are then restated as they were.
 """
 
 from collections.abc import Callable
@@ -14,9 +15,9 @@ from footfall.models.capacity import policies_with_limit
 from footfall.models.fact import against_capacity, measure_usage
 from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, counted, match_events
 from footfall.models.visits import MEMBER_AT_VENUE, pair_visits, passages
-from footfall.operators.keyed import join_on, splittable
+from footfall.operators.probing import probe, with_key_hash
 from footfall.reports.breaches import first_breaches
-from footfall.runtime.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import materialize
 from footfall.runtime.session import concurrently
 from footfall.schemas import FACT
 from footfall.sources.warehouse import Transaction, days_in
@@ -36,7 +37,7 @@ def usage_fact(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The usage fact over all events so far, without report names."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(batch, open_tables)
+        rules = DailyRules.of(transaction, batch, open_tables)
         matches = match_events(batch, rules.policies()).select(*_MATCH_COLUMNS)
 
         def measure(history: DataFrame) -> DataFrame:
@@ -51,10 +52,10 @@ def capacity_alerts(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """One alert for each fact group that has been over capacity. A late leave can move or withdraw it."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(batch, open_tables)
+        rules = DailyRules.of(transaction, batch, open_tables)
         limited = policies_with_limit(rules.policies(), rules.capacities())
         matches = match_events(batch, limited).select(*_MATCH_COLUMNS, "capacity")
-        _restate_groups(transaction, CAPACITY_ALERTS, matches, rules.days, first_breaches)
+        _restate_groups(transaction, CAPACITY_ALERTS, matches, rules.days, first_breaches, may_vanish=True)
 
     return StreamJob(CAPACITY_ALERTS, matchable(events, *EVENT_ORDER, "user_id"), apply_batch)
 
@@ -66,28 +67,33 @@ def visits(events: DataFrame) -> StreamJob:
 
 
 def _restate_groups(
-    transaction: Transaction, table: str, matches: DataFrame, days: set[str], compute: Callable[[DataFrame], DataFrame]
+    transaction: Transaction,
+    table: str,
+    matches: DataFrame,
+    days: set[str],
+    compute: Callable[[DataFrame], DataFrame],
+    may_vanish: bool = False,
 ) -> None:
-    matches = materialize(counted(matches))
+    matches = materialize(with_key_hash(counted(matches), USAGE_GROUP))
     touched = matches.select(*USAGE_GROUP).distinct()
     transaction.create_if_absent(MATCH_LOG, matches.schema, "local_date")
-    earlier = materialize_if_large(join_on(transaction.read(MATCH_LOG, days), touched, USAGE_GROUP, "left_semi"))
+    history = probe(transaction.read(MATCH_LOG, days), touched).unionByName(matches)
+    emptied = touched if may_vanish else None
     concurrently(
         transaction.spark,
         lambda: transaction.append(MATCH_LOG, matches),
-        lambda: replace_groups(transaction, table, compute(earlier.unionByName(matches)), touched, "local_date", days),
+        lambda: replace_groups(transaction, table, compute(history), USAGE_GROUP, "local_date", emptied),
     )
 
 
 def _restate_visits(transaction: Transaction, batch: DataFrame) -> None:
     # A visit lasts a day at most. So a passage can only change visits entered on its date or the
     # one before, and those can only be closed by passages up to the date after.
-    dates = materialize_if_large(batch.select("passage_date").distinct())
-    entry_days = days_in(dates, "passage_date", shifts=(-1, 0))
-    context_days = days_in(dates, "passage_date", shifts=(-1, 0, 1))
-    touched = batch.select(*MEMBER_AT_VENUE).distinct()
+    batch = materialize(with_key_hash(batch, MEMBER_AT_VENUE))
+    entry_days = days_in(batch, "passage_date", shifts=(-1, 0))
+    context_days = days_in(batch, "passage_date", shifts=(-1, 0, 1))
     transaction.create_if_absent(PASSAGE_LOG, batch.schema, "passage_date")
-    earlier = transaction.read(PASSAGE_LOG, context_days).join(splittable(touched), list(MEMBER_AT_VENUE), "left_semi")
+    earlier = probe(transaction.read(PASSAGE_LOG, context_days), batch.select(*MEMBER_AT_VENUE))
     paired = (
         pair_visits(earlier.unionByName(batch))
         .withColumn("entry_date", F.col("entered_at").cast("date"))
@@ -96,5 +102,5 @@ def _restate_visits(transaction: Transaction, batch: DataFrame) -> None:
     concurrently(
         transaction.spark,
         lambda: transaction.append(PASSAGE_LOG, batch),
-        lambda: replace_groups(transaction, VISITS, paired, touched, "entry_date", entry_days),
+        lambda: replace_groups(transaction, VISITS, paired, ["enter_id", *MEMBER_AT_VENUE], "entry_date"),
     )

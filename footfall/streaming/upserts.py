@@ -1,10 +1,13 @@
-"""The two ways in which a batch changes some days of a table that is stored by day."""
+"""The two ways in which a batch changes a table. Both only append, so a batch writes no more than it changes.
 
-from collections.abc import Callable
+Reading the table folds a day's appends together, and so does the warehouse when they become many.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.operators.keyed import join_on
 from footfall.sources.warehouse import Transaction
 
 
@@ -12,20 +15,49 @@ def add_counts(
     transaction: Transaction,
     table: str,
     counts: DataFrame,
-    total: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     day_column: str,
-    days: set[str],
+    greatest: Sequence[str] = (),
+    latest: Sequence[str] = (),
+    derived: Sequence[str] = (),
 ) -> None:
-    """Fold a batch's counts into the table. `total` makes the table's rows from any number of counts per key."""
-    transaction.create_if_absent(table, total(counts).schema, day_column)
-    so_far = transaction.read(table, days).select(*counts.columns)
-    transaction.replace_days(table, total(so_far.unionByName(counts)), days)
+    """Add a batch's `counts`, one row per key. Columns add up, unless their `greatest` or `latest` value holds.
+
+    Readers also get the SQL expressions `derived`.
+    """
+    rows = counts.withColumn("_version", F.lit(transaction.version))
+    special = {name: f"MAX({name})" for name in (*greatest, "_version")}
+    special |= {name: f"MAX_BY({name}, _version)" for name in latest}
+    totals = [name if name in keys else f"{special.get(name, f'SUM({name})')} AS {name}" for name in rows.columns]
+    transaction.create_if_absent(
+        table,
+        rows.schema,
+        day_column,
+        fold=f"SELECT {', '.join(totals)} FROM {{rows}} GROUP BY {', '.join(keys)}",
+        show=f"SELECT {', '.join([*counts.columns, *derived])} FROM {{rows}}",
+    )
+    transaction.append(table, rows)
 
 
 def replace_groups(
-    transaction: Transaction, table: str, rows: DataFrame, groups: DataFrame, day_column: str, days: set[str]
+    transaction: Transaction,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    day_column: str,
+    emptied: DataFrame | None = None,
 ) -> None:
-    """Make `rows` all that the table holds for the keys in `groups`, which may be nothing."""
-    transaction.create_if_absent(table, rows.schema, day_column)
-    others = join_on(transaction.read(table, days), groups, groups.columns, "left_anti")
-    transaction.replace_days(table, others.unionByName(rows), days)
+    """Make `rows` all that the table holds for their keys and days. Other keys in `emptied` are left without rows."""
+    changes = rows.withColumn("_is_row", F.lit(True))
+    if emptied is not None:
+        changes = changes.unionByName(emptied.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    changes = changes.withColumn("_version", F.lit(transaction.version))
+    age = f"RANK() OVER (PARTITION BY {', '.join(dict.fromkeys([*keys, day_column]))} ORDER BY _version DESC)"
+    transaction.create_if_absent(
+        table,
+        changes.schema,
+        day_column,
+        fold=f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} AS _age FROM {{rows}}) WHERE _age = 1",
+        show=f"SELECT {', '.join(rows.columns)} FROM {{rows}} WHERE _is_row",
+    )
+    transaction.append(table, changes)

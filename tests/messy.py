@@ -45,7 +45,13 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         schemas.CAPACITY_UPDATES: _numbered(rng, [(day, venue, rng.choice(CAPACITIES)) for day, venue, _ in updates]),
         schemas.VENUE_TIMEZONES: list(zip(VENUES, [-12, 14, None, 15, 0])),
     }
-    return raw | changes | {FILE_NAMES[table]: _lines(rng, table, rows) for table, rows in exported.items()}
+    lines = {FILE_NAMES[table]: _lines(rng, table, rows) for table, rows in exported.items()}
+    new_policies = [(*row, rng.choice([False, False, True, None])) for row in rng.choices(_policies(rng), k=50)]
+    corrections = {
+        schemas.POLICY_UPDATES: _numbered(rng, new_policies),
+        schemas.PARTNER_CAPACITY_UPDATES: _numbered(rng, rng.choices(_capacities(rng, PARTNERS), k=40)),
+    }
+    return raw | changes | lines | corrections
 
 
 def csv_line(row: tuple | list) -> str:

@@ -36,6 +36,8 @@ STATEMENTS = {
     "fact_incremental_refresh": plans_sql.REFRESHED_FACT,
     "fact_refresh_audit": plans_sql.REFRESH_CHANGES,
     "fact_backfill_range": plans_sql.BACKFILLED_FACT,
+    "policy_correction_refresh": plans_sql.FACT_UNDER_CORRECTED_RULES,
+    "publish_named_tables": plans_sql.FACT_AFTER_EACH_STAGE,
     "source_check_report": quality_sql.SOURCE_CHECK_REPORT,
     "model_check_report": quality_sql.MODEL_CHECK_REPORT,
     "check_register_rows": quality_sql.FAILING_REGISTER_ROWS,
@@ -62,6 +64,7 @@ STATEMENTS = {
     "usage_rollup": reports_sql.USAGE_ROLLUP,
     "checkin_heatmap": reports_sql.CHECKIN_HEATMAP,
     "rolling_active_members": reports_sql.ROLLING_ACTIVE_MEMBERS,
+    "member_retention_cohorts": reports_sql.RETENTION_COHORTS,
     "venue_audience_overlap": reports_sql.VENUE_AUDIENCE_OVERLAP,
     "partner_monthly_scorecard": reports_sql.MONTHLY_SCORECARD,
     "top_utilized_venues": reports_sql.FULLEST_VENUES,

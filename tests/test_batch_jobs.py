@@ -7,13 +7,18 @@ import pytest
 from footfall import schemas
 from footfall.ingest.loading import REJECTED_LINES
 from footfall.models import queries as models
+from footfall.models.staging import stage_register
 from footfall.plans import build, changes, queries, sql
-from footfall.plans.daily_batch import ExportRejected, run_daily_batch
-from footfall.plans.refresh import backfill_fact, refresh_fact
+from footfall.plans.daily_batch import run_daily_batch
+from footfall.plans.event_ids import index_of
+from footfall.plans.refresh import backfill_fact, correct_rules, refresh_fact
 from footfall.quality import queries as quality
 from footfall.quality.verdict import SOURCE_CHECK_REPORT, all_passed
+from footfall.sources import warehouse as warehouse_module
+from footfall.sources.export import ExportRejected
 from footfall.sources.run_lock import RunInProgress, exclusive_run
 from footfall.sources.tables import read_table
+from footfall.sources.warehouse import Snapshot
 from tests.support import assert_same_table, capacity, event, frame, policy, rows_of, run_sql, write_tables
 
 DAYS = ["2024-02-01", "2024-02-02", "2024-02-03", "2024-02-04"]
@@ -26,6 +31,7 @@ def four_days(spark, tmp_path, warehouse):
         schemas.REGISTER: [event(day, "enter", f"{day} 10:00") for day in DAYS],
         schemas.POLICIES: [policy(day, True, venue) for day in DAYS for venue in ("v1", "v2")],
         schemas.VENUE_CAPACITY: [capacity(day, 2) for day in DAYS],
+        schemas.PARTNER_CAPACITY: [capacity(day, 3, "p1") for day in DAYS],
     }
     queries.build_models(spark, write_tables(tmp_path / "raw", tables), warehouse.root)
     return warehouse
@@ -48,7 +54,8 @@ def test_a_failed_daily_run_is_finished_by_the_next(spark, messy_dir, warehouse,
         patch.setattr(build, "venue_dimension", fail)
         run_daily_batch(spark, messy_dir, warehouse.root)
     stopped = warehouse.snapshot()
-    assert set(stopped.tables) == {*schemas.RAW_TABLES, *schemas.STAGED_TABLES, REJECTED_LINES}
+    loaded = {*schemas.RAW_TABLES, REJECTED_LINES}
+    assert set(stopped.tables) == {*loaded, *schemas.STAGED_TABLES, index_of(schemas.STAGED_REGISTER)}
 
     finished = run_daily_batch(spark, messy_dir, warehouse.root)
     assert all(finished.tables[name] == table for name, table in stopped.tables.items())
@@ -97,6 +104,49 @@ def test_a_refresh_rewrites_only_the_days_that_changed(spark, four_days):
     assert rows_of(four_days.read(schemas.FACT).select("venue_dummy_name").distinct()) == [("Venue 1",)]
 
 
+def test_a_refresh_of_one_day_opens_two_days_of_policies_and_one_of_the_rest(spark, four_days, monkeypatch):
+    opened, scan = set(), Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *arguments: opened.update(arguments[-1]) or scan(*arguments))
+    feed = numbered(spark, schemas.REGISTER_FEED, event("late", "enter", f"{DAYS[2]} 12:00"))
+    refresh_fact(four_days, feed, numbered(spark, schemas.CAPACITY_UPDATES))
+    assert {(folder.split("/")[0], folder[-10:]) for folder in opened if folder.count("/") == 2} == {
+        (schemas.STAGED_POLICIES, DAYS[1]),
+        *((table, DAYS[2]) for table in schemas.STAGED_TABLES),
+    }
+
+
+def test_corrected_rules_rewrite_only_the_days_that_they_reach(spark, four_days):
+    policies = numbered(
+        spark,
+        schemas.POLICY_UPDATES,
+        (*policy(DAYS[3], False), False),
+        (*policy(DAYS[3], True), True),
+        (*policy(DAYS[2], True), True),
+        (*policy(DAYS[2], True, partner="a successor", shares="across-locations"), None),
+        (*policy(DAYS[0], True, partner=None), False),
+    )
+    capacities = numbered(spark, schemas.PARTNER_CAPACITY_UPDATES, capacity(DAYS[2], 8, "a successor"))
+    before = four_days.snapshot()
+    for _ in range(2):
+        assert correct_rules(four_days, policies, capacities) == {DAYS[2], DAYS[3], "2024-02-05"}
+        assert four_days.snapshot().days_written_since(before, schemas.FACT) == {DAYS[2], DAYS[3]}
+        fact = four_days.read(schemas.FACT).selectExpr("DAY(local_date)", "partner_dummy_name", "capacity")
+        assert rows_of(fact) == [(1, "Partner 1", 2), (2, "Partner 1", 2), (3, "Partner 2", 8)]
+        venues = four_days.read(schemas.DIM_VENUES).selectExpr("venue_dummy_name", "DAY(last_policy_date_utc)")
+        assert rows_of(venues) == [("Venue 1", 3), ("Venue 2", 4)]
+
+
+def test_all_tables_stay_readable_by_name_through_a_daily_run_and_a_refresh(spark, messy_dir, warehouse):
+    reader = spark.newSession()
+    warehouse.publish_names()
+    updates = [read_table(spark, messy_dir, table) for table in (schemas.REGISTER_FEED, schemas.CAPACITY_UPDATES)]
+    for job in (lambda: run_daily_batch(spark, messy_dir, warehouse.root), lambda: refresh_fact(warehouse, *updates)):
+        job()
+        for schema_name, tables in schemas.CATALOG_SCHEMAS.items():
+            for table in tables:
+                assert_same_table(reader.table(f"{schema_name}.{table}"), warehouse.read(table))
+
+
 def test_a_backfill_stays_inside_its_range(spark, four_days):
     updates = numbered(spark, schemas.CAPACITY_UPDATES, *(capacity(day, 7) for day in DAYS), capacity(DAYS[1], None))
     for _ in range(2):
@@ -118,6 +168,20 @@ def test_merging_a_feed_in_pieces_or_twice_gives_the_same_register(spark, messy_
     assert_same_table(warehouse.read(changes.REJECTED_EVENTS), feed.where("_id IS NULL"))
 
 
+def test_many_merges_leave_the_loaded_files_alone_and_still_know_the_oldest_id(spark, four_days, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS_PER_DAY", 3)
+    tables = schemas.STAGED_REGISTER, index_of(schemas.STAGED_REGISTER)
+    loaded = [set(four_days.read(table).inputFiles()) for table in tables]
+    for number in range(8):
+        repeats = [event(known, "enter", "2024-09-01 10:00") for known in (DAYS[0], "new 0")]
+        feed = numbered(spark, schemas.REGISTER_FEED, event(f"new {number}", "enter", f"{DAYS[0]} 11:00"), *repeats)
+        with four_days.transaction() as transaction:
+            changes.insert_unknown_events(transaction, tables[0], stage_register(changes.first_deliveries(feed)))
+    for table, files in zip(tables, loaded):
+        assert four_days.read(table).count() == len(DAYS) + 8
+        assert files < set(four_days.read(table).inputFiles()) and len(four_days.snapshot().table(table).writes) <= 3
+
+
 def test_feeds_that_reuse_arrival_numbers_are_both_quarantined(spark, warehouse):
     for day in (DAYS[0], DAYS[1], DAYS[1]):
         with warehouse.transaction() as transaction:

@@ -42,6 +42,8 @@ def test_a_day_of_operations(spark, footfall, export, warehouse, tmp_path):
     changes = write_tables(tmp_path / "changes", {schemas.CAPACITY_UPDATES: [(1, *capacity(DAY, -3))]})
     assert footfall("refresh", "--changes", changes, *target)[0] == cli.DONE
     assert footfall("backfill", "--first", DAY, "--last", DAY, *target)[0] == cli.DONE
+    assert footfall("correct", "--changes", changes, *target)[0] == footfall("names", *target)[0] == cli.DONE
+    assert rows_of(spark.table("analytics.fact_daily_usage").select("capacity")) == [(-3,)]
     footfall("diff", "--since", 5, "--save", tmp_path / "diff", *target)
     difference = spark.read.parquet(str(tmp_path / "diff"))
     assert rows_of(difference.select("change", "excess_usage")) == [("added", 5), ("removed", 1)]
@@ -59,10 +61,20 @@ def test_refusals_have_their_own_exit_status(footfall, export, warehouse):
     daily = ("daily", "--strict", "--export", export, "--warehouse", warehouse.root)
     with exclusive_run(warehouse):
         assert footfall(*daily)[0] == cli.RUN_IN_PROGRESS
-    (export / f"{schemas.PARTNER_CAPACITY}.csv").write_text("a line cut short on purpose,")
+    (export / f"{schemas.PARTNER_CAPACITY}.csv").write_text("date,partner_id\na line cut short on purpose")
     assert footfall(*daily)[0] == cli.EXPORT_REJECTED
 
 
+def test_rejected_lines_are_counted_and_a_refused_header_leaves_the_tables(footfall, export, warehouse):
+    daily = ("daily", "--export", export, "--warehouse", warehouse.root)
+    file = export / f"{schemas.PARTNER_CAPACITY}.csv"
+    file.write_text("date,partner_id\na line cut short on purpose")
+    assert "REJECTED 1 lines of partner_capacity_csv: bad_fields" in footfall(*daily, "--stop-after", "load")[1]
+    file.write_text("date,partner_id,places")
+    assert footfall(*daily)[0] == cli.EXPORT_REJECTED
+    assert warehouse.snapshot().version == 1 and warehouse.read(schemas.REGISTER).count() == 2
+
+
 def test_every_query_is_listed_with_its_purpose(footfall):
     lines = footfall("list")[1].splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)

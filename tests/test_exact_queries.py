@@ -1,6 +1,8 @@
 """Every exact query against DuckDB: on the sample tables, on messy ones (whole and sliced), and on none."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -19,9 +21,11 @@ SCENARIOS = {
 @pytest.fixture(scope="module")
 def outcomes(request):
     """The result and the expected table of each selected case. One small query leaves cores idle, so several run."""
+    catalog_names = Lock()
 
     def run(name, spark, folder):
-        return QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder)
+        with catalog_names if name == "publish_named_tables" else nullcontext():
+            return QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

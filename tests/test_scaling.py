@@ -5,20 +5,29 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import catalog
+from footfall import catalog, schemas
 from footfall.ingest.parsing import ParsedFile
+from footfall.models.inputs import Inputs
 from footfall.models.scoping import join_policies
 from footfall.operators.keyed import splittable
 from footfall.operators.ordered import OrderedGroups
+from footfall.plans.changes import insert_unknown_events
+from footfall.plans.event_ids import EventIds
 from footfall.runtime.scratch import materialize
 from footfall.runtime.sizing import BROADCAST_BYTES, SLICE_ROWS
 from footfall.sources.export import read_export
+from footfall.sources.warehouse import Warehouse
+from tests.support import add_file, capacity, event, policy, write_tables
+from tests.task_metrics import tasks_of
 
 READ_ONLY_QUERIES = [name for name in catalog.QUERIES if not catalog.takes(name, "output_dir")]
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
 MAX_METHOD_BYTES = 8000
 
+DAY = "2024-02-01"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "0"}
+
 
 @pytest.fixture
 def explain(capsys):
@@ -131,3 +140,67 @@ def test_a_join_to_group_totals_splits_a_hot_key(skew_sensitive, explain):
     joined = events.join(splittable(events.groupBy("venue_id").count()), "venue_id")
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in explain(joined)
+
+
+@pytest.fixture(scope="module")
+def hot_pool_dir(tmp_path_factory):
+    """Half of 40,000 events are in one shared pool on one day. One of them was recorded late."""
+    venues = [f"v{number}" for number in range(400)]
+    events = [event(str(n), "enter", f"{DAY} 10:{n % 60:02}", str(n), venues[n % 400]) for n in range(40_000)]
+    tables = {
+        schemas.REGISTER: [*events, event("late", "leave", f"{DAY} 11:00", recorded="2024-02-09 00:00")],
+        schemas.POLICIES: [policy(DAY, True, venues[n], shares=schemas.DISTRIBUTIONS[n % 2]) for n in range(400)],
+    }
+    return write_tables(tmp_path_factory.mktemp("hot pool"), tables)
+
+
+@pytest.mark.parametrize("name", ["shared_peak_by_venue", "fact_late_event_restatement", "fact_daily_usage"])
+def test_no_task_of_a_query_gets_a_hot_pool_whole(session_with, hot_pool_dir, name):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    spark = session_with(settings | NO_BROADCASTS | {SLICE_ROWS: "100"})
+    tasks = tasks_of(spark, lambda: catalog.QUERIES[name](spark, hot_pool_dir).collect())
+    assert max(task.shuffled_in for task in tasks) < 6_000
+
+
+def test_a_large_fact_joins_the_register_once(session_with, hot_pool_dir):
+    spark = session_with({SLICE_ROWS: "100"})
+    assert not any("fct_venue_register" in file for file in Inputs(spark, hot_pool_dir).fact.inputFiles())
+
+
+def test_a_large_load_parses_its_lines_once(splitting_spark, messy_dir):
+    parsed = ParsedFile(read_export(splitting_spark, messy_dir)[0])
+    for result in (parsed.accepted_rows, parsed.rejected_lines, parsed.line_counts):
+        assert not any("register_csv" in file for file in result.inputFiles())
+
+
+@pytest.mark.parametrize(("new_ids", "most_read"), [(3, 10_000), (1000, 210_000)])
+def test_a_merge_does_not_shuffle_the_stored_ids(session_with, tmp_path, new_ids, most_read):
+    spark = session_with(NO_BROADCASTS)
+    with Warehouse(spark, str(tmp_path)).transaction() as transaction:
+        EventIds(transaction, "events").replace(spark.range(200_000).selectExpr("MD5(STRING(id)) AS _id"))
+        feed = spark.range(199_999, 200_000 + new_ids).selectExpr("MD5(STRING(id)) AS _id")
+        tasks = tasks_of(spark, lambda: insert_unknown_events(transaction, "events", feed))
+    assert transaction.read("events").count() == 200_000 + new_ids
+    assert sum(task.shuffled_in for task in tasks) < 10_000 and sum(task.read for task in tasks) < most_read
+
+
+@pytest.mark.parametrize("name", [name for name in catalog.QUERIES if name.startswith("stream_")])
+def test_a_small_batch_costs_about_the_same_with_ten_times_the_venues(spark, tmp_path, name):
+    def deliver(folder, events):
+        add_file(folder, schemas.REGISTER, events)
+        add_file(folder, schemas.REGISTER_FEED, [(1, *row) for row in events])
+        return tasks_of(spark, lambda: catalog.QUERIES[name](spark, folder, f"{folder}/warehouse"))
+
+    def cost(venue_count):
+        venues = [f"v{number}" for number in range(venue_count)]
+        rules = {
+            schemas.POLICIES: [policy(DAY, revolving, venue) for venue in venues for revolving in (True, False)],
+            schemas.VENUE_CAPACITY: [capacity(DAY, 1, venue) for venue in venues],
+        }
+        folder = write_tables(tmp_path / str(venue_count), rules)
+        deliver(folder, [event(at + user, "enter", f"{DAY} 10:00", user, at) for at in venues for user in "abc"])
+        tasks = deliver(folder, [event("one more", "enter", f"{DAY} 10:05", "a")])
+        return sum(task.read for task in tasks), sum(task.written for task in tasks)
+
+    (few_read, few_written), (many_read, many_written) = cost(1000), cost(10_000)
+    assert many_written == few_written and many_read < 2 * few_read

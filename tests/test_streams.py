@@ -12,9 +12,13 @@ from footfall import schemas
 from footfall.catalog import QUERIES
 from footfall.models.inputs import Inputs
 from footfall.models.staging import stage_register
+from footfall.operators import probing
 from footfall.plans.changes import REJECTED_EVENTS
 from footfall.runtime.files import Files
+from footfall.sources import tables as input_tables
+from footfall.sources import warehouse as warehouse_module
 from footfall.sources.tables import stream_table
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming import counters, day_close, queries
 from tests.messy import messy_tables
 from tests.statements import STATEMENTS
@@ -47,7 +51,11 @@ def checkpoint_of(warehouse):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_the_table_is_right_after_every_batch_in_any_order(spark, tmp_path, warehouse, name):
+def test_the_table_is_right_after_every_batch_in_any_order(spark, tmp_path, warehouse, monkeypatch, name):
+    """The second batch probes through a crowded Bloom filter, and the third lists its keys and sets off compaction."""
+    monkeypatch.setattr(probing, "MAX_LISTED_KEYS", 25)
+    monkeypatch.setattr(probing, "BLOOM_WORDS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS_PER_DAY", 2)
     source = schemas.REGISTER_FEED if name == "stream_register_ingest" else schemas.REGISTER
     tables = messy_tables(seed=2)
     events = tables.pop(source)
@@ -140,6 +148,44 @@ def test_a_day_is_closed_once_and_later_events_are_set_aside(deliver, warehouse)
     assert rows_of(warehouse.read(day_close.SET_ASIDE_EVENTS).select("_id", "reason")) == [("late", "late")]
 
 
+def test_waiting_files_close_the_same_days_whatever_the_batch_limit(spark, tmp_path, messy_dir, monkeypatch):
+    tables = messy_tables()
+    events = sorted(tables.pop(schemas.REGISTER), key=lambda row: row[2] or "")
+    folder = write_tables(tmp_path / "by venue", tables)
+    for first in range(0, len(events), 200):
+        add_file(folder, schemas.REGISTER, events[first : first + 200])
+    at_once, limited = (Warehouse(spark, str(tmp_path / name)) for name in ("at once", "limited"))
+    queries.stream_day_close(spark, messy_dir, at_once.root)
+    monkeypatch.setattr(input_tables, "MAX_BATCH_BYTES", 1)
+    queries.stream_day_close(spark, folder, limited.root)
+    for table in (day_close.CLOSED_USAGE, day_close.OPEN_EVENTS, day_close.SET_ASIDE_EVENTS):
+        assert_same_table(limited.read(table), at_once.read(table))
+
+    too_late = "created_at >= (event_timestamp + INTERVAL 4 HOUR)::DATE + INTERVAL 21 HOUR"
+    expected = run_sql(f"SELECT _id FROM {schemas.REGISTER} WHERE event_timestamp IS NULL OR {too_late}", folder)
+    assert_same_table(limited.read(day_close.SET_ASIDE_EVENTS).select("_id"), expected)
+
+
+@pytest.mark.parametrize("ahead", ["2999-01-01 10:00", "2025-02-01 10:00"])
+def test_an_event_from_the_future_waits_and_shuts_out_no_day(deliver, warehouse, ahead):
+    stream = queries.stream_day_close
+    assert deliver(stream, event("first", "enter", ahead)).isEmpty()
+    assert deliver(stream, event("a", "enter", f"{DAY} 10:00"), event("again", "enter", ahead)).isEmpty()
+    closed = deliver(stream, event("b", "enter", f"{DAY} 12:00"), event("c", "enter", f"{NEXT_DAY} 10:00"))
+    assert rows_of(closed.select("local_date", "total_checkins")) == [(date(2024, 2, 1), 2)]
+    assert rows_of(warehouse.read(day_close.OPEN_EVENTS).select("_id")) == [("again",), ("c",), ("first",)]
+    assert warehouse.read(day_close.SET_ASIDE_EVENTS).isEmpty()
+
+
+def test_one_venue_whose_clock_runs_ahead_closes_no_day(deliver):
+    def at(time, *venues):
+        return [event(f"{time} {venue} {n}", "enter", time, venue=venue) for venue in venues for n in range(4)]
+
+    assert deliver(queries.stream_day_close, *at(f"{DAY} 10:00", "v1", "v2"), *at(f"{NEXT_DAY} 10:00", "v3")).isEmpty()
+    closed = deliver(queries.stream_day_close, *at(f"{DAY} 12:00", "v1"), *at(f"{NEXT_DAY} 04:00", "v2"))
+    assert rows_of(closed.select("local_date", "total_checkins")) == [(date(2024, 2, 1), 8)]
+
+
 def test_an_event_without_a_time_closes_no_day(deliver, warehouse):
     timeless = ("timeless", "ann", "v1", datetime(2024, 2, 9), None, "enter", "member", "scan")
     assert deliver(queries.stream_day_close, event("a", "enter", f"{DAY} 10:00"), timeless).isEmpty()

@@ -76,13 +76,40 @@ def test_days_at_the_ends_of_the_calendar_can_be_read_back(warehouse, rows):
     assert rows_of(read_back.select(F.unix_date("day"))) == rows_of(shifted.select(F.unix_date("day")))
 
 
-def test_a_day_with_many_appends_is_compacted(warehouse, rows, monkeypatch):
+def test_many_appends_to_a_day_are_compacted_without_its_first_files(warehouse, rows, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS_PER_DAY", 2)
+    loaded = warehouse.publish("a", rows((MONDAY, 0)), "day").inputFiles()
     with warehouse.transaction() as transaction:
-        for value in range(3):
-            transaction.append("a", rows((MONDAY, value)), "day")
-    assert rows_of(warehouse.read("a")) == [(MONDAY, 0), (MONDAY, 1), (MONDAY, 2)]
-    assert len(warehouse.snapshot().table("a").writes) == 1
+        for value in range(1, 4):
+            transaction.append("a", rows((MONDAY, value)))
+    assert rows_of(warehouse.read("a")) == [(MONDAY, value) for value in range(4)]
+    assert len(warehouse.snapshot().table("a").writes) == 2
+    assert set(loaded) < set(warehouse.read("a").inputFiles())
+
+
+def test_appending_nothing_commits_nothing(warehouse, rows):
+    warehouse.publish("a", rows((MONDAY, 0)))
+    with warehouse.transaction() as transaction:
+        transaction.append("a", rows())
+    assert warehouse.snapshot().version == 1
+
+
+def test_a_name_shows_only_the_committed_rows_of_the_warehouse_that_took_it_last(spark, tmp_path, warehouse, rows):
+    def seen_by_others():
+        return rows_of(spark.newSession().table("analytics.fact_daily_usage"))
+
+    warehouse.publish("fact_daily_usage", rows((date(1582, 10, 10), 0), (MONDAY, 1), (TUESDAY, 2), (None, 3)), "day")
+    warehouse.publish_names()
+    with warehouse.transaction() as transaction:
+        transaction.replace_days("fact_daily_usage", rows((MONDAY, 4)), {str(MONDAY), str(TUESDAY)})
+        assert seen_by_others() == [(None, 3), (date(1582, 10, 10), 0), (MONDAY, 1), (TUESDAY, 2)]
+    assert seen_by_others() == [(None, 3), (date(1582, 10, 10), 0), (MONDAY, 4)]
+
+    other = Warehouse(spark, str(tmp_path / "someone else's tables"))
+    other.publish_names()
+    for content in ([], [(TUESDAY, 5)]):
+        other.publish("fact_daily_usage", rows(*content), "day")
+        assert seen_by_others() == content
 
 
 def test_unused_folders_spare_kept_versions_and_running_writes(warehouse, rows):
