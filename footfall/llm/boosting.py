@@ -59,10 +59,12 @@ def _grow(features: np.ndarray, slopes: np.ndarray, bends: np.ndarray, depth: in
     if best is None:
         return float(-rate * slope / (bend + 1))
     is_low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], slopes[side], bends[side], depth - 1, rate) for side in (is_low, ~is_low)))
+    low, high = (_grow(features[side], slopes[side], bends[side], depth - 1, rate) for side in (is_low, ~is_low))
+    return Split(*best, low, high)
 
 
 def _evaluate(node: Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(node, Split):
         return node
-    return np.where(features[:, node.feature] <= node.limit, _evaluate(node.low, features), _evaluate(node.high, features))
+    is_low = features[:, node.feature] <= node.limit
+    return np.where(is_low, _evaluate(node.low, features), _evaluate(node.high, features))

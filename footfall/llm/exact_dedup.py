@@ -58,7 +58,7 @@ def find_exact_copies(docs: DataFrame, salts: int = 256, digest: Digest = sha256
         F.max(candidate).alias("best"), F.sum("size").alias("size"), F.collect_list("group").alias("groups")
     )
     same = Window.partitionBy("digest", "content")
-    winners = salt_winners.select("groups", F.max("best").over(same).alias("best"), F.sum("size").over(same).alias("size"))
+    winners = salt_winners.withColumns({"best": F.max("best").over(same), "size": F.sum("size").over(same)})
 
     members = local.where("size = 0").drop("size", "content")
     compared = members.join(winners.select(F.explode("groups").alias("group"), "best", "size"), "group")

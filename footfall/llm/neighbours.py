@@ -33,8 +33,8 @@ class PermutationIndex:
 
     Rows take no part, as candidates or as queries, if their id is null or their vector is null,
     empty, zero, holds a null or non-finite component, or has another length than most. Rows that
-    share an id are one neighbour, at its least distance. Ties go to the smaller id. Other columns
-    are ignored. An empty index finds nothing.
+    share an id are one neighbour, at its least distance, and one query, with its least vector. Ties go
+    to the smaller id. Other columns are ignored. An empty index finds nothing.
     """
 
     pivots: np.ndarray
@@ -43,7 +43,9 @@ class PermutationIndex:
     shard_count: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 1024, prefix: int = 128, shard_rows: int = 2048) -> "PermutationIndex":
+    def build(
+        cls, vectors: DataFrame, pivots: int = 1024, prefix: int = 128, shard_rows: int = 2048
+    ) -> "PermutationIndex":
         """Index every row by its `prefix` nearest of at most `pivots` pivots, which are distinct rows drawn by hash."""
         lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -68,7 +70,8 @@ class PermutationIndex:
                 yield {"shard": [row["group"].as_py()]} | {name: [array.tobytes()] for name, array in files.items()}
 
         shard_count = max(1, math.ceil(count / shard_rows))
-        return cls(pivot_matrix, prefix, materialize(map_partitions(_dealt(usable, shard_count), post, _SHARDS)), shard_count)
+        shards = materialize(map_partitions(_dealt(usable, shard_count), post, _SHARDS))
+        return cls(pivot_matrix, prefix, shards, shard_count)
 
     def search(
         self, queries: DataFrame, k: int, rerank_share: float = 0.08, least_reranked: int = 100, block_rows: int = 1024
@@ -81,8 +84,7 @@ class PermutationIndex:
         """
         usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
         block_count = max(1, math.ceil(usable.count() / block_rows))
-        blocks = _dealt(usable, block_count).withColumn("shard", F.expr(f"EXPLODE(SEQUENCE(0L, {self.shard_count - 1}))"))
-        shards = self.shards.withColumn("group", F.expr(f"EXPLODE(SEQUENCE(0L, {block_count - 1}))"))
+        blocks = _dealt(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), block_count)
         pivots, prefix = self.pivots, self.prefix
 
         def search_shards(batches: Batches) -> Iterator[Columns]:
@@ -95,11 +97,12 @@ class PermutationIndex:
                 query_ids = np.repeat(query_ids, [len(found) for found in ids])
                 yield {"query_id": query_ids, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
 
-        visits = shards.join(blocks.hint("merge"), ["shard", "group"])
+        hosts = self.shards.withColumn("group", F.expr(f"EXPLODE(SEQUENCE(0L, {block_count - 1}))"))
+        guests = blocks.withColumn("shard", F.expr(f"EXPLODE(SEQUENCE(0L, {self.shard_count - 1}))"))
+        visits = hosts.join(guests.hint("merge"), ["shard", "group"])
         found = map_partitions(visits, search_shards, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
     def recall(self, queries: DataFrame, k: int, **settings: float) -> float:
         """The share of the true `k` nearest, by brute force, that `search` finds with these settings."""
@@ -149,7 +152,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _spread_out(pivots: np.ndarray) -> np.ndarray:
-    """Leave out pivots that lie close to an earlier one. A crowd of them would fill the orders of all vectors near it."""
+    """Leave out pivots close to an earlier one. A crowd of them would fill the orders of all vectors near it."""
     if len(pivots) < 2:
         return pivots
     distances = np.array([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])

@@ -73,7 +73,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int = 0)
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing.cast("int")))
     ids = F.aggregate("pieces", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
     boundaries = F.transform("pieces", lambda piece: piece.dropFields("ids"))
-    return sequences.select("sequence_id", "n_tokens", boundaries.alias("boundaries"), F.concat(ids, padding).alias("ids"))
+    padded = F.concat(ids, padding).alias("ids")
+    return sequences.select("sequence_id", "n_tokens", boundaries.alias("boundaries"), padded)
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:

@@ -38,7 +38,8 @@ class PiiModel:
         """
         shared = "LEAST(truth.end, span.end) - GREATEST(truth.start, span.start)"
         joint = "GREATEST(truth.end, span.end) - LEAST(truth.start, span.start)"
-        is_right = f"EXISTS(spans, truth -> truth.kind = span.kind AND {shared} >= {_LEAST_OVERLAP} * ({joint})) IS TRUE"
+        agrees = f"truth.kind = span.kind AND {shared} >= {_LEAST_OVERLAP} * ({joint})"
+        is_right = f"EXISTS(spans, truth -> {agrees}) IS TRUE"
         texts = materialize(examples.select(text_or_empty(), "spans"))
         proposed = texts.selectExpr("spans", "XXHASH64(text) AS draw", f"EXPLODE({proposals(GENERATORS)}) AS span")
         described = proposed.selectExpr("draw", "span.kind", f"{is_right} AS label", f"{feature_array()} AS features")

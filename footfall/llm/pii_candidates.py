@@ -82,7 +82,10 @@ GENERATORS = (
     ),
     Generator("ip", r"(?<![0-9])[0-9]{1,3}+(?:(?:\.|\[\.\]|\(\.\)| dot )[0-9]{1,3}+){3}(?![0-9])"),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])"),
-    Generator("card", r"(?<![0-9])[0-9]{4}(?:(?:[ ./-]{1,2}[0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}|[0-9]{9,15})(?![0-9])"),
+    Generator(
+        "card",
+        r"(?<![0-9])[0-9]{4}(?:(?:[ ./-]{1,2}[0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}|[0-9]{9,15})(?![0-9])",
+    ),
     Generator("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     Generator(
         "phone",
@@ -121,7 +124,7 @@ FEATURES = {
     "holds_date": r"span.value RLIKE r'\b(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b'",
     "passes_luhn": luhn_remainder(f"RIGHT({_DIGITS}, 19)") + " = 0",
     "parts_are_bytes": _parts_at_most(255),
-    "cue_before": "CASE span.kind " + " ".join(f"WHEN '{kind}' THEN {_announced_by(CUES[kind])}" for kind in KINDS) + " END",
+    "cue_before": " OR ".join(f"span.kind = '{kind}' AND {_announced_by(CUES[kind])}" for kind in KINDS),
     "counter_cue_before": _announced_by(COUNTER_CUES),
     "joined_before": r"span.before RLIKE r'(?:[#=$€£_/]|\w[.,-])\z'",
     "joined_after": r"span.after RLIKE r'^(?:[_/%]|[.,:-]\w)'",

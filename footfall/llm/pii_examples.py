@@ -19,7 +19,8 @@ _CLEAR = {
     "|2###:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^|2^^^:^^^:^:^^:^^^^:^^^:^:^^|2###:^^#::^^^^:^^|fe80::^^^^:^^^:^^^^:^^^^",
     "card": "4###.####.####.###?|5###/####/####/###?|4###  ####  ####  ###?|37##.######.####?|4##############?"
     "|5##############?|4### #### #### ###?|5###-####-####-###?|6011###########?",
-    "phone": "(%##) %##-####|(%##)%##-####|+1 (%##) %##-####|1-%##-%##-####|+%# ## ### ####|+%#/###/######|(0##) #### ####",
+    "phone": "(%##) %##-####|(%##)%##-####|+1 (%##) %##-####|1-%##-%##-####|+%# ## ### ####|+%#/###/######"
+    "|(0##) #### ####",
 }
 
 # Shapes that are personal data unless announced as something else.
@@ -34,7 +35,8 @@ _POSSIBLE = {
 _HARMLESS = (
     "20##-0%-1#|1#.0%.19##|0%/2#/20##|19##-20##|20##-1#-0% 1#:3#|%.#.##.####|%.##.%##.%##|%##.%##.%##.%##|1#:3#:0#"
     "|^^:^^:#^:^^:^^:^^|% ### ###|%# ### ###|%.###.###|%####.##|0.#######|%#.######|978-#-###-#####-#|978##########"
-    "|1############|%######|%###########|# ## # ## ## #|## ## ## ##|####-####|%####-####|%# %## %###|~~~~@%.#.#|~~~~~ @ %#.##"
+    "|1############|%######|%###########|# ## # ## ## #|## ## ## ##|####-####|%####-####|%# %## %###"
+    "|~~~~@%.#.#|~~~~~ @ %#.##"
     "|~~~ @~~~~~~|~~~~@~~~~~|~~~~~~ @ ~~~~|~~~~ at ~~~~~~.com|~~~~~~~ at www.~~~~.org|~~ at ~~~.~~~~|1###############"
 )
 
@@ -54,7 +56,8 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     cases = [
         *[(kind, before, _CLEAR[kind], _PLAIN_AFTER) for kind in KINDS for before in (plain, announcing(CUES[kind]))],
         *[(kind, plain, shapes, _PLAIN_AFTER) for kind, shapes in _LIKELY.items()],
-        *[(kind, announcing(CUES[kind]), shapes, _PLAIN_AFTER) for kind, shapes in (*_LIKELY.items(), *_POSSIBLE.items())],
+        *[(kind, announcing(CUES[kind]), shapes, _PLAIN_AFTER) for kind, shapes in _LIKELY.items()],
+        *[(kind, announcing(CUES[kind]), shapes, _PLAIN_AFTER) for kind, shapes in _POSSIBLE.items()],
         *[("", plain, shapes, _PLAIN_AFTER) for shapes in _POSSIBLE.values()],
         *[("", before, _HARMLESS, _PLAIN_AFTER) for before in (plain, plain, plain, plain, plain, denied)],
         ("", denied, unsure, _PLAIN_AFTER),
@@ -66,7 +69,8 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
         return F.get(options, F.pmod(F.hash("id", F.lit(purpose)), F.size(options)))
 
     def filled(part: str) -> Column:
-        choices = "CASE sign " + " ".join(f"WHEN '{sign}' THEN '{held}'" for sign, held in _SIGNS.items()) + " ELSE sign END"
+        signs = " ".join(f"WHEN '{sign}' THEN '{held}'" for sign, held in _SIGNS.items())
+        choices = f"CASE sign {signs} ELSE sign END"
         drawn = f"SUBSTRING({choices}, 1 + PMOD(HASH(id, '{part}', place), GREATEST(LENGTH({choices}), 1)), 1)"
         return F.expr(f"ARRAY_JOIN(TRANSFORM(SPLIT({part}, ''), (sign, place) -> {drawn}), '')").alias(part)
 

@@ -108,8 +108,8 @@ class QualityModel:
         return map_partitions(statistics, score, "doc_id long, score double")
 
 
-def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """Z'Z and Z'y, with y as one more column of Z. Partitions send half of the symmetric matrix, summed cell by cell."""
+def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate: float) -> tuple[np.ndarray, ...]:
+    """Z'Z and Z'y, with y as one more column of Z. Each partition sends half of the symmetric matrix."""
     size = 2 * features.frequencies.shape[1] + 1
 
     def add_up(batches: Batches) -> Iterator[Columns]:

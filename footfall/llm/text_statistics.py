@@ -17,10 +17,8 @@ _BYTE_CLASSES = {
     "stop": b".,;:?",
 }
 _CLASS_NAMES = [*_BYTE_CLASSES, "symbol"]
-_CLASS_OF_BYTE = np.array(
-    [next((i for i, held in enumerate(_BYTE_CLASSES.values()) if byte in held), len(_BYTE_CLASSES)) for byte in range(256)],
-    np.uint8,
-)
+_LISTED_BYTES = {byte: number for number, held in enumerate(_BYTE_CLASSES.values()) for byte in held}
+_CLASS_OF_BYTE = np.array([_LISTED_BYTES.get(byte, len(_BYTE_CLASSES)) for byte in range(256)], np.uint8)
 
 STATISTICS = (
     *[f"{name}_share" for name in _CLASS_NAMES],

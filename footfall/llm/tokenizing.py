@@ -174,12 +174,13 @@ def _splits_at_words(settings: dict) -> bool:
         return not (looks_around or token["content"].isalpha() or set(token["content"]) & set(" \n" + _MARKS))
 
     squeeze_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    harmless = ({"type": "NFC"}, {"type": "Lowercase"}, squeeze_spaces)
     first, *later = _steps(settings["pre_tokenizer"]) or [{"type": None}]
     splits_bytes = maps_bytes(first) and first.get("use_regex", True) and not later
     splits_words = first == _KEEP_WORDS and len(later) == 1 and maps_bytes(later[0])
     return (
         (splits_bytes or splits_words)
-        and all(step in ({"type": "NFC"}, {"type": "Lowercase"}, squeeze_spaces) for step in _steps(settings["normalizer"]))
+        and all(step in harmless for step in _steps(settings["normalizer"]))
         and all(map(is_self_contained, settings["added_tokens"]))
         and not settings["model"].get("dropout")
     )

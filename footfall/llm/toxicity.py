@@ -77,7 +77,7 @@ class ToxicityModel:
         return cls(terms[used], replace(model, weights=model.weights[used]))
 
     def score(self, docs: DataFrame, reject_from: float = 0.5) -> DataFrame:
-        """Each row's `doc_id`, expected `severity`, likeliest `grade`, `toxic_probability` and whether it is `rejected`.
+        """Each row's `doc_id`, expected `severity`, likeliest `grade`, `toxic_probability` and `rejected`.
 
         A document is rejected if a grade above 0 has a probability of at least `reject_from`.
         A null or empty text holds no terms, and scores as any harmless one. Long texts are read whole.
@@ -126,9 +126,11 @@ def _leaning_terms(examples: DataFrame, limit: int) -> np.ndarray:
                 owners, found, _ = _count_pairs(words.owners[places], numbers)
                 yield {"term": terms, "texts": np.bincount(found), "toxic": np.bincount(found, is_toxic[owners])}
 
-    counts = map_partitions(examples, count, "term long, texts long, toxic double").groupBy("term").sum("texts", "toxic")
+    by_batch = map_partitions(examples, count, "term long, texts long, toxic double")
+    counts = by_batch.groupBy("term").sum("texts", "toxic")
     leaning = counts.toDF("term", "texts", "toxic").where(f"toxic >= 2 AND toxic > texts * {overall}D")
-    ratio = f"toxic * LN(toxic / texts / {overall}D) + ZEROIFNULL((texts - toxic) * LN((1 - toxic / texts) / {1 - overall}D))"
+    of_clean = f"ZEROIFNULL((texts - toxic) * LN((1 - toxic / texts) / {1 - overall}D))"
+    ratio = f"toxic * LN(toxic / texts / {overall}D) + {of_clean}"
     return np.sort(leaning.orderBy(F.expr(ratio).desc(), "term").limit(limit).toArrow()["term"].to_numpy())
 
 

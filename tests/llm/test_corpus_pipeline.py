@@ -18,7 +18,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir):
         results.append(rows_of(docs))
     harmless, distinct, dissimilar, mixed, pieces = results
 
-    survives = Counter((toxic, doc_id in dict(row[:2] for row in harmless)) for doc_id, _, toxic in read_rows(sample_dir, "labels"))
+    kept_ids = {row[0] for row in harmless}
+    survives = Counter((toxic, doc_id in kept_ids) for doc_id, _, toxic in read_rows(sample_dir, "labels"))
     assert survives[1, True] <= 0.1 * survives[1, False] and survives[0, False] <= 0.01 * survives[0, True]
     assert [row[0] for row in distinct] == sorted(ids[-1] for ids in groups_by_hand(harmless))
     assert [row[0] for row in dissimilar] == sorted({first for *_, first in by_brute_force(distinct)})

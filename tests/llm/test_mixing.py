@@ -51,7 +51,8 @@ def test_odd_rows_are_each_planned_and_the_mix_holds_their_copies(spark):
     rows = odd_documents()
     docs = with_clashing_columns(documents(spark, rows))
     plan, mix = plan_mix(docs, **MIX).collect(), mix_sources(docs, **MIX)
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len((r[1] or "").encode().split())) for r in rows)
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, *_ in rows]
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(sizes)
     assert_near_targets(plan)
     assert mix.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in mix.collect()) == Counter(r.doc_id for r in plan for _ in range(r.copies))

@@ -52,4 +52,5 @@ def test_without_candidates_nothing_is_found(spark, rows):
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
-    assert recall_by_brute_force(read_rows(sample_dir, "embeddings"), rows_of(nearest_neighbours(spark, sample_dir))) >= 0.9
+    found = rows_of(nearest_neighbours(spark, sample_dir))
+    assert recall_by_brute_force(read_rows(sample_dir, "embeddings"), found) >= 0.9

@@ -48,7 +48,9 @@ def base_spans_by_hand(text: str | None) -> list[tuple]:
         luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")]
     return [(kind, *match.span()) for kind, match in found if holds(kind, match[0])]

@@ -24,7 +24,8 @@ def junk(seed: int) -> str:
 
 def test_statistics_by_hand():
     measured = text_statistics(pa.array(["Go go, go far!\nGo go", ""]))
-    expected = [2 / 20, 11 / 20, 0, 4 / 20, 1 / 20, 1 / 20, 1 / 20, np.log(7), np.log(19 / 6), 1, 3 / 6, 4 / 6, 2 / 6, 4 / 6]
+    byte_counts, word_counts = np.array([2, 11, 0, 4, 1, 1, 1]), np.array([6, 3, 4, 2, 4])
+    expected = [*byte_counts / 20, np.log(1 + 6), np.log(1 + 13 / 6), *word_counts / 6]
     assert [measured[name][0] for name in STATISTICS] == pytest.approx(expected)
     assert not any(measured[name][1] for name in STATISTICS)
 
@@ -49,7 +50,8 @@ def test_sums_over_partitions_give_the_ridge_solution_and_odd_rows_get_scores(sp
     statistics = document_statistics(with_clashing_columns(documents(spark, rows, 6)))
     model = QualityModel.fit(statistics, frame(spark, [*labels, *labels[:5], (None, 0), (3, None), (4, 7)], LABELS))
 
-    waves = model.features.of(np.array(statistics.where("doc_id BETWEEN 5000 AND 5299").orderBy("doc_id").collect())[:, 1:])
+    of_examples = statistics.where("doc_id BETWEEN 5000 AND 5299").orderBy("doc_id").drop("doc_id")
+    waves = model.features.of(np.array(of_examples.collect()))
     residuals = np.array([label for _, label in labels]) - 0.75 - (waves * model.weights).sum(axis=1)
     assert (waves.T * residuals).sum(axis=1) == pytest.approx(0.1 * model.weights, abs=1e-8)
 
@@ -72,7 +74,8 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_not_used(spark,
     assert np.mean([scores[doc_id].predicted == quality for doc_id, quality in held_out.items()]) >= 0.97
 
     flipped = F.when(F.col("doc_id").isin(*held_out), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_corpus_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus_table(spark, sample_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     for row in quality_scores(spark, str(tmp_path)).collect():
         assert row.score == pytest.approx(scores[row.doc_id].score, abs=1e-5)

@@ -16,7 +16,8 @@ from tests.support import in_order, read_rows, rows_of
 def recounted(rows: list[tuple], name: str = BYTE_TOKENIZER) -> list[tuple]:
     tokenizer, totals = Tokenizer.from_file(tokenizer_file(name)), defaultdict(lambda: np.zeros(3, int))
     for _, text, lang, source, _ in rows:
-        totals[source, lang] += 1, len(tokenizer.encode(text or "", add_special_tokens=False)), len((text or "").encode())
+        tokens = tokenizer.encode(text or "", add_special_tokens=False)
+        totals[source, lang] += 1, len(tokens), len((text or "").encode())
     return in_order((*key, *sums.tolist()) for key, sums in totals.items())
 
 
@@ -49,9 +50,9 @@ def test_tokenizer_versions_are_totalled_apart(spark):
 
 def test_a_batch_counts_once_however_it_fails_or_is_repeated(spark, tmp_path):
     rows, root = plain_documents(10), str(tmp_path / "rollup")
-    counts = materialize(counted(spark, rows))
+    counts, failure = materialize(counted(spark, rows)), F.raise_error("stopped midway").cast("long")
     with pytest.raises(Exception, match="stopped midway"):
-        TokenRollup(spark, root).commit("load", counts.withColumn("tokens", F.raise_error("stopped midway").cast("long")))
+        TokenRollup(spark, root).commit("load", counts.withColumn("tokens", failure))
     assert TokenRollup(spark, root).commit("load", inserts(counts))
     assert TokenRollup(spark, root).commit("nothing", inserts(counted(spark, [])))
     assert not TokenRollup(spark, root).commit("load", inserts(counts))

@@ -14,7 +14,8 @@ from footfall.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from footfall.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import prose
 
-TRICKY = [*"aZéÉßÿ×÷Σİ9'.,!?*$<|> \n\t\r  \u0085̸́漢😀\x00\x1c", "'s", "'LL", "  ", "<|endoftext|>", "word"]
+SPACES_AND_ACCENTS = " \n\t\r  \u0085̸́\x00\x1c"
+TRICKY = [*"aZéÉßÿ×÷Σİ9'.,!?*$<|>漢😀", *SPACES_AND_ACCENTS, "'s", "'LL", "  ", "<|endoftext|>", "word"]
 
 
 @cache

@@ -22,7 +22,8 @@ def abusive(seed: int, insults: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     grades = [(n, max(0, n % 8 - 5)) for n in range(600)]
-    docs = documents(spark, [document(n, abusive(n, (0, 1 + n % 3, 12)[grade])) for n, grade in grades] + odd_documents()[30:])
+    examples = [document(n, abusive(n, (0, 1 + n % 3, 12)[grade])) for n, grade in grades]
+    docs = documents(spark, examples + odd_documents()[30:])
     labels = frame(spark, [*grades, *grades[:9], (None, 1), (1000, 0), (1001, None), (1007, 0), (9999, 2)], LABELS)
     return ToxicityModel.fit(with_clashing_columns(docs), labels)
 
