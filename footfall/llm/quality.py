@@ -4,6 +4,7 @@ Random Fourier features (Rahimi and Recht, 2007) turn a Gaussian kernel into a l
 fixed size. Each partition adds up its part of the normal equations, so every labelled document
 is used and only one small matrix is solved. Calibration needs scores of unseen documents; for
 ridge regression, each example's score had it been left out follows from the same matrix.
+The model has no intercept, so a text unlike any example tends towards 0 and not towards the average.
 """
 
 from collections.abc import Iterator
@@ -55,7 +56,6 @@ class FourierFeatures:
 class QualityModel:
     features: FourierFeatures
     weights: np.ndarray
-    base_rate: float
     calibration: Calibration
 
     @classmethod
@@ -64,7 +64,7 @@ class QualityModel:
         statistics: DataFrame,
         labels: DataFrame,
         feature_count: int = 256,
-        bandwidth: float = 4.0,
+        bandwidth: float = 6.0,
         ridge: float = 0.1,
         seed: int = 0,
     ) -> "QualityModel":
@@ -75,11 +75,11 @@ class QualityModel:
         """
         known = labels.where("label IN (0, 1)").groupBy(doc_id()).agg(F.avg("label").alias("label"))
         examples = materialize(statistics.join(known, "doc_id"))
-        base_rate, *spreads = examples.agg(F.avg("label"), *[F.stddev_pop(name) for name in STATISTICS]).first()
+        spreads = examples.agg(*[F.stddev_pop(name) for name in STATISTICS]).first()
         scales = bandwidth * np.array([max(round(spread or 0, 6), _LEAST_SPREAD) for spread in spreads])
-        features, base_rate = FourierFeatures.draw(scales, feature_count, seed), base_rate or 0.0
+        features = FourierFeatures.draw(scales, feature_count, seed)
 
-        gram, moments = _normal_equations(examples, features, base_rate)
+        gram, moments = _normal_equations(examples, features)
         inverse = _inverse(gram + ridge * np.eye(len(gram)))
         weights = inverse @ moments
 
@@ -87,12 +87,12 @@ class QualityModel:
             for batch in batches:
                 waves, truth = features.of(_points(batch)), batch["label"].to_numpy()
                 leverage = ((waves @ inverse) * waves).sum(axis=1)
-                unseen = truth + (base_rate + waves @ weights - truth) / (1 - leverage)
+                unseen = truth + (waves @ weights - truth) / (1 - leverage)
                 yield {"score": np.clip(unseen, *_SCORE_RANGE).round(_SCORE_DECIMALS), "label": truth}
 
         scored = map_partitions(examples, score_unseen, "score double, label double")
         bins = scored.groupBy("score").agg(F.sum("label"), F.count("*")).toArrow()
-        return cls(features, weights, base_rate, Calibration.fit(*(column.to_numpy() for column in bins.columns)))
+        return cls(features, weights, Calibration.fit(*(column.to_numpy() for column in bins.columns)))
 
     def score(self, statistics: DataFrame) -> DataFrame:
         """Each row's `doc_id` and `score`, the probability that it is good. It depends on the text alone.
@@ -102,20 +102,20 @@ class QualityModel:
 
         def score(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
-                ridge_scores = self.base_rate + self.features.of(_points(batch)) @ self.weights
+                ridge_scores = self.features.of(_points(batch)) @ self.weights
                 yield {"doc_id": batch["doc_id"], "score": self.calibration.probability(ridge_scores).round(6)}
 
         return map_partitions(statistics, score, "doc_id long, score double")
 
 
-def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate: float) -> tuple[np.ndarray, ...]:
+def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
     """Z'Z and Z'y, with y as one more column of Z. Each partition sends half of the symmetric matrix."""
     size = 2 * features.frequencies.shape[1] + 1
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         total = np.zeros((size, size))
         for batch in batches:
-            columns = np.column_stack([features.of(_points(batch)), batch["label"].to_numpy() - base_rate])
+            columns = np.column_stack([features.of(_points(batch)), batch["label"].to_numpy()])
             total += columns.T @ columns
         cells = np.flatnonzero(np.triu(total))
         yield {"cell": cells, "amount": total.ravel()[cells]}

@@ -46,18 +46,18 @@ def test_calibration_pools_scores_that_are_out_of_order():
 def test_sums_over_partitions_give_the_ridge_solution_and_odd_rows_get_scores(spark):
     examples = [document(n, junk(n) if n % 4 == 0 else prose(n, 20 + n % 200)) for n in range(5000, 5300)]
     labels = [(row[0], int(row[0] % 4 > 0)) for row in examples]
-    rows = [*examples, *odd_documents(), document(9000, junk(9001))]
+    rows = [*examples, *odd_documents(), document(9000, junk(9001)), document(9001, "12 345 " * 40)]
     statistics = document_statistics(with_clashing_columns(documents(spark, rows, 6)))
     model = QualityModel.fit(statistics, frame(spark, [*labels, *labels[:5], (None, 0), (3, None), (4, 7)], LABELS))
 
     of_examples = statistics.where("doc_id BETWEEN 5000 AND 5299").orderBy("doc_id").drop("doc_id")
     waves = model.features.of(np.array(of_examples.collect()))
-    residuals = np.array([label for _, label in labels]) - 0.75 - (waves * model.weights).sum(axis=1)
+    residuals = np.array([label for _, label in labels]) - (waves * model.weights).sum(axis=1)
     assert (waves.T * residuals).sum(axis=1) == pytest.approx(0.1 * model.weights, abs=1e-8)
 
     scores = model.score(statistics).collect()
     assert len(scores) == len(rows) and all(0 <= row.score <= 1 for row in scores)
-    assert dict(scores)[9000] < 0.3 and dict(scores)[20] > 0.7
+    assert max(dict(scores)[doc_id] for doc_id in (1000, 9000, 9001)) < 0.3 and dict(scores)[20] > 0.7
 
 
 def test_without_examples_every_score_is_a_half_and_an_empty_table_has_none(spark):
