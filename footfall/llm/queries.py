@@ -34,14 +34,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
-    return piece_records(read_corpus_table(spark, data_dir, "documents"))
+    return piece_records(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def piece_records(docs: DataFrame) -> DataFrame:
-    """Pack `docs` with the production settings, and give a checksum in place of each piece's ids."""
+    """Pack `docs` with the production settings, and add a checksum of each piece's ids."""
     pieces = pack_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH, end_id=2)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -61,7 +61,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     The ids are little-endian unsigned 32-bit integers. A damaged block fails the job.
     """
-    blocks = spark.read.schema(_BLOCKS).parquet(path)
+    blocks = spark.read.schema(_BLOCKS).option("parquet.page.verify-checksum.enabled", True).parquet(path)
     starts = partition_starts(blocks, "part", "n_ids")
 
     def documents_of(row: pa.StructScalar) -> Columns:
