@@ -36,7 +36,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the boundary records of the sequences. Each copy of a document is packed on its own."""
+    """Give the pieces of the sequences with their ids. Each copy of a document is packed on its own."""
     return piece_records(docs)
 
 
