@@ -28,10 +28,12 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sorted_for_probing(rows: DataFrame, day_column: str | None) -> DataFrameWriter:
-    """A writer that lays out rows with a key hash so that `probe` can skip most of them."""
+    """A writer that lays out rows with a key hash so that `probe` can skip most. A hot key spans many files."""
     order = [day_column, KEY_HASH] if day_column else [KEY_HASH]
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.repartition(tasks, order[0]) if is_small(rows) else rows.repartitionByRange(*order)
+    if is_small(rows):
+        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, order[0])
+    else:
+        dealt = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
     return dealt.sortWithinPartitions(*order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
 
 

@@ -6,7 +6,7 @@ it can probe, by week, and renews the copy whenever their files have changed.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,13 @@ from footfall.operators.probing import KEY_HASH, probe, with_key_hash
 from footfall.runtime.scratch import materialize_if_large
 from footfall.runtime.session import concurrently
 from footfall.runtime.sizing import file_bytes
-from footfall.sources.warehouse import NULL_DAY, Transaction
+from footfall.sources.warehouse import Transaction, days_in
 
 POLICY_COPY = "policies_by_week"
 CAPACITY_COPY = "capacities_by_week"
 
+_COPIED_FILES = "copied_daily_tables"
+
 # Called for every batch, so that a stream that runs for weeks sees each new day's policies.
 OpenTables = Callable[[], Inputs]
 
@@ -33,38 +35,45 @@ class DailyRules:
     """The local `days` of some events, with at least the policies and capacities that can apply to them."""
 
     days: set[str]
-    _weeks: set[str]
-    _venues: DataFrame
-    _transaction: Transaction
-
-    @classmethod
-    def of(cls, transaction: Transaction, events: DataFrame, open_tables: OpenTables) -> "DailyRules":
-        tables = open_tables()
-        venue_days = materialize_if_large(events.selectExpr("venue_id", "event_date_local AS day").distinct())
-        dates = [date.cast("string") for date in (F.col("day"), _week(F.col("day")), _week(F.date_sub("day", 1)))]
-        found, *_ = concurrently(
-            transaction.spark,
-            lambda: venue_days.select(*dates).distinct().collect(),
-            lambda: _renew_copy(transaction, POLICY_COPY, tables.policies, "policy_date_utc", "venue_id"),
-            lambda: _renew_copy(transaction, CAPACITY_COPY, tables.capacities, "local_date", "owner_id"),
-        )
-        days, weeks = {day or NULL_DAY for day, *_ in found}, {week for _, *weeks in found for week in weeks if week}
-        return cls(days, weeks, venue_days.select("venue_id"), transaction)
+    _policies: DataFrame
+    _capacities: Callable[[], DataFrame]
 
     def policies(self, revolving: bool | None = None) -> DataFrame:
-        return usable_policies(self._policies, revolving)
+        return usable_policies(policies_reaching(self._policies, self.days), revolving)
 
     def capacities(self) -> DataFrame:
-        own_policies = self._policies.join(self._venues, "venue_id", "left_semi")
-        owners = own_policies.select(F.explode(F.array("venue_id", "partner_id")).alias("owner_id"))
-        return capacities_on(self._probe(CAPACITY_COPY, owners), self.days)
+        return capacities_on(self._capacities(), self.days)
+
+
+RulesFor = Callable[[DataFrame], DailyRules]
+
+
+def with_rules(
+    open_tables: OpenTables, apply_batch: Callable[[Transaction, DataFrame, RulesFor], None]
+) -> Callable[[Transaction, DataFrame], None]:
+    """Give `apply_batch` a way to get the rules of some events. While the copies are renewed, it reads the tables."""
 
-    @cached_property
-    def _policies(self) -> DataFrame:
-        return policies_reaching(self._probe(POLICY_COPY, self._venues), self.days)
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        tables = open_tables()
+        policies, capacities = tables.policies, tables.capacities
+        listing = [(sorted(rows.inputFiles()), file_bytes(rows)) for rows in (policies, capacities)]
+        files = sha256(repr(listing).encode()).hexdigest()
+        if transaction.notes.get(_COPIED_FILES) == files:
+            apply_batch(transaction, batch, partial(_probe_copies, transaction))
+            return
+
+        def read_tables(events: DataFrame) -> DailyRules:
+            return DailyRules(days_in(events, "event_date_local"), policies, lambda: capacities)
+
+        concurrently(
+            transaction.spark,
+            lambda: apply_batch(transaction, batch, read_tables),
+            lambda: transaction.replace(POLICY_COPY, _by_week(policies, "policy_date_utc", "venue_id"), "week"),
+            lambda: transaction.replace(CAPACITY_COPY, _by_week(capacities, "local_date", "owner_id"), "week"),
+        )
+        transaction.notes[_COPIED_FILES] = files
 
-    def _probe(self, copy: str, wanted: DataFrame) -> DataFrame:
-        return probe(self._transaction.read(copy, self._weeks), wanted).drop(KEY_HASH, "week")
+    return apply
 
 
 def matchable(events: DataFrame, *columns: str) -> DataFrame:
@@ -73,11 +82,22 @@ def matchable(events: DataFrame, *columns: str) -> DataFrame:
     return located.select("venue_id", "event_date_utc", "event_date_local", "event_name", *columns)
 
 
-def _renew_copy(transaction: Transaction, copy: str, rows: DataFrame, day_column: str, key: str) -> None:
-    files = sha256(repr((sorted(rows.inputFiles()), file_bytes(rows))).encode()).hexdigest()
-    if transaction.notes.get(copy) != files:
-        transaction.replace(copy, with_key_hash(rows, [key]).withColumn("week", _week(F.col(day_column))), "week")
-        transaction.notes[copy] = files
+def _probe_copies(transaction: Transaction, events: DataFrame) -> DailyRules:
+    venue_days = materialize_if_large(events.selectExpr("venue_id", "event_date_local AS day").distinct())
+    dates = [date.cast("string") for date in (F.col("day"), _week(F.col("day")), _week(F.date_sub("day", 1)))]
+    found = venue_days.select(*dates).dropna().distinct().collect()
+    weeks, venues = {week for _, *weeks in found for week in weeks}, venue_days.select("venue_id")
+
+    def fetch(copy: str, wanted: DataFrame) -> DataFrame:
+        return probe(transaction.read(copy, weeks), wanted).drop(KEY_HASH, "week")
+
+    policies = fetch(POLICY_COPY, venues)
+    owners = policies.join(venues, "venue_id", "left_semi").selectExpr("EXPLODE(ARRAY(venue_id, partner_id)) AS owner")
+    return DailyRules({day for day, *_ in found}, policies, partial(fetch, CAPACITY_COPY, owners))
+
+
+def _by_week(rows: DataFrame, day_column: str, key: str) -> DataFrame:
+    return with_key_hash(rows, [key]).withColumn("week", _week(F.col(day_column)))
 
 
 def _week(day: Column) -> Column:

@@ -13,7 +13,7 @@ from footfall.runtime.scratch import materialize
 from footfall.runtime.session import concurrently
 from footfall.schemas import EVENT_NAMES, REGISTER
 from footfall.sources.warehouse import Transaction
-from footfall.streaming.batches import DailyRules, OpenTables, matchable
+from footfall.streaming.batches import OpenTables, RulesFor, matchable, with_rules
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import add_counts
 
@@ -27,8 +27,8 @@ VIOLATIONS_BY_ARRIVAL = "violations_by_arrival"
 def live_occupancy(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The current occupancy and free places of every revolving scope day."""
 
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(transaction, batch, open_tables)
+    def apply_batch(transaction: Transaction, batch: DataFrame, rules_for: RulesFor) -> None:
+        rules = rules_for(batch)
         last_event = F.max("event_timestamp_local").alias("last_event_local")
         counts = (
             totals_by_policy(batch, rules.policies(revolving=True), *_traffic(), last_event)
@@ -51,15 +51,15 @@ def live_occupancy(events: DataFrame, open_tables: OpenTables) -> StreamJob:
             derived=["capacity - LEAST(occupancy, capacity) AS free_places"],
         )
 
-    return StreamJob(LIVE_OCCUPANCY, matchable(events, "event_timestamp_local"), apply_batch)
+    return StreamJob(LIVE_OCCUPANCY, matchable(events, "event_timestamp_local"), with_rules(open_tables, apply_batch))
 
 
 def daily_visitors(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The exact visitors of every non-revolving scope day. A second table remembers who has been counted."""
     visitor = [*SCOPE_DAY, "user_id"]
 
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(transaction, batch, open_tables)
+    def apply_batch(transaction: Transaction, batch: DataFrame, rules_for: RulesFor) -> None:
+        rules = rules_for(batch)
         matches = match_events(batch, rules.policies(revolving=False))
         visits = matches.groupBy(*visitor).agg(F.count("*").alias("total_checkins"))
         visits = materialize(with_key_hash(visits, visitor))
@@ -75,7 +75,8 @@ def daily_visitors(events: DataFrame, open_tables: OpenTables) -> StreamJob:
             lambda: add_counts(transaction, DAILY_VISITORS, totals, SCOPE_DAY, "local_date"),
         )
 
-    return StreamJob(DAILY_VISITORS, matchable(checkins(events), "_id", "user_id"), apply_batch)
+    enters = matchable(checkins(events), "_id", "user_id")
+    return StreamJob(DAILY_VISITORS, enters, with_rules(open_tables, apply_batch))
 
 
 def gate_traffic(events: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> StreamJob:

@@ -21,7 +21,7 @@ from footfall.models.fact import build_fact
 from footfall.runtime.scratch import materialize
 from footfall.runtime.session import concurrently
 from footfall.sources.warehouse import Transaction, days_in
-from footfall.streaming.batches import DailyRules, OpenTables
+from footfall.streaming.batches import OpenTables, RulesFor, with_rules
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import add_counts
 
@@ -39,14 +39,15 @@ EVENTS_AFTER_A_PAUSE = 3
 
 _CLOSED_THROUGH = "closed_through"
 _DAY = "event_date_local"
+_CLOCK = ("venue_id", "day_passed")
 
 
 def closed_usage(events: DataFrame, open_tables: OpenTables, grace_minutes: int = 60) -> StreamJob:
     """The usage fact of the closed days, without report names."""
-    return StreamJob(CLOSED_USAGE, events, partial(_close_days, open_tables=open_tables, grace_minutes=grace_minutes))
+    return StreamJob(CLOSED_USAGE, events, with_rules(open_tables, partial(_close_days, grace_minutes=grace_minutes)))
 
 
-def _close_days(transaction: Transaction, batch: DataFrame, open_tables: OpenTables, grace_minutes: int) -> None:
+def _close_days(transaction: Transaction, batch: DataFrame, rules_for: RulesFor, grace_minutes: int) -> None:
     day = F.col(_DAY)
     closed_before = F.lit(transaction.notes.get(_CLOSED_THROUGH)).cast("date")
     closed_on_arrival = F.greatest(closed_before, _last_day_closed_at(F.col("created_at_utc"), grace_minutes))
@@ -55,16 +56,20 @@ def _close_days(transaction: Transaction, batch: DataFrame, open_tables: OpenTab
     )
     in_time = batch.where("reason IS NULL").drop("reason")
     transaction.create_if_absent(OPEN_EVENTS, in_time.schema, _DAY)
-    concurrently(
+    open_days = F.lit(list(transaction.table(OPEN_EVENTS).folders)).cast("array<date>")
+    witnessed = in_time.withColumn("day_passed", _day_passed(grace_minutes))
+    clocks = witnessed.dropna(subset="day_passed").groupBy(*_CLOCK).agg(F.count("*").alias("events"))
+    (may_close,), *_ = concurrently(
         transaction.spark,
+        lambda: witnessed.agg(F.max("day_passed") >= F.least(F.min(day), F.array_min(open_days))).first(),
         lambda: transaction.append(SET_ASIDE_EVENTS, batch.where("reason IS NOT NULL")),
-        lambda: _note_clocks(transaction, in_time, grace_minutes),
+        lambda: add_counts(transaction, VENUE_CLOCKS, clocks, _CLOCK, "day_passed"),
     )
 
-    passed = F.date_from_unix_date(F.lit(_last_day_passed(transaction, closed_before)).cast("int"))
+    passed = F.date_from_unix_date(F.lit(_last_day_passed(transaction) if may_close else None).cast("int"))
     is_due = F.coalesce(day <= passed, F.lit(False))
     due = transaction.read(OPEN_EVENTS).unionByName(in_time).where(is_due)
-    rules = DailyRules.of(transaction, due, open_tables)
+    rules = rules_for(due)
     fact = build_fact(due, rules.policies(), rules.capacities())
     transaction.drop_days(OPEN_EVENTS, rules.days)
     concurrently(
@@ -78,23 +83,16 @@ def _close_days(transaction: Transaction, batch: DataFrame, open_tables: OpenTab
         transaction.drop_days(VENUE_CLOCKS, days_in(outdated, "day_passed"))
 
 
-def _note_clocks(transaction: Transaction, events: DataFrame, grace_minutes: int) -> None:
-    """Count each venue's events by the last day that had passed when they happened.
-
-    No event happened after it was recorded, or after now.
-    """
+def _day_passed(grace_minutes: int) -> Column:
+    """The last day that was over when an event happened. None happened after it was recorded, or after now."""
     now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
     happened = F.least("event_timestamp_utc", "created_at_utc")
-    past = events.where(happened <= now).withColumn("day_passed", _last_day_closed_at(happened, grace_minutes))
-    counts = past.groupBy("venue_id", "day_passed").agg(F.count("*").alias("events"))
-    add_counts(transaction, VENUE_CLOCKS, counts, ["venue_id", "day_passed"], "day_passed")
+    return F.when(happened <= now, _last_day_closed_at(happened, grace_minutes))
 
 
-def _last_day_passed(transaction: Transaction, closed_before: Column) -> int | None:
+def _last_day_passed(transaction: Transaction) -> int | None:
     """The number of the latest day whose end enough venues have seen. One row per day is fetched."""
     clocks = transaction.read(VENUE_CLOCKS).withColumn("day", F.unix_date("day_passed"))
-    if clocks.where(~(F.col("day_passed") <= closed_before).eqNullSafe(True)).isEmpty():
-        return None
     credible: list[int] = []
     for day, events in sorted(clocks.groupBy("day").sum("events").collect()):
         if not credible or day - credible[-1] <= LONGEST_PAUSE_DAYS + 1 or events >= EVENTS_AFTER_A_PAUSE:

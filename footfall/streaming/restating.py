@@ -1,8 +1,7 @@
 """Streams whose figures depend on the order of events, so that a late one can undo what was published.
 
 Each keeps a log of its events by day. A batch is added to the log, and the groups that it touches
-are fetched from there and computed anew, by the same code as in the batch jobs. Fetching may bring
-along a few other groups, which are then restated as they were.
+are fetched from there and computed anew, by the same code as in the batch jobs.
 """
 
 from collections.abc import Callable
@@ -15,13 +14,14 @@ from footfall.models.capacity import policies_with_limit
 from footfall.models.fact import against_capacity, measure_usage
 from footfall.models.scoping import EVENT_ORDER, USAGE_GROUP, counted, match_events
 from footfall.models.visits import MEMBER_AT_VENUE, pair_visits, passages
+from footfall.operators.keyed import join_on
 from footfall.operators.probing import probe, with_key_hash
 from footfall.reports.breaches import first_breaches
 from footfall.runtime.scratch import materialize
 from footfall.runtime.session import concurrently
 from footfall.schemas import FACT
 from footfall.sources.warehouse import Transaction, days_in
-from footfall.streaming.batches import DailyRules, OpenTables, matchable
+from footfall.streaming.batches import OpenTables, RulesFor, matchable, with_rules
 from footfall.streaming.job import StreamJob
 from footfall.streaming.upserts import replace_groups
 
@@ -36,8 +36,8 @@ _MATCH_COLUMNS = (*USAGE_GROUP, *EVENT_ORDER, "user_id", "event_name", "delta")
 def usage_fact(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The usage fact over all events so far, without report names."""
 
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(transaction, batch, open_tables)
+    def apply_batch(transaction: Transaction, batch: DataFrame, rules_for: RulesFor) -> None:
+        rules = rules_for(batch)
         matches = match_events(batch, rules.policies()).select(*_MATCH_COLUMNS)
 
         def measure(history: DataFrame) -> DataFrame:
@@ -45,19 +45,19 @@ def usage_fact(events: DataFrame, open_tables: OpenTables) -> StreamJob:
 
         _restate_groups(transaction, FACT, matches, rules.days, measure)
 
-    return StreamJob(FACT, matchable(events, *EVENT_ORDER, "user_id"), apply_batch)
+    return StreamJob(FACT, matchable(events, *EVENT_ORDER, "user_id"), with_rules(open_tables, apply_batch))
 
 
 def capacity_alerts(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """One alert for each fact group that has been over capacity. A late leave can move or withdraw it."""
 
-    def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        rules = DailyRules.of(transaction, batch, open_tables)
+    def apply_batch(transaction: Transaction, batch: DataFrame, rules_for: RulesFor) -> None:
+        rules = rules_for(batch)
         limited = policies_with_limit(rules.policies(), rules.capacities())
         matches = match_events(batch, limited).select(*_MATCH_COLUMNS, "capacity")
         _restate_groups(transaction, CAPACITY_ALERTS, matches, rules.days, first_breaches, may_vanish=True)
 
-    return StreamJob(CAPACITY_ALERTS, matchable(events, *EVENT_ORDER, "user_id"), apply_batch)
+    return StreamJob(CAPACITY_ALERTS, matchable(events, *EVENT_ORDER, "user_id"), with_rules(open_tables, apply_batch))
 
 
 def visits(events: DataFrame) -> StreamJob:
@@ -78,11 +78,12 @@ def _restate_groups(
     touched = matches.select(*USAGE_GROUP).distinct()
     transaction.create_if_absent(MATCH_LOG, matches.schema, "local_date")
     history = probe(transaction.read(MATCH_LOG, days), touched).unionByName(matches)
+    restated = join_on(compute(history), touched, USAGE_GROUP, "left_semi")
     emptied = touched if may_vanish else None
     concurrently(
         transaction.spark,
         lambda: transaction.append(MATCH_LOG, matches),
-        lambda: replace_groups(transaction, table, compute(history), USAGE_GROUP, "local_date", emptied),
+        lambda: replace_groups(transaction, table, restated, USAGE_GROUP, "local_date", emptied),
     )
 
 

@@ -129,6 +129,19 @@ def test_a_batch_rewrites_only_its_own_days(deliver, warehouse):
     assert warehouse.snapshot().days_written_since(before, schemas.FACT) == {NEXT_DAY}
 
 
+def test_groups_that_a_probe_brings_along_are_left_as_they_were(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(probing, "BLOOM_WORDS", 1)
+    partners = [f"p{number}" for number in range(2 * probing.MAX_LISTED_KEYS)]
+    tables = {
+        schemas.POLICIES: [policy(DAY, True), *(policy(DAY, True, "busy", partner) for partner in partners)],
+        schemas.VENUE_CAPACITY: [capacity(DAY, 5)],
+    }
+    folder, name = write_tables(tmp_path / "input", tables), "stream_fact_daily_usage"
+    for venue in ("v1", "busy"):
+        add_file(folder, schemas.REGISTER, [event(venue, "enter", f"{DAY} 10:00", venue=venue)])
+        assert_same_table(QUERIES[name](spark, folder, warehouse.root), run_sql(STATEMENTS[name], folder))
+
+
 def test_feed_rows_without_an_id_are_set_aside(spark, messy_dir, warehouse):
     queries.stream_register_ingest(spark, messy_dir, warehouse.root)
     assert_same_table(warehouse.read(REJECTED_EVENTS), run_sql("FROM register_feed WHERE _id IS NULL", messy_dir))
