@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from footfall.functions.barrier import computed_once
 from footfall.functions.csv_text import has_strict_format, parse_value, split_record
 from footfall.operators.keyed import first_per_key
+from footfall.operators.lookup import join_lookup
 from footfall.runtime.scratch import materialize_if_large
 from footfall.runtime.session import concurrently
+from footfall.runtime.sizing import is_small
 from footfall.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS
 from footfall.sources.export import CsvFile, read_export
 
@@ -32,7 +34,7 @@ class ParsedFile:
         table = self.file.table
         accepted = self._judged.where("reason IS NULL").select("line_no", *SCHEMAS[table].names)
         if table in PRIMARY_KEYS:
-            accepted = first_per_key(accepted, [PRIMARY_KEYS[table]], ["line_no"])
+            accepted = _first_lines(accepted, PRIMARY_KEYS[table])
         return accepted.drop("line_no")
 
     @property
@@ -52,6 +54,15 @@ def parse_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = R
     return concurrently(spark, *[partial(ParsedFile, file) for file in read_export(spark, export_dir, tables)])
 
 
+def _first_lines(rows: DataFrame, key: str) -> DataFrame:
+    """Few keys repeat. So a large file only shuffles its keys to find them, and its rows only if they are many."""
+    if is_small(rows):
+        return first_per_key(rows, [key], ["line_no"])
+    repeated = rows.groupBy(key).agg(F.min("line_no").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    marked = join_lookup(rows, repeated.drop("lines"), [key], "line_no", "left")
+    return marked.where("first IS NULL OR first = line_no").select(*rows.columns)
+
+
 def _judge_lines(file: CsvFile) -> DataFrame:
     """Each data line with the table's declared columns. One that is rejected has a `reason`, and keeps its text."""
     schema = SCHEMAS[file.table]
