@@ -1,6 +1,9 @@
-"""Counting the rows that Spark's tasks handle while something runs."""
+"""Counting the rows that Spark's tasks handle while something runs, from an event log kept for just that time."""
 
+import json
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,15 +16,29 @@ class TaskRows(NamedTuple):
 
 
 def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[TaskRows]:
-    """The tasks of all stages that start during `action`, in any thread."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    found = []
-    for stage in range(first_stage, context.dagScheduler().nextStageId()):
-        tasks = context.statusStore().taskList(stage, 0, 100_000)
-        for metrics in (tasks.apply(index).taskMetrics().get() for index in range(tasks.size())):
-            read, shuffled = metrics.inputMetrics().recordsRead(), metrics.shuffleReadMetrics().recordsRead()
-            found.append(TaskRows(read, shuffled, metrics.outputMetrics().recordsWritten()))
-    return found
+    """The tasks that end during `action`, in any thread."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
+    return [_rows_of(event["Task Metrics"]) for event in events if "Task Metrics" in event]
+
+
+def _rows_of(metrics: dict) -> TaskRows:
+    return TaskRows(
+        metrics["Input Metrics"]["Records Read"],
+        metrics["Shuffle Read Metrics"]["Total Records Read"],
+        metrics["Output Metrics"]["Records Written"],
+    )
