@@ -51,9 +51,9 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def token_totals(spark: SparkSession, data_dir: str, rollup_dir: str | None = None) -> DataFrame:
-    """Documents, tokens and bytes by source, language and tokenizer. A kept `rollup_dir` takes each folder in once."""
-    rollup, docs = TokenRollup(spark, rollup_dir), read_corpus_table(spark, data_dir, "documents")
+def token_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Documents, tokens and bytes by source, language and tokenizer. A kept `output_dir` takes each folder in once."""
+    rollup, docs = TokenRollup(spark, output_dir), read_corpus_table(spark, data_dir, "documents")
     rollup.commit(f"insert {data_dir}", inserts(count_tokens(docs, tokenizer_file(BYTE_TOKENIZER))))
     return rollup.totals()
 

@@ -50,7 +50,7 @@ class ToxicityModel:
         the toxic examples, by how much abuse a first fit finds in them.
 
         Null doc_ids and null or negative grades teach nothing. A doc_id counts once, with its highest
-        grade and its greatest text. Without any toxic example, every document is clean.
+        grade and its greatest text. If no term tells toxic examples from clean ones, every document is clean.
         """
         examples = materialize(_examples(docs, labels, max_examples))
         terms = _leaning_terms(examples, max_terms)
@@ -69,7 +69,9 @@ class ToxicityModel:
         cells = rows, found, np.sqrt(counts)
 
         model = fit_ordinal(cells, grades, len(terms), penalty)
-        if divide_into and model.weights.any():
+        if not model.weights.any():
+            model = fit_ordinal(cells, np.zeros_like(grades), len(terms), penalty)
+        elif divide_into:
             scores = np.bincount(rows, model.weights[found] * np.sqrt(counts), len(grades))
             limits = np.quantile(scores[grades > 0], np.arange(1, divide_into) / divide_into)
             model = fit_ordinal(cells, (grades > 0) * (1 + np.searchsorted(limits, scores)), len(terms), penalty)

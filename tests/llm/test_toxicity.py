@@ -59,8 +59,8 @@ def test_an_empty_table_gives_no_rows(spark, model):
     assert model.score(documents(spark, [])).count() == model.drop_toxic(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, None)]])
-def test_without_toxic_examples_every_document_is_clean(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, None)], [(2, 1)]])
+def test_without_examples_of_both_kinds_every_document_is_clean(spark, labels):
     docs = documents(spark, [document(1, "one"), document(2, abusive(2, 5))])
     scores = ToxicityModel.fit(docs, frame(spark, labels, LABELS), divide_into=3).score(docs)
     assert {row[1:] for row in scores.collect()} == {(0.0, 0, 0.0, False)}
