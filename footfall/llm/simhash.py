@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from footfall.llm.corpus import doc_id, keep_rows, row_hash, text_or_empty
 from footfall.llm.popcount_grid import hamming_links
-from footfall.llm.skew import join_spread
+from footfall.llm.skew import join_salted
 from footfall.llm.tasks import Batches, Columns, map_partitions, slices
 from footfall.operators.components import connected_components
 from footfall.runtime.scratch import materialize
@@ -55,12 +55,12 @@ def find_near_copies(docs: DataFrame, shingle_words: int, max_distance: int) ->
     components = connected_components(hamming_links(classes, max_distance)).toDF("fingerprint", "component")
     linked = materialize(classes.join(components, "fingerprint"))
     leaders = materialize(_first_rows(linked, "component"))
-    led = join_spread(linked.select("fingerprint", "component"), leaders, "component", "fingerprint").drop("component")
+    led = join_salted(linked.select("fingerprint", "component"), leaders, "component", "fingerprint").drop("component")
 
     firsts = led.unionByName(classes.join(linked, "fingerprint", "left_anti"))
     firsts = materialize(firsts.withColumnsRenamed({"doc_id": "component_id", "row_hash": "first_hash"}))
     is_first = F.expr("doc_id <=> component_id AND row_hash = first_hash").alias("kept")
-    grouped = join_spread(prints, firsts, "fingerprint", "row_hash")
+    grouped = join_salted(prints, firsts, "fingerprint", "row_hash")
     return grouped.select("doc_id", "fingerprint", "component_id", is_first, "row_hash")
 
 

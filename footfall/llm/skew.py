@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from footfall.operators.keyed import join_on
 from footfall.runtime.sizing import fits_broadcast
 
-SALTS = 4096
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """A left join to a stored table with one row per key. Null keys match each other.
-
-    The table is broadcast while it is measured to fit. Beyond that each key's rows are salted by
-    the column `spread_by`, and its lookup row is copied only to the salts that occur.
-    """
+    """As `join_salted`, but a stored table is broadcast while it is measured to fit."""
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), [key], "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    return join_salted(rows, lookup, key, spread_by)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a table with one row per key. Null keys match each other.
+
+    Each key's rows are salted by the column `spread_by`, and its lookup row is copied only to the salts that occur.
+    """
+    salts = int(rows.sparkSession.conf.get(_PARTITIONS))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = join_on(salted.select(key, "_salt").distinct(), lookup, [key])
     return join_on(salted, copies, [key, "_salt"], "left").drop("_salt")
