@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from footfall.runtime.scratch import materialize, materialize_if_large
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for each node that `edges` (a, b) link to another. A component is named by a member."""
+def connected_components(edges: DataFrame, passes_by_value: int = 0) -> DataFrame:
+    """(node, component) for each node that `edges` (a, b) link to another. A component is named by a member.
+
+    The first `passes_by_value` choose the least node without a draw, which collapses stars around such nodes at once.
+    """
     edges = materialize(_distinct_links(edges))
     passes = []
     while not edges.isEmpty():
-        leaders = materialize_if_large(_choose_leaders(edges, seed=len(passes)))
+        seed = None if len(passes) < passes_by_value else len(passes)
+        leaders = materialize_if_large(_choose_leaders(edges, seed))
         passes.append(leaders)
         edges = materialize(_distinct_links(_follow(_follow(edges, "a", leaders), "b", leaders)))
 
@@ -31,9 +35,10 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int | None) -> DataFrame:
     def draw(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        drawn = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
+        return F.struct(drawn.alias("hash"), F.col(end).alias("node"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
