@@ -52,7 +52,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int, max_distance: int) ->
     """
     prints = materialize(fingerprints(docs, shingle_words))
     classes = materialize(_first_rows(prints, "fingerprint"))
-    components = connected_components(hamming_links(classes, max_distance)).toDF("fingerprint", "component")
+    links = hamming_links(classes, max_distance)
+    components = connected_components(links, passes_by_value=3).toDF("fingerprint", "component")
     linked = materialize(classes.join(components, "fingerprint"))
     leaders = materialize(_first_rows(linked, "component"))
     led = join_salted(linked.select("fingerprint", "component"), leaders, "component", "fingerprint").drop("component")
@@ -85,5 +86,6 @@ def _majority_bits(hashes: list[np.ndarray]) -> np.ndarray:
     sizes = np.array([len(of_document) for of_document in hashes])
     owners = np.repeat(np.arange(len(sizes)) * 256, sizes)
     columns = np.concatenate(hashes).view(np.uint8).reshape(-1, 8).T
-    ones = [np.bincount(owners + column, minlength=256 * len(sizes)).reshape(-1, 256) @ _BITS_OF_BYTE for column in columns]
+    tallies = (np.bincount(owners + column, minlength=256 * len(sizes)).reshape(-1, 256) for column in columns)
+    ones = [tally @ _BITS_OF_BYTE for tally in tallies]
     return np.packbits(2 * np.hstack(ones) > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
