@@ -4,13 +4,16 @@ Each differing bit changes one segment's count by one, so the Manhattan distance
 vectors of counts is a lower bound of the Hamming distance. The counts are held in unary, each in
 its own segment of a long. Their Manhattan distance is then the bit count of an exclusive or.
 
-A cell of one grid over all coordinates would have thousands of neighbours within reach. So the
-coordinates are shared out among d / 2 + 1 grids: vectors within distance d must lie in the same
-or adjacent cells of at least one of them. Cells are joined to themselves and to their neighbours,
-pairs are screened by the whole Manhattan distance, and the rest are verified exactly.
+A cell of one grid over all coordinates would have thousands of neighbours within reach. So several
+grids each take some of the coordinates, such that vectors within the distance must lie in the same
+or adjacent cells of at least one. Cells are joined to themselves and to their neighbours, pairs
+are screened by the whole Manhattan distance, and the rest are verified exactly.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +24,59 @@ from footfall.llm.tasks import Batches, Columns, map_partitions, offsets_of, ran
 from footfall.runtime.scratch import materialize
 
 _PAIRS_AT_ONCE = 2**18
+_MAX_GRIDS = 256
 
+# Sending a fingerprint to one more cell costs about as much as comparing this many pairs.
+_PAIRS_PER_COPY = 100
 
-def hamming_links(prints: DataFrame, max_distance: int, segment_bits: int = 2, block_size: int = 256) -> DataFrame:
-    """Links (a, b) that connect the distinct values of `fingerprint` exactly as all pairs within `max_distance` do.
+
+@dataclass(frozen=True)
+class Grid:
+    """Cells by the counts of the segments that start at these bits, joined to cells up to `reach` steps away."""
+
+    shifts: tuple[int, ...]
+    reach: int
+
+
+def choose_grids(fingerprints: int, max_distance: int, segment_bits: int) -> list[Grid]:
+    """The cheapest set of grids for so many fingerprints. Any of the sets finds every pair within the distance d.
+
+    The smallest divides the segments among d / 2 + 1 grids, which cannot all be two steps apart. Larger
+    corpora pay for more and finer grids: of d + m groups of segments, some m agree in every count.
+    """
+    if segment_bits not in (2, 4, 8, 16) or not 0 <= max_distance < 128 // segment_bits:
+        raise ValueError("segments must have 2, 4, 8 or 16 bits, and be more than half as many as the distance")
+
+    def grid(chosen: tuple[int, ...], groups: int, reach: int = 0) -> Grid:
+        return Grid(tuple(n * segment_bits for n in range(64 // segment_bits) if n % groups in chosen), reach)
+
+    def cost(grids: list[Grid]) -> float:
+        same, adjacent = (comb(2 * segment_bits, segment_bits + steps) / 4**segment_bits for steps in (0, 1))
+        copies = sum(1 + grid.reach * len(grid.shifts) for grid in grids)
+        paired = sum(same ** len(g.shifts) * (1 + g.reach * len(g.shifts) * 2 * adjacent / same) for g in grids)
+        return _PAIRS_PER_COPY * copies + paired * fingerprints / 2
+
+    few = max_distance // 2 + 1
+    options = [[grid((group,), few, reach=int(2 * group < max_distance)) for group in range(few)]]
+    for agreeing in range(3, 64 // segment_bits - max_distance + 1):
+        if comb(groups := max_distance + agreeing, agreeing) <= _MAX_GRIDS:
+            options.append([grid(chosen, groups) for chosen in combinations(range(groups), agreeing)])
+    return min(options, key=cost)
+
+
+def hamming_links(
+    prints: DataFrame, count: int, max_distance: int, segment_bits: int = 2, block_size: int = 256
+) -> DataFrame:
+    """Links (a, b) that connect about `count` distinct values of `fingerprint` as all pairs within `max_distance` do.
 
     A crowded cell is divided into blocks of about `block_size`, and every two blocks are compared, so
     no link is lost. A task returns at most one link per fingerprint and batch, not all the pairs.
     Narrow segments lose the least information, and so give the fewest candidates.
     """
-    grids = max_distance // 2 + 1
-    if segment_bits not in (2, 4, 8, 16) or not 0 < grids <= 64 // segment_bits:
-        raise ValueError("segments must have 2, 4, 8 or 16 bits, and be more than half as many as the distance")
+    grids = choose_grids(count, max_distance, segment_bits)
     embedded = prints.select("fingerprint", unary_counts("fingerprint", segment_bits).alias("counts"))
-    cells = [F.col("counts").bitwiseAND(_grid_mask(grid, grids, segment_bits)) for grid in range(grids)]
-    points = embedded.select("*", F.posexplode(F.array(*cells)).alias("grid", "cell"))
+    cells = ", ".join(f"counts & {_mask(grid, segment_bits)}L" for grid in grids)
+    points = embedded.selectExpr("*", f"POSEXPLODE(ARRAY({cells})) AS (grid, cell)")
 
     sizes = points.groupBy("grid", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"))
@@ -46,7 +87,7 @@ def hamming_links(prints: DataFrame, max_distance: int, segment_bits: int = 2, b
     dealt = with_block_count(points).groupBy("grid", "cell", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
     blocks = materialize(dealt.agg(F.collect_list(F.struct("fingerprint", "counts")).alias("points")))
 
-    reached = F.explode(_cells_within_reach(grids, max_distance, segment_bits)).alias("cell")
+    reached = F.explode(_cells_within_reach(grids, segment_bits)).alias("cell")
     visitors = with_block_count(blocks.select("grid", reached, F.struct("cell", "block", "points").alias("home")))
     first_block = F.when(F.col("cell") == F.col("home.cell"), F.col("home.block")).otherwise(0)
     visits = visitors.withColumn("block", F.explode(F.sequence(first_block, F.col("blocks") - 1)))
@@ -65,21 +106,17 @@ def unary_counts(fingerprint: str, segment_bits: int) -> Column:
     return F.expr(" | ".join(segment.format(shift) for shift in range(0, 64, segment_bits)))
 
 
-def _grid_mask(grid: int, grids: int, segment_bits: int) -> Column:
-    """The segments are dealt to the grids in turn."""
-    mask = sum((2**segment_bits - 1) << shift for shift in range(grid * segment_bits, 64, grids * segment_bits))
-    return F.lit(int.from_bytes(mask.to_bytes(8), signed=True)).cast("long")
-
+def _mask(grid: Grid, segment_bits: int) -> int:
+    bits = sum((2**segment_bits - 1) << shift for shift in grid.shifts)
+    return int.from_bytes(bits.to_bytes(8), signed=True)
 
-def _cells_within_reach(grids: int, max_distance: int, segment_bits: int) -> Column:
-    """A block's own cell and those one step above it; the cells below come to visit it in turn.
 
-    With an even distance, pairs that are two steps apart in all other grids share a cell of the last one.
-    """
+def _cells_within_reach(grids: list[Grid], segment_bits: int) -> Column:
+    """A block's own cell and those within reach above it; the cells below come to visit it in turn."""
     full = 2**segment_bits - 1
-    shifts = f"SEQUENCE(grid * {segment_bits}, 63, {grids * segment_bits})"
-    steps = f"TRANSFORM({shifts}, shift -> cell | SHIFTLEFT((SHIFTRIGHT(cell, shift) & {full}) + 1 & {full}, shift))"
-    return F.expr(f"IF(2 * grid < {max_distance}, ARRAY_UNION(ARRAY(cell), {steps}), ARRAY(cell))")
+    shifts = ", ".join(f"CAST(ARRAY({', '.join(map(str, grid.shifts * grid.reach))}) AS ARRAY<INT>)" for grid in grids)
+    step_up = f"cell | SHIFTLEFT(((SHIFTRIGHT(cell, shift) & {full}) + 1) & {full}, shift)"
+    return F.expr(f"ARRAY_UNION(ARRAY(cell), TRANSFORM(ARRAY({shifts})[grid], shift -> {step_up}))")
 
 
 def _spanning_links(left: pa.ListArray, right: pa.ListArray, max_distance: int) -> Columns:

@@ -52,7 +52,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int, max_distance: int) ->
     """
     prints = materialize(fingerprints(docs, shingle_words))
     classes = materialize(_first_rows(prints, "fingerprint"))
-    links = hamming_links(classes, max_distance)
+    links = hamming_links(classes, classes.count(), max_distance)
     components = connected_components(links, passes_by_value=3).toDF("fingerprint", "component")
     linked = materialize(classes.join(components, "fingerprint"))
     leaders = materialize(_first_rows(linked, "component"))

@@ -48,9 +48,10 @@ def with_near_copies() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("distance", "segment_bits", "block_size"), [(4, 2, 256), (4, 2, 3), (3, 4, 5), (6, 8, 9), (1, 16, 4)]
+    ("planned_for", "distance", "segment_bits", "block_size"),
+    [(1000, 4, 2, 256), (1000, 4, 2, 3), (10**10, 4, 2, 20), (1000, 3, 4, 5), (1000, 6, 8, 9), (1, 1, 16, 4)],
 )
-def test_links_connect_exactly_what_all_close_pairs_do(spark, distance, segment_bits, block_size):
+def test_links_connect_exactly_what_all_close_pairs_do(spark, planned_for, distance, segment_bits, block_size):
     chance = random.Random(distance)
 
     def flipped(bits: int, among: int) -> int:
@@ -58,7 +59,7 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, distance, segment_
 
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(500))]
     prints = list({*centres, *(flipped(bits, 64) for bits in centres), *(flipped(centres[2], 24) for _ in range(80))})
-    found = hamming_links(signed(spark, prints), distance, segment_bits, block_size)
+    found = hamming_links(signed(spark, prints), planned_for, distance, segment_bits, block_size)
     links = [(a % 2**64, b % 2**64) for a, b in found.collect()]
     assert groups_of(links) == groups_of([(a, b) for a, b in close_pairs(prints, distance) if a != b])
 
