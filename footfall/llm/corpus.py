@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.runtime.scratch import materialize
+from footfall.runtime.sizing import fits_broadcast
+
+_KEY = ["row_hash", "id"]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -27,25 +32,40 @@ def row_hash(also: Sequence[str] = ()) -> Column:
     return F.xxhash64(doc_id(), text_or_empty(), *also).alias("row_hash")
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of `docs` for each (doc_id, row_hash) in `kept`."""
-    return _one_row_per_key(docs, ()).join(kept.select(_key(F.col("row_hash"))), "key", "left_semi").select("row.*")
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The whole rows of `docs` that `decisions` (doc_id, row_hash, kept) keep, and only one of each that is repeated.
+
+    Only the exceptions are joined. While they are measured to fit a broadcast, no text is shuffled.
+    """
+    by_key = decisions.groupBy(*_key(F.col("row_hash"))).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(by_key.where("NOT kept OR rows > 1").drop("rows"))
+    if fits_broadcast(exceptions):
+        exceptions = F.broadcast(exceptions)
+    keyed, repeated = _keyed(docs, ()), exceptions.where("kept")
+    kept = keyed.join(exceptions, _KEY, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(_one_per_key(keyed).join(repeated, _KEY, "left_semi"))
+    return kept.select("row.*")
 
 
 def repeat_rows(docs: DataFrame, decisions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Each whole row of `docs` as often as `decisions` (doc_id, row_hash, copies) say, in a scrambled order."""
-    wanted = decisions.where("copies > 0").groupBy(_key(F.col("row_hash"))).agg(F.sum("copies").alias("copies"))
-    copies = _one_row_per_key(docs, also).join(wanted, "key").withColumn("copy", F.expr("EXPLODE(SEQUENCE(1, copies))"))
-    return copies.sortWithinPartitions(F.xxhash64("key", "copy")).select("row.*")
+    """Each whole row of `docs` as often as `decisions` (doc_id, row_hash, copies) say, scrambled by one shuffle."""
+    wanted = decisions.where("copies > 0").groupBy(*_key(F.col("row_hash"))).agg(F.sum("copies").alias("copies"))
+    chosen = _one_per_key(_keyed(docs, also)).join(wanted, _KEY)
+    copies = chosen.withColumn("copy", F.expr("EXPLODE(SEQUENCE(1, copies))"))
+    return copies.sortWithinPartitions(F.xxhash64(*_KEY, "copy")).select("row.*")
+
+
+def _key(hashed: Column) -> list[Column]:
+    """Without nulls, so that a plain join matches all rows. The hash still tells a null doc_id from 0."""
+    return [hashed.alias("row_hash"), F.zeroifnull(doc_id()).alias("id")]
 
 
-def _key(hashed: Column) -> Column:
-    """A struct, because structs that hold nulls still match in a join."""
-    return F.struct(hashed.alias("row_hash"), doc_id()).alias("key")
+def _keyed(docs: DataFrame, also: Sequence[str]) -> DataFrame:
+    return docs.select(*_key(row_hash(also)), F.struct("*").alias("row"))
 
 
-def _one_row_per_key(docs: DataFrame, also: Sequence[str]) -> DataFrame:
+def _one_per_key(keyed: DataFrame) -> DataFrame:
     """Of rows that share a key, the one whose other columns sort first as text. Each task thins out its own first."""
-    keyed = docs.select(_key(row_hash(also)), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
-    return keyed.withColumn("place", place).where("place = 1")
+    place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.col("row").dropFields("text").cast("string")))
+    return keyed.withColumn("place", place).where("place = 1").drop("place")

@@ -70,7 +70,7 @@ def find_exact_copies(docs: DataFrame, salts: int = 256, digest: Digest = sha256
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The whole rows that `find_exact_copies` keeps."""
-    return keep_rows(docs, find_exact_copies(docs).where("kept"))
+    return keep_rows(docs, find_exact_copies(docs))
 
 
 @dataclass(slots=True)

@@ -67,7 +67,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int, max_distance: int) ->
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Exactly one whole row of each group of `find_near_copies`: the one with the smallest doc_id."""
-    return keep_rows(docs, find_near_copies(docs, shingle_words, max_distance).where("kept"))
+    return keep_rows(docs, find_near_copies(docs, shingle_words, max_distance))
 
 
 def _first_rows(rows: DataFrame, key: str) -> DataFrame:
