@@ -32,6 +32,9 @@ PASSAGE_LOG = "passage_log"
 
 _MATCH_COLUMNS = (*USAGE_GROUP, *EVENT_ORDER, "user_id", "event_name", "delta")
 
+# Without the date, which the log's folders select: a scope is then one key, however many of its days a batch touches.
+_LOG_KEY = ("partner_id", "venue_id", "is_revolving")
+
 
 def usage_fact(events: DataFrame, open_tables: OpenTables) -> StreamJob:
     """The usage fact over all events so far, without report names."""
@@ -74,10 +77,10 @@ def _restate_groups(
     compute: Callable[[DataFrame], DataFrame],
     may_vanish: bool = False,
 ) -> None:
-    matches = materialize(with_key_hash(counted(matches), USAGE_GROUP))
+    matches = materialize(with_key_hash(counted(matches), _LOG_KEY))
     touched = matches.select(*USAGE_GROUP).distinct()
     transaction.create_if_absent(MATCH_LOG, matches.schema, "local_date")
-    history = probe(transaction.read(MATCH_LOG, days), touched).unionByName(matches)
+    history = probe(transaction.read(MATCH_LOG, days), matches.select(*_LOG_KEY)).unionByName(matches)
     restated = join_on(compute(history), touched, USAGE_GROUP, "left_semi")
     emptied = touched if may_vanish else None
     concurrently(
