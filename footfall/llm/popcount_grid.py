@@ -8,6 +8,10 @@ A cell of one grid over all coordinates would have thousands of neighbours withi
 grids each take some of the coordinates, such that vectors within the distance must lie in the same
 or adjacent cells of at least one. Cells are joined to themselves and to their neighbours, pairs
 are screened by the whole Manhattan distance, and the rest are verified exactly.
+
+The near copies of one text crowd into a few cells, where their pairs would grow with the square of
+their number. So a linear pass first connects most of them into a family, and two blocks of one family
+are never compared: a link between them could connect nothing new.
 """
 
 from collections.abc import Iterator
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.tasks import Batches, Columns, map_partitions, offsets_of, ranges, runs_of
+from footfall.operators.components import connected_components
 from footfall.runtime.scratch import materialize
 
 _PAIRS_AT_ONCE = 2**18
@@ -29,6 +34,15 @@ _MAX_GRIDS = 256
 # Sending a fingerprint to one more cell costs about as much as comparing this many pairs.
 _PAIRS_PER_COPY = 100
 
+# In a cell of more blocks than this, looking for families costs less than comparing every two blocks.
+_DENSE_BLOCKS = 4
+
+# Families are looked for in several orders: of the counts rotated by each of these numbers of bits.
+_ROTATIONS = (0, 16, 32, 48)
+
+_CELL = ["grid", "cell"]
+_LINKS = "a long, b long"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -65,38 +79,34 @@ def choose_grids(fingerprints: int, max_distance: int, segment_bits: int) -> lis
 
 
 def hamming_links(
-    prints: DataFrame, count: int, max_distance: int, segment_bits: int = 2, block_size: int = 256
+    prints: DataFrame, count: int, max_distance: int, segment_bits: int = 2, block_size: int = 256, window: int = 256
 ) -> DataFrame:
     """Links (a, b) that connect about `count` distinct values of `fingerprint` as all pairs within `max_distance` do.
 
-    A crowded cell is divided into blocks of about `block_size`, and every two blocks are compared, so
-    no link is lost. A task returns at most one link per fingerprint and batch, not all the pairs.
+    A crowded cell is divided into blocks of about `block_size`, and every two blocks are compared unless
+    links among `window` neighbours in sorted order have connected them. Both sizes change only the cost.
+    A task returns at most one link per fingerprint and batch, not all the pairs.
     Narrow segments lose the least information, and so give the fewest candidates.
     """
     grids = choose_grids(count, max_distance, segment_bits)
     embedded = prints.select("fingerprint", unary_counts("fingerprint", segment_bits).alias("counts"))
     cells = ", ".join(f"counts & {_mask(grid, segment_bits)}L" for grid in grids)
-    points = embedded.selectExpr("*", f"POSEXPLODE(ARRAY({cells})) AS (grid, cell)")
-
-    sizes = points.groupBy("grid", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"))
 
-    def with_block_count(rows: DataFrame) -> DataFrame:
-        return rows.join(crowded, ["grid", "cell"], "left").fillna(1, ["blocks"])
+    def in_cells(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"POSEXPLODE(ARRAY({cells})) AS (grid, cell)")
 
-    dealt = with_block_count(points).groupBy("grid", "cell", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
-    blocks = materialize(dealt.agg(F.collect_list(F.struct("fingerprint", "counts")).alias("points")))
-
-    reached = F.explode(_cells_within_reach(grids, segment_bits)).alias("cell")
-    visitors = with_block_count(blocks.select("grid", reached, F.struct("cell", "block", "points").alias("home")))
-    first_block = F.when(F.col("cell") == F.col("home.cell"), F.col("home.block")).otherwise(0)
-    visits = visitors.withColumn("block", F.explode(F.sequence(first_block, F.col("blocks") - 1)))
-    tiles = visits.join(blocks, ["grid", "cell", "block"]).select(F.col("home.points").alias("visitors"), "points")
+    crowded = materialize(in_cells(embedded).groupBy(_CELL).count().where(F.col("count") > block_size))
+    dense = in_cells(embedded).join(crowded.where(F.col("count") > _DENSE_BLOCKS * block_size), _CELL, "left_semi")
+    families = materialize(_families(dense.select("fingerprint", "counts").distinct(), max_distance, window))
+    members = in_cells(families.withColumn("counts", unary_counts("fingerprint", segment_bits)))
+    layout = materialize(_block_layout(crowded, members, block_size))
+    blocks = materialize(_blocks(in_cells(embedded.join(families, "fingerprint", "left")), layout))
+    tiles = _tiles(blocks, layout, _cells_within_reach(grids, segment_bits))
 
     def link(batches: Batches) -> Iterator[Columns]:
         return (_spanning_links(batch["visitors"], batch["points"], max_distance) for batch in batches)
 
-    return map_partitions(tiles, link, "a long, b long")
+    return map_partitions(tiles, link, _LINKS).union(families.where("fingerprint != family"))
 
 
 def unary_counts(fingerprint: str, segment_bits: int) -> Column:
@@ -111,6 +121,57 @@ def _mask(grid: Grid, segment_bits: int) -> int:
     return int.from_bytes(bits.to_bytes(8), signed=True)
 
 
+def _families(points: DataFrame, max_distance: int, window: int) -> DataFrame:
+    """(fingerprint, family) for those that verified links among about `window` neighbours in sorted order connect."""
+    rotated = ", ".join(f"SHIFTLEFT(counts, {bits}) | SHIFTRIGHTUNSIGNED(counts, {64 - bits})" for bits in _ROTATIONS)
+    lined_up = points.selectExpr("STRUCT(*) AS point", f"POSEXPLODE(ARRAY({rotated})) AS (rotation, place)")
+    order = ["rotation", "place", "point.fingerprint"]
+
+    def link(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            starts = np.arange(0, batch.num_rows, (window + 1) // 2)
+            sizes = np.minimum(window, batch.num_rows - starts)
+            runs = pa.ListArray.from_arrays(np.append(starts, batch.num_rows), batch["point"])
+            windows = pa.ListArray.from_arrays(offsets_of(sizes), batch["point"].take(ranges(starts, sizes)))
+            yield _spanning_links(runs, windows, max_distance)
+
+    ordered = lined_up.repartitionByRange(*order).sortWithinPartitions(*order).select("point")
+    return connected_components(map_partitions(ordered, link, _LINKS), passes_by_value=3).toDF("fingerprint", "family")
+
+
+def _block_layout(crowded: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """Each crowded cell's number of `blocks`. Its largest family, the `core`, fills all but the `loose` first ones."""
+    sizes = members.groupBy(*_CELL, "family").agg(F.count("*").alias("size"))
+    cores = sizes.groupBy(_CELL).agg(F.max(F.struct("size", "family")).alias("core"))
+    in_core = F.zeroifnull("core.size")
+    loose = F.ceil((F.col("count") - in_core) / block_size)
+    layout = {"loose": loose, "blocks": loose + F.ceil(in_core / block_size), "core": F.col("core.family")}
+    return crowded.join(cores, _CELL, "left").withColumns(layout).drop("count")
+
+
+def _with_layout(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    return rows.join(layout, _CELL, "left").fillna(1, ["loose", "blocks"])
+
+
+def _blocks(points: DataFrame, layout: DataFrame) -> DataFrame:
+    """The `points` of each block of each cell, and their `family` if they all have the same."""
+    draw = "XXHASH64(fingerprint)"
+    block = F.expr(f"IF(family = core, loose + PMOD({draw}, blocks - loose), PMOD({draw}, loose)) AS block")
+    family = F.expr("IF(COUNT(family) = COUNT(*) AND MIN(family) = MAX(family), MIN(family), NULL) AS family")
+    dealt = _with_layout(points, layout).groupBy(*_CELL, block)
+    return dealt.agg(F.collect_list(F.struct("fingerprint", "counts")).alias("points"), family)
+
+
+def _tiles(blocks: DataFrame, layout: DataFrame, reached: Column) -> DataFrame:
+    """(visitors, points) for every two blocks within reach of each other, unless both are of one family."""
+    home = F.struct("cell", "block", "family", "points").alias("home")
+    visitors = _with_layout(blocks.select("grid", F.explode(reached).alias("cell"), home), layout)
+    first, end = F.expr("IF(cell = home.cell, home.block, 0)"), F.expr("IF(home.family = core, loose, blocks)")
+    visits = visitors.where(first < end).withColumn("block", F.explode(F.sequence(first, end - 1)))
+    met = visits.join(blocks, [*_CELL, "block"]).where("(home.family = family) IS NOT TRUE")
+    return met.select(F.col("home.points").alias("visitors"), "points")
+
+
 def _cells_within_reach(grids: list[Grid], segment_bits: int) -> Column:
     """A block's own cell and those within reach above it; the cells below come to visit it in turn."""
     full = 2**segment_bits - 1

@@ -10,6 +10,7 @@ from footfall.llm.queries import NEAR_COPIES, near_copies
 from footfall.llm.simhash import drop_near_copies, find_near_copies
 from tests.llm.corpora import document, documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame, read_rows, rows_of
+from tests.task_metrics import tasks_of
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -59,11 +60,29 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, planned_for, dista
 
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(500))]
     prints = list({*centres, *(flipped(bits, 64) for bits in centres), *(flipped(centres[2], 24) for _ in range(80))})
-    found = hamming_links(signed(spark, prints), planned_for, distance, segment_bits, block_size)
+    found = hamming_links(signed(spark, prints), planned_for, distance, segment_bits, block_size, window=block_size)
     links = [(a % 2**64, b % 2**64) for a, b in found.collect()]
     assert groups_of(links) == groups_of([(a, b) for a, b in close_pairs(prints, distance) if a != b])
 
 
+def test_one_link_joins_two_families_of_a_cell_and_a_near_miss_stays_apart(spark):
+    centres = (0, 0xF3C3 << 20, 0xF3C3 << 44)
+    bridge, near_miss = [0x3C3 << 20, 0x3 << 20], [0x3C3 << 44, 0x1 << 44]
+    prints = [*(centre | bits << 2 for centre in centres for bits in range(16)), *bridge, *near_miss]
+    groups = groups_of(hamming_links(signed(spark, prints), 1000, 4, block_size=4, window=4).collect())
+    assert groups == groups_of([(a, b) for a, b in close_pairs(prints, 4) if a != b])
+    assert groups[centres[0]] == groups[centres[1]] != groups[centres[2]]
+
+
+def test_a_large_family_in_one_cell_is_connected_without_pairing_its_blocks(spark):
+    unsure_bits = [2, 3, 4, 5, 8, 9, 10, 11, 14, 15, 16, 17, 20]
+    prints = [sum((n >> place & 1) << bit for place, bit in enumerate(unsure_bits)) for n in range(2**13)]
+    links = []
+    tasks = tasks_of(spark, lambda: links.extend(hamming_links(signed(spark, prints), 1000, 4, block_size=4).collect()))
+    assert {node for link in links for node in link} == set(prints) and len({link.b for link in links}) == 1
+    assert sum(task.shuffled_in for task in tasks) < 50 * len(prints)
+
+
 def test_the_embedding_holds_each_segments_bit_count(spark):
     embedded = signed(spark, [0xF0A8_0000_0000_0E41]).select(unary_counts("fingerprint", 4))
     assert embedded.first()[0] % 2**64 == 0xF031_0000_0000_0711
