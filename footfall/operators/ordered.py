@@ -21,8 +21,8 @@ from footfall.operators.keyed import join_on
 from footfall.runtime.scratch import materialize
 from footfall.runtime.sizing import is_small, slice_rows
 
-# The most cut points ever held; larger inputs get longer slices. Every broadcast in this module
-# has at most two rows per cut point.
+# The most cut points ever held. Only hot groups get any, so slices grow longer only when these
+# alone need more. Every broadcast in this module has at most two rows per cut point.
 MAX_CUTS = 100_000
 _MIN_CUTS_PER_HOT_GROUP = 4
 _WORKING_COLUMNS = ("_slice", "_is_hot", "_hash", "_carry")
@@ -89,18 +89,29 @@ class OrderedGroups:
         totals = [F.sum(name).alias(name) for name in ("net", *sums)]
         return slices.withColumn("_start", start).groupBy(*self._keys).agg(*extremes, *totals)
 
-    def _cut_hot_groups(self) -> "OrderedGroups":
+    def _draw_cuts(self) -> DataFrame:
+        """The sorted `_cuts` of each hot group, about in proportion to its size."""
         # Drawing by a hash, unlike at random, lets the filter sink below joins, down to the scan.
         stride = F.lit(slice_rows(self._rows.sparkSession))
         drawn = self._rows.where(F.pmod(F.xxhash64(*self._order), stride) == 0)
-        cuts = materialize(
-            drawn.select(*self._keys, self._position().alias("_cut"))
+        drawn = materialize(drawn.select(*self._keys, self._position().alias("_cut")).distinct())
+        hot = (
+            drawn.groupBy(*self._keys)
+            .agg(F.count("*").alias("_draws"))
+            .where(F.col("_draws") >= _MIN_CUTS_PER_HOT_GROUP)
+            .orderBy(F.desc("_draws"), *self._keys)
+            .limit(MAX_CUTS // _MIN_CUTS_PER_HOT_GROUP)
+        )
+        return materialize(
+            join_on(drawn, F.broadcast(hot), self._keys, "left_semi")
             .orderBy(F.xxhash64(*self._keys, "_cut"))
             .limit(MAX_CUTS)
             .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-            .where(F.size("_cuts") >= _MIN_CUTS_PER_HOT_GROUP)
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
+
+    def _cut_hot_groups(self) -> "OrderedGroups":
+        cuts = self._draw_cuts()
         (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
         if most_cuts is None:
             return self

@@ -1,6 +1,7 @@
 """What has to hold for the queries to scale, read from their plans and from how rows spread over tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from footfall import catalog, schemas
 from footfall.ingest.parsing import ParsedFile
 from footfall.models.inputs import Inputs
 from footfall.models.scoping import join_policies
+from footfall.operators import ordered
 from footfall.operators.keyed import splittable
 from footfall.operators.ordered import OrderedGroups
 from footfall.plans.changes import insert_unknown_events
@@ -119,6 +121,16 @@ def test_a_hot_group_is_spread_over_tasks(skew_sensitive):
     assert max(task.rows for task in tasks) < 9_000
 
 
+def test_scarce_cut_points_all_go_to_the_hot_group(skew_sensitive, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_CUTS", 20)
+    skew_sensitive.conf.set(SLICE_ROWS, "50")
+    rows = skew_sensitive.range(90_000).selectExpr("id", "IF(id % 30 = 0, 0, id) AS venue_id")
+    numbered = OrderedGroups.of(rows, ["venue_id"], ["id"]).with_running_sum("number", F.lit(1))
+    hot = numbered.withColumn("task", F.spark_partition_id()).where("venue_id = 0").collect()
+    assert sorted((row.id, row.number) for row in hot) == [(30 * n, n + 1) for n in range(3000)]
+    assert max(Counter(row.task for row in hot).values()) < 1000
+
+
 def test_the_policy_join_salts_a_hot_venue_day(skew_sensitive):
     skew_sensitive.conf.set("spark.sql.adaptive.enabled", "false")
     skew_sensitive.conf.set(SLICE_ROWS, "500")
