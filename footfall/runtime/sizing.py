@@ -18,6 +18,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most unpacked bytes that one broadcast may hold."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind `rows` together are no more than one task's work."""
     return file_bytes(rows) <= slice_rows(rows.sparkSession) * _BYTES_PER_SLICE_ROW
@@ -25,7 +30,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table of flat rows is within the broadcast limit once unpacked."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_bytes(table.sparkSession)
     if file_bytes(table) > limit:
         return False
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
