@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.runtime.scratch import materialize
-from footfall.runtime.sizing import fits_broadcast
+from footfall.runtime.sizing import fits_broadcast, slice_rows
 
 _KEY = ["row_hash", "id"]
 
@@ -49,10 +49,17 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def repeat_rows(docs: DataFrame, decisions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Each whole row of `docs` as often as `decisions` (doc_id, row_hash, copies) say, scrambled by one shuffle."""
-    wanted = decisions.where("copies > 0").groupBy(*_key(F.col("row_hash"))).agg(F.sum("copies").alias("copies"))
+    """Each whole row of `docs` as often as `decisions` (doc_id, row_hash, copies) say, scrambled by one shuffle.
+
+    If a repeated row is wanted more often than one task should write it, a second shuffle deals out runs of its copies.
+    """
+    by_key = decisions.where("copies > 0").groupBy(*_key(F.col("row_hash")))
+    wanted, most = materialize(by_key.agg(F.sum("copies").alias("copies"))), slice_rows(docs.sparkSession)
     chosen = _one_per_key(_keyed(docs, also)).join(wanted, _KEY)
-    copies = chosen.withColumn("copy", F.expr("EXPLODE(SEQUENCE(1, copies))"))
+    runs = chosen.withColumn("first", F.expr(f"EXPLODE(SEQUENCE(1L, copies, {most}L))"))
+    if not wanted.where(F.col("copies") > most).isEmpty():
+        runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_KEY, "first")
+    copies = runs.withColumn("copy", F.expr(f"EXPLODE(SEQUENCE(first, LEAST(copies, first + {most - 1})))"))
     return copies.sortWithinPartitions(F.xxhash64(*_KEY, "copy")).select("row.*")
 
 

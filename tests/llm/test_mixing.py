@@ -8,6 +8,7 @@ from footfall.llm.mixing import mix_sources, plan_mix
 from footfall.llm.prefix_sums import with_sums_before
 from footfall.llm.queries import MIX, source_mix
 from footfall.llm.sql import MIX_TARGETS
+from footfall.runtime.sizing import SLICE_ROWS
 from tests.llm.corpora import document, documents, odd_documents, plain_documents, with_clashing_columns
 from tests.llm.statements import run_corpus_sql
 from tests.support import assert_same_table, rows_of
@@ -75,3 +76,12 @@ def test_the_sample_corpus_gets_the_targets_that_sql_states(spark, sample_dir):
     plan = source_mix(spark, sample_dir)
     assert_same_table(plan.select("doc_id", "size", "source_size", "target"), run_corpus_sql(MIX_TARGETS, sample_dir))
     assert_near_targets(plan.collect())
+
+
+def test_the_copies_of_a_much_repeated_row_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, "70")
+    docs = documents(session, [document(None, "same words")] * 1500 + [document(1, "other words")])
+    mixed = mix_sources(docs, (1,), volume=2, max_copies=2).selectExpr("doc_id", "SPARK_PARTITION_ID()").collect()
+    assert Counter(doc_id for doc_id, _ in mixed) == {None: 3000, 1: 2}
+    assert max(Counter(task for _, task in mixed).values()) < 1500
