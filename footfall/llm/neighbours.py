@@ -6,7 +6,8 @@ file. A search reads the files of the query's own nearest pivots, ranks the vect
 footrule between the two orders, and reranks the best by their true distance.
 
 The index is divided into shards by a hash of the id, each with inverted files of its own. That
-keeps every task's work even, however many vectors crowd around one pivot.
+keeps every task's work even, however many vectors crowd around one pivot. A search never
+shuffles the shards: the queries are sent to them, as many at a time as fit a broadcast.
 """
 
 import math
@@ -18,13 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tasks import Batches, Columns, map_partitions, offsets_of
-from footfall.runtime.scratch import materialize
+from footfall.llm.tasks import LARGE_ROW_OPTIONS, Batches, Columns, map_partitions, offsets_of
+from footfall.runtime.scratch import materialize, scratch_folder
+from footfall.runtime.sizing import broadcast_bytes
 
 # A share of the usual distance between pivots, or of the greatest footrule, within which vectors look alike.
 _TOO_CLOSE = 0.25
 
-_SHARDS = "shard long, ids binary, vectors binary, file_starts binary, members binary, positions binary"
+# What a query takes in a broadcast: for each component with its null mark, and for its id and Spark's headers.
+_COMPONENT_BYTES, _QUERY_BYTES = 9, 64
+
+_SHARDS = "ids binary, vectors binary, file_starts binary, members binary, positions binary"
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,11 +73,12 @@ class PermutationIndex:
                     "members": members.astype(np.int32),
                     "positions": positions.astype(np.int16),
                 }
-                yield {"shard": [row["group"].as_py()]} | {name: [array.tobytes()] for name, array in files.items()}
+                yield {name: [array.tobytes()] for name, array in files.items()}
 
         shard_count = max(1, math.ceil(count / shard_rows))
-        shards = materialize(map_partitions(_dealt(usable, shard_count), post, _SHARDS))
-        return cls(pivot_matrix, prefix, shards, shard_count)
+        path = f"{scratch_folder(vectors.sparkSession, 'index')}/shards"
+        map_partitions(_dealt(usable, shard_count), post, _SHARDS).write.options(**LARGE_ROW_OPTIONS).parquet(path)
+        return cls(pivot_matrix, prefix, vectors.sparkSession.read.schema(_SHARDS).parquet(path), shard_count)
 
     def search(
         self, queries: DataFrame, k: int, rerank_share: float = 0.08, least_reranked: int = 100, block_rows: int = 1024
@@ -80,11 +87,11 @@ class PermutationIndex:
 
         Each shard reranks its best `rerank_share` by footrule, but at least `least_reranked` more than `k`,
         all that tie with them, and all that are too close for their orders to tell apart. A share of 1 makes
-        the search exact. Queries visit the shards in blocks.
+        the search exact. Queries visit the shards in blocks, and those beyond the broadcast limit in further scans.
         """
         usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
         block_count = max(1, math.ceil(usable.count() / block_rows))
-        blocks = _dealt(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), block_count)
+        blocks = materialize(_dealt(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), block_count))
         pivots, prefix = self.pivots, self.prefix
 
         def search_shards(batches: Batches) -> Iterator[Columns]:
@@ -97,19 +104,29 @@ class PermutationIndex:
                 query_ids = np.repeat(query_ids, [len(found) for found in ids])
                 yield {"query_id": query_ids, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
 
-        hosts = self.shards.withColumn("group", F.expr(f"EXPLODE(SEQUENCE(0L, {block_count - 1}))"))
-        guests = blocks.withColumn("shard", F.expr(f"EXPLODE(SEQUENCE(0L, {self.shard_count - 1}))"))
-        visits = hosts.join(guests.hint("merge"), ["shard", "group"])
-        found = map_partitions(visits, search_shards, "query_id long, vec_id long, score double")
+        path = f"{scratch_folder(queries.sparkSession, 'search')}/neighbours"
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        for visits in self._scans(blocks, block_count):
+            found = map_partitions(visits, search_shards, "query_id long, vec_id long, score double")
+            found.withColumn("rank", rank).where(F.col("rank") <= k).write.mode("append").parquet(path)
+        return queries.sparkSession.read.schema(_NEIGHBOURS).parquet(path)
 
     def recall(self, queries: DataFrame, k: int, **settings: float) -> float:
         """The share of the true `k` nearest, by brute force, that `search` finds with these settings."""
-        exact = materialize(self.search(queries, k, rerank_share=1.0))
+        exact = self.search(queries, k, rerank_share=1.0)
         missed = exact.join(self.search(queries, k, **settings), ["query_id", "vec_id"], "left_anti")
         return 1 - missed.count() / max(1, exact.count())
 
+    def _scans(self, blocks: DataFrame, block_count: int) -> Iterator[DataFrame]:
+        """Each shard beside each block of queries. A scan takes as many blocks as are measured to fit, or else one."""
+        (largest,) = blocks.agg(F.max(F.size("rows"))).first()
+        block_bytes = (largest or 1) * (_QUERY_BYTES + _COMPONENT_BYTES * self.pivots.shape[1])
+        at_once = max(1, broadcast_bytes(blocks.sparkSession) // block_bytes)
+        for first in range(0, block_count, at_once):
+            last = min(first + at_once, block_count) - 1
+            hosts = self.shards.withColumn("group", F.expr(f"EXPLODE(SEQUENCE({first}L, {last}L))"))
+            yield hosts.join(F.broadcast(blocks.where(F.col("group").between(first, last))), "group")
+
 
 class _Shard:
     def __init__(self, stored: pa.StructScalar, prefix: int):

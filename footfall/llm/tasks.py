@@ -21,6 +21,9 @@ from footfall.runtime.scratch import shared_folder
 # Array code needs some twenty times its input as working memory, and is fastest while that stays in the CPU's cache.
 SLICE_BYTES = 2**20
 
+# For rows of megabytes. Parquet has to look at its buffer after each one, and a reader holds a whole row group.
+LARGE_ROW_OPTIONS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
+
 _ARCHIVE = "footfall-tasks.zip"
 
 Batches = Iterable[pa.RecordBatch]

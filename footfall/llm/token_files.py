@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.llm.corpus import doc_id, text_or_empty
 from footfall.llm.prefix_sums import partition_starts
 from footfall.llm.range_coder import CorruptBlock, decode_block, encode_block
-from footfall.llm.tasks import Batches, Columns, cut_binary, map_partitions, offsets_of, slices
+from footfall.llm.tasks import LARGE_ROW_OPTIONS, Batches, Columns, cut_binary, map_partitions, offsets_of, slices
 from footfall.llm.tokenizing import BATCH_BYTES, Vocabulary
 
 _BLOCKS = "part long, position long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 
-# Blocks are compressed already, and so large that Parquet has to look at its buffer after each one.
-_WRITE_OPTIONS = {"compression": "none", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
+# Blocks are compressed already.
+_WRITE_OPTIONS = {"compression": "none", **LARGE_ROW_OPTIONS}
 
 
 def write_token_files(

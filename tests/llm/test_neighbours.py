@@ -3,8 +3,10 @@ import pytest
 
 from footfall.llm.neighbours import PermutationIndex
 from footfall.llm.queries import nearest_neighbours
+from footfall.runtime.sizing import BROADCAST_BYTES
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, read_rows, rows_of
+from tests.task_metrics import tasks_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -37,6 +39,28 @@ def test_recall_is_high_when_a_third_of_the_vectors_crowd_around_one(spark):
     assert index.recall(queries, 10) == pytest.approx(recall)
 
 
+def test_queries_beyond_the_broadcast_limit_get_the_same_neighbours(spark):
+    session = spark.newSession()
+    rows = list(enumerate(np.random.default_rng(1).standard_normal((600, 8)).tolist()))
+    vectors = frame(session, rows, VECTORS)
+    index, queries = PermutationIndex.build(vectors, shard_rows=50), vectors.where("vec_id % 100 = 0")
+    at_once = rows_of(index.search(queries, 10, block_rows=2))
+    session.conf.set(BROADCAST_BYTES, "0")
+    assert rows_of(index.search(queries, 10, block_rows=2)) == at_once
+    assert recall_by_brute_force(rows, at_once) == 1
+
+
+def test_more_blocks_of_queries_shuffle_no_more_copies_of_the_index(spark):
+    vectors = frame(spark, list(enumerate(np.random.default_rng(2).standard_normal((1000, 4)).tolist())), VECTORS)
+    index, queries = PermutationIndex.build(vectors, shard_rows=10), vectors.where("vec_id % 100 = 0")
+
+    def shuffled(block_rows: int) -> int:
+        tasks = tasks_of(spark, lambda: index.search(queries, 1, block_rows=block_rows).collect())
+        return sum(task.shuffled_in for task in tasks)
+
+    assert shuffled(block_rows=1) - shuffled(block_rows=10) < index.shard_count
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 0]), (3, [1, 1]), (3, [1, 1]), (4, [1, 0]), (6, [9, 9]), (6, [1, 2])]
     unusable = [None, [], [0, -0.0], [None, 1], [float("nan"), 1], [float("-inf"), 1], [1, 0, 0]]
