@@ -45,8 +45,11 @@ def with_owner(scopes: DataFrame) -> DataFrame:
 
 
 def with_capacity(scope_days: DataFrame, capacities: DataFrame, how: str = "left") -> DataFrame:
-    """Add `capacity`. A scope day comes once for each capacity that it has."""
-    return with_owner(scope_days).join(capacities, list(OWNER_DAY), how).drop(*OWNER)
+    """Add `capacity`. A scope day comes once for each capacity that it has.
+
+    There are about as many capacities as scope days, so they are never broadcast, however small their files.
+    """
+    return with_owner(scope_days).join(capacities.hint("merge"), list(OWNER_DAY), how).drop(*OWNER)
 
 
 def policies_with_limit(policies: DataFrame, capacities: DataFrame) -> DataFrame:

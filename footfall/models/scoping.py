@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import UTC_OFFSET_HOURS, is_one_of_days, to_local
 from footfall.functions.measures import occupancy_step, scope_venue
-from footfall.operators.lookup import join_lookup
+from footfall.operators.lookup import join_daily_lookup
 from footfall.schemas import DISTRIBUTIONS, ENTER
 
 SCOPE_DAY = ("local_date", "partner_id", "venue_id")
@@ -64,9 +64,14 @@ def join_policies(events: DataFrame, policies: DataFrame) -> DataFrame:
 
     Policy rows that have been divided by `local_date` meet only the events of that date.
     """
-    keys = [*_POLICY_KEY, "local_date"] if "local_date" in policies.columns else _POLICY_KEY
+    *keys, day = _POLICY_KEY
     dated = events.withColumnRenamed("event_date_local", "local_date")
-    return join_lookup(dated, policies.withColumnRenamed("policy_date_utc", "event_date_utc"), keys, row_id="_id")
+    daily = policies.withColumnRenamed("policy_date_utc", day)
+    if "local_date" in policies.columns:
+        shift = F.datediff("local_date", day)
+        dated, daily = dated.withColumn("_shift", shift), daily.withColumn("_shift", shift).drop("local_date")
+        keys.append("_shift")
+    return join_daily_lookup(dated, daily, keys, day, row_id="_id").drop("_shift")
 
 
 def totals_by_policy(events: DataFrame, policies: DataFrame, *aggregates: Column) -> DataFrame:

@@ -17,6 +17,9 @@ from footfall.runtime.sizing import fits_broadcast, is_small, slice_rows
 # Bounds the broadcast list of hot keys. A key left off it holds under 1/100,000 of the rows and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
+# A long has a bit for each of 2**6 days.
+_PERIOD_BITS = 6
+
 _Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
@@ -32,6 +35,31 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_id:
     return _join(rows, groups, list(keys), row_id, join_on)
 
 
+def join_daily_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], day: str, row_id: Column | str
+) -> DataFrame:
+    """An inner `join_lookup` on `keys` and the date column `day`.
+
+    Lookup rows that differ only in their day are folded into one per period of 64 days, with a bit
+    for each day. So what is broadcast follows the number of changes, and not the number of days.
+    """
+    if is_small(rows):
+        return join_lookup(rows, lookup, [*keys, day], row_id)
+    period = F.shiftright(F.unix_date(day), _PERIOD_BITS)
+    bit = F.expr(f"SHIFTLEFT(1L, UNIX_DATE(`{day}`) & {2**_PERIOD_BITS - 1})")
+    folded = (
+        lookup.groupBy(*lookup.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*lookup.drop(day).columns, "_copies", period.alias("_period"))
+        .agg(F.bit_or(bit).alias("_days"))
+        .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+        .drop("_copies")
+    )
+    joined = join_lookup(rows.withColumn("_period", period), folded, [*keys, "_period"], row_id)
+    matched = joined.where(F.col("_days").bitwiseAND(bit) != 0)
+    return matched.select(*keys, day, *joined.drop(*keys, day, "_period", "_days").columns)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Column | str, join: _Join) -> DataFrame:
     if is_small(rows):
         return join(rows, lookup, keys)

@@ -2,7 +2,7 @@
 
 import json
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,6 +17,26 @@ class TaskRows(NamedTuple):
 
 def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[TaskRows]:
     """The tasks that end during `action`, in any thread."""
+    return [_rows_of(event["Task Metrics"]) for event in _events_of(spark, action) if "Task Metrics" in event]
+
+
+def broadcasts_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The number of rows of each table that is broadcast during `action`."""
+    events = _events_of(spark, action)
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = {counter for plan in plans for counter in _broadcast_counters(plan)}
+    updates = [event["accumUpdates"] for event in events if event["Event"].endswith("DriverAccumUpdates")]
+    return [rows for update in updates for counter, rows in update if counter in counters]
+
+
+def _broadcast_counters(node: dict) -> Iterator[int]:
+    if node["nodeName"] == "BroadcastExchange":
+        yield from (metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == "number of output rows")
+    for child in node["children"]:
+        yield from _broadcast_counters(child)
+
+
+def _events_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -32,8 +52,7 @@ def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[TaskRows
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, (Path(folder) / "events").read_bytes().splitlines())
-    return [_rows_of(event["Task Metrics"]) for event in events if "Task Metrics" in event]
+        return [json.loads(line) for line in (Path(folder) / "events").read_bytes().splitlines()]
 
 
 def _rows_of(metrics: dict) -> TaskRows:
