@@ -18,13 +18,12 @@ def drill_down(register: DataFrame, policies: DataFrame) -> DataFrame:
     A venue with two partners counts for both. So that the levels above the partner count its
     events once, they take them only from the partner that sorts first on that venue day.
     """
-    venue_day = ["policy_date_utc", "venue_id"]
-    partners = venue_partners(policies)
-    first_partners = partners.groupBy(*venue_day).agg(F.min("partner_id").alias("first_partner"))
+    venue_day = Window.partitionBy("venue_id", "policy_date_utc").orderBy("partner_id")
+    partners = venue_partners(policies).withColumn("is_first", F.row_number().over(venue_day) == 1)
     per_member = (
-        join_policies(checkins(register), partners.join(first_partners, venue_day))
+        join_policies(checkins(register), partners)
         .groupBy(F.trunc("local_date", "month").alias("month"), "partner_id", "venue_id", "user_id")
-        .agg(F.count("*").alias("for_partner"), F.count_if(F.expr("partner_id = first_partner")).alias("once"))
+        .agg(F.count("*").alias("for_partner"), F.count_if("is_first").alias("once"))
     )
     levels = per_member.rollup("month", "partner_id", "venue_id").agg(
         F.expr("IF(GROUPING(partner_id) = 1, SUM(once), SUM(for_partner))").alias("checkins"),
