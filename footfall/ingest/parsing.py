@@ -10,7 +10,7 @@ from footfall.functions.barrier import computed_once
 from footfall.functions.csv_text import has_strict_format, parse_value, split_record
 from footfall.operators.keyed import first_per_key
 from footfall.operators.lookup import join_lookup
-from footfall.runtime.scratch import materialize_if_large
+from footfall.runtime.scratch import DENSE_CODEC, materialize_if_large
 from footfall.runtime.session import concurrently
 from footfall.runtime.sizing import is_small
 from footfall.schemas import PRIMARY_KEYS, RAW_TABLES, SCHEMAS
@@ -26,7 +26,7 @@ class ParsedFile:
 
     def __init__(self, file: CsvFile):
         self.file = file
-        self._judged = materialize_if_large(_judge_lines(file))
+        self._judged = materialize_if_large(_judge_lines(file), DENSE_CODEC)
 
     @property
     def accepted_rows(self) -> DataFrame:

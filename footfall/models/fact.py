@@ -22,7 +22,7 @@ from footfall.models.scoping import (
 )
 from footfall.operators.lookup import join_lookup
 from footfall.operators.ordered import OrderedGroups
-from footfall.runtime.scratch import materialize, materialize_if_large
+from footfall.runtime.scratch import DENSE_CODEC, materialize, materialize_if_large
 from footfall.runtime.sizing import is_small
 
 FACT_KEY = ("local_date", "partner_id", "venue_id", "is_revolving", "access_distribution")
@@ -48,7 +48,7 @@ def measure_usage(matches: DataFrame, keys: Sequence[str] = SCOPE_DAY) -> DataFr
     needed = [f"IF(is_revolving, {column}, NULL) AS {column}" for column in EVENT_ORDER]
     needed += [f"IF(is_revolving, NULL, {column}) AS {column}" for column in ("user_id", "event_name")]
     if not is_small(matches):
-        matches = materialize(counted(matches).selectExpr(*keys, "is_revolving", "delta", *needed))
+        matches = materialize(counted(matches).selectExpr(*keys, "is_revolving", "delta", *needed), DENSE_CODEC)
     revolving = peak_occupancy(matches.where("is_revolving"), keys)
     return revolving.unionByName(distinct_visitors(matches.where("NOT is_revolving"), keys))
 

@@ -28,12 +28,17 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sorted_for_probing(rows: DataFrame, day_column: str | None) -> DataFrameWriter:
-    """A writer that lays out rows with a key hash so that `probe` can skip most. A hot key spans many files."""
+    """A writer that lays out rows with a key hash so that `probe` can skip most. A hot key spans many files.
+
+    Pages are skipped file by file, so a large table without days is sorted where it lies, with no shuffle.
+    """
     order = [day_column, KEY_HASH] if day_column else [KEY_HASH]
     if is_small(rows):
         dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, order[0])
-    else:
+    elif day_column:
         dealt = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+    else:
+        dealt = rows
     return dealt.sortWithinPartitions(*order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
 
 

@@ -23,7 +23,7 @@ class EventIds:
     def replace(self, events: DataFrame) -> None:
         concurrently(
             self._transaction.spark,
-            lambda: self._transaction.replace(self._table, events, DAY_COLUMNS.get(self._table)),
+            lambda: self._transaction.replace(self._table, events, DAY_COLUMNS.get(self._table), scanned=True),
             lambda: self._transaction.replace(self._index, self._entries(events)),
         )
         self._note_in_step()

@@ -13,6 +13,9 @@ from footfall.runtime.sizing import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# For tables of ids and times, which Spark's usual Parquet codec shrinks much less.
+DENSE_CODEC = "zstd"
+
 _OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,17 +47,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table and read that back.
 
     This cuts the lineage as a checkpoint does, but later steps keep column pruning and know
-    the table's size when they choose a join.
+    the table's size when they choose a join. Without a `codec`, the session's is used.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
+def materialize_if_large(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """For a step that is read several times: recomputing only beats a write while it is small."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows, codec)

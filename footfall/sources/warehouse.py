@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from footfall.operators.counting import count_each
 from footfall.operators.probing import KEY_HASH, sorted_for_probing
 from footfall.runtime.files import Files
-from footfall.runtime.scratch import scratch_folder
+from footfall.runtime.scratch import DENSE_CODEC, scratch_folder
 from footfall.runtime.sizing import is_small
 from footfall.schemas import CATALOG_SCHEMAS
 from footfall.sources.names import point_name
@@ -34,6 +34,9 @@ NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # When a day has more folders than this, its latest and smallest ones are rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
 
+# Scanned rows are shuffled by day only if they would else make more files than this for each day and each task.
+MAX_UNSHUFFLED_FILES = 32
+
 _WHOLE = ""
 _HAS_NAMES = "has_names"
 
@@ -153,9 +156,12 @@ class Transaction(Snapshot):
     def create_if_absent(self, name: str, schema: StructType, day_column: str | None = None, **statements: str) -> None:
         self.tables.setdefault(name, Table(schema.jsonValue(), day_column, {}, **statements))
 
-    def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> None:
-        """Create the table or replace all its rows."""
-        self.tables[name] = Table(rows.schema.jsonValue(), day_column, self._write(name, rows, day_column))
+    def replace(self, name: str, rows: DataFrame, day_column: str | None = None, scanned: bool = False) -> None:
+        """Create the table or replace all its rows.
+
+        Rows that are `scanned` come straight from files, so it pays to look whether they need a shuffle by day.
+        """
+        self.tables[name] = Table(rows.schema.jsonValue(), day_column, self._write(name, rows, day_column, scanned))
 
     def replace_days(self, name: str, rows: DataFrame, days: set[str]) -> None:
         """Make `rows` the whole content of these days. A day without rows disappears."""
@@ -197,14 +203,17 @@ class Transaction(Snapshot):
             first -= 1
         return folders[1 + first :]
 
-    def _write(self, name: str, rows: DataFrame, day_column: str | None) -> dict[str, list[str]]:
+    def _write(self, name: str, rows: DataFrame, day_column: str | None, scanned: bool = False) -> dict[str, list[str]]:
         folder = f"{name}/write_id=w{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
-        writer = sorted_for_probing(rows, day_column) if KEY_HASH in rows.columns else _by_day(rows, day_column).write
+        if KEY_HASH in rows.columns:
+            writer = sorted_for_probing(rows, day_column)
+        else:
+            writer = _by_day(rows, day_column, scanned).write
         if day_column is None:
-            writer.parquet(path)
+            writer.parquet(path, compression=DENSE_CODEC)
             return {_WHOLE: [folder]}
-        writer.partitionBy(day_column).parquet(path)
+        writer.partitionBy(day_column).parquet(path, compression=DENSE_CODEC)
         prefix = f"{day_column}="
         children = [child for child in self._files.children(path) if child.startswith(prefix)]
         return {unquote(child.removeprefix(prefix)): [f"{folder}/{child}"] for child in children}
@@ -284,10 +293,17 @@ def _apply(statement: str | None, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.sql(statement, rows=rows) if statement else rows
 
 
-def _by_day(rows: DataFrame, day_column: str | None) -> DataFrame:
+def _by_day(rows: DataFrame, day_column: str | None, scanned: bool) -> DataFrame:
     """Avoid a file per task and day. A rebalance splits heavy days, but gives all light ones to one task."""
     if day_column is None:
         return rows
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
-    return rows.hint("rebalance", day_column)
+    return rows if scanned and _make_few_files(rows, day_column) else rows.hint("rebalance", day_column)
+
+
+def _make_few_files(rows: DataFrame, day_column: str) -> bool:
+    """Whether a file for each day of each task is few enough. Only the day column is read."""
+    files = rows.select(F.spark_partition_id().alias("_task"), day_column).distinct()
+    count, tasks, days = files.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(day_column)).first()
+    return count <= MAX_UNSHUFFLED_FILES * (tasks + days)
