@@ -25,7 +25,7 @@ def steady_rules_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("steady rules"), tables)
 
 
-@pytest.mark.parametrize("name", ["usage_under_both_rules", "usage_rollup"])
+@pytest.mark.parametrize("name", ["usage_under_both_rules", "usage_rollup", "hourly_occupancy"])
 def test_no_query_broadcasts_a_row_per_venue_day(spark, steady_rules_dir, name):
     session = spark.newSession()
     session.conf.set(SLICE_ROWS, "20")
