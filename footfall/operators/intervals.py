@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups
 from footfall.runtime.scratch import materialize, materialize_if_large
+from footfall.runtime.sizing import is_small, spread
 
 # The overlaps of one long interval are listed in pieces of this size, spread over tasks.
 _PIECE = 1024
@@ -22,11 +23,16 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
     """
     others = [column for column in intervals.columns if column not in keys]
     lasting = materialize_if_large(intervals.where(F.col(start) < F.col(end)))
+    count = 0 if is_small(intervals) else lasting.count()
     # At one instant, ends (0) sort before starts (1), so intervals that only touch stay apart.
     edges = lasting.select(
         *keys, unique_id, F.struct(*others).alias("interval"), F.posexplode(F.array(end, start)).alias("starts", "at")
     )
-    swept = OrderedGroups.of(edges, keys, ["at", "starts", unique_id]).with_running_sum("started", F.col("starts"))
+    groups = OrderedGroups.of(edges, keys, ["at", "starts", unique_id])
+    swept = groups.with_running_sum("started", F.col("starts"))
+    if groups.has_hot_groups:
+        # An interval's start and end may have been swept in different slices.
+        swept = spread(swept.select(*keys, "interval", "started"), [*keys, "interval"], 2 * count)
     numbered = materialize(
         swept.groupBy(*keys, "interval").agg(F.min("started").alias("number"), F.max("started").alias("reach"))
     )
@@ -39,5 +45,5 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
         F.col("interval").alias("first"),
         F.explode(F.sequence("piece", F.least(F.col("piece") + _PIECE - 1, "reach"))).alias("number"),
     )
-    seconds = numbered.select(*keys, "number", F.col("interval").alias("second"))
+    seconds = spread(numbered.select(*keys, "number", F.col("interval").alias("second")), [*keys, "number"], count)
     return partners.join(seconds, [*keys, "number"]).select(*keys, "first", "second")

@@ -4,7 +4,8 @@ A window sends each group to one task, which a busy venue or a shared guest pass
 `OrderedGroups` first draws a few rows as cut points, as a range partitioner does. A group that
 gets several is hot: it is windowed slice by slice, and what crosses a cut (a total, the next
 row) is stitched on afterwards. Other groups stay whole and need no second step. Cuts lie in the
-full sort order, so even a million rows at one instant are divided.
+full sort order, so even a million rows at one instant are divided. The number of rows drawn also
+tells how many tasks the sort needs.
 
 The draw only decides where work is divided: every row is processed, and any choice of cuts gives
 the same result. They are written down first, so a retried task divides its rows the same way.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from footfall.functions.barrier import computed_once
 from footfall.operators.keyed import join_on
 from footfall.runtime.scratch import materialize
-from footfall.runtime.sizing import is_small, slice_rows
+from footfall.runtime.sizing import is_small, slice_rows, spread
 
 # The most cut points ever held. Only hot groups get any, so slices grow longer only when these
 # alone need more. Every broadcast in this module has at most two rows per cut point.
@@ -36,6 +37,7 @@ class OrderedGroups:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _cuts: DataFrame | None
+    _estimated_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -89,12 +91,14 @@ class OrderedGroups:
         totals = [F.sum(name).alias(name) for name in ("net", *sums)]
         return slices.withColumn("_start", start).groupBy(*self._keys).agg(*extremes, *totals)
 
-    def _draw_cuts(self) -> DataFrame:
-        """The sorted `_cuts` of each hot group, about in proportion to its size."""
+    def _draw(self, stride: int) -> DataFrame:
+        """The keys and the position `_cut` of about one row in `stride`."""
         # Drawing by a hash, unlike at random, lets the filter sink below joins, down to the scan.
-        stride = F.lit(slice_rows(self._rows.sparkSession))
-        drawn = self._rows.where(F.pmod(F.xxhash64(*self._order), stride) == 0)
-        drawn = materialize(drawn.select(*self._keys, self._position().alias("_cut")).distinct())
+        drawn = self._rows.where(F.pmod(F.xxhash64(*self._order), F.lit(stride)) == 0)
+        return materialize(drawn.select(*self._keys, self._position().alias("_cut")).distinct())
+
+    def _choose_cuts(self, drawn: DataFrame) -> DataFrame:
+        """The sorted `_cuts` of each hot group, about in proportion to its size."""
         hot = (
             drawn.groupBy(*self._keys)
             .agg(F.count("*").alias("_draws"))
@@ -111,10 +115,12 @@ class OrderedGroups:
         )
 
     def _cut_hot_groups(self) -> "OrderedGroups":
-        cuts = self._draw_cuts()
+        stride = slice_rows(self._rows.sparkSession)
+        drawn = self._draw(stride)
+        sized, cuts = replace(self, _estimated_rows=drawn.count() * stride), self._choose_cuts(drawn)
         (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
         if most_cuts is None:
-            return self
+            return sized
 
         # Binary search: a row's slice is the number of its group's cut points at or before it.
         rows = join_on(self._rows, F.broadcast(cuts), self._keys, "left").withColumns(
@@ -125,7 +131,7 @@ class OrderedGroups:
             rows = rows.withColumn("_slice", F.expr(f"IF({reached}, _slice | {2**bit}, _slice)"))
         # Written out as one expression, the search would triple in size with every step.
         rows = rows.drop("_cuts", "_at").withColumn("_slice", computed_once(F.col("_slice")))
-        return replace(self, _rows=rows, _cuts=cuts)
+        return replace(sized, _rows=rows, _cuts=cuts)
 
     def _with_running(
         self, name: str, value: Column, aggregate: Callable[[Column], Column], carried_on: Column, ties_together: bool
@@ -144,7 +150,8 @@ class OrderedGroups:
 
     def _shuffled(self) -> DataFrame:
         """Spark sorts fastest when the first key tells most rows apart, which a hash does and a date does not."""
-        return self._rows.repartition(*self._slice_keys()).withColumn("_hash", F.xxhash64(*self._slice_keys()))
+        keys = self._slice_keys()
+        return spread(self._rows, keys, self._estimated_rows).withColumn("_hash", F.xxhash64(*keys))
 
     def _slice_keys(self) -> list[str]:
         return [*self._keys, "_slice"] if self.has_hot_groups else list(self._keys)

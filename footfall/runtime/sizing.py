@@ -1,11 +1,17 @@
 """How much work one task should get, and how much may be broadcast. Both are session settings."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS = "spark.footfall.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
+TASK_ROWS = "spark.footfall.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 BROADCAST_BYTES = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 2**20
 
@@ -18,6 +24,17 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about `row_count` rows by `keys`, over so many tasks that each one's share does not grow with them.
+
+    Spark only ever merges the partitions that the session names, and goes by compressed bytes in doing so.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(row_count / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most unpacked bytes that one broadcast may hold."""
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
