@@ -17,17 +17,26 @@ from footfall.runtime.sizing import fits_broadcast, is_small, slice_rows
 # Bounds the broadcast list of hot keys. A key left off it holds under 1/100,000 of the rows and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
+# Bounds the broadcast of a daily lookup that hardly folds: its hash table adds some 100 bytes to each measured row.
+MAX_FOLDED_ROWS = 1_000_000
+
 # A long has a bit for each of 2**6 days.
 _PERIOD_BITS = 6
 
 _Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+_Fits = Callable[[DataFrame], bool]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+    fits: _Fits = fits_broadcast,
 ) -> DataFrame:
     """An inner or left join: by broadcast while `lookup` is measured to fit, and beyond that by a salted shuffle."""
-    return _join(rows, lookup, list(keys), row_id, lambda left, right, on: left.join(right, on, how))
+    return _join(rows, lookup, list(keys), row_id, lambda left, right, on: left.join(right, on, how), fits)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
@@ -42,6 +51,7 @@ def join_daily_lookup(
 
     Lookup rows that differ only in their day are folded into one per period of 64 days, with a bit
     for each day. So what is broadcast follows the number of changes, and not the number of days.
+    A lookup that still has over MAX_FOLDED_ROWS rows is shuffled instead.
     """
     if is_small(rows):
         return join_lookup(rows, lookup, [*keys, day], row_id)
@@ -55,16 +65,22 @@ def join_daily_lookup(
         .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
         .drop("_copies")
     )
-    joined = join_lookup(rows.withColumn("_period", period), folded, [*keys, "_period"], row_id)
+    joined = join_lookup(rows.withColumn("_period", period), folded, [*keys, "_period"], row_id, fits=_folded_fits)
     matched = joined.where(F.col("_days").bitwiseAND(bit) != 0)
     return matched.select(*keys, day, *joined.drop(*keys, day, "_period", "_days").columns)
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Column | str, join: _Join) -> DataFrame:
+def _folded_fits(folded: DataFrame) -> bool:
+    return folded.count() <= MAX_FOLDED_ROWS and fits_broadcast(folded)
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Column | str, join: _Join, fits: _Fits = fits_broadcast
+) -> DataFrame:
     if is_small(rows):
         return join(rows, lookup, keys)
     lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    if fits(lookup):
         return join(rows, F.broadcast(lookup), keys)
     return _salted_join(rows, lookup, keys, row_id, join)
 

@@ -23,9 +23,9 @@ def after_each_event(matches: DataFrame) -> DataFrame:
 
 def by_hour(matches: DataFrame) -> DataFrame:
     """All 24 hours of each scope day. Hours with events are summarized on their own and then chained."""
-    by_active_hour = OrderedGroups.of(
-        matches.withColumn("hour", F.hour("event_timestamp_local")), [*SCOPE_DAY, "hour"], EVENT_ORDER
-    )
+    hour = F.hour("event_timestamp_local").alias("hour")
+    steps = materialize_if_large(matches.select(*SCOPE_DAY, hour, *EVENT_ORDER, "delta"))
+    by_active_hour = OrderedGroups.of(steps, [*SCOPE_DAY, "hour"], EVENT_ORDER)
     active = by_active_hour.summarize(F.col("delta"), enters=one_if("delta = 1"), leaves=one_if("delta = -1"))
     # Each also gives the quiet hours after it, and the day's first gives those before it.
     day = Window.partitionBy(*SCOPE_DAY).orderBy("hour")

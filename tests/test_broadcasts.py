@@ -34,6 +34,35 @@ def test_no_query_broadcasts_a_row_per_venue_day(spark, steady_rules_dir, name):
     assert 0 < sum(broadcasts) < 1000
 
 
+def test_hourly_occupancy_broadcasts_its_policies_once(spark, tmp_path):
+    days = [(f"2024-02-{day:02}", f"v{venue}") for day in range(1, 21) for venue in range(10)]
+    tables = {
+        schemas.REGISTER: [event(day + venue, "enter", f"{day} 10:00", venue=venue) for day, venue in days],
+        schemas.POLICIES: [policy(day, True, venue, partner=day) for day, venue in days],
+    }
+    folder, name = write_tables(tmp_path, tables), "hourly_occupancy"
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, "3")
+    expected = run_sql(STATEMENTS[name], folder)
+    broadcasts = broadcasts_of(session, lambda: assert_same_table(QUERIES[name](session, folder), expected))
+    assert sum(broadcasts) == len(days)
+
+
+def test_over_a_million_policies_that_do_not_fold_are_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, "1000")
+    venue_days = session.range(1_100_000)
+    venue, day = "id DIV 10 AS venue_id", "DATE_FROM_UNIX_DATE(INT(id % 10))"
+    events = venue_days.selectExpr("id AS _id", venue, f"{day} AS event_date_utc")
+    policies = venue_days.selectExpr("id AS partner_id", venue, f"{day} AS policy_date_utc")
+
+    def each_event_meets_its_policy():
+        counts = join_policies(events, policies).selectExpr("COUNT(*)", "COUNT_IF(_id = partner_id)").first()
+        assert counts == (1_100_000, 1_100_000)
+
+    assert sum(broadcasts_of(session, each_event_meets_its_policy)) < 1000
+
+
 def test_folded_policies_keep_their_gaps_copies_and_nulls(splitting_spark):
     venue = "NULLIF(id % 3, 2) AS venue_id"
     day = "DATE_FROM_UNIX_DATE(NULLIF(INT(id % 200) - 100, 7))"
