@@ -26,13 +26,14 @@ class ParsedFile:
 
     def __init__(self, file: CsvFile):
         self.file = file
-        self._judged = materialize_if_large(_judge_lines(file), DENSE_CODEC)
+        judged = _judge_lines(file).withColumn("is_rejected", F.col("reason").isNotNull())
+        self._judged = materialize_if_large(judged, DENSE_CODEC, by="is_rejected")
 
     @property
     def accepted_rows(self) -> DataFrame:
         """The table's rows. Where it has a primary key, the first line of each key wins."""
         table = self.file.table
-        accepted = self._judged.where("reason IS NULL").select("line_no", *SCHEMAS[table].names)
+        accepted = self._judged.where("NOT is_rejected").select("line_no", *SCHEMAS[table].names)
         if table in PRIMARY_KEYS:
             accepted = _first_lines(accepted, PRIMARY_KEYS[table])
         return accepted.drop("line_no")
@@ -41,7 +42,7 @@ class ParsedFile:
     def rejected_lines(self) -> DataFrame:
         """(file_name, line_no, line, reason) with the text untouched, so that it can be repaired and sent again."""
         file_name = F.lit(self.file.name).alias("file_name")
-        return self._judged.where("reason IS NOT NULL").select(file_name, "line_no", "line", "reason")
+        return self._judged.where("is_rejected").select(file_name, "line_no", "line", "reason")
 
     @property
     def line_counts(self) -> DataFrame:

@@ -21,7 +21,7 @@ from footfall.models.scoping import (
     usable_policies,
 )
 from footfall.operators.lookup import join_lookup
-from footfall.operators.ordered import OrderedGroups
+from footfall.operators.ordered import OrderedGroups, with_draw
 from footfall.runtime.scratch import DENSE_CODEC, materialize, materialize_if_large
 from footfall.runtime.sizing import is_small
 
@@ -44,11 +44,13 @@ def measure_usage(matches: DataFrame, keys: Sequence[str] = SCOPE_DAY) -> DataFr
     """Check-ins and usage for each combination of `keys` and access rule.
 
     Both rules and the search for hot groups read the matches, so each is joined once and kept with what its rule needs.
+    The rules are stored apart, and the rows for that search are marked, so that each reader skips the others' rows.
     """
     needed = [f"IF(is_revolving, {column}, NULL) AS {column}" for column in EVENT_ORDER]
     needed += [f"IF(is_revolving, NULL, {column}) AS {column}" for column in ("user_id", "event_name")]
     if not is_small(matches):
-        matches = materialize(counted(matches).selectExpr(*keys, "is_revolving", "delta", *needed), DENSE_CODEC)
+        narrow = counted(matches).selectExpr(*keys, "is_revolving", "delta", *needed)
+        matches = materialize(with_draw(narrow, EVENT_ORDER), DENSE_CODEC, by="is_revolving")
     revolving = peak_occupancy(matches.where("is_revolving"), keys)
     return revolving.unionByName(distinct_visitors(matches.where("NOT is_revolving"), keys))
 

@@ -26,7 +26,17 @@ from footfall.runtime.sizing import is_small, slice_rows, spread
 # alone need more. Every broadcast in this module has at most two rows per cut point.
 MAX_CUTS = 100_000
 _MIN_CUTS_PER_HOT_GROUP = 4
-_WORKING_COLUMNS = ("_slice", "_is_hot", "_hash", "_carry")
+_DRAWN = "_drawn"
+_WORKING_COLUMNS = ("_slice", "_is_hot", "_hash", "_carry", _DRAWN)
+
+
+def with_draw(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Mark the rows that are drawn as cut points, about one for each slice.
+
+    Where rows are stored with this mark, the search for hot groups skips all pages that have none.
+    """
+    # Drawing by a hash, unlike at random, lets the filter sink below joins, down to the scan.
+    return rows.withColumn(_DRAWN, F.pmod(F.xxhash64(*order), F.lit(slice_rows(rows.sparkSession))) == 0)
 
 
 @dataclass(frozen=True)
@@ -91,11 +101,10 @@ class OrderedGroups:
         totals = [F.sum(name).alias(name) for name in ("net", *sums)]
         return slices.withColumn("_start", start).groupBy(*self._keys).agg(*extremes, *totals)
 
-    def _draw(self, stride: int) -> DataFrame:
-        """The keys and the position `_cut` of about one row in `stride`."""
-        # Drawing by a hash, unlike at random, lets the filter sink below joins, down to the scan.
-        drawn = self._rows.where(F.pmod(F.xxhash64(*self._order), F.lit(stride)) == 0)
-        return materialize(drawn.select(*self._keys, self._position().alias("_cut")).distinct())
+    def _draw(self) -> DataFrame:
+        """The keys and the position `_cut` of about one row for each slice."""
+        marked = self._rows if _DRAWN in self._rows.columns else with_draw(self._rows, self._order)
+        return materialize(marked.where(F.col(_DRAWN)).select(*self._keys, self._position().alias("_cut")).distinct())
 
     def _choose_cuts(self, drawn: DataFrame) -> DataFrame:
         """The sorted `_cuts` of each hot group, about in proportion to its size."""
@@ -116,7 +125,7 @@ class OrderedGroups:
 
     def _cut_hot_groups(self) -> "OrderedGroups":
         stride = slice_rows(self._rows.sparkSession)
-        drawn = self._draw(stride)
+        drawn = self._draw()
         sized, cuts = replace(self, _estimated_rows=drawn.count() * stride), self._choose_cuts(drawn)
         (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
         if most_cuts is None:

@@ -16,6 +16,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # For tables of ids and times, which Spark's usual Parquet codec shrinks much less.
 DENSE_CODEC = "zstd"
 
+# A task that meets this many values of a partition column sorts the rest of its rows.
+_MAX_OPEN_FILES = 8
+
 _OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,17 +50,48 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None, by: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table and read that back.
 
     This cuts the lineage as a checkpoint does, but later steps keep column pruning and know
-    the table's size when they choose a join. Without a `codec`, the session's is used.
+    the table's size when they choose a join. Without a `codec`, the session's is used. If the
+    table is partitioned `by` a column of a few values, a filter on it reads no other rows.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path, compression=codec)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    if by is None:
+        rows.write.parquet(path, compression=codec)
+        return spark.read.schema(rows.schema).parquet(path)
+    session = _partitioning_session(spark)
+    _in_session(rows, session).write.parquet(path, partitionBy=by, compression=codec)
+    return _in_session(session.read.schema(rows.schema).parquet(path), spark).select(*rows.columns)
 
 
-def materialize_if_large(rows: DataFrame, codec: str | None = None) -> DataFrame:
+def materialize_if_large(rows: DataFrame, codec: str | None = None, by: str | None = None) -> DataFrame:
     """For a step that is read several times: recomputing only beats a write while it is small."""
-    return rows if is_small(rows) else materialize(rows, codec)
+    return rows if is_small(rows) else materialize(rows, codec, by)
+
+
+def _partitioning_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which partitioning costs no memory. Spark has no such options for one table.
+
+    A writing task keeps a file open for each value instead of sorting its rows. A reading task
+    takes one file, so that it gets no more rows of a value than from an undivided table.
+    """
+    own = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES),
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+    }
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | own).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    view = f"footfall_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -20,6 +20,12 @@ def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[TaskRows
     return [_rows_of(event["Task Metrics"]) for event in _events_of(spark, action) if "Task Metrics" in event]
 
 
+def peak_memory_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that one task holds for sorting, joining or aggregating during `action`."""
+    events = _events_of(spark, action)
+    return max(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
+
+
 def broadcasts_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     """The number of rows of each table that is broadcast during `action`."""
     events = _events_of(spark, action)
