ingest_by_header: check text headers before numbering any lines

Symptom: Every text file was copied, counted and scanned again just to learn its header, even when the export was then refused.
Evidence: On ten times sf0.1 the query read 16,380,672 rows; each of the three refused exports was passed over three times in full.
Fix: Take each header from the first non-empty line of the file, and number the lines only after all text headers have passed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 881 -> 781 s, shuffle 0.59 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 3.84 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3352 -> 3363 s, shuffle 3.14 -> 3.14 GB, spill 2.51 -> 2.52 GB, read 58.02 -> 23.57 GB, longest task 40 -> 49 s, peak JVM execution memory of a task 1845 -> 1845 MB; with hot keys, at 1 GB of input CPU 688 -> 811 s, shuffle 0.59 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 3.84 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,6 +13,7 @@ have the declared layout.
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +76,13 @@ class CsvFile:
 
 
 def read_export(spark: SparkSession, export_dir: str, tables: Iterable[str] = RAW_TABLES) -> list[CsvFile]:
-    """The export's files. Raises UnusableHeader unless all their headers can be used."""
+    """The export's files. Raises UnusableHeader unless all their headers can be used.
+
+    Numbering the lines of a text file copies them all, so it waits until every text file's header has passed.
+    """
     paths = _locate(spark, export_dir, tables)
-    return concurrently(spark, *[partial(_read_file, spark, table, path) for table, path in paths.items()])
+    headers = concurrently(spark, *[partial(_text_header, spark, table, path) for table, path in paths.items()])
+    return concurrently(spark, *[partial(_read_file, spark, *file) for file in zip(paths, paths.values(), headers)])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,9 +101,25 @@ def export_fingerprint(spark: SparkSession, export_dir: str) -> str:
     return f"{count}:{digest}"
 
 
-def _read_file(spark: SparkSession, table: str, path: str) -> CsvFile:
+def _text_header(spark: SparkSession, table: str, path: str) -> str | None:
+    """The checked header of a text file, if it has one. Reading stops at the first line that is not empty."""
+    if path.endswith(".parquet"):
+        return None
+    text = spark.read.text(path)
+    for part in sorted(text.inputFiles()):
+        # Opened by its own path, a part's name would be taken for a pattern.
+        in_part = F.col("_metadata.file_path").endswith(urlsplit(part).path)
+        if first := text.where(in_part).where("value != ''").first():
+            _check_header(CsvFile(table, first.value, text), path.rsplit("/", 1)[-1])
+            return first.value
+    return None
+
+
+def _read_file(spark: SparkSession, table: str, path: str, header: str | None) -> CsvFile:
     declared, is_collected = SCHEMAS[table].names, path.endswith(".parquet")
     lines = spark.read.schema(NUMBERED_LINES).parquet(path) if is_collected else read_text_lines(spark, path)
+    if header:
+        return CsvFile(table, header, lines)
     in_order = lines.where("line != ''").orderBy("line_no")
     first = in_order.where("line_no <= 1").first() or in_order.first()
     file = CsvFile(table, first.line if first else ",".join(declared), lines)

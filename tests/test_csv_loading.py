@@ -137,6 +137,21 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     assert rows_of(read_text_lines(session, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
+@pytest.mark.parametrize("name", ["b", "b.gz", "b [1] {%20+#?*é}"])
+def test_the_header_is_the_first_line_of_the_first_part_that_has_any(spark, tmp_path, name):
+    folder = tmp_path / "an export" / f"{schemas.REGISTER}.csv"
+    folder.mkdir(parents=True)
+    text = ("\ufeff" + "\r\n" * 2000 + "VENUE_ID,_ID\n,a\n" + "v1,a\n" * 2000 + "v2,\n").encode()
+    (folder / "a0").write_text("")
+    (folder / "a1").write_text("\n\n")
+    (folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    (folder / "c").write_text("v3,b\n" * 4000 + "VENUE_ID,_ID\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    register = queries.ingest_register_csv(session, str(folder.parent))
+    assert rows_of(register.select("_id", "venue_id")) == [("a", None), ("b", "v3")]
+
+
 def test_an_empty_text_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / f"{schemas.REGISTER}.csv").write_text("")
     assert queries.ingest_register_csv(spark, str(tmp_path)).isEmpty()

@@ -8,7 +8,7 @@ from footfall.ingest.parsing import ParsedFile
 from footfall.models.fact import measure_usage
 from footfall.runtime.scratch import materialize
 from footfall.runtime.sizing import SLICE_ROWS
-from footfall.sources.export import CsvFile
+from footfall.sources.export import CsvFile, UnusableHeader, read_export
 from tests.support import assert_same_table, frame, rows_of
 from tests.task_metrics import peak_memory_of, tasks_of
 
@@ -66,3 +66,22 @@ def test_partitioning_a_step_neither_sorts_nor_enlarges_tasks_nor_changes_the_se
     assert_same_table(stored[0], rows)
     assert rows_of(stored[0].where("side").groupBy(F.spark_partition_id()).count()) == [(0, 100), (1, 100), (2, 100)]
     assert session.conf.getAll == settings and not session.catalog.listTables("global_temp")
+
+
+def test_a_refused_export_is_read_no_further_than_its_headers(spark, tmp_path):
+    for table in schemas.RAW_TABLES:
+        header = "places" if table == schemas.PARTNER_CAPACITY else schemas.SCHEMAS[table].names[0]
+        (tmp_path / f"{table}.csv").mkdir()
+        (tmp_path / f"{table}.csv" / "part-0").write_text(header + "\nx" * 1000)
+        (tmp_path / f"{table}.csv" / "part-1").write_text("x\n" * 2000)
+
+    def attempt():
+        with pytest.raises(UnusableHeader, match=f"{schemas.PARTNER_CAPACITY}.csv.*'places'"):
+            read_export(spark, str(tmp_path))
+
+    assert rows_read(spark, attempt) < 20
+
+
+def test_a_header_costs_no_pass_beyond_the_two_that_number_the_lines(spark, tmp_path):
+    (tmp_path / f"{schemas.REGISTER}.csv").write_text("_id" + "\nx" * 1000)
+    assert rows_read(spark, lambda: read_export(spark, str(tmp_path), [schemas.REGISTER])) < 2020
