@@ -21,6 +21,7 @@ MAX_LISTED_KEYS = 128
 BLOOM_WORDS = 2**22
 
 _PAGE_ROWS = 200
+_FIRST_ROWS = 8 * MAX_LISTED_KEYS
 
 
 def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def probe(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     if not stored.inputFiles():
         return stored
     hashes = with_key_hash(wanted, wanted.columns).select(KEY_HASH)
-    listed = [key for (key,) in hashes.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    listed = _list_keys(hashes)
     if len(listed) <= MAX_LISTED_KEYS:
         # Of a long IN list, Parquet would only use the least and the greatest value.
         return stored.where(" OR ".join(f"{KEY_HASH} = {key}L" for key in listed) or "false")
@@ -60,3 +61,11 @@ def probe(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     bloom = materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return stored.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _list_keys(hashes: DataFrame) -> set[int]:
+    """All the distinct hashes, or else more than MAX_LISTED_KEYS of them. The first rows mostly settle which."""
+    rows = hashes.take(_FIRST_ROWS)
+    if len(rows) == _FIRST_ROWS and len(set(rows)) <= MAX_LISTED_KEYS:
+        rows = hashes.distinct().take(MAX_LISTED_KEYS + 1)
+    return {key for (key,) in rows}

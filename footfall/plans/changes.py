@@ -8,6 +8,7 @@ from footfall.models.dimensions import new_partners, new_venues, with_last_polic
 from footfall.operators.keyed import first_per_key, join_on, last_per_key
 from footfall.plans.event_ids import EventIds
 from footfall.runtime.scratch import materialize, materialize_if_large
+from footfall.runtime.sizing import is_small
 from footfall.sources.warehouse import Transaction, days_in
 
 REJECTED_EVENTS = "rejected_events"
@@ -33,13 +34,17 @@ def quarantine_events(transaction: Transaction, feed: DataFrame) -> None:
     transaction.append(REJECTED_EVENTS, rejected)
 
 
-def insert_unknown_events(transaction: Transaction, table: str, events: DataFrame) -> set[str]:
+def insert_unknown_events(
+    transaction: Transaction, table: str, events: DataFrame, feed: DataFrame | None = None
+) -> set[str]:
     """Append the events whose id the table lacks, and return their days. Only the index of its ids is read.
 
-    If the table has a column `inserted`, it marks these rows.
+    If the table has a column `inserted`, it marks these rows. Events picked from a small `feed` are
+    not stored first; if it is given, the look-up takes its ids instead of picking the events again.
     """
     ids, events = EventIds(transaction, table), materialize_if_large(events)
-    unknown = materialize(events.join(ids.near(events), "_id", "left_anti"))
+    wanted = feed.where("_id IS NOT NULL") if feed is not None and is_small(feed) else events
+    unknown = materialize(events.join(ids.near(wanted), "_id", "left_anti"))
     return ids.append(unknown.withColumn("inserted", F.lit(True)))
 
 

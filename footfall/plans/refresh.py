@@ -32,7 +32,7 @@ def refresh_fact(warehouse: Warehouse, feed: DataFrame, capacity_updates: DataFr
     with exclusive_run(warehouse), warehouse.transaction() as transaction:
         event_days, capacity_days, _ = concurrently(
             warehouse.spark,
-            lambda: changes.insert_unknown_events(transaction, schemas.STAGED_REGISTER, events),
+            lambda: changes.insert_unknown_events(transaction, schemas.STAGED_REGISTER, events, feed),
             lambda: changes.upsert_daily_rows(transaction, schemas.STAGED_VENUE_CAPACITY, capacity_updates),
             lambda: changes.quarantine_events(transaction, feed),
         )

@@ -303,7 +303,12 @@ def _by_day(rows: DataFrame, day_column: str | None, scanned: bool) -> DataFrame
 
 
 def _make_few_files(rows: DataFrame, day_column: str) -> bool:
-    """Whether a file for each day of each task is few enough. Only the day column is read."""
+    """Whether a file for each day of each task is few enough. Only the day column is read.
+
+    A day has at most one file from each task, so with few tasks there is nothing to count.
+    """
+    if rows.rdd.getNumPartitions() <= MAX_UNSHUFFLED_FILES:
+        return True
     files = rows.select(F.spark_partition_id().alias("_task"), day_column).distinct()
     count, tasks, days = files.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(day_column)).first()
     return count <= MAX_UNSHUFFLED_FILES * (tasks + days)

@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.ingest.parsing import ParsedFile
 from footfall.models.fact import measure_usage
+from footfall.plans import queries
+from footfall.plans.event_ids import EventIds
+from footfall.plans.refresh import refresh_fact
 from footfall.runtime.scratch import materialize
 from footfall.runtime.sizing import SLICE_ROWS
 from footfall.sources.export import CsvFile, UnusableHeader, read_export
-from tests.support import assert_same_table, frame, rows_of
+from footfall.sources.tables import read_table
+from footfall.sources.warehouse import Warehouse
+from tests.support import assert_same_table, event, frame, policy, rows_of, write_tables
 from tests.task_metrics import peak_memory_of, tasks_of
 
+DAY = "2024-02-01"
+
 MATCH = (
     "venue_id string, is_revolving boolean, event_timestamp_utc int,"
     " _id string, user_id string, event_name string, delta int"
@@ -85,3 +92,37 @@ def test_a_refused_export_is_read_no_further_than_its_headers(spark, tmp_path):
 def test_a_header_costs_no_pass_beyond_the_two_that_number_the_lines(spark, tmp_path):
     (tmp_path / f"{schemas.REGISTER}.csv").write_text("_id" + "\nx" * 1000)
     assert rows_read(spark, lambda: read_export(spark, str(tmp_path), [schemas.REGISTER])) < 2020
+
+
+def test_a_register_of_few_splits_is_read_only_for_the_table_and_its_index(splitting_spark, tmp_path):
+    events = splitting_spark.range(0, 1000, numPartitions=4).selectExpr(
+        "STRING(id) AS _id", f"DATE '{DAY}' AS event_date_local"
+    )
+    with Warehouse(splitting_spark, str(tmp_path)).transaction() as transaction:
+        ids = EventIds(transaction, schemas.STAGED_REGISTER)
+        assert rows_read(splitting_spark, lambda: ids.replace(events)) == 2000
+
+
+def tables_with_feed(folder, deliveries):
+    tables = {
+        schemas.REGISTER: [event("stored", "enter", f"{DAY} 09:00")],
+        schemas.POLICIES: [policy(DAY, True)],
+        schemas.REGISTER_FEED: [(seq, *row) for seq, row in enumerate(deliveries)],
+    }
+    return write_tables(folder, tables)
+
+
+def test_a_refresh_reads_a_sound_feed_once_for_its_ids_and_once_for_its_events(spark, tmp_path, warehouse):
+    deliveries = [event(str(number % 200), "enter", f"{DAY} 10:00") for number in range(30_000)]
+    folder = tables_with_feed(tmp_path / "changes", deliveries)
+    queries.fact_incremental_refresh(spark, tables_with_feed(tmp_path / "raw", []), warehouse.root)
+    changes = [read_table(spark, folder, table) for table in (schemas.REGISTER_FEED, schemas.CAPACITY_UPDATES)]
+    assert rows_read(spark, lambda: refresh_fact(warehouse, *changes)) < 2.5 * len(deliveries)
+    assert rows_of(warehouse.read(schemas.FACT).select("total_checkins")) == [(201,)]
+
+
+@pytest.mark.parametrize("others", [2, 200])
+def test_a_stored_id_is_known_behind_many_repeated_and_null_ids(spark, tmp_path, others):
+    ids = [*["repeated", None, ""] * 1500, *map(str, range(others)), "stored"]
+    folder = tables_with_feed(tmp_path, [event(event_id, "enter", f"{DAY} 10:00") for event_id in ids])
+    assert rows_of(queries.fact_incremental_refresh(spark, folder).select("total_checkins")) == [(others + 3,)]
